@@ -22,8 +22,9 @@ def nearest_by_day(
     calendar however many rows it had, and no probe is ever paired with more than its two neighbours.
     """
     asked = probes.selectExpr(*on, day, "true AS _asked")
+    offered = candidates.select(*on, day, pick)
     timeline = (
-        candidates.select(*on, day, pick)
+        lookup(offered, probes.select(*on).distinct(), on, "left_semi", nulls_match=True)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*on, day)
         .agg(F.min(pick).alias(pick), F.bool_or("_asked").alias("_asked"))
