@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -43,33 +44,59 @@ class Folder:
             raise OSError(f"could not move {source} to {self.child(name)}")
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
-        """Give a hidden path to write to, which takes the given name once the block has succeeded."""
-        draft = self.child(f"_draft-{uuid.uuid4().hex}")
+    def draft(self) -> Iterator[str]:
+        """A new path in this folder that readers ignore. What is still there after the block is removed."""
+        path = self.child(f"_draft-{uuid.uuid4().hex}")
         try:
-            yield draft
-            self.adopt(draft, name)
-        except BaseException:
-            self._files.delete(self._new_path(draft), True)
-            raise
+            yield path
+        finally:
+            self._files.delete(self._new_path(path), True)
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A draft to write to, which takes the given name once the block has succeeded."""
+        with self.draft() as path:
+            yield path
+            self.adopt(path, name)
 
     def temporary_child(self, label: str) -> str:
-        """A new, unused path in this folder that is removed when the application ends."""
+        """A new folder in this one that is removed when the application ends."""
         path = self.child(f"{label}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._new_path(path))
         self._files.deleteOnExit(self._new_path(path))
         return path
 
 
-_scratch_roots: dict[tuple[str, str | None], str] = {}
+_application_roots: dict[tuple[str, str | None], str] = {}
+_block_root: ContextVar[str | None] = ContextVar("block_root", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``, which lasts as long as the application."""
+def _application_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     key = (spark.sparkContext.applicationId, shared)
-    if key not in _scratch_roots:
+    if key not in _application_roots:
         if shared is None and spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        _scratch_roots[key] = Folder(spark, shared or tempfile.gettempdir()).temporary_child("visitledger")
-    return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex}"
+        _application_roots[key] = Folder(spark, shared or tempfile.gettempdir()).temporary_child("visitledger")
+    return _application_roots[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir``, which lasts as long as the application."""
+    return f"{_block_root.get() or _application_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that a job was told to write to. Without one it is a trial run, in scratch space."""
+    return scratch_path(spark, "output") if output_dir is None else str(output_dir)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths taken within a block when it ends, as a stream must after every batch."""
+    with Folder(spark, _application_root(spark)).draft() as root:
+        token = _block_root.set(root)
+        try:
+            yield
+        finally:
+            _block_root.reset(token)

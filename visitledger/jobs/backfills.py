@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.folders import scratch_path
+from visitledger.folders import output_path
 from visitledger.plans.legacy.documents import convert_well_formed_dates, events_of_documents, recompute_dates
 from visitledger.sinks.event_log import EventLog
 from visitledger.sinks.keyed_table import KeyedTable
@@ -52,13 +52,13 @@ def convert_dates(store: KeyedTable) -> DataFrame:
 
 def _document_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> KeyedTable:
     documents = Tables(spark, data_dir).read_with_extras("legacy_messages")
-    return open_document_store(documents, f"{output_dir or scratch_path(spark, 'output')}/legacy_messages")
+    return open_document_store(documents, f"{output_path(spark, output_dir)}/legacy_messages")
 
 
 def event_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the call results on legacy documents into a stored copy of the event log, and return it."""
     tables = Tables(spark, data_dir)
-    event_log = EventLog(spark, f"{output_dir or scratch_path(spark, 'output')}/call_events")
+    event_log = EventLog(spark, f"{output_path(spark, output_dir)}/call_events")
     event_log.start_from(tables.read("call_events"))
     first_new_commit = event_log.next_commit()
     backfill_events(tables.read("legacy_messages"), event_log)

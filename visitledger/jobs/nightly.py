@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.folders import scratch_path
+from visitledger.folders import output_path
 from visitledger.functions.times import moment
 from visitledger.jobs.callcenter import queue_store, refresh_queues
 from visitledger.jobs.payments import PAYMENT_EXPORTS, export_payments
@@ -110,5 +110,5 @@ def nightly_run(
         if export == stop_after:
             raise PlannedStop(f"planned stop after the export '{export}'")
 
-    exports = Exports(spark, output_dir or scratch_path(spark, "output"), on_publish=stop)
+    exports = Exports(spark, output_path(spark, output_dir), on_publish=stop)
     return run_night(Programme(spark, data_dir), exports, settings)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.folders import scratch_path
+from visitledger.folders import output_path
 from visitledger.functions.times import moment
 from visitledger.plans.pay.schemes import PAYMENT_COLUMNS, PAYMENT_KEY, payments
 from visitledger.plans.reports.enrichment import Programme
@@ -83,7 +83,7 @@ def payroll(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the pay of workers and supervisors for every closed period, and return both lists."""
-    exports = Exports(spark, output_dir or scratch_path(spark, "output"))
+    exports = Exports(spark, output_path(spark, output_dir))
     return export_payments(Programme(spark, data_dir), exports, settings)
 
 
@@ -98,7 +98,7 @@ def payroll_ledger_merge(
 
     A new ledger is first opened with the payroll as it stood at ``opened_at``.
     """
-    ledger = Ledger(spark, f"{output_dir or scratch_path(spark, 'output')}/ledger")
+    ledger = Ledger(spark, f"{output_path(spark, output_dir)}/ledger")
     reports = Programme(spark, data_dir).pay_reports
     # A report's kept copy is its earliest, so this equals dropping the later submissions beforehand.
     known_then = reports.where(F.col("report_time") < moment(opened_at))

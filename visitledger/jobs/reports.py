@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitledger.folders import scratch_path
+from visitledger.folders import output_path
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import clean_answers
@@ -30,5 +30,5 @@ def verification_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Export the reports lined up with patients' answers, matched first with the date and then without."""
-    exports = Exports(spark, output_dir or scratch_path(spark, "output"))
+    exports = Exports(spark, output_path(spark, output_dir))
     return export_report(Programme(spark, data_dir), exports, settings)

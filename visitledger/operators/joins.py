@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitledger.operators.staging import stage
+
 # A key counts as hot from this share of the rows, which bounds the hot keys at a thousand. Adaptive
 # execution splits the partitions that milder keys inflate.
 _LEAST_HOT_SHARE = 0.001
@@ -51,6 +53,9 @@ class Lookup:
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join. The dimension must have no more rows than its sources."""
+        if not fits_broadcast(dimension):
+            # Its sources are large, but it may well be small itself. Once written, its size is known.
+            dimension = stage(dimension)
         if fits_broadcast(dimension):
             return self._join(facts, F.broadcast(dimension), self._on, how)
         spread = facts.withColumn("_salt", F.spark_partition_id() % self._salts)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, Observation
 
 from visitledger.folders import scratch_path
@@ -26,12 +23,3 @@ def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return stage(rows.observe(observation, *named)), observation.get
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. For streams, which must leave no files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -67,15 +67,15 @@ def flag_after_endline(messages: DataFrame) -> DataFrame:
     return messages.withColumn("invalid", F.expr("(report_time >= endline) IS TRUE"))
 
 
-def attribute(messages: DataFrame, senders: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+def attribute(messages: DataFrame, senders: DataFrame, by_sender: Lookup | None = None) -> DataFrame:
     """Add the worker, the repaired ``service_date`` and the ``training`` flag. Also works on a stream.
 
     Args:
         senders: The result of ``by_sending_number``.
-        traffic: A cheaper table than the messages in which to look for dominant ``sender_phone`` values.
+        by_sender: The join to use, if dominant senders are cheaper to find elsewhere than in the messages.
     """
     dated = messages.withColumn("typed_date", typed_date(F.col("og_service_date")))
-    joined = Lookup(messages if traffic is None else traffic, ["sender_phone"]).join(dated, senders)
+    joined = (by_sender or Lookup(messages, ["sender_phone"])).join(dated, senders)
     with_strangers = joined.withColumns(
         {"payment_phone": F.coalesce("payment_phone", "sender_phone"), "rostered": F.expr("rostered IS TRUE")}
     )
@@ -117,14 +117,18 @@ class Programme:
     @cached_property
     def reports(self) -> DataFrame:
         """The attributed messages, without regard to endlines or calls."""
-        senders = by_sending_number(self.sheets.workers, self.sheets.crosswalk)
-        return attribute(self.messages, senders, self.submissions)
+        return self._attribute(self.messages, self.sheets.workers, self.sheets)
 
     @cached_property
     def field_reports(self) -> DataFrame:
         """The reports of real work, as opposed to practice."""
         return self.reports.where("NOT training")
 
+    @cached_property
+    def called_reports(self) -> DataFrame:
+        """The reports with their call flags."""
+        return self._attribute(self._called_messages, self.sheets.workers, self.sheets)
+
     @cached_property
     def pay_reports(self) -> DataFrame:
         """The reports with all that pay depends on."""
@@ -133,14 +137,13 @@ class Programme:
     @cached_property
     def enriched(self) -> DataFrame:
         """The reports with every flag, followed by any further columns of the roster."""
-        flagged = attach_call_flags(self.pay_reports, self.call_flags)
+        flagged = flag_after_endline(self._attribute(self._called_messages, self.sheets.directory, self.sheets))
         further = [name for name in flagged.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
         return flagged.select(*ENRICHED_COLUMNS, *map(quoted, further))
 
     def pay_reports_under(self, sheets: Sheets) -> DataFrame:
         """The same messages as another version of the sheets would attribute them."""
-        senders = by_sending_number(sheets.directory, sheets.crosswalk)
-        return flag_after_endline(attribute(self.messages, senders, self.submissions))
+        return flag_after_endline(self._attribute(self.messages, sheets.directory, sheets))
 
     def share(self) -> DataFrame:
         """Compute the enriched reports once, for all jobs that are then given this object."""
@@ -149,6 +152,19 @@ class Programme:
             self._shared = True
         return self.enriched
 
+    @cached_property
+    def _called_messages(self) -> DataFrame:
+        # Joined before attribution, while the messages are still partitioned by id.
+        return attach_call_flags(self.messages, self.call_flags)
+
+    @cached_property
+    def _by_sender(self) -> Lookup:
+        # Dominant senders show in one column of the raw table, without deduplicating it first.
+        return Lookup(self.submissions, ["sender_phone"])
+
+    def _attribute(self, messages: DataFrame, workers: DataFrame, sheets: Sheets) -> DataFrame:
+        return attribute(messages, by_sending_number(workers, sheets.crosswalk), self._by_sender)
+
 
 def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, attributed and flagged reports, one per message id."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.statistics import wilson_upper_bound
 from visitledger.operators.staging import stage_and_measure
-from visitledger.plans.calls.events import attach_call_flags
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import clean_survey
 from visitledger.plans.verification.linkage import reports_with_verdicts
@@ -47,6 +46,5 @@ def worker_verification_rates(spark: SparkSession, data_dir: str, settings: Sett
 
 def call_survey_mismatches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calls without a filled form, and forms without a logged call or despite a refusal."""
-    programme = Programme(spark, data_dir)
-    judged = reports_with_verdicts(programme.reports, clean_survey(spark, data_dir, settings), "chw_district")
-    return log_mismatches(attach_call_flags(judged, programme.call_flags))
+    reports, answers = Programme(spark, data_dir).called_reports, clean_survey(spark, data_dir, settings)
+    return log_mismatches(reports_with_verdicts(reports, answers, "chw_district", "called", "no_consent"))

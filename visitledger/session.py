@@ -11,6 +11,10 @@ _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where measured sizes allow, hash the smaller side of a join instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs share most of their generated code, but it is far more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,7 +43,7 @@ class SenderSessions(Stream):
 
     def writer(self) -> DataStreamWriter:
         sent = self.feed().selectExpr("sender_phone_number AS phone", "report_date").dropna()
-        return sent.writeStream.foreachBatch(self._apply)
+        return self.for_each_batch(sent, self._apply)
 
     def _apply(self, sent: DataFrame, batch_id: int) -> None:
         _extend_spans(self.sittings, sent, SITTING_GAP, batch_id)
@@ -78,7 +78,7 @@ class SilentWorkers(Stream):
         sent = self.feed().selectExpr("sender_phone_number AS sender_phone", "report_date")
         rostered = self.senders.where("rostered").selectExpr("sender_phone", "payment_phone AS phone")
         attributed = lookup(sent.dropna(subset="report_date"), rostered, ["sender_phone"])
-        return attributed.writeStream.foreachBatch(self._apply)
+        return self.for_each_batch(attributed, self._apply)
 
     def _apply(self, sent: DataFrame, batch_id: int) -> None:
         _extend_spans(self.spans, sent, SILENCE - timedelta(microseconds=1), batch_id)

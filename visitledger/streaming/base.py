@@ -7,11 +7,13 @@ would be dropped by one.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitledger.folders import short_lived_scratch
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import by_sending_number
 from visitledger.plans.workers.sheets import Sheets
@@ -69,6 +71,15 @@ class Stream(ABC):
     def feed(self, name: str = "raw_messages") -> DataFrame:
         return Tables(self.spark, self._feed_dir).read_stream(name, self._max_batch_bytes)
 
+    def for_each_batch(self, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Hand each batch of new or updated rows, and its id, to a function that is safe to repeat."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                apply(batch, batch_id)
+
+        return changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+
     def table(self, name: str, schema: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.store_dir}/{name}", schema, key)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from visitledger.functions.times import duration, seconds_between, time_slot
 from visitledger.operators.ordered import running_min
-from visitledger.operators.staging import cached
+from visitledger.operators.staging import stage
 from visitledger.plans.calls.events import is_call
 from visitledger.plans.intake.messages import normalize
 from visitledger.sinks.keyed_table import KeyedTable
@@ -64,15 +64,15 @@ class ReportToCall(Stream):
     def writer(self) -> DataStreamWriter:
         submissions = normalize(self.feed()).selectExpr("message_id", f"'{_SUBMITTED}'", "report_time")
         calls = self.feed("call_events").where(is_call()).select("record.message_id", "event", "event_time")
-        return calls.union(submissions).dropna().writeStream.foreachBatch(self._apply)
+        return self.for_each_batch(calls.union(submissions).dropna(), self._apply)
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         self.timeline.upsert(entries.distinct(), batch_id)
         called = self.timeline.read(before=batch_id + 1).where(F.col("event") != _SUBMITTED)
         touched = self.timeline.changes(batch_id).select("message_id").distinct()
         affected = touched.join(called.select("message_id").distinct(), "message_id", "left_semi")
-        with cached(self.timeline.read(before=batch_id + 1, matching=affected)) as timeline:
-            self.pairs.upsert(pair_calls(timeline), batch_id)
+        timeline = stage(self.timeline.read(before=batch_id + 1, matching=affected))
+        self.pairs.upsert(pair_calls(timeline), batch_id)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

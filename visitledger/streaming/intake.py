@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from visitledger.functions.identity import folder_label
 from visitledger.operators.joins import lookup
-from visitledger.operators.staging import cached
+from visitledger.operators.staging import stage
 from visitledger.plans.intake.messages import keep_earliest, normalize
 from visitledger.plans.reports.enrichment import attribute, flag_after_endline
 from visitledger.plans.verification.answers import VISIT_AS_TYPED, as_answers, as_summaries, merge_summaries
@@ -33,7 +33,7 @@ class MessageStore(Stream):
 
     def writer(self) -> DataStreamWriter:
         kept = keep_earliest(normalize(self.feed()))
-        return kept.writeStream.outputMode("update").foreachBatch(partial(store_updates, self.messages))
+        return self.for_each_batch(kept, partial(store_updates, self.messages))
 
     def read(self) -> DataFrame:
         return self.messages.read()
@@ -76,7 +76,7 @@ class DailyVolume(Stream):
             .groupBy(F.to_date("report_date").alias("report_day"), "chw_district")
             .agg(F.count("*").alias("messages"), F.max("report_date").alias("last_report"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(partial(store_updates, self.counts))
+        return self.for_each_batch(counts, partial(store_updates, self.counts))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -92,7 +92,7 @@ class EventIngest(Stream):
         return EventLog(self.spark, f"{self.store_dir}/call_events")
 
     def writer(self) -> DataStreamWriter:
-        return self.feed("call_events").writeStream.foreachBatch(self._insert)
+        return self.for_each_batch(self.feed("call_events"), self._insert)
 
     def _insert(self, events: DataFrame, _batch_id: int) -> None:
         self.log.insert_absent(events)
@@ -118,13 +118,13 @@ class SurveyAnswers(Stream):
         return self.table("summaries", schema, *VISIT_AS_TYPED)
 
     def writer(self) -> DataStreamWriter:
-        return self.feed("survey_pages").writeStream.foreachBatch(self._merge)
+        return self.for_each_batch(self.feed("survey_pages"), self._merge)
 
     def _merge(self, pages: DataFrame, batch_id: int) -> None:
         log_unreadable_pages(pages)
-        with cached(as_summaries(flatten_responses(pages, self.settings.care_question))) as arrived:
-            stored = self.summaries.read(before=batch_id, matching=arrived.select(*VISIT_AS_TYPED))
-            self.summaries.upsert(merge_summaries(stored.unionByName(arrived)), batch_id)
+        arrived = stage(as_summaries(flatten_responses(pages, self.settings.care_question)))
+        stored = self.summaries.read(before=batch_id, matching=arrived.select(*VISIT_AS_TYPED))
+        self.summaries.upsert(merge_summaries(stored.unionByName(arrived)), batch_id)
 
     def read(self) -> DataFrame:
         return as_answers(self.summaries.read())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitledger.functions.columns import fields_of, sortable_row
-from visitledger.operators.staging import cached
+from visitledger.operators.staging import stage
 from visitledger.plans.calls.quotas import add_needed_calls, is_auditable
 from visitledger.plans.intake.messages import keep_earliest, normalize
 from visitledger.plans.pay.counts import assign_pay_status
@@ -55,17 +55,17 @@ class Tally(Stream):
         return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
     def writer(self) -> DataStreamWriter:
-        return self.changed_contributions().writeStream.outputMode("update").foreachBatch(self._apply)
+        return self.for_each_batch(self.changed_contributions(), self._apply)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         store_updates(self.contributions, changed, batch_id)
         given = self.contributions.changes(batch_id)
         withdrawn = self.contributions.read(before=batch_id, matching=given.select("message_id"))
         negated = withdrawn.withColumns({name: -F.col(name) for name in self.measures})
-        with cached(self._sum(given.unionByName(negated).where(f"{self.measures[0]} <> 0"))) as differences:
-            stored = self.totals.read(before=batch_id, matching=differences.select(*self.key))
-            totals = self.derive(self._sum(stored.select(differences.columns).unionByName(differences)))
-            self.totals.upsert(totals.withColumn(DELETED, F.col(self.measures[0]) == 0), batch_id)
+        differences = stage(self._sum(given.unionByName(negated).where(f"{self.measures[0]} <> 0")))
+        stored = self.totals.read(before=batch_id, matching=differences.select(*self.key))
+        totals = self.derive(self._sum(stored.select(differences.columns).unionByName(differences)))
+        self.totals.upsert(totals.withColumn(DELETED, F.col(self.measures[0]) == 0), batch_id)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.measures))
