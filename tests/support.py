@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +45,14 @@ def arrow_rows(rows: list, schema: str) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(declared))
 
 
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
+    """A data folder with the given rows. The other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_rows(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_rows(rows, schema), StructType.fromDDL(schema))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,13 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def literal(self, name: str) -> str:
+        """A child's path for Spark's readers, which would take brackets or stars in the name for a pattern."""
+        return self.child(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name))
+
+    def modified_millis(self, name: str) -> int:
+        return self._files.getFileStatus(self._new_path(self.child(name))).getModificationTime()
+
     def create(self) -> None:
         self._files.mkdirs(self._new_path(self.path))
 

@@ -32,6 +32,14 @@ def fields_of(struct: str, names: Sequence[str]) -> list[str]:
     return [f"{struct}.{quoted(name)}" for name in names]
 
 
+def computed_once(**values: Column) -> Column:
+    """What to select in order to add costly columns that a filter will test.
+
+    Spark copies an ordinary column's expression into every filter on it. It does not look behind ``inline``.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def labels_where(**conditions: Column) -> Column:
     """An array of the names of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

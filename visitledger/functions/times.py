@@ -42,6 +42,10 @@ def epoch_millis(time: Column) -> Column:
     return F.floor(seconds_between(moment(EPOCH), time.cast("timestamp_ntz")) * 1000).cast("bigint")
 
 
+def from_epoch_millis(millis: Column) -> Column:
+    return F.try_add(moment(EPOCH), F.try_multiply(duration(timedelta(milliseconds=1)), millis))
+
+
 def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot that holds a timestamp, when time is cut into slots of whole seconds."""
     seconds = (time - moment(datetime.min)).cast("interval second").cast("bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.models.habits import SERVICE_CODES, timed_field_reports, with_phone_use, worker_traits
+from visitledger.models.habits import CODE_TRAITS, phone_use, timed_field_reports, worker_traits
 from visitledger.operators.joins import lookup
 from visitledger.operators.ordered import number_rows
 from visitledger.operators.staging import stage
@@ -13,7 +13,7 @@ from visitledger.plans.reports.enrichment import Programme, with_patient_keys
 
 _FAMILIES = {
     "timing_score": ("night", "sunday", "rushed"),
-    "code_score": tuple(f"code_{code.lower()}" for code in SERVICE_CODES),
+    "code_score": tuple(CODE_TRAITS),
     "patient_score": ("crowded_phone", "shared_phone", "no_phone"),
 }
 _TRAITS = tuple(trait for family in _FAMILIES.values() for trait in family)
@@ -63,4 +63,4 @@ def worker_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks the workers whose timing, service codes or patients are unusual for their district."""
     keyed = with_patient_keys(timed_field_reports(Programme(spark, data_dir)))
     reports = stage(keyed.select("payment_phone", "chw_district", "report_time", "code", "phone_key", "name_key"))
-    return score_anomalies(stage(worker_traits(with_phone_use(reports))))
+    return score_anomalies(stage(worker_traits(reports, phone_use(reports))))

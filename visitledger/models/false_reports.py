@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.times import at_night, moment
 from visitledger.models.classifier import fit_probability
-from visitledger.models.habits import SERVICE_CODES, with_phone_use, worker_traits
-from visitledger.operators.joins import lookup
+from visitledger.models.habits import CODE_TRAITS, phone_use, worker_traits
+from visitledger.operators.joins import Lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme, with_patient_keys
 from visitledger.plans.verification.answers import clean_survey
 from visitledger.plans.verification.linkage import reports_with_verdicts
 from visitledger.settings import DEFAULTS, Settings
 
-_INPUTS = (
-    "payment_phone",
-    "chw_district",
-    "report_time",
-    "service_date",
-    "code",
-    "patient_phone",
-    "patient_name",
-    "training",
-)
+_INPUTS = ("payment_phone", "chw_district", "report_time", "service_date", "code", "phone_key", "name_key")
 
 _FEATURES = (
     # Of the report.
@@ -36,37 +28,46 @@ _FEATURES = (
     "phone_shared",
     "phone_key IS NULL",
     "endswith(payment_phone, phone_key)",
-    *(f"code = '{code}'" for code in SERVICE_CODES),
+    *(f"code = '{code}'" for code in CODE_TRAITS.values()),
     # Of its worker.
     "night",
     "sunday",
     "rushed",
     "crowded_phone",
-    *(f"code_{code.lower()}" for code in SERVICE_CODES),
+    *CODE_TRAITS,
 )
 
 
-def judged_reports(programme: Programme, settings: Settings) -> DataFrame:
-    """The reports with what the model needs of them and, where a patient was asked, the verdict."""
-    answers = clean_survey(programme.spark, programme.tables.folder, settings)
-    return reports_with_verdicts(programme.reports, answers, *_INPUTS)
+def score_reports(
+    reports: DataFrame, answers: DataFrame, learn_until: datetime, wanted: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``wanted`` reports of real work, with ``denied`` where that is known and its estimated ``risk``.
 
+    Args:
+        learn_until: Only verdicts on reports before this time are learned from.
+        keep: Further columns of the reports to return.
+    """
+    marked = with_patient_keys(reports).withColumn("wanted", wanted)
+    judged = reports_with_verdicts(marked, answers, *_INPUTS, *keep, "training", "wanted").where("NOT training")
+    phones = stage(phone_use(judged))
+    workers = stage(worker_traits(judged, phones).drop("chw_district"))
 
-def score_reports(judged: DataFrame, learn_until: datetime) -> DataFrame:
-    """Add ``denied`` and its estimated ``risk``. Only verdicts on reports before ``learn_until`` are used."""
-    real = judged.where("NOT training AND report_time IS NOT NULL")
-    keyed = stage(with_patient_keys(real).drop("patient_phone", "patient_name"))
-    reports = stage(with_phone_use(keyed).drop("name_key"))
-    described = lookup(reports, stage(worker_traits(reports).drop("chw_district")), ["payment_phone"]).withColumns(
-        {"sent_at_night": at_night(F.col("report_time")), "denied": ~F.col("confirmed")}
-    )
-    history = described.where(F.col("report_time") < moment(learn_until))
-    return described.withColumn("risk", fit_probability(history, "denied", _FEATURES))
+    examples = judged.withColumns(
+        {
+            "denied": ~F.col("confirmed"),
+            "lesson": F.when(F.col("report_time") < moment(learn_until), ~F.col("confirmed")),
+            "sent_at_night": at_night(F.col("report_time")),
+        }
+    ).where("wanted OR lesson IS NOT NULL")
+    with_phones = Lookup(judged, ["phone_key"]).join(examples, phones)
+    described = stage(Lookup(judged, ["payment_phone"]).join(with_phones, workers))
+    return described.where("wanted").withColumn("risk", fit_probability(described, "lesson", _FEATURES))
 
 
 def false_report_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cut: datetime = datetime(2018, 9, 1)
 ) -> DataFrame:
     """The chance that the patient denies each report from the ``cut`` on, learned from the earlier ones."""
-    scored = score_reports(judged_reports(Programme(spark, data_dir), settings), cut)
-    return scored.where(F.col("report_time") >= moment(cut)).select("message_id", "denied", "risk")
+    reports, answers = Programme(spark, data_dir).reports, clean_survey(spark, data_dir, settings)
+    scored = score_reports(reports, answers, cut, wanted=F.col("report_time") >= moment(cut))
+    return scored.select("message_id", "denied", "risk")

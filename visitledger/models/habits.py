@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.functions.times import at_night, time_slot
-from visitledger.operators.joins import lookup
+from visitledger.operators.joins import Lookup
 from visitledger.plans.reports.enrichment import Programme
 
-# The kinds of visit.
-SERVICE_CODES = tuple("ABCDEFGH")
+# The kinds of visit, by the trait that holds each one's share.
+CODE_TRAITS = {f"code_{code.lower()}": code for code in "ABCDEFGH"}
 
 # More patients than this under one phone are no longer a household.
 _HOUSEHOLD = 4
@@ -25,38 +26,49 @@ def timed_field_reports(programme: Programme) -> DataFrame:
     return programme.field_reports.where("report_time IS NOT NULL")
 
 
-def with_phone_use(keyed_reports: DataFrame) -> DataFrame:
-    """Add for how many patients, and by how many workers, each report's patient phone was given."""
-    phones = (
+def phone_use(keyed_reports: DataFrame) -> DataFrame:
+    """For how many patients each patient phone was given, and whether by more than one worker."""
+    return (
         keyed_reports.where("phone_key IS NOT NULL")
+        .withColumn("worker", F.xxhash64("payment_phone"))
         .groupBy("phone_key")
         .agg(
             F.count_distinct("name_key").alias("phone_patients"),
-            F.expr("min(payment_phone) <> max(payment_phone) AS phone_shared"),
+            F.expr("min(worker) <> max(worker) AS phone_shared"),
         )
     )
-    return lookup(keyed_reports, phones, ["phone_key"])
 
 
-def worker_traits(reports_with_phone_use: DataFrame) -> DataFrame:
+def _shares(counts: DataFrame, key: list[str], traits: Iterable[str]) -> DataFrame:
+    return counts.groupBy(*key).agg(
+        F.sum("sent").alias("messages"), *(F.expr(f"sum({trait}) / sum(sent) AS {trait}") for trait in traits)
+    )
+
+
+def worker_traits(keyed_reports: DataFrame, phones: DataFrame) -> DataFrame:
     """Per worker, the number of ``messages`` and the share of them that shows each trait."""
-    time = F.col("report_time")
-    traits = {
+    worker, time = ["payment_phone", "chw_district"], F.col("report_time")
+    of_report = {
         "night": at_night(time),
         "sunday": F.dayofweek(time) == 1,
-        "crowded_phone": F.expr(f"(phone_patients > {_HOUSEHOLD}) IS TRUE"),
-        "shared_phone": F.expr("phone_shared IS TRUE"),
-        "no_phone": F.isnull("phone_key"),
-        **{f"code_{code.lower()}": F.col("code").eqNullSafe(code) for code in SERVICE_CODES},
+        **{trait: F.col("code") == code for trait, code in CODE_TRAITS.items()},
     }
-    hours = reports_with_phone_use.groupBy("payment_phone", "chw_district", time_slot(time, timedelta(hours=1))).agg(
-        F.count("*").alias("sent"), *(F.count_if(shown).alias(trait) for trait, shown in traits.items())
+    hours = (
+        keyed_reports.groupBy(*worker, time_slot(time, timedelta(hours=1)))
+        .agg(F.count("*").alias("sent"), *(F.count_if(shown).alias(name) for name, shown in of_report.items()))
+        .withColumn("rushed", F.expr(f"if(sent > {_UNHURRIED}, sent, 0)"))
     )
-    return (
-        hours.withColumn("rushed", F.expr(f"if(sent > {_UNHURRIED}, sent, 0)"))
-        .groupBy("payment_phone", "chw_district")
-        .agg(
-            F.sum("sent").alias("messages"),
-            *(F.expr(f"sum({trait}) / sum(sent) AS {trait}") for trait in [*traits, "rushed"]),
-        )
+    of_phone = {
+        "crowded_phone": f"phone_patients > {_HOUSEHOLD}",
+        "shared_phone": "phone_shared",
+        "no_phone": "phone_key IS NULL",
+    }
+    given = keyed_reports.groupBy("payment_phone", "phone_key").agg(F.count("*").alias("sent"))
+    described = (
+        Lookup(keyed_reports, ["phone_key"])
+        .join(given, phones)
+        .withColumns({name: F.expr(f"if({shown}, sent, 0)") for name, shown in of_phone.items()})
+    )
+    return _shares(hours, worker, [*of_report, "rushed"]).join(
+        _shares(described, ["payment_phone"], of_phone).drop("messages"), "payment_phone"
     )

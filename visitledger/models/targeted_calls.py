@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.times import moment
 from visitledger.models.call_success import dials_made, score_dials
-from visitledger.models.false_reports import judged_reports, score_reports
+from visitledger.models.false_reports import score_reports
 from visitledger.operators.joins import lookup
 from visitledger.operators.ordered import number_rows
 from visitledger.operators.staging import stage
-from visitledger.plans.calls.events import attach_call_flags
 from visitledger.plans.calls.queues import shuffle_queues
 from visitledger.plans.calls.quotas import is_auditable, worker_quotas
 from visitledger.plans.reports.enrichment import Programme
+from visitledger.plans.verification.answers import clean_survey
 from visitledger.settings import DEFAULTS, Settings
 
 # The time of day for which the chance of an answer is estimated.
@@ -60,11 +60,9 @@ def risk_weighted_call_queue(
 ) -> DataFrame:
     """District queues as long as the standard ones, filled mostly with likely false and reachable reports."""
     programme = Programme(spark, data_dir)
-    scored = score_reports(judged_reports(programme, settings), settings.run_time)
-    auditable = stage(
-        attach_call_flags(scored, programme.call_flags)
-        .where(is_auditable(settings) & F.isnotnull("chw_district"))
-        .select("chw_district", "message_id", "payment_phone", "risk", "called", "phone_key", "report_time")
+    answers = clean_survey(spark, data_dir, settings)
+    auditable = score_reports(
+        programme.called_reports, answers, settings.run_time, wanted=is_auditable(settings), keep=["called"]
     )
     candidates = _with_reach(auditable.where("NOT called"), programme.tables.read("call_events"), settings)
     offers = candidates.select("chw_district", "message_id", "payment_phone", "risk", "reach")

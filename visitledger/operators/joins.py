@@ -7,7 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
 
+from visitledger.functions.columns import quoted
 from visitledger.operators.staging import stage
 
 # A key counts as hot from this share of the rows, which bounds the hot keys at a thousand. Adaptive
@@ -17,6 +19,8 @@ _LEAST_HOT_SHARE = 0.001
 # A stream's keys cannot be counted beforehand, so each of them is spread over this many tasks.
 _STREAM_SALTS = 8
 
+_HASHABLE = (StringType, NumericType, DateType, TimestampNTZType)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the tables behind the rows, taken together, are within Spark's broadcast limit.
@@ -30,6 +34,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and sum(sizes) <= limit
 
 
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are a table as it lies on disk, whose size is therefore known."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in on}
@@ -41,9 +50,9 @@ class Lookup:
     """Joins large, possibly skewed tables to dimensions on a fixed set of key columns.
 
     A dimension that passes ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled: rows with a
-    hot key stay spread over as many tasks as they came from, and only the dimension's rows for those keys
-    are copied. The hot keys are found once, when first needed, in one scan of ``traffic``. That can be any
-    table whose keys are distributed like the facts'; it affects the balance but never the result.
+    hot key are salted over all tasks, and only the dimension's rows for those keys are copied. The hot keys
+    are found once, when first needed, in one scan of ``traffic``. That can be any table whose keys are
+    distributed like the facts'; it affects the balance but never the result.
     """
 
     def __init__(self, traffic: DataFrame, on: Sequence[str], *, nulls_match: bool = False):
@@ -51,14 +60,22 @@ class Lookup:
         self._on = list(on)
         self._nulls_match = nulls_match
 
-    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join. The dimension must have no more rows than its sources."""
-        if not fits_broadcast(dimension):
-            # Its sources are large, but it may well be small itself. Once written, its size is known.
+    def join(
+        self, facts: DataFrame, dimension: DataFrame, how: str = "left", *, measure: bool = True
+    ) -> DataFrame:
+        """An inner, left, semi or anti join. The dimension must have no more rows than its sources.
+
+        Args:
+            measure: Stage a dimension derived from large tables, to learn whether it is small itself.
+                Turn this off for one that is as long as its sources.
+        """
+        small = fits_broadcast(dimension)
+        if measure and not small and not _is_stored(dimension):
             dimension = stage(dimension)
-        if fits_broadcast(dimension):
+            small = fits_broadcast(dimension)
+        if small:
             return self._join(facts, F.broadcast(dimension), self._on, how)
-        spread = facts.withColumn("_salt", F.spark_partition_id() % self._salts)
+        spread = facts.withColumn("_salt", F.when(self._salts > 1, _row_hash(facts) % self._salts).otherwise(0))
         copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return self._join(spread, copied, [*self._on, "_salt"], how).drop("_salt")
 
@@ -77,8 +94,20 @@ class Lookup:
         return F.expr(f"if({key} IN ({', '.join(map(str, hot))}), {tasks}, 1)") if hot else F.lit(1)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A non-negative number that a retried task gives the row again. The partition parts identical rows."""
+    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    return F.shiftrightunsigned(F.hash(F.spark_partition_id(), *values), 1)
+
+
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    measure: bool = True,
 ) -> DataFrame:
     """A single ``Lookup`` join, which finds the hot keys in the facts themselves."""
-    return Lookup(facts, on, nulls_match=nulls_match).join(facts, dimension, how)
+    return Lookup(facts, on, nulls_match=nulls_match).join(facts, dimension, how, measure=measure)

@@ -22,10 +22,11 @@ def one_edit_links(texts: DataFrame, *, node: str, block: str, text: str) -> Dat
     to a hub stands in for all pairs. A variant has at most one text per place and character.
     """
     without = f"concat(left({text}, place - 1), substr({text}, place + 1))"
+    # Two hashes make 128 bits, too many to collide, and still sort as fast as plain numbers.
     variants = texts.selectExpr("*", f"explode(sequence(0, length({text}))) AS place").selectExpr(
-        node, "place", block, f"unhex(md5({without})) AS variant"
+        node, "place", f"xxhash64({block}, {without}) AS high", f"xxhash64({without}, {block}) AS low"
     )
-    same_variant = Window.partitionBy(block, "variant").orderBy("place")
+    same_variant = Window.partitionBy("high", "low").orderBy("place")
     whole_text = F.first(F.when(F.col("place") == 0, F.col(node))).over(same_variant)
     least_of_place = F.min(node).over(same_variant.rangeBetween(0, 0))
     links = variants.select(node, F.coalesce(whole_text, least_of_place).alias("hub"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.functions.columns import computed_once
 from visitledger.functions.identity import phone_key
 from visitledger.functions.times import EPOCH, moment
 from visitledger.operators.joins import lookup
@@ -53,10 +54,10 @@ def correct_codes(messages: DataFrame, call_events: DataFrame) -> DataFrame:
 
 def rung_after_refusal(call_events: DataFrame) -> DataFrame:
     """Per patient phone, the calls about any report that came after its first refusal."""
+    dialled = phone_key(F.col("record.patient_phone"))
     calls = (
         call_events.where(is_call() & has_real_time())
-        .withColumn("phone_key", phone_key(F.col("record.patient_phone")))
-        .select("phone_key", "event", "event_time", "record.message_id")
+        .select("event", "event_time", "record.message_id", computed_once(phone_key=dialled))
         .dropna()
     )
     refusals = calls.where("event = 'noConsent'").groupBy("phone_key").agg(F.expr("min(event_time) AS refused_at"))
@@ -82,7 +83,7 @@ def ignored_events(call_events: DataFrame, submissions: DataFrame) -> DataFrame:
         .when(~is_call().eqNullSafe(True), "unknown_event")
         .when(F.isnull("known"), "unknown_message")
     )
-    checked = lookup(events, known_ids, ["message_id"])
+    checked = lookup(events, known_ids, ["message_id"], measure=False)
     return checked.select(*call_events.columns, problem.alias("problem")).where("problem IS NOT NULL")
 
 

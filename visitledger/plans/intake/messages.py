@@ -39,8 +39,9 @@ def normalize(raw_messages: DataFrame) -> DataFrame:
 def keep_earliest(submissions: DataFrame) -> DataFrame:
     """The earliest copy of each message, with the number of its ``copies``. Also works on a stream."""
     return (
-        submissions.groupBy("message_id")
-        .agg(F.min(sortable_row(MESSAGE_FIELDS)).alias("kept"), F.count("*").alias("copies"))
+        submissions.select("message_id", sortable_row(MESSAGE_FIELDS).alias("copy"))
+        .groupBy("message_id")
+        .agg(F.min("copy").alias("kept"), F.count("*").alias("copies"))
         .select("message_id", *fields_of("kept", MESSAGE_FIELDS), "copies")
     )
 

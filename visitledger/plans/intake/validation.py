@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.functions.columns import labels_where
+from visitledger.functions.columns import computed_once, labels_where
 from visitledger.functions.dates import typed_date
 from visitledger.plans.intake.messages import normalize
 from visitledger.settings import DEFAULTS, Settings
@@ -27,7 +27,7 @@ def defective_messages(submissions: DataFrame) -> DataFrame:
         no_code=_blank("code"),
         bad_date=~_blank("og_service_date") & typed_date(F.col("og_service_date")).isNull(),
     )
-    return submissions.withColumn("problems", F.array_join(problems, ",")).where("problems <> ''")
+    return submissions.select("*", computed_once(problems=F.array_join(problems, ","))).where("problems <> ''")
 
 
 def validate_messages(

@@ -6,7 +6,7 @@ given by many of them would then yield a quadratic number of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.identity import phone_key
@@ -40,21 +40,25 @@ def overused_phones(reports: DataFrame, worker_numbers: DataFrame, min_patients:
     )
 
 
-def shared_phone_links(reports: DataFrame) -> DataFrame:
-    """One row per worker and patient phone that another worker gave too, with the phone's least worker."""
-    links = stage(with_patient_keys(reports).select("payment_phone", "phone_key").dropna().distinct())
+def _by_worker_and_phone(reports: DataFrame) -> GroupedData:
+    return reports.groupBy("payment_phone", phone_key(F.col("patient_phone")).alias("phone_key"))
+
+
+def _shared_only(links: DataFrame) -> DataFrame:
+    """Of distinct pairs of worker and phone, those whose phone has other workers, with the least of all."""
+    links = links.select("payment_phone", "phone_key").dropna()
     shared = (
         links.groupBy("phone_key")
         .agg(F.min("payment_phone").alias("least_worker"), F.count("*").alias("workers"))
         .where("workers > 1")
         .drop("workers")
     )
-    return stage(lookup(links, shared, ["phone_key"], "inner"))
+    return lookup(links, shared, ["phone_key"], "inner")
 
 
 def rings(reports: DataFrame) -> DataFrame:
     """The workers connected by shared phones, each with the least phone and the size of their ring."""
-    links = shared_phone_links(reports)
+    links = stage(_shared_only(stage(_by_worker_and_phone(reports).count())))
     components = connected_components(links.select("payment_phone", "least_worker"))
     sizes = components.groupBy(F.col("component").alias("ring_id")).agg(F.expr("count(*) + 1 AS ring_size"))
     members = (
@@ -68,8 +72,15 @@ def rings(reports: DataFrame) -> DataFrame:
 
 def spread_suspicion(judged: DataFrame, iterations: int = 10) -> DataFrame:
     """Each worker's ``suspicion``: half their own denial rate, half that of those they share phones with."""
-    rates = judged.groupBy("payment_phone").agg(F.expr("coalesce(avg(int(NOT confirmed)), 0) AS denial_rate"))
-    links = stage(lookup(shared_phone_links(judged).drop("least_worker"), rates, ["payment_phone"]))
+    usage = stage(
+        _by_worker_and_phone(judged).agg(
+            F.count("confirmed").alias("checked"), F.expr("count_if(NOT confirmed) AS denied")
+        )
+    )
+    rates = usage.groupBy("payment_phone").agg(
+        F.expr("coalesce(try_divide(sum(denied), sum(checked)), 0) AS denial_rate")
+    )
+    links = stage(Lookup(usage, ["payment_phone"]).join(_shared_only(usage).drop("least_worker"), rates))
     by_phone, by_worker = Lookup(links, ["phone_key"]), Lookup(links, ["payment_phone"])
 
     scores = links.selectExpr("payment_phone", "denial_rate AS suspicion").distinct()
@@ -103,5 +114,5 @@ def worker_phone_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicion_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spreads the evidence of denied visits over shared phones, to rank workers with few audit calls."""
     reports, answers = Programme(spark, data_dir).reports, clean_survey(spark, data_dir, settings)
-    judged = reports_with_verdicts(reports, answers, "payment_phone", "patient_phone", "patient_name", "training")
-    return spread_suspicion(stage(judged.where("NOT training").drop("message_id")))
+    judged = reports_with_verdicts(reports, answers, "payment_phone", "patient_phone", "training")
+    return spread_suspicion(judged.where("NOT training"))

@@ -43,12 +43,17 @@ def unite_spellings(reports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = connected_components(one_edit_links(spellings, node="node", block="phone_key", text="name_key"))
-    labelled = spellings.join(components, "node", "left").withColumn("identity", F.coalesce("component", "node"))
-    identities = labelled.groupBy("identity").agg(
-        F.expr("min_by(name_key, struct(-messages, name_key)) AS canonical_name"), F.count("*").alias("spellings")
+    links = one_edit_links(spellings, node="node", block="phone_key", text="name_key")
+    # Most spellings stand alone. Only the linked ones are grouped, and the others keep their own name.
+    members = connected_components(links).selectExpr("explode(array(node, component)) AS node", "component")
+    linked = stage(spellings.join(members.distinct(), "node"))
+    identities = linked.groupBy("component").agg(
+        F.expr("min_by(name_key, struct(-messages, name_key)) AS commonest"), F.count("*").alias("size")
+    )
+    united = lookup(linked.select("node", "component"), identities, ["component"])
+    return spellings.join(united, "node", "left").selectExpr(
+        *PATIENT, "coalesce(commonest, name_key) AS canonical_name", "messages", "coalesce(size, 1) AS spellings"
     )
-    return lookup(labelled, identities, ["identity"]).select(*PATIENT, "canonical_name", "messages", "spellings")
 
 
 def patient_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:

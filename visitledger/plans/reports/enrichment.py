@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.functions.columns import quoted
+from visitledger.functions.columns import computed_once, quoted
 from visitledger.functions.dates import typed_date
 from visitledger.functions.identity import name_key, phone_key
 from visitledger.operators.joins import Lookup, lookup
@@ -84,8 +84,8 @@ def attribute(messages: DataFrame, senders: DataFrame, by_sender: Lookup | None
 
 def with_patient_keys(reports: DataFrame) -> DataFrame:
     """Add ``phone_key`` and ``name_key``, which together stand for a patient."""
-    keys = {"phone_key": phone_key(F.col("patient_phone")), "name_key": name_key(F.col("patient_name"))}
-    return reports.withColumns(keys)
+    phone, name = F.col("patient_phone"), F.col("patient_name")
+    return reports.select("*", computed_once(phone_key=phone_key(phone), name_key=name_key(name)))
 
 
 class Programme:

@@ -1,6 +1,6 @@
 """Lines patients' answers up with the reports they are about.
 
-These functions read both of their inputs more than once, so callers stage any that is costly.
+Unless they say otherwise, these functions read the reports more than once, so callers stage them.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitledger.functions.columns import quoted, sortable_row
+from visitledger.functions.columns import computed_once, quoted, sortable_row
 from visitledger.functions.identity import phone_key
 from visitledger.operators.joins import Lookup, lookup
 from visitledger.operators.nearest import nearest_by_day
@@ -40,25 +40,34 @@ def within_look_back(reports: DataFrame, settings: Settings) -> DataFrame:
     return reports.where(f"service_date >= DATE '{settings.weeks_back(settings.report_weeks)}'")
 
 
-def line_up(reports: DataFrame, answers: DataFrame) -> DataFrame:
+def line_up(reports: DataFrame, answers: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Every report beside the answers about it, without ids. ``match_pass`` says how they matched.
 
     An answer that agrees with no report on the date is set beside every report that agrees on the rest.
     Such a report also keeps its own row, as 'exact' or 'none'.
+
+    The reports are read once. A single join sets aside the many that nobody was asked about, and only the
+    rest go through the two passes.
+
+    Args:
+        traffic: A cheaper table than the reports in which to look for dominant encounters.
     """
     claims = in_report_terms(answers).selectExpr(
         *VISIT, "service_date AS visit_date", "provided_care", "true AS called_survey"
     )
-    on_visit = Lookup(reports, VISIT, nulls_match=True)
-    first_pass = on_visit.join(reports, claims).withColumn(
-        "match_pass", F.expr("if(called_survey, 'exact', 'none')")
-    )
-    misdated = lookup(claims, reports.select(*VISIT).distinct(), VISIT, "left_anti", nulls_match=True)
-    second_pass = lookup(reports, misdated.drop("service_date"), ENCOUNTER, "inner", nulls_match=True)
-    own = [quoted(name) for name in reports.columns if name != "message_id"]
+    by_encounter = Lookup(reports if traffic is None else traffic, ENCOUNTER, nulls_match=True)
+    anonymous = reports.drop("message_id")
+    marked = stage(by_encounter.join(anonymous, claims.selectExpr(*ENCOUNTER, "true AS _asked").distinct()))
+    asked = marked.where("_asked")
+
+    first_pass = lookup(asked, claims, VISIT, nulls_match=True, measure=False)
+    misdated = lookup(claims, asked.select(*VISIT).distinct(), VISIT, "left_anti", nulls_match=True)
+    second_pass = by_encounter.join(asked, misdated.drop("service_date"), "inner")
     return (
-        first_pass.unionByName(second_pass.withColumn("match_pass", F.lit("relaxed")))
-        .select(*own, "visit_date", "provided_care", "called_survey", "match_pass")
+        first_pass.unionByName(marked.where("_asked IS NULL"), allowMissingColumns=True)
+        .withColumn("match_pass", F.expr("if(called_survey, 'exact', 'none')"))
+        .unionByName(second_pass.withColumn("match_pass", F.lit("relaxed")))
+        .select(*map(quoted, anonymous.columns), "visit_date", "provided_care", "called_survey", "match_pass")
         .withColumnRenamed("called", "called_app")
     )
 
@@ -67,12 +76,13 @@ def unmatched_answers(reports: DataFrame, answers: DataFrame) -> DataFrame:
     """The answers that agree with no report even when the date is ignored."""
     fields = ["workerphone", "patientphone", "patient", "code"]
     encounters = reports.select(*ENCOUNTER).toDF(*fields).distinct()
-    return lookup(answers, encounters, fields, "left_anti", nulls_match=True)
+    return lookup(stage(answers), encounters, fields, "left_anti", nulls_match=True, measure=False)
 
 
 def with_quoted_ids(reports: DataFrame, answers: DataFrame) -> DataFrame:
     """Add ``quoted_id``: the id that a form carries, provided that a report has it."""
-    return lookup(answers, reports.selectExpr("message_id AS messageid", "message_id AS quoted_id"), ["messageid"])
+    ids = reports.selectExpr("message_id AS messageid", "message_id AS quoted_id")
+    return lookup(stage(answers), ids, ["messageid"], measure=False)
 
 
 def verdicts(reports: DataFrame, answers: DataFrame) -> DataFrame:
@@ -80,15 +90,13 @@ def verdicts(reports: DataFrame, answers: DataFrame) -> DataFrame:
 
     That is the report whose id it quotes, or else the one nearest in date that agrees on the encounter.
     """
-    nearest = nearest_by_day(
-        in_report_terms(answers), reports, on=ENCOUNTER, day="service_date", pick="message_id"
+    forms = stage(in_report_terms(with_quoted_ids(reports, answers)).select(*VISIT, "quoted_id", "provided_care"))
+    by_id = forms.where("quoted_id IS NOT NULL").withColumn("message_id", F.col("quoted_id"))
+    by_fields = nearest_by_day(
+        forms.where("quoted_id IS NULL"), reports, on=ENCOUNTER, day="service_date", pick="message_id"
     )
-    quoted_ids = reports.selectExpr("message_id AS messageid", "message_id AS quoted_id")
     return (
-        Lookup(answers, ["messageid"])
-        .join(nearest, quoted_ids)
-        .withColumn("message_id", F.coalesce("quoted_id", "message_id"))
-        .where("message_id IS NOT NULL")
+        by_id.unionByName(by_fields.where("message_id IS NOT NULL").drop("days_apart"))
         .groupBy("message_id")
         .agg(
             F.count("*").alias("answers"),
@@ -108,8 +116,8 @@ def closest_reports(reports: DataFrame, answers: DataFrame) -> DataFrame:
         "patient",
         F.col("visit_date").alias("service_date"),
     )
-    named = reports.where("patient_name IS NOT NULL").withColumn("phone_key", phone_key(F.col("patient_phone")))
-    nearby = lookup(named, forms.select(*block).distinct(), block, "left_semi")
+    keyed = reports.select("*", computed_once(phone_key=phone_key(F.col("patient_phone"))))
+    nearby = lookup(keyed.dropna(subset="patient_name"), forms.select(*block).distinct(), block, "left_semi")
     candidates = stage(nearby.select(*block, "patient_name", "service_date", "message_id"))
     # A name has only so many neighbours within two edits, which bounds this window.
     by_distance = Window.partitionBy(*block, "patient").orderBy("distance")
@@ -132,12 +140,10 @@ def closest_reports(reports: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def reports_with_verdicts(
-    reports: DataFrame, answers: DataFrame, *columns: str
-) -> DataFrame:
+def reports_with_verdicts(reports: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
     """The ids and some ``columns`` of all reports, with ``confirmed``, which is null if nobody was asked."""
     staged = stage(reports.select(*dict.fromkeys(["message_id", *VISIT, *columns])))
-    judged = verdicts(staged, stage(answers)).select("message_id", "confirmed")
+    judged = verdicts(staged, answers).select("message_id", "confirmed")
     return staged.select("message_id", *columns).join(judged, "message_id", "left")
 
 
@@ -153,7 +159,7 @@ def survey_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def message_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the patient confirmed the visit, for each report that was checked."""
     reports = stage(Programme(spark, data_dir).reports.select("message_id", *VISIT))
-    return verdicts(reports, stage(clean_survey(spark, data_dir, settings)))
+    return verdicts(reports, clean_survey(spark, data_dir, settings))
 
 
 def survey_fuzzy_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

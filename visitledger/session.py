@@ -19,6 +19,14 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The streams never expire a key, so their state belongs on the executors' disks rather than their heaps.
+STREAM_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a master, the one given to spark-submit applies."""

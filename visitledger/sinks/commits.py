@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from visitledger.folders import Folder
 from visitledger.functions.columns import quoted
+from visitledger.sources.tables import no_rows
 
 
 class Commits:
@@ -53,7 +54,6 @@ class Commits:
         """The rows of some commits, or of partitions within them, with the ``commit`` of each."""
         schema = StructType([*self._schema, StructField("commit", LongType())])
         if not entries:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.folder.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.child, entries)).select(*map(quoted, schema.names))

@@ -29,3 +29,29 @@ TABLES = {
     "crosswalk_rows": "row_id bigint, file_id bigint, old_number bigint, last_number bigint",
     "queue_entries": "entry_id bigint, chw_district string, payload string",
 }
+
+# What the messaging gateway calls a submission's fields.
+SUBMISSION_FIELDS = {
+    "report_date": "Report_Date",
+    "sender_phone_number": "Sender_Phone_Number",
+    "service_date": "Service_Date",
+    "patient_name": "Patient_Name",
+    "patient_phone_number": "Patient_Phone_Number",
+    "service_code": "Service_Code",
+}
+
+# What the document stores and the call centre's application call these columns.
+DOCUMENT_FIELDS = {
+    "message_id": "_id",
+    "legacy_id": "_id",
+    "report_time": "timestamp",
+    "sender_phone": "senderPhone",
+    "og_service_date": "ogServiceDate",
+    "patient_name": "patientName",
+    "patient_phone": "patientPhone",
+    "payment_phone": "paymentPhone",
+    "worker_name": "workerName",
+    "service_date": "serviceDate",
+    "no_consent": "noConsent",
+    "original_entry": "originalEntry",
+}

@@ -5,11 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitledger.sources.schemas import TABLES
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
