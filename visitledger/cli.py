@@ -48,7 +48,7 @@ def _query(args: argparse.Namespace) -> None:
     offered = {"settings": settings, "output_dir": args.output}
     options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(build_session(), args.data, **options)
-    publish_table(result, args.name, settings.run_time, args.output).show()
+    publish_table(result, args.name, settings.run_time, f"{args.output}/results").show()
 
 
 def _stream(args: argparse.Namespace) -> None:

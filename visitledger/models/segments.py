@@ -33,7 +33,7 @@ def reporting_habits(reports: DataFrame) -> DataFrame:
 
 
 def _standardized(habits: DataFrame) -> DataFrame:
-    """Add ``features``: the coordinates at mean 0 and variance 1, or 0 where all workers agree."""
+    """Add ``point``: the coordinates at mean 0 and variance 1, or 0 where all workers agree."""
     staged, moments = stage_and_measure(
         habits.sortWithinPartitions("payment_phone"),
         means=F.array(*(F.expr(f"avg({value})") for value in _COORDINATES)),
@@ -43,25 +43,30 @@ def _standardized(habits: DataFrame) -> DataFrame:
         (F.expr(value) - mean) / spread if spread else F.lit(0.0)
         for value, mean, spread in zip(_COORDINATES, moments["means"], moments["spreads"])
     ]
-    return staged.withColumn("features", array_to_vector(F.array(*point)))
+    return staged.withColumn("point", F.array(*point))
 
 
-def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add ``cluster``."""
+    some = [row.point for row in points.select("point").distinct().take(segments + 1)]
+    if len(some) <= segments:
+        # Each distinct point is a cluster of its own. Spark's k-means fails if there is only one.
+        return points.withColumn("cluster", F.array_position(F.lit(some), F.col("point")))
+
+    vectors = points.withColumn("features", array_to_vector("point"))
+
     @inheritable_thread_target(points.sparkSession)
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, tol=0.02, predictionCol="cluster").fit(points)
+        return KMeans(k=segments, seed=seed + start, initSteps=segments - 1, tol=0.02).fit(vectors)
 
     with ThreadPoolExecutor(_STARTS) as pool:
-        models = list(pool.map(fit, range(_STARTS)))
-    return min(models, key=lambda model: round(model.summary.trainingCost, 6))
+        best = min(pool.map(fit, range(_STARTS)), key=lambda model: round(model.summary.trainingCost, 6))
+    return best.transform(vectors).withColumnRenamed("prediction", "cluster")
 
 
 def segment_workers(habits: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add each worker's ``segment``, numbered from 1 by falling size."""
-    points = _standardized(habits)
-    if points.isEmpty():
-        return points.select(*habits.columns, F.lit(None).cast("int").alias("segment"))
-    clustered = _best_clustering(points, segments, seed).transform(points)
+    clustered = _clustered(_standardized(habits), segments, seed)
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("size"), F.min("payment_phone").alias("least"))
     by_size = [row.cluster for row in sorted(sizes.collect(), key=lambda row: (-row.size, row.least))]
     segment = F.array_position(F.lit(by_size), F.col("cluster")).cast("int")

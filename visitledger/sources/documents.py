@@ -45,13 +45,17 @@ def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
     exported = spark.read.schema(_as_exported(declared)).json(path, mode="FAILFAST")
     fields = zip(exported.columns, declared)
     rows = exported.select(*(_as_declared(F.col(name), field.dataType).alias(field.name) for name, field in fields))
-    return _split_mixed_date(rows) if table == "legacy_messages" else rows
+    return _unwrap_legacy(rows) if table == "legacy_messages" else rows
 
 
-def _split_mixed_date(documents: DataFrame) -> DataFrame:
-    """The older store kept the visit date in one field, as a time where it had been parsed and else as text."""
+def _unwrap_legacy(documents: DataFrame) -> DataFrame:
+    """The older store wraps its ids, and has one field for the visit date: a time if parsed, else text."""
     mixed = F.col("service_date")
     is_time = mixed.rlike(r'^\{\s*"\$date"')
     return documents.withColumns(
-        {"service_date": F.when(~is_time, mixed), "service_time": F.when(is_time, document_time(mixed))}
+        {
+            "legacy_id": F.coalesce(F.get_json_object("legacy_id", "$['$oid']"), "legacy_id"),
+            "service_date": F.when(~is_time, mixed),
+            "service_time": F.when(is_time, document_time(mixed)),
+        }
     )

@@ -25,8 +25,10 @@ def list_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_upload(folder: Folder, file_id: int, file_key: str, declared: StructType) -> DataFrame:
+    path, dialect = folder.literal(file_key), {"header": True, "escape": '"'}
+    headings = folder.spark.read.csv(path, **dialect).schema
     # A spreadsheet has about a million rows at most and is read by one task, so the ids follow its order.
-    cells = folder.spark.read.csv(folder.literal(file_key), header=True, multiLine=True, escape='"')
+    cells = folder.spark.read.csv(path, headings, multiLine=True, **dialect)
     numbers = {
         field.name: whole_number_text(F.col(field.name)).try_cast(field.dataType)
         for field in declared
