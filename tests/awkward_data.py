@@ -164,12 +164,15 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list]:
     ]
     submissions = random.sample(originals + resends, len(originals + resends)) + originals[:20]
     events = [_event(random, random.choice(originals[: size // 3])) for _ in range(size // 2)]
-    entry_ids = random.sample(range(-50, 10**12), 60)
+    payloads = [json.dumps({"_id": _record(row)[0]}) for row in originals[:40]] + ['{"_id": "unknown"}', '{"_id": "']
+    entry_ids = random.sample(range(-50, 10**12), 120)
     return {
         "raw_messages": submissions,
         "call_events": events + events[:20],
         "survey_pages": _pages(random, submissions),
         "legacy_messages": [_document(random, number, random.choice(originals[:80])) for number in range(150)],
-        "queue_entries": [(entry, random.choice([*DISTRICTS[:-1], "Gone"]), f"old {entry % 7}") for entry in entry_ids],
+        "queue_entries": [
+            (entry_id, random.choice([*DISTRICTS[:-1], "Gone"]), random.choice(payloads)) for entry_id in entry_ids
+        ],
         **_sheets(random),
     }

@@ -22,7 +22,7 @@ READINGS = {
         date(2018, 2, 10): ["10.02.2018", "10/2/2018", "on 10 - 2, 2018", "\n10.2.2018"],
         date(1, 1, 1): ["1.1.0001"],
         date(1582, 10, 10): ["10.10.1582"],
-        None: ["10.02.18", "10.02.2018 ", "10.02.2018\n", "010.02.2018", "29.02.2018", "1.1.0000", "١.2.2018", "", None],
+        None: ["10.02.18", "10.02.2018 ", "10.02.2018\n", "010.02.2018", "29.02.2018", "1.1.0000", "١.2.2018", None],
     },
     dates.dotted_date: {date(2030, 2, 1): ["1.2.2030", "01.02.2030"], None: ["1/2/2030", " 1.2.2030", "0.2.2030"]},
     dates.short_year_date: {

@@ -100,7 +100,8 @@ def test_pages_are_numbered_in_the_order_of_fetching(spark, data_dir):
 def test_further_roster_columns_pass_through_but_not_the_private_number(spark, data_dir):
     [report] = records(enriched_messages(spark, data_dir))
     assert (report["payment_phone"], report["worker_name"], report["code"]) == ("999200", "Ori,\nLun", "B")
-    assert {name: report[name] for name in report.keys() - set(ENRICHED_COLUMNS)} == {"q1.2": "yes", "roster_code": "c9"}
+    further = {name: value for name, value in report.items() if name not in ENRICHED_COLUMNS}
+    assert further == {"q1.2": "yes", "roster_code": "c9"}
 
 
 def test_the_default_job_is_payments(command_line, data_dir, tmp_path):

@@ -72,9 +72,9 @@ def test_event_log_never_changes_or_repeats_an_event(spark, tmp_path):
 
     times = [datetime(1970, 1, 1), datetime(2018, 6, 1), datetime(2018, 6, 2, 23, 59), None]
     log = EventLog(spark, str(tmp_path))
-    assert log.insert_absent(events("first", *times, *times)) == 4
-    assert log.insert_absent(events("second", *times, datetime(2018, 5, 1))) == 1
-    assert log.insert_absent(events("third", None)) == 0
+    assert log.insert_absent(events("first", *times, *times)) == (8, 4)
+    assert log.insert_absent(events("second", *times, datetime(2018, 5, 1))) == (5, 1)
+    assert log.insert_absent(events("third", None)) == (1, 0)
     assert tuples(log.read().groupBy("updates.code").count()) == [("first", 4), ("second", 1)]
 
 

@@ -23,12 +23,11 @@ def open_document_store(documents: DataFrame, path: str) -> KeyedTable:
     return store
 
 
-def backfill_events(documents: DataFrame, event_log: EventLog) -> tuple[int, int]:
-    """Add the documents' call results to the log. Returns the events submitted and those inserted."""
-    events = events_of_documents(documents)
-    submitted, inserted = events.count(), event_log.insert_absent(events, prefer="legacy_id")
-    log.info("Submitted %d legacy events, of which %d were new to the log", submitted, inserted)
-    return submitted, inserted
+def backfill_events(documents: DataFrame, event_log: EventLog) -> Insertion:
+    """Add the documents' call results to the log, as far as it lacks them."""
+    insertion = event_log.insert_absent(events_of_documents(documents), prefer="legacy_id")
+    log.info("Submitted %d legacy events, of which %d were new to the log", *insertion)
+    return insertion
 
 
 def _update(store: KeyedTable, documents: DataFrame, marker: str) -> DataFrame:

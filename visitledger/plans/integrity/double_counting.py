@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.functions.columns import sortable_row
+from visitledger.functions.columns import fields_of, sortable_row
 from visitledger.operators.joins import lookup
 from visitledger.operators.staging import stage
+from visitledger.plans.pay.accounts import payment_differences
+from visitledger.plans.pay.counts import PAY_INPUTS, assign_pay_status
+from visitledger.plans.pay.schemes import payments
 from visitledger.plans.reports.enrichment import Programme, by_sending_number, with_patient_keys
+from visitledger.settings import DEFAULTS, Settings
 
 _VISIT = ["phone_key", "name_key", "code", "service_date"]
 
@@ -28,6 +32,18 @@ def repeated_visits(reports: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(reports: DataFrame) -> DataFrame:
+    """The reports less all but the first about each visit. Those that name no clear visit all stay."""
+    keyed = with_patient_keys(reports)
+    unclear = F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in _VISIT)), F.col("message_id"))
+    carried = [name for name in PAY_INPUTS if name != "report_time"]
+    return (
+        keyed.groupBy(*_VISIT, unclear)
+        .agg(F.min(sortable_row(["report_time", "message_id"], carried)).alias("first"))
+        .select(fields_of("first", PAY_INPUTS))
+    )
+
+
 def lost_credit(submissions: DataFrame, senders: DataFrame) -> DataFrame:
     """Per pair of phones, the reports that both sent and that count only for the one who sent first."""
     claims = stage(
@@ -58,6 +74,17 @@ def near_duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_visits(Programme(spark, data_dir).field_reports)
 
 
+def duplicate_visit_overpayments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The payments that would fall if each visit were paid once, on its first payable report."""
+    statuses = assign_pay_status(Programme(spark, data_dir).pay_reports, settings)
+    payable = stage(
+        statuses.where("status = 'payable'").select("message_id", "patient_phone", "patient_name", "code", *PAY_INPUTS)
+    )
+    return payment_differences(
+        payments(payable, settings), payments(without_repeats(payable), settings), ("payment", "corrected_payment")
+    )
+
+
 def shared_report_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which senders lose credit to which others because both sent the same report."""
     programme = Programme(spark, data_dir)

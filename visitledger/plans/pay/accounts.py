@@ -91,7 +91,7 @@ def payroll_chain_corrections(spark: SparkSession, data_dir: str, settings: Sett
     programme = Programme(spark, data_dir)
     ends = follow_chains(programme.sheets.crosswalk)
     followed = ends.selectExpr("node AS old_number", "final AS new_payment_number")
-    corrected = programme.pay_reports_under(programme.sheets.with_crosswalk(followed))
+    corrected = programme.pay_reports_under(Sheets(programme.tables, crosswalk=followed))
     return payment_differences(
         payments(programme.pay_reports, settings),
         payments(corrected, settings),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +54,21 @@ def log_unreadable_pages(survey_pages: DataFrame) -> int:
     return pages
 
 
+def _parse_items(survey_pages: DataFrame) -> DataFrame:
+    """One row per item, with its ``place`` from 0, and one row with a null place for a page without any."""
+    # The outer explode and the inline keep Spark from repeating the parsing inside pushed-down filters.
+    items = (
+        parse_pages(survey_pages)
+        .withColumn("unreadable", F.isnull("items"))
+        .selectExpr("page_id", "window_start", "unreadable", "posexplode_outer(items) AS (place, item)")
+    )
+    return items.select("*", F.inline(F.array(F.from_json("item", RESPONSE_SCHEMA))))
+
+
 def unpack_forms(survey_pages: DataFrame) -> DataFrame:
     """One row per response with all its ``answers``. Forms not opened from a report have no hidden part."""
-    # The outer explode and the inline keep Spark from repeating the parsing inside pushed-down filters.
-    items = parse_pages(survey_pages).select("page_id", F.posexplode_outer("items").alias("place", "item"))
-    forms = items.select("page_id", "place", F.inline(F.array(F.from_json("item", RESPONSE_SCHEMA))))
-    return forms.where("hidden IS NOT NULL").select(
+    forms = _parse_items(survey_pages).where("hidden IS NOT NULL")
+    return forms.select(
         "page_id",
         (F.col("place") + 1).alias("item_no"),
         "response_id",
@@ -86,23 +96,34 @@ def flatten_responses(survey_pages: DataFrame, care_question: str) -> DataFrame:
 def check_weeks(survey_pages: DataFrame, until: datetime, length: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Pages and responses for each fetch window that starts before ``until``, empty windows included."""
 
-    def week_of(time: str) -> Column:
-        elapsed = seconds_between(moment(FIRST_WEEK), F.col(time))
+    def week_of(time: Column) -> Column:
+        elapsed = seconds_between(moment(FIRST_WEEK), time)
         return F.floor(elapsed / int(length.total_seconds())).cast("bigint").alias("week")
 
-    weeks = survey_pages.sparkSession.range(-((FIRST_WEEK - until) // length), numPartitions=1).toDF("week")
-    pages = (
-        parse_pages(survey_pages)
-        .groupBy(week_of("window_start"))
-        .agg(F.count("*").alias("pages"), F.expr("count_if(items IS NULL) AS bad_pages"))
+    # An item counts in the week of its submission. A page's first row also counts in the week fetched.
+    as_page = F.struct(
+        week_of(F.when(F.expr("coalesce(place, 0) = 0"), F.col("window_start"))),
+        "unreadable",
+        F.expr("string(NULL) AS response_id"),
     )
-    responses = (
-        unpack_forms(survey_pages)
-        .groupBy(week_of("submitted_at"))
-        .agg(F.count_distinct("response_id").alias("responses"))
+    as_response = F.struct(
+        week_of(F.when(F.isnotnull("hidden"), utc_time(F.col("submitted_at")))),
+        F.expr("boolean(NULL) AS unreadable"),
+        "response_id",
+    )
+    counts = (
+        _parse_items(survey_pages)
+        .select(F.inline(F.array(as_page, as_response)))
+        .groupBy("week")
+        .agg(
+            F.count("unreadable").alias("pages"),
+            F.count_if("unreadable").alias("bad_pages"),
+            F.count_distinct("response_id").alias("responses"),
+        )
     )
+    weeks = survey_pages.sparkSession.range(math.ceil((until - FIRST_WEEK) / length)).toDF("week")
     start = moment(FIRST_WEEK) + duration(length) * F.col("week")
-    counted = weeks.join(pages, "week", "left").join(responses, "week", "left").fillna(0)
+    counted = weeks.join(counts, "week", "left").fillna(0)
     return counted.select(
         start.alias("window_start"),
         (start + duration(length)).alias("window_end"),

@@ -6,7 +6,6 @@ they left the programme, and the crosswalk the successors of retired phone numbe
 
 from __future__ import annotations
 
-import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -77,7 +76,7 @@ def parse_endline(endline_rows: DataFrame) -> DataFrame:
 
 
 def parse_crosswalk(crosswalk_rows: DataFrame) -> DataFrame:
-    """One successor per retired number: that of the lowest complete row on the sheet."""
+    """One successor per retired number: that of its last complete row."""
     return (
         crosswalk_rows.where("old_number IS NOT NULL AND last_number IS NOT NULL")
         .groupBy("old_number")
@@ -96,7 +95,7 @@ def remap(rows: DataFrame, crosswalk: DataFrame, phone: str, current: str = "pay
 
 
 def last_row_per_phone(sheet: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The roster or endline keyed by ``payment_phone``. Where a worker is listed twice, the lower row wins."""
+    """The roster or endline keyed by ``payment_phone``. Where a worker is listed twice, the last row wins."""
     fields = [name for name in sheet.columns if name != "reporting_number"]
     return (
         remap(sheet.where("reporting_number IS NOT NULL"), crosswalk, "reporting_number")
@@ -123,10 +122,12 @@ class Sheets:
 
     Args:
         age: 0 for the latest uploads, 1 for those before. A sheet with fewer uploads gives its oldest.
+        crosswalk: Number changes to apply in place of the uploaded ones.
     """
 
-    def __init__(self, tables: Tables, age: int = 0):
+    def __init__(self, tables: Tables, age: int = 0, crosswalk: DataFrame | None = None):
         self.tables = tables
+        self._given_crosswalk = crosswalk
         chosen = sheet_versions(tables.read("sheet_files")).where(f"age = least({age}, versions - 1)")
         # At most one id per prefix. As literals they reach the scans, which then skip the other versions.
         self._file_ids = dict(chosen.select("prefix", "file_id").collect())
@@ -135,14 +136,6 @@ class Sheets:
         """Of all uploads' rows, those of this version."""
         return rows.where(F.col("file_id") == self._file_ids.get(prefix)).drop("file_id")
 
-    def with_crosswalk(self, crosswalk: DataFrame) -> Sheets:
-        """The same roster and endline under another crosswalk."""
-        changed = copy.copy(self)
-        changed.crosswalk = crosswalk
-        for derived in ("workers", "directory"):
-            vars(changed).pop(derived, None)
-        return changed
-
     @cached_property
     def roster(self) -> DataFrame:
         return parse_roster(self.version_rows(ROSTER, self.tables.read_with_extras("roster_rows")))
@@ -153,6 +146,8 @@ class Sheets:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
+        if self._given_crosswalk is not None:
+            return self._given_crosswalk
         return parse_crosswalk(self.version_rows(CROSSWALK, self.tables.read("crosswalk_rows")))
 
     @cached_property

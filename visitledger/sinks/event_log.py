@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitledger.functions.columns import fields_of, sortable_row
+from visitledger.functions.times import EPOCH, midnight, moment
 from visitledger.operators.joins import join_matching_nulls
 from visitledger.sinks.commits import Commits
 from visitledger.sources.schemas import CALL_EVENT
 
 _IDENTITY = ["event", "event_time", "message_id"]
+_CONTENT = ["record", "updates"]
+
+
+class Insertion(NamedTuple):
+    """How many events were offered to the log, and how many of them were new to it."""
 
-# Migrated events, timed 1970, and events without a time are far from all others. They are told apart so
-# that a few of them in a batch do not stretch its time range over the whole log.
-_TIMED = "coalesce(event_time > TIMESTAMP_NTZ '1970-01-01', false)"
+    submitted: int
+    inserted: int
 
 
 class EventLog:
@@ -36,29 +43,30 @@ class EventLog:
         """All events, each with the ``commit`` that brought it."""
         return self._commits.read([Commits.entry(number) for number in self._commits.numbers()])
 
-    def insert_absent(self, events: DataFrame, prefer: str | None = None) -> int:
-        """Insert one event for each identity that the log lacks, and return how many that were.
+    def insert_absent(self, events: DataFrame, prefer: str | None = None) -> Insertion:
+        """Insert one event for each identity that the log lacks.
 
-        Among events with one identity, the least by the column ``prefer`` is taken. The events are read
-        twice, so they should be cheap to produce.
+        Among events with one identity, the least by the column ``prefer`` is taken.
         """
-        choice = sortable_row([prefer] if prefer else [], ["record", "updates"])
+        submitted, in_range = _count_and_time_range(events)
+        stored = self.read().where(in_range).select("event", "event_time", "record.message_id").distinct()
         distinct = (
             events.groupBy("event", "event_time", "record.message_id")
-            .agg(F.min(choice).alias("chosen"))
-            .select(*_IDENTITY, *fields_of("chosen", ["record", "updates"]))
+            .agg(F.min(sortable_row([prefer] if prefer else [], _CONTENT)).alias("chosen"))
+            .select(*_IDENTITY, *fields_of("chosen", _CONTENT))
         )
-        absent = join_matching_nulls(distinct, self._identities_near(events), _IDENTITY, "left_anti")
-        return self._commits.write(absent.sortWithinPartitions("event_time"), self.next_commit())
-
-    def _identities_near(self, events: DataFrame) -> DataFrame:
-        """The stored identities in the events' time range, so that the scan skips the rest of the log."""
-        timed = f"CAST(if({_TIMED}, event_time, NULL) AS date)"
-        first, last, untimed = events.selectExpr(
-            f"unix_date(min({timed}))", f"unix_date(max({timed})) + 1", f"bool_or(NOT {_TIMED})"
-        ).first()
-        start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first, last))
-        near = F.col("event_time").between(start, end)
-        if untimed:
-            near |= F.expr("event_time IS NULL OR event_time <= TIMESTAMP_NTZ '1970-01-01'")
-        return self.read().where(near).select("event", "event_time", "record.message_id").distinct()
+        absent = join_matching_nulls(distinct, stored, _IDENTITY, "left_anti")
+        return Insertion(submitted, self._commits.write(absent, self.next_commit()))
+
+
+def _count_and_time_range(events: DataFrame) -> tuple[int, Column]:
+    """The number of events, and a filter that covers their times and lets a scan skip the rest of the log.
+
+    Migrated events, timed 1970, and those without a time are covered apart, so as not to stretch the range.
+    """
+    time = F.col("event_time")
+    untimed = time.isNull() | (time <= moment(EPOCH))
+    day = F.when(~untimed, F.unix_date(F.to_date(time)))
+    count, first, after, any_untimed = events.agg(F.count("*"), F.min(day), F.max(day) + 1, F.bool_or(untimed)).first()
+    in_range = time.between(*(midnight(F.date_from_unix_date(F.lit(bound))) for bound in (first, after)))
+    return count, (in_range | untimed) if any_untimed else in_range

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from visitledger.operators.joins import lookup
+from visitledger.operators.joins import Lookup
 from visitledger.sinks.commits import Commits
 
 DELETED = "_deleted"
@@ -54,7 +54,9 @@ class KeyedTable:
         parts = self._parts(before)
         rows = self._snapshots.read(parts[0]).unionByName(self._changes.read(parts[1]))
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", nulls_match=True)
+            # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
+            traffic = matching if set(matching.columns) == set(self.key) else rows
+            rows = Lookup(traffic, matching.columns, nulls_match=True).join(rows, matching.distinct(), "left_semi")
         if sum(map(len, parts)) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

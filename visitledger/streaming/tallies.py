@@ -35,7 +35,11 @@ class Tally(Stream):
 
     @abstractmethod
     def changed_contributions(self) -> DataFrame:
-        """A stream in update mode of ``message_id``, the key and the measures, all 0 if it does not count."""
+        """A stream of updated reports.
+
+        It has ``message_id``, the key, the measures, which are all 0 for a report that does not count, and
+        ``revised``, which is false if the report has been mentioned only once so far.
+        """
 
     @abstractmethod
     def derive(self, totals: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ class Tally(Stream):
 
     @cached_property
     def contributions(self) -> KeyedTable:
-        return self.table("contributions", f"message_id string, {self._columns}", "message_id")
+        return self.table("contributions", f"message_id string, revised boolean, {self._columns}", "message_id")
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -58,14 +62,15 @@ class Tally(Stream):
         return self.for_each_batch(self.changed_contributions(), self._apply)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        store_updates(self.contributions, changed, batch_id)
+        counts = F.col(self.measures[0]) != 0
+        store_updates(self.contributions, changed.where(counts | F.col("revised")), batch_id)
         given = self.contributions.changes(batch_id)
-        withdrawn = self.contributions.read(before=batch_id, matching=given.select("message_id"))
+        withdrawn = self.contributions.read(before=batch_id, matching=given.where("revised").select("message_id"))
         negated = withdrawn.withColumns({name: -F.col(name) for name in self.measures})
-        differences = stage(self._sum(given.unionByName(negated).where(f"{self.measures[0]} <> 0")))
+        differences = stage(self._sum(given.unionByName(negated).where(counts)))
         stored = self.totals.read(before=batch_id, matching=differences.select(*self.key))
         totals = self.derive(self._sum(stored.select(differences.columns).unionByName(differences)))
-        self.totals.upsert(totals.withColumn(DELETED, F.col(self.measures[0]) == 0), batch_id)
+        self.totals.upsert(totals.withColumn(DELETED, ~counts), batch_id)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.measures))
@@ -82,7 +87,7 @@ class PayAccrual(Tally):
     def changed_contributions(self) -> DataFrame:
         reports = flag_after_endline(attribute(keep_earliest(normalize(self.feed())), self.senders))
         return assign_pay_status(reports, self.settings).selectExpr(
-            "message_id", *self.key, "bigint(payment_due IS NOT NULL) AS reports"
+            "message_id", "copies > 1 AS revised", *self.key, "bigint(payment_due IS NOT NULL) AS reports"
         )
 
     def derive(self, totals: DataFrame) -> DataFrame:
@@ -115,14 +120,16 @@ class CallQuotas(Tally):
             .groupBy("message_id")
             .agg(
                 F.min("copy").alias("kept"),
+                F.expr("count(*) > 1 AS revised"),
                 F.expr("bool_or(event <=> 'called') AS called"),
                 F.expr("bool_or(event <=> 'noConsent') AS no_consent"),
             )
-            .select("message_id", "called", "no_consent", *fields_of("kept", deciding))
+            .select("message_id", "revised", "called", "no_consent", *fields_of("kept", deciding))
         )
         counts = is_auditable(self.settings).eqNullSafe(True)
         return attribute(states, self.senders).select(
             "message_id",
+            "revised",
             "payment_phone",
             counts.cast("bigint").alias("reports"),
             (counts & F.col("called")).cast("bigint").alias("called"),
