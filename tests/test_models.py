@@ -33,7 +33,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="module")
 def reports(spark, data_dir) -> DataFrame:
-    return stage(Programme(spark, data_dir).reports)
+    return stage(Programme(spark, data_dir).reports(patients=True))
 
 
 def table(rows: DataFrame) -> pd.DataFrame:

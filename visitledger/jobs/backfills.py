@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visitledger.folders import output_path
 from visitledger.plans.legacy.documents import convert_well_formed_dates, events_of_documents, recompute_dates
-from visitledger.sinks.event_log import EventLog
+from visitledger.sinks.event_log import EventLog, Insertion
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.tables import Tables
 

@@ -30,7 +30,7 @@ def export_payments(programme: Programme, exports: Exports, settings: Settings)
     completes the same run, even if more reports have arrived in the meantime.
     """
     run_time = settings.run_time
-    paid = publish_table(payments(programme.pay_reports, settings), "payments", run_time, exports.folder.path)
+    paid = publish_table(payments(programme.pay_reports(), settings), "payments", run_time, exports.folder.path)
     for name, role in PAYMENT_EXPORTS.items():
         own = paid.where(F.col("role") == role).drop("role")
         exports.publish(own.orderBy("payment_due", "number"), name, run_time)
@@ -99,7 +99,7 @@ def payroll_ledger_merge(
     A new ledger is first opened with the payroll as it stood at ``opened_at``.
     """
     ledger = Ledger(spark, f"{output_path(spark, output_dir)}/ledger")
-    reports = Programme(spark, data_dir).pay_reports
+    reports = Programme(spark, data_dir).pay_reports()
     # A report's kept copy is its earliest, so this equals dropping the later submissions beforehand.
     known_then = reports.where(F.col("report_time") < moment(opened_at))
     opening = dataclasses.replace(settings, run_time=opened_at)

@@ -21,7 +21,7 @@ def export_report(programme: Programme, exports: Exports, settings: Settings) ->
     survey_pages = programme.tables.read("survey_pages")
     log_unreadable_pages(survey_pages)
     answers = stage(clean_answers(survey_pages, settings.care_question))
-    report = line_up(within_look_back(programme.enriched, settings), answers, programme.submissions)
+    report = line_up(within_look_back(programme.enriched(), settings), answers, programme.submissions)
     exports.publish(report, REPORT_EXPORT, settings.run_time)
     return exports.read(REPORT_EXPORT, settings.run_time, report.schema)
 

@@ -61,6 +61,6 @@ def score_anomalies(traits: DataFrame) -> DataFrame:
 
 def worker_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks the workers whose timing, service codes or patients are unusual for their district."""
-    keyed = with_patient_keys(timed_field_reports(Programme(spark, data_dir)))
+    keyed = with_patient_keys(timed_field_reports(Programme(spark, data_dir), patients=True))
     reports = stage(keyed.select("payment_phone", "chw_district", "report_time", "code", "phone_key", "name_key"))
     return score_anomalies(stage(worker_traits(reports, phone_use(reports))))

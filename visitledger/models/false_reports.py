@@ -68,6 +68,6 @@ def false_report_risk(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cut: datetime = datetime(2018, 9, 1)
 ) -> DataFrame:
     """The chance that the patient denies each report from the ``cut`` on, learned from the earlier ones."""
-    reports, answers = Programme(spark, data_dir).reports, clean_survey(spark, data_dir, settings)
+    reports, answers = Programme(spark, data_dir).reports(patients=True), clean_survey(spark, data_dir, settings)
     scored = score_reports(reports, answers, cut, wanted=F.col("report_time") >= moment(cut))
     return scored.select("message_id", "denied", "risk")

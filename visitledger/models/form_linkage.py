@@ -96,5 +96,6 @@ def learned_survey_linkage(
     hold_out_from: datetime = datetime(2018, 10, 1),
 ) -> DataFrame:
     """Links every answer to a report without reading its id, beside the true id where the form has one."""
-    reports = Programme(spark, data_dir).reports.select("message_id", *VISIT, "payment_phone", "report_time")
-    return link_forms(stage(reports), clean_survey(spark, data_dir, settings), hold_out_from)
+    reports = Programme(spark, data_dir).reports(patients=True)
+    linkable = stage(reports.select("message_id", *VISIT, "payment_phone", "report_time"))
+    return link_forms(linkable, clean_survey(spark, data_dir, settings), hold_out_from)

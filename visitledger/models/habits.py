@@ -22,8 +22,8 @@ _HOUSEHOLD = 4
 _UNHURRIED = 5
 
 
-def timed_field_reports(programme: Programme) -> DataFrame:
-    return programme.field_reports.where("report_time IS NOT NULL")
+def timed_field_reports(programme: Programme, *, patients: bool = False) -> DataFrame:
+    return programme.field_reports(patients=patients).where("report_time IS NOT NULL")
 
 
 def phone_use(keyed_reports: DataFrame) -> DataFrame:

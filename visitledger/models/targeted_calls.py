@@ -12,7 +12,6 @@ from visitledger.models.call_success import dials_made, score_dials
 from visitledger.models.false_reports import score_reports
 from visitledger.operators.joins import lookup
 from visitledger.operators.ordered import number_rows
-from visitledger.operators.staging import stage
 from visitledger.plans.calls.queues import shuffle_queues
 from visitledger.plans.calls.quotas import is_auditable, worker_quotas
 from visitledger.plans.reports.enrichment import Programme
@@ -60,10 +59,8 @@ def risk_weighted_call_queue(
 ) -> DataFrame:
     """District queues as long as the standard ones, filled mostly with likely false and reachable reports."""
     programme = Programme(spark, data_dir)
-    answers = clean_survey(spark, data_dir, settings)
-    auditable = score_reports(
-        programme.called_reports, answers, settings.run_time, wanted=is_auditable(settings), keep=["called"]
-    )
+    reports, answers = programme.reports(patients=True, calls=True), clean_survey(spark, data_dir, settings)
+    auditable = score_reports(reports, answers, settings.run_time, wanted=is_auditable(settings), keep=["called"])
     candidates = _with_reach(auditable.where("NOT called"), programme.tables.read("call_events"), settings)
     offers = candidates.select("chw_district", "message_id", "payment_phone", "risk", "reach")
     return spend_budgets(offers, worker_quotas(auditable, settings), random_share, settings.draw_seed)

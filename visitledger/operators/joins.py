@@ -53,12 +53,20 @@ class Lookup:
     hot key are salted over all tasks, and only the dimension's rows for those keys are copied. The hot keys
     are found once, when first needed, in one scan of ``traffic``. That can be any table whose keys are
     distributed like the facts'; it affects the balance but never the result.
+
+    Args:
+        nulls_match: Whether a null key equals a null key.
+        spread_by: A column that is distinct among the facts, if there is one. Filters can be pushed below a
+            salt made from it, which they cannot below the general one.
     """
 
-    def __init__(self, traffic: DataFrame, on: Sequence[str], *, nulls_match: bool = False):
+    def __init__(
+        self, traffic: DataFrame, on: Sequence[str], *, nulls_match: bool = False, spread_by: str | None = None
+    ):
         self._traffic = traffic
         self._on = list(on)
         self._nulls_match = nulls_match
+        self._spread_by = spread_by
 
     def join(
         self, facts: DataFrame, dimension: DataFrame, how: str = "left", *, measure: bool = True
@@ -75,13 +83,22 @@ class Lookup:
             small = fits_broadcast(dimension)
         if small:
             return self._join(facts, F.broadcast(dimension), self._on, how)
-        spread = facts.withColumn("_salt", F.when(self._salts > 1, _row_hash(facts) % self._salts).otherwise(0))
+        spread = facts.withColumn("_salt", self._salt(facts))
         copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return self._join(spread, copied, [*self._on, "_salt"], how).drop("_salt")
 
     def _join(self, left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
         return join_matching_nulls(left, right, on, how) if self._nulls_match else left.join(right, on, how)
 
+    def _salt(self, facts: DataFrame) -> Column:
+        """A salt that a retried task gives each row again. The partition id keeps identical rows apart."""
+        if self._spread_by is None:
+            values = (quoted(field.name) for field in facts.schema if isinstance(field.dataType, _HASHABLE))
+            row_hash = F.hash(F.spark_partition_id(), *values)
+        else:
+            row_hash = F.hash(self._spread_by)
+        return F.when(self._salts > 1, F.pmod(row_hash, self._salts)).otherwise(0)
+
     @cached_property
     def _salts(self) -> Column:
         """The number of tasks that a row's key is spread over."""
@@ -94,12 +111,6 @@ class Lookup:
         return F.expr(f"if({key} IN ({', '.join(map(str, hot))}), {tasks}, 1)") if hot else F.lit(1)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A non-negative number that a retried task gives the row again. The partition parts identical rows."""
-    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
-    return F.shiftrightunsigned(F.hash(F.spark_partition_id(), *values), 1)
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -40,4 +40,4 @@ def stale_entries(queue_entries: DataFrame, reports: DataFrame, settings: Settin
 def stale_queue_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The queued calls that would waste a dial or ring a patient who has refused."""
     programme = Programme(spark, data_dir)
-    return stale_entries(programme.tables.read("queue_entries"), programme.called_reports, settings)
+    return stale_entries(programme.tables.read("queue_entries"), programme.reports(calls=True), settings)

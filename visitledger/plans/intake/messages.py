@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from visitledger.sources.tables import Tables
 # A message's fields besides its id, in the order that decides which copy is the earliest.
 MESSAGE_FIELDS = ("report_time", "sender_phone", "og_service_date", "patient_name", "patient_phone", "code")
 
+# The leading ones, which are all that pay and quotas depend on.
+HEADER_FIELDS = MESSAGE_FIELDS[:3]
+
 
 def message_columns(prefix: str = "") -> list[Column]:
     """A submission's columns in message form. ``prefix`` reaches one nested in a struct.
@@ -36,13 +41,16 @@ def normalize(raw_messages: DataFrame) -> DataFrame:
     return raw_messages.select(message_columns())
 
 
-def keep_earliest(submissions: DataFrame) -> DataFrame:
-    """The earliest copy of each message, with the number of its ``copies``. Also works on a stream."""
+def keep_earliest(submissions: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
+    """The earliest copy of each message, with the number of its ``copies``. Also works on a stream.
+
+    Spark cannot prune the fields that it compares, so those who need only ``HEADER_FIELDS`` say so.
+    """
     return (
-        submissions.select("message_id", sortable_row(MESSAGE_FIELDS).alias("copy"))
+        submissions.select("message_id", sortable_row(fields).alias("copy"))
         .groupBy("message_id")
         .agg(F.min("copy").alias("kept"), F.count("*").alias("copies"))
-        .select("message_id", *fields_of("kept", MESSAGE_FIELDS), "copies")
+        .select("message_id", *fields_of("kept", fields), "copies")
     )
 
 

@@ -71,12 +71,12 @@ def lost_credit(submissions: DataFrame, senders: DataFrame) -> DataFrame:
 
 def near_duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits counted more than once because a respelled date, name or phone gave them another id."""
-    return repeated_visits(Programme(spark, data_dir).field_reports)
+    return repeated_visits(Programme(spark, data_dir).field_reports(patients=True))
 
 
 def duplicate_visit_overpayments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments that would fall if each visit were paid once, on its first payable report."""
-    statuses = assign_pay_status(Programme(spark, data_dir).pay_reports, settings)
+    statuses = assign_pay_status(Programme(spark, data_dir).reports(patients=True, endlines=True), settings)
     payable = stage(
         statuses.where("status = 'payable'").select("message_id", "patient_phone", "patient_name", "code", *PAY_INPUTS)
     )

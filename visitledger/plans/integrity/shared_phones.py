@@ -103,16 +103,16 @@ def reused_patient_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     programme = Programme(spark, data_dir)
     sheets = programme.sheets
     worker_numbers = sheets.workers.select("payment_phone").union(sheets.roster.select("reporting_number"))
-    return overused_phones(programme.field_reports, worker_numbers)
+    return overused_phones(programme.field_reports(patients=True), worker_numbers)
 
 
 def worker_phone_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of workers tied together by the same patient phones, a sign of collusion."""
-    return rings(Programme(spark, data_dir).field_reports)
+    return rings(Programme(spark, data_dir).field_reports(patients=True))
 
 
 def suspicion_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spreads the evidence of denied visits over shared phones, to rank workers with few audit calls."""
-    reports, answers = Programme(spark, data_dir).reports, clean_survey(spark, data_dir, settings)
+    reports, answers = Programme(spark, data_dir).reports(patients=True), clean_survey(spark, data_dir, settings)
     judged = reports_with_verdicts(reports, answers, "payment_phone", "patient_phone", "training")
     return spread_suspicion(judged.where("NOT training"))

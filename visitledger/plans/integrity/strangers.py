@@ -101,4 +101,4 @@ def likely_workers(reports: DataFrame, crowd: int = 32) -> DataFrame:
 
 def unrostered_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid senders outside the roster, with the worker who probably changed to that number unrecorded."""
-    return likely_workers(Programme(spark, data_dir).reports)
+    return likely_workers(Programme(spark, data_dir).reports(patients=True))

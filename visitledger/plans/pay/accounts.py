@@ -74,15 +74,15 @@ def payroll_cost_rollup(spark: SparkSession, data_dir: str, settings: Settings =
 def payee_statements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One monthly statement per phone, so that a promoted worker sees both kinds of pay together."""
     programme = Programme(spark, data_dir)
-    return monthly_statements(payments(programme.pay_reports, settings), programme.sheets.crosswalk)
+    return monthly_statements(payments(programme.pay_reports(), settings), programme.sheets.crosswalk)
 
 
 def payroll_snapshot_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whose pay changes because the latest sheets attribute past reports differently from those before."""
     programme = Programme(spark, data_dir)
-    earlier = programme.pay_reports_under(Sheets(programme.tables, age=1))
+    earlier = programme.reports(endlines=True, sheets=Sheets(programme.tables, age=1))
     return payment_differences(
-        payments(earlier, settings), payments(programme.pay_reports, settings), ("old_payment", "new_payment")
+        payments(earlier, settings), payments(programme.pay_reports(), settings), ("old_payment", "new_payment")
     )
 
 
@@ -91,9 +91,9 @@ def payroll_chain_corrections(spark: SparkSession, data_dir: str, settings: Sett
     programme = Programme(spark, data_dir)
     ends = follow_chains(programme.sheets.crosswalk)
     followed = ends.selectExpr("node AS old_number", "final AS new_payment_number")
-    corrected = programme.pay_reports_under(Sheets(programme.tables, crosswalk=followed))
+    corrected = programme.reports(endlines=True, sheets=Sheets(programme.tables, crosswalk=followed))
     return payment_differences(
-        payments(programme.pay_reports, settings),
+        payments(programme.pay_reports(), settings),
         payments(corrected, settings),
         ("payment", "corrected_payment"),
     )

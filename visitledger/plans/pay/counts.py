@@ -68,10 +68,10 @@ def pay_period_calendar(spark: SparkSession, data_dir: str, settings: Settings =
 
 def message_pay_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether and when each report is paid, and if not why, to settle workers' disputes."""
-    statuses = assign_pay_status(Programme(spark, data_dir).pay_reports, settings)
+    statuses = assign_pay_status(Programme(spark, data_dir).pay_reports(), settings)
     return statuses.select("message_id", "payment_phone", "status", "payment_due")
 
 
 def capped_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each worker's payable reports per closed period, the basis of every payment scheme."""
-    return count_payable(Programme(spark, data_dir).pay_reports, settings)
+    return count_payable(Programme(spark, data_dir).pay_reports(), settings)

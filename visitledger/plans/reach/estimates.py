@@ -94,7 +94,7 @@ def reporting_lag(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates how many different patients were served."""
-    return patient_reach(Programme(spark, data_dir).field_reports)
+    return patient_reach(Programme(spark, data_dir).field_reports(patients=True))
 
 
 def approx_rolling_reach(
@@ -107,4 +107,4 @@ def approx_rolling_reach(
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimates how long after a visit reports are sent, against the limit for pay."""
-    return reporting_lag(Programme(spark, data_dir).field_reports, settings)
+    return reporting_lag(Programme(spark, data_dir).field_reports(), settings)

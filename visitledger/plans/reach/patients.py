@@ -58,9 +58,9 @@ def unite_spellings(reports: DataFrame) -> DataFrame:
 
 def patient_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuity of care: which service follows which for the same patient, and how soon."""
-    return service_transitions(Programme(spark, data_dir).field_reports)
+    return service_transitions(Programme(spark, data_dir).field_reports(patients=True))
 
 
 def patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unites the spellings of a patient's name under one identity, to count people instead of typos."""
-    return unite_spellings(Programme(spark, data_dir).field_reports)
+    return unite_spellings(Programme(spark, data_dir).field_reports(patients=True))

@@ -17,7 +17,7 @@ from visitledger.functions.identity import name_key, phone_key
 from visitledger.operators.joins import Lookup, lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.calls.events import CALL_FLAGS, attach_call_flags, fold_events
-from visitledger.plans.intake.messages import MESSAGE_FIELDS, keep_earliest, normalize
+from visitledger.plans.intake.messages import HEADER_FIELDS, MESSAGE_FIELDS, keep_earliest, normalize
 from visitledger.plans.workers.sheets import WORKER_FIELDS, Sheets
 from visitledger.sources.tables import Tables
 
@@ -89,12 +89,12 @@ def with_patient_keys(reports: DataFrame) -> DataFrame:
 
 
 class Programme:
-    """The stages that queries share, over one data folder. Each is planned once, when first used."""
+    """The tables of one data folder, and the stages that queries build from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
-        self._shared = False
+        self._shared: DataFrame | None = None
 
     @cached_property
     def sheets(self) -> Sheets:
@@ -105,73 +105,58 @@ class Programme:
         """Every copy of every message."""
         return normalize(self.tables.read("raw_messages"))
 
-    @cached_property
-    def messages(self) -> DataFrame:
-        """The earliest copy of every message."""
-        return keep_earliest(self.submissions).drop("copies")
-
-    @cached_property
-    def call_flags(self) -> DataFrame:
-        return fold_events(self.tables.read("call_events"))
-
-    @cached_property
-    def reports(self) -> DataFrame:
-        """The attributed messages, without regard to endlines or calls."""
-        return self._attribute(self.messages, self.sheets.workers, self.sheets)
-
-    @cached_property
-    def field_reports(self) -> DataFrame:
+    def reports(
+        self, *, patients: bool = False, calls: bool = False, endlines: bool = False, sheets: Sheets | None = None
+    ) -> DataFrame:
+        """The earliest copy of every message, attributed. Only what is asked for is read and shuffled.
+
+        Args:
+            patients: Include the patient's name and phone, and the service code.
+            calls: Include the call flags.
+            endlines: Include the worker's ``endline`` and the ``invalid`` flag.
+            sheets: Attribute by these instead of the latest ones.
+        """
+        sheets = sheets or self.sheets
+        messages = keep_earliest(self.submissions, MESSAGE_FIELDS if patients else HEADER_FIELDS).drop("copies")
+        if calls:
+            # Joined before attribution, while the messages are still partitioned by id.
+            messages = attach_call_flags(messages, fold_events(self.tables.read("call_events")))
+        senders = by_sending_number(sheets.directory if endlines else sheets.workers, sheets.crosswalk)
+        reports = attribute(messages, senders, self._by_sender)
+        return flag_after_endline(reports) if endlines else reports
+
+    def field_reports(self, *, patients: bool = False) -> DataFrame:
         """The reports of real work, as opposed to practice."""
-        return self.reports.where("NOT training")
+        return self.reports(patients=patients).where("NOT training")
 
-    @cached_property
-    def called_reports(self) -> DataFrame:
-        """The reports with their call flags."""
-        return self._attribute(self._called_messages, self.sheets.workers, self.sheets)
-
-    @cached_property
     def pay_reports(self) -> DataFrame:
         """The reports with all that pay depends on."""
-        return self.pay_reports_under(self.sheets)
+        return self.reports(endlines=True) if self._shared is None else self._shared
 
-    @cached_property
     def enriched(self) -> DataFrame:
-        """The reports with every flag, followed by any further columns of the roster."""
-        flagged = flag_after_endline(self._attribute(self._called_messages, self.sheets.directory, self.sheets))
-        further = [name for name in flagged.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
-        return flagged.select(*ENRICHED_COLUMNS, *map(quoted, further))
-
-    def pay_reports_under(self, sheets: Sheets) -> DataFrame:
-        """The same messages as another version of the sheets would attribute them."""
-        return flag_after_endline(self._attribute(self.messages, sheets.directory, sheets))
-
-    def share(self) -> DataFrame:
-        """Compute the enriched reports once, for all jobs that are then given this object."""
-        if not self._shared:
-            self.enriched = self.pay_reports = stage(self.enriched)
-            self._shared = True
-        return self.enriched
+        """The reports with every field and flag, followed by any further columns of the roster."""
+        if self._shared is not None:
+            return self._shared
+        reports = self.reports(patients=True, calls=True, endlines=True)
+        further = [name for name in reports.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
+        return reports.select(*ENRICHED_COLUMNS, *map(quoted, further))
 
-    @cached_property
-    def _called_messages(self) -> DataFrame:
-        # Joined before attribution, while the messages are still partitioned by id.
-        return attach_call_flags(self.messages, self.call_flags)
+    def share(self) -> None:
+        """Compute the enriched reports once, for all the jobs that are then given this object."""
+        self._shared = stage(self.enriched())
 
     @cached_property
     def _by_sender(self) -> Lookup:
         # Dominant senders show in one column of the raw table, without deduplicating it first.
-        return Lookup(self.submissions, ["sender_phone"])
-
-    def _attribute(self, messages: DataFrame, workers: DataFrame, sheets: Sheets) -> DataFrame:
-        return attribute(messages, by_sending_number(workers, sheets.crosswalk), self._by_sender)
+        return Lookup(self.submissions, ["sender_phone"], spread_by="message_id")
 
 
 def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, attributed and flagged reports, one per message id."""
-    return Programme(spark, data_dir).enriched
+    return Programme(spark, data_dir).enriched()
 
 
 def resolve_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's visit date, and why the typed date was kept or replaced."""
-    reports = Programme(spark, data_dir).reports
+    reports = Programme(spark, data_dir).reports()
     return reports.select("message_id", "payment_phone", "typed_date", "outcome", "service_date")

@@ -41,5 +41,6 @@ def cost_per_true_visit(judged: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def arm_cost_effectiveness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compares the incentive arms by their cost per visit that patients confirm."""
-    reports, answers = Programme(spark, data_dir).pay_reports, clean_survey(spark, data_dir, settings)
+    reports = Programme(spark, data_dir).reports(patients=True, endlines=True)
+    answers = clean_survey(spark, data_dir, settings)
     return cost_per_true_visit(reports_with_verdicts(reports, answers, *PAY_INPUTS), settings)

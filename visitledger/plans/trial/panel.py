@@ -25,7 +25,7 @@ def served_periods(directory: DataFrame, counts: DataFrame, settings: Settings =
 
 
 def read_panel(programme: Programme, settings: Settings) -> DataFrame:
-    return served_periods(programme.sheets.directory, count_payable(programme.pay_reports, settings), settings)
+    return served_periods(programme.sheets.directory, count_payable(programme.pay_reports(), settings), settings)
 
 
 def add_history(panel: DataFrame) -> DataFrame:

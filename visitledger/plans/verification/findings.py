@@ -40,11 +40,12 @@ def log_mismatches(judged: DataFrame) -> DataFrame:
 
 def worker_verification_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Finds workers whose reports patients deny more often than chance explains."""
-    reports, answers = Programme(spark, data_dir).reports, clean_survey(spark, data_dir, settings)
+    reports, answers = Programme(spark, data_dir).reports(patients=True), clean_survey(spark, data_dir, settings)
     return confirmation_rates(reports_with_verdicts(reports, answers, "payment_phone", "training"))
 
 
 def call_survey_mismatches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calls without a filled form, and forms without a logged call or despite a refusal."""
-    reports, answers = Programme(spark, data_dir).called_reports, clean_survey(spark, data_dir, settings)
+    reports = Programme(spark, data_dir).reports(patients=True, calls=True)
+    answers = clean_survey(spark, data_dir, settings)
     return log_mismatches(reports_with_verdicts(reports, answers, "chw_district", "called", "no_consent"))

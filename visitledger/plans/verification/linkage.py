@@ -149,7 +149,7 @@ def reports_with_verdicts(reports: DataFrame, answers: DataFrame, *columns: str)
 
 def survey_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The answers that the verification report leaves out because they match no report."""
-    reports = within_look_back(Programme(spark, data_dir).reports, settings)
+    reports = within_look_back(Programme(spark, data_dir).reports(patients=True), settings)
     orphans = unmatched_answers(reports, clean_survey(spark, data_dir, settings))
     return orphans.select(
         *FORM_KEY, "workerphone", "patientphone", "patient", "code", "visit_date", "provided_care"
@@ -158,12 +158,12 @@ def survey_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def message_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the patient confirmed the visit, for each report that was checked."""
-    reports = stage(Programme(spark, data_dir).reports.select("message_id", *VISIT))
+    reports = stage(Programme(spark, data_dir).reports(patients=True).select("message_id", *VISIT))
     return verdicts(reports, clean_survey(spark, data_dir, settings))
 
 
 def survey_fuzzy_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The likely report of each answer lost to a misspelled name or a worker's changed number."""
-    reports = stage(Programme(spark, data_dir).reports.select("message_id", *VISIT))
+    reports = stage(Programme(spark, data_dir).reports(patients=True).select("message_id", *VISIT))
     orphans = unmatched_answers(within_look_back(reports, settings), clean_survey(spark, data_dir, settings))
     return closest_reports(reports, stage(orphans))

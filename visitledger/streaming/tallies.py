@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from visitledger.functions.columns import fields_of, sortable_row
 from visitledger.operators.staging import stage
 from visitledger.plans.calls.quotas import add_needed_calls, is_auditable
-from visitledger.plans.intake.messages import keep_earliest, normalize
+from visitledger.plans.intake.messages import HEADER_FIELDS, keep_earliest, normalize
 from visitledger.plans.pay.counts import assign_pay_status
 from visitledger.plans.pay.schemes import worker_payment
 from visitledger.plans.reports.enrichment import attribute, flag_after_endline
@@ -85,7 +85,8 @@ class PayAccrual(Tally):
     derived = "accrued bigint"
 
     def changed_contributions(self) -> DataFrame:
-        reports = flag_after_endline(attribute(keep_earliest(normalize(self.feed())), self.senders))
+        messages = keep_earliest(normalize(self.feed()), HEADER_FIELDS)
+        reports = flag_after_endline(attribute(messages, self.senders))
         return assign_pay_status(reports, self.settings).selectExpr(
             "message_id", "copies > 1 AS revised", *self.key, "bigint(payment_due IS NOT NULL) AS reports"
         )
@@ -112,8 +113,7 @@ class CallQuotas(Tally):
     derived = "chw_district string, needed bigint"
 
     def changed_contributions(self) -> DataFrame:
-        deciding = ("report_time", "sender_phone", "og_service_date")
-        copies = normalize(self.feed()).select("message_id", sortable_row(deciding).alias("copy"))
+        copies = normalize(self.feed()).select("message_id", sortable_row(HEADER_FIELDS).alias("copy"))
         events = self.feed("call_events").select("record.message_id", "event").dropna()
         states = (
             copies.unionByName(events.where("event IN ('called', 'noConsent')"), allowMissingColumns=True)
@@ -124,7 +124,7 @@ class CallQuotas(Tally):
                 F.expr("bool_or(event <=> 'called') AS called"),
                 F.expr("bool_or(event <=> 'noConsent') AS no_consent"),
             )
-            .select("message_id", "revised", "called", "no_consent", *fields_of("kept", deciding))
+            .select("message_id", "revised", "called", "no_consent", *fields_of("kept", HEADER_FIELDS))
         )
         counts = is_auditable(self.settings).eqNullSafe(True)
         return attribute(states, self.senders).select(
