@@ -162,6 +162,10 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list]:
         (random.choice([sent, _time(random)]), random.choice([sender, *WORKERS[:3], None]), *visit)
         for sent, sender, *visit in random.choices(originals, k=size // 4)
     ]
+    resends += [
+        (sent, random.choice([sender, sender, WORKERS[1]]), date, f"{name}.", phone, code)
+        for sent, sender, date, name, phone, code in random.choices(originals, k=size // 10)
+    ]
     submissions = random.sample(originals + resends, len(originals + resends)) + originals[:20]
     events = [_event(random, random.choice(originals[: size // 3])) for _ in range(size // 2)]
     payloads = [json.dumps({"_id": _record(row)[0]}) for row in originals[:40]] + ['{"_id": "unknown"}', '{"_id": "']

@@ -12,6 +12,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short queries, on which the JVM's optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Clocks changed at midnight there in 2018. Any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import assert_same_rows, expected_by_sql, sample_dir
 from visitledger.catalog import find_queries
 from visitledger.sql_definitions import definition_names
 
 QUERIES = find_queries()
-DEFINED = sorted(QUERIES.keys() & definition_names())
+
+# The streams meet their definitions in their own tests, after a failure on the way.
+DEFINED = sorted(name for name in QUERIES.keys() & definition_names() if not name.startswith("stream_"))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, request) -> dict[str, Future]:
+    """The selected queries' results. On so few rows each mostly waits, so they are run side by side."""
+    selected = [item for item in request.session.items if item.originalname == "test_on_awkward_rows"]
+
+    @inheritable_thread_target(spark)
+    def run(name: str):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
     expected = expected_by_sql(name, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["enriched_messages", "payroll", "verification_report", "event_backfill"])

@@ -141,9 +141,10 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
     assert least_reachable(links) == least_reachable(close)
 
 
-def test_two_edit_matches_miss_no_pair(spark):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_two_edit_matches_miss_no_pair(spark, crowd):
     random = Random(7)
-    long = "abc" * 700
+    long = "abc" * 400
     probes = [*random_texts(random, 200, "a👶", 12), long[1:900] + "z" + long[900:], long + "xyz"]
     known = [*random_texts(random, 200, "a👶", 12), long]
     matches = two_edit_matches(
@@ -152,6 +153,7 @@ def test_two_edit_matches_miss_no_pair(spark):
         block=["block"],
         probe_text="probe",
         known_text="known",
+        crowd=crowd,
     )
     alike = ((a, b) for a, b in product(probes, known) if abs(len(a) - len(b)) <= 2)
     assert tuples(matches) == sorted((1, a, b, gap) for a, b in alike if (gap := edit_distance(a, b)) <= 2)

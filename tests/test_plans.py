@@ -32,7 +32,7 @@ def test_large_enrichment_shuffles_messages_once_by_id_and_once_by_salted_sender
 def test_quotas_shuffle_no_patients_and_join_no_old_reports(plan):
     text = plan("call_quotas")
     assert "patient" not in re.search("partial_min.*", text)[0]
-    assert re.search(r"(?s)Exchange hashpartitioning\(sender_phone.*Filter \(isnull\(kept#\d+\.report_time", text)
+    assert re.search(r"(?s)Exchange hashpartitioning\(sender_phone.*Filter \(+isnull\(kept#\d+\.report_time", text)
 
 
 def test_copies_are_combined_before_the_shuffle(plan):

@@ -7,8 +7,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, duck, expected_by_sql, tuples
-from visitledger.catalog import STREAMS
+from tests.support import assert_same_rows, configured, duck, expected_by_sql, tuples
+from visitledger.catalog import STREAMS, find_queries
+from visitledger.session import STREAM_OPTIONS
 from visitledger.sinks.commits import Commits
 from visitledger.streaming.base import Stream
 from visitledger.streaming.replay import replay
@@ -26,8 +27,8 @@ FAILING_WRITE = {
 }
 
 
-def replay_with_failure(spark, data_dir: str, job: type[Stream], failing_write: int, monkeypatch):
-    write, writes, failures = Commits.write, count(1), []
+def run_with_failure(spark, data_dir: str, name: str, failing_write: int, monkeypatch):
+    write, catch_up, writes, failures = Commits.write, Stream.catch_up, count(1), []
 
     def write_then_fail(commits, rows, number):
         written = write(commits, rows, number)
@@ -35,35 +36,45 @@ def replay_with_failure(spark, data_dir: str, job: type[Stream], failing_write:
             raise OSError("lost the connection")
         return written
 
-    class Restarting(job):
-        def catch_up(self) -> None:
-            try:
-                super().catch_up()
-            except StreamingQueryException as failure:
-                failures.append(str(failure))
-                super().catch_up()
+    def catch_up_with_restart(stream):
+        try:
+            catch_up(stream)
+        except StreamingQueryException as failure:
+            failures.append(str(failure))
+            catch_up(stream)
 
     monkeypatch.setattr(Commits, "write", write_then_fail)
-    result = replay(Restarting, spark, data_dir)
+    monkeypatch.setattr(Stream, "catch_up", catch_up_with_restart)
+    result = find_queries()[f"stream_{name}"](spark, data_dir)
     assert len(failures) == 1 and "lost the connection" in failures[0]
     return result
 
 
 @pytest.mark.parametrize("name", FAILING_WRITE)
 def test_a_repeated_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, monkeypatch, name):
-    result = replay_with_failure(spark, awkward_dir, STREAMS[name], FAILING_WRITE[name], monkeypatch)
+    result = run_with_failure(spark, awkward_dir, name, FAILING_WRITE[name], monkeypatch)
     assert_same_rows(result, expected_by_sql(f"stream_{name}", awkward_dir))
 
 
 def test_the_event_log_holds_one_real_row_per_identity(spark, awkward_dir, monkeypatch):
-    stored = tuples(replay_with_failure(spark, awkward_dir, STREAMS["event_log"], 2, monkeypatch))
+    stored = tuples(run_with_failure(spark, awkward_dir, "event_log", 2, monkeypatch))
     statement = "SELECT event, event_time, record.message_id, record.sender_phone, updates.code FROM call_events"
     events = set(duck(awkward_dir).sql(statement).fetchall())
     assert set(stored) <= events
     assert len(stored) == len({row[:3] for row in stored}) == len({row[:3] for row in events})
 
 
-@pytest.mark.parametrize(("name", "deliveries"), [("sender_sessions", 5), ("enriched_messages", 1)])
-def test_the_split_into_batches_does_not_matter(spark, awkward_dir, name, deliveries):
-    result = replay(STREAMS[name], spark, awkward_dir, deliveries=deliveries)
-    assert_same_rows(result, expected_by_sql(f"stream_{name}", awkward_dir))
+def test_the_inbox_gets_every_submission_once(spark, awkward_dir):
+    name = "stream_enriched_messages"
+    assert_same_rows(find_queries()[name](spark, awkward_dir), expected_by_sql(name, awkward_dir))
+
+
+def test_the_split_into_batches_does_not_matter(spark, awkward_dir):
+    result = replay(STREAMS["sender_sessions"], spark, awkward_dir, deliveries=5)
+    assert_same_rows(result, expected_by_sql("stream_sender_sessions", awkward_dir))
+
+
+def test_state_can_be_kept_on_disk(spark, awkward_dir):
+    with configured(spark, STREAM_OPTIONS):
+        result = replay(STREAMS["message_store"], spark, awkward_dir, deliveries=2)
+    assert_same_rows(result, expected_by_sql("stream_message_store", awkward_dir))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitledger.functions.columns import computed_once
+from visitledger.operators.joins import Lookup
+from visitledger.operators.staging import stage, stage_and_measure
+
 _SEGMENTS = 5
 _MASKS = list(combinations(range(_SEGMENTS), 2))
 _GROWTHS = [(one, other) for one, other in product(range(-2, 3), repeat=2) if abs(one) + abs(other) <= 2]
@@ -33,43 +38,63 @@ def one_edit_links(texts: DataFrame, *, node: str, block: str, text: str) -> Dat
     return links.where(F.col(node) != F.col("hub"))
 
 
-def _signatures(rows: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Hash what is left of the text when two of its segments are masked, for every choice of the two.
+def _refine(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """Mask two segments of ``rest``, for every choice of the two, and hash the others into ``signature``.
 
-    A growth says by how much each masked segment is longer here than in the text being looked for, whose
-    length decides where the segments are cut.
+    The masked segments become the new ``rest``. A growth says by how much each is longer here than in the
+    text being looked for, whose length decides where the segments are cut.
     """
     cases = ", ".join(f"struct{mask + growth}" for mask in _MASKS for growth in growths)
-
-    def cut(segment: str) -> str:
-        return f"CAST(size * ({segment}) DIV {_SEGMENTS} AS int)"
-
-    head = f"left({text}, {cut('i')})"
-    middle = f"substr({text}, {cut('i + 1')} + grow_i + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"right({text}, size - {cut('j + 1')})"
+    start_i, end_i, start_j, end_j = (f"int(size * ({cut}) DIV {_SEGMENTS})" for cut in ("i", "i + 1", "j", "j + 1"))
+    head = f"left(rest, {start_i})"
+    first_masked = f"substr(rest, {start_i} + 1, {end_i} - {start_i} + grow_i)"
+    middle = f"substr(rest, {end_i} + grow_i + 1, {start_j} - {end_i})"
+    second_masked = f"substr(rest, {start_j} + grow_i + 1, {end_j} - {start_j} + grow_j)"
+    tail = f"right(rest, size - {end_j})"
     return (
         rows.selectExpr("*", f"inline(array({cases})) AS (i, j, grow_i, grow_j)")
-        .withColumn("size", F.expr(f"length({text}) - grow_i - grow_j"))
-        .selectExpr(*rows.columns, f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature")
+        .withColumn("size", F.expr("length(rest) - grow_i - grow_j"))
+        .withColumns(
+            {
+                "signature": F.expr(f"xxhash64(signature, size, i, j, {head}, {middle}, {tail})"),
+                "rest": F.expr(f"concat({first_masked}, {second_masked})"),
+            }
+        )
+        .select(rows.columns)
     )
 
 
 def two_edit_matches(
-    probes: DataFrame, known: DataFrame, *, block: Sequence[str], probe_text: str, known_text: str
+    probes: DataFrame, known: DataFrame, *, block: Sequence[str], probe_text: str, known_text: str, crowd: int = 500
 ) -> DataFrame:
     """The distinct pairs of texts, within a block, that are at most two edits apart, with ``distance``.
 
     Two edits spoil at most two of a text's five segments, so a match agrees on the other three exactly.
     This extends the partition filter of Li et al., "Pass-Join" (2011). The number of signatures does not
     depend on a text's length. ``probes`` gets more of them and should be the smaller side.
+
+    Args:
+        crowd: Where more known texts than this agree on three segments, as numbered names do, the other two
+            are split in the same way before any pair is formed. It never affects the result.
     """
-    wanted = _signatures(probes.select(*block, probe_text).dropna().distinct(), probe_text, _GROWTHS)
-    offered = _signatures(known.select(*block, known_text).dropna().distinct(), known_text, [(0, 0)])
-    distance = F.levenshtein(probe_text, known_text, 2)
-    return (
+
+    def unsplit(rows: DataFrame, text: str) -> DataFrame:
+        texts = rows.select(*block, text).dropna()
+        return texts.withColumns({"signature": F.xxhash64(*block), "rest": F.col(text)})
+
+    wanted, offered, pairs = unsplit(probes, probe_text), unsplit(known, known_text), []
+    while True:
+        wanted, offered = _refine(wanted.distinct(), _GROWTHS), _refine(offered.distinct(), [(0, 0)])
+        sizes = offered.where("length(rest) > 2").groupBy("signature").count()
+        crowded, found = stage_and_measure(sizes.where(F.col("count") > crowd).drop("count"), any=F.count("*"))
+        by_signature = Lookup(offered, ["signature"])
+        sparse = by_signature.join(offered, crowded, "left_anti") if found["any"] else offered
         # Size estimates overlook the fan-out into signatures, so neither side may be broadcast on them.
-        wanted.join(offered.hint("merge"), [*block, "signature"])
-        .select(*block, probe_text, known_text, distance.alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+        pairs.append(wanted.drop("rest").join(sparse.drop("rest").hint("merge"), ["signature", *block]))
+        if not found["any"]:
+            break
+        wanted, offered = (stage(by_signature.join(side, crowded, "left_semi")) for side in (wanted, offered))
+
+    distance = computed_once(distance=F.levenshtein(probe_text, known_text, 2))
+    measured = reduce(DataFrame.unionByName, pairs).select(*block, probe_text, known_text, distance)
+    return measured.where("distance >= 0").distinct()

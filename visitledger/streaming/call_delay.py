@@ -42,7 +42,7 @@ def pair_calls(timeline: DataFrame) -> DataFrame:
         F.when(submitted, time),
         group=["message_id"],
         order=[place.desc(), submitted.desc()],
-        slice_by=-time_slot(place, timedelta(hours=1)),
+        slice_by=-time_slot(place, timedelta(minutes=1)),
     )
     wait = F.floor(seconds_between(F.col("report_time"), time)).cast("bigint")
     return paired.where(~submitted & (F.col("report_time") <= time)).withColumn("wait_seconds", wait)
