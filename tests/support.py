@@ -86,11 +86,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 @contextmanager
 def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Change session options for the length of a block."""
-    before = {key: spark.conf.get(key) for key in options}
+    before = {key: spark.conf.get(key, None) for key in options}
     for key, value in options.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from tests.support import assert_same_rows, expected_by_sql, sample_dir
 from visitledger.catalog import find_queries
@@ -22,7 +21,6 @@ def awkward_results(spark, awkward_dir, request) -> dict[str, Future]:
     """The selected queries' results. On so few rows each mostly waits, so they are run side by side."""
     selected = [item for item in request.session.items if item.originalname == "test_on_awkward_rows"]
 
-    @inheritable_thread_target(spark)
     def run(name: str):
         return QUERIES[name](spark, awkward_dir).toArrow()
 

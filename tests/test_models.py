@@ -155,6 +155,17 @@ def test_there_are_fewer_segments_only_with_fewer_distinct_workers(spark, messag
     assert [row[-1] for row in tuples(segment_workers(habits, 4, seed=1))] == segments
 
 
+def test_segments_depend_on_the_seed_and_not_on_the_layout(spark):
+    habits = spark.range(300).selectExpr(
+        "string(id) AS payment_phone",
+        "id % 17 + 1 AS messages",
+        "id % 13 + 1 AS active_days",
+        "id % 11 / 11 AS night_share",
+        "id % 7 / 2 AS mean_lag_days",
+    )
+    assert tuples(segment_workers(habits, 4, seed=1)) == tuples(segment_workers(habits.repartition(3), 4, seed=1))
+
+
 def test_anomalies_point_at_workers_whom_patients_deny(spark, data_dir):
     workers = table(worker_anomaly_scores(spark, data_dir))
     assert len(workers) == len(defined("reporting_habits", data_dir))

@@ -16,7 +16,7 @@ from visitledger.operators.graphs import connected_components, follow_chains
 from visitledger.operators.joins import fits_broadcast, join_matching_nulls, lookup
 from visitledger.operators.nearest import nearest_by_day
 from visitledger.operators.ordered import exact_median, number_rows, running_min
-from visitledger.operators.similar_text import one_edit_links, two_edit_matches
+from visitledger.operators.similar_text import EditJoin, one_edit_links
 from visitledger.operators.spans import merge_spans, slot_spans
 from visitledger.operators.staging import stage
 
@@ -141,22 +141,33 @@ def test_one_edit_links_connect_exactly_what_all_pairs_would(spark):
     assert least_reachable(links) == least_reachable(close)
 
 
-@pytest.mark.parametrize("crowd", [1, 1000])
-def test_two_edit_matches_miss_no_pair(spark, crowd):
-    random = Random(7)
-    long = "abc" * 400
+@pytest.fixture(scope="module")
+def similar_texts(spark) -> tuple:
+    """Probes, known texts, and all their pairs within two edits."""
+    random, long = Random(7), "abc" * 400
     probes = [*random_texts(random, 200, "a👶", 12), long[1:900] + "z" + long[900:], long + "xyz"]
     known = [*random_texts(random, 200, "a👶", 12), long]
-    matches = two_edit_matches(
+    alike = ((a, b) for a, b in product(probes, known) if abs(len(a) - len(b)) <= 2)
+    return (
         frame(spark, [(1, text) for text in probes] + [(2, long), (None, long)], "block int, probe string"),
         frame(spark, [(1, text) for text in known * 2] + [(None, long)], "block int, known string"),
-        block=["block"],
-        probe_text="probe",
-        known_text="known",
-        crowd=crowd,
+        sorted((1, a, b, gap) for a, b in alike if (gap := edit_distance(a, b)) <= 2),
     )
-    alike = ((a, b) for a, b in product(probes, known) if abs(len(a) - len(b)) <= 2)
-    assert tuples(matches) == sorted((1, a, b, gap) for a, b in alike if (gap := edit_distance(a, b)) <= 2)
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_an_edit_join_misses_no_pair(similar_texts, edits, crowd):
+    probes, known, pairs = similar_texts
+    matches = EditJoin(["block"], "probe", "known", crowd).within(probes, known, edits)
+    assert tuples(matches) == [pair for pair in pairs if pair[3] <= edits]
+
+
+def test_the_closest_texts_are_those_at_the_least_distance(similar_texts):
+    probes, known, pairs = similar_texts
+    least = {probe: gap for _, probe, _, gap in sorted(pairs, key=lambda pair: -pair[3])}
+    closest = EditJoin(["block"], "probe", "known").closest(probes, known)
+    assert tuples(closest) == [pair for pair in pairs if pair[3] == least[pair[1]]]
 
 
 def test_nearest_by_day(spark):

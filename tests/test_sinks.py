@@ -24,6 +24,7 @@ RUN = datetime(2018, 12, 1, 2)
 def test_any_text_survives_an_export(spark, tmp_path):
     # Made up to break CSV writers.
     texts = ["", " a ", 'say "no", twice', "a\nb", "a\r\nb", "\r", "\\", '\\"', '"', '""', "#", "null", "é👶", "\t"]
+    texts += ["\x00", "a\x00", "\ufeffa", "\u2028", "\x85", "x" * 100_000]
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
     rows = frame(spark, [(text, moment) for text in texts] + [(None, None)], "text string, time timestamp_ntz")
     exports = Exports(spark, str(tmp_path))
@@ -87,6 +88,7 @@ def test_queue_store_replaces_only_the_loaded_districts(spark, tmp_path):
     store.load(entries(("a/b", 1, "old"), ("a/b", 2, "old"), ("A/b", 1, "other"), ("", 1, "unnamed")))
     store.load(entries(("a/b", 1, "new"), (None, 1, "homeless")))
     store.load(entries())
+    store.take_over(entries(("a/b", 1, "inherited")))
     assert tuples(store.read().select("chw_district", "payload")) == [("", "unnamed"), ("A/b", "other"), ("a/b", "new")]
     assert tuples(store.read("a/b").select("payload")) == [("new",)]
 

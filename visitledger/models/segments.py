@@ -22,6 +22,8 @@ _COORDINATES = ("ln(messages)", "ln(active_days)", "night_share", "mean_lag_days
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 _STARTS = 8
 
+_WORKERS_PER_TASK = 200_000
+
 
 def reporting_habits(reports: DataFrame) -> DataFrame:
     return reports.groupBy("payment_phone").agg(
@@ -35,7 +37,7 @@ def reporting_habits(reports: DataFrame) -> DataFrame:
 def _standardized(habits: DataFrame) -> DataFrame:
     """Add ``point``: the coordinates at mean 0 and variance 1, or 0 where all workers agree."""
     staged, moments = stage_and_measure(
-        habits.sortWithinPartitions("payment_phone"),
+        habits,
         means=F.array(*(F.expr(f"avg({value})") for value in _COORDINATES)),
         spreads=F.array(*(F.expr(f"stddev_pop({value})") for value in _COORDINATES)),
     )
@@ -46,22 +48,31 @@ def _standardized(habits: DataFrame) -> DataFrame:
     return staged.withColumn("point", F.array(*point))
 
 
+def _best_model(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # The starts are sampled by position, so the seed fixes them only if the layout is fixed too.
+    spark, tasks = vectors.sparkSession, vectors.count() // _WORKERS_PER_TASK + 1
+    laid_out = vectors.repartition(tasks, "payment_phone").sortWithinPartitions("payment_phone").persist()
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, initSteps=segments - 1, tol=0.02).fit(laid_out)
+
+    try:
+        with ThreadPoolExecutor(_STARTS) as pool:
+            # Wrapped anew for each start, so that the threads do not share one set of job properties.
+            fits = [pool.submit(inheritable_thread_target(spark)(fit), start) for start in range(_STARTS)]
+        return min((fitted.result() for fitted in fits), key=lambda model: round(model.summary.trainingCost, 6))
+    finally:
+        laid_out.unpersist()
+
+
 def _clustered(points: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add ``cluster``."""
     some = [row.point for row in points.select("point").distinct().take(segments + 1)]
     if len(some) <= segments:
         # Each distinct point is a cluster of its own. Spark's k-means fails if there is only one.
         return points.withColumn("cluster", F.array_position(F.lit(some), F.col("point")))
-
     vectors = points.withColumn("features", array_to_vector("point"))
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, initSteps=segments - 1, tol=0.02).fit(vectors)
-
-    with ThreadPoolExecutor(_STARTS) as pool:
-        best = min(pool.map(fit, range(_STARTS)), key=lambda model: round(model.summary.trainingCost, 6))
-    return best.transform(vectors).withColumnRenamed("prediction", "cluster")
+    return _best_model(vectors, segments, seed).transform(vectors).withColumnRenamed("prediction", "cluster")
 
 
 def segment_workers(habits: DataFrame, segments: int, seed: int) -> DataFrame:

@@ -22,6 +22,10 @@ _STREAM_SALTS = 8
 _HASHABLE = (StringType, NumericType, DateType, TimestampNTZType)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the tables behind the rows, taken together, are within Spark's broadcast limit.
 
@@ -104,7 +108,7 @@ class Lookup:
         """The number of tasks that a row's key is spread over."""
         if self._traffic.isStreaming:
             return F.lit(_STREAM_SALTS)
-        tasks = int(self._traffic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self._traffic)
         key = f"xxhash64({', '.join(self._on)})"
         hot_share = max(0.5 / tasks, _LEAST_HOT_SHARE)
         (hot,) = self._traffic.selectExpr(f"{key} AS key").freqItems(["key"], hot_share).first()

@@ -24,18 +24,13 @@ def _sliced_window(
 ) -> DataFrame:
     """Add the aggregate of the slice up to the row, of all earlier slices and of the whole group."""
     sliced = rows.withColumn("_cell", F.struct(*group, slice_by.alias("_slice")))
-    slices = Window.partitionBy(*(f"_cell.{key}" for key in group)).orderBy("_cell._slice")
+    whole_group = Window.partitionBy(*(f"_cell.{key}" for key in group))
+    earlier_slices = whole_group.orderBy("_cell._slice").rowsBetween(Window.unboundedPreceding, -1)
     of_slices = aggregate(F.col("_summary"))
     summaries = (
         sliced.groupBy("_cell")
         .agg(aggregate(value).alias("_summary"))
-        .select(
-            "_cell",
-            of_slices.over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-            of_slices.over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-                "_whole"
-            ),
-        )
+        .select("_cell", of_slices.over(earlier_slices).alias("_earlier"), of_slices.over(whole_group).alias("_whole"))
     )
     so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.withColumn("_within", aggregate(value).over(so_far)).join(summaries, "_cell").drop("_cell")

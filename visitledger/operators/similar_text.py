@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, product
 
@@ -10,12 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitledger.functions.columns import computed_once
-from visitledger.operators.joins import Lookup
+from visitledger.operators.joins import Lookup, shuffle_tasks
 from visitledger.operators.staging import stage, stage_and_measure
 
 _SEGMENTS = 5
-_MASKS = list(combinations(range(_SEGMENTS), 2))
-_GROWTHS = [(one, other) for one, other in product(range(-2, 3), repeat=2) if abs(one) + abs(other) <= 2]
 
 
 def one_edit_links(texts: DataFrame, *, node: str, block: str, text: str) -> DataFrame:
@@ -38,21 +37,38 @@ def one_edit_links(texts: DataFrame, *, node: str, block: str, text: str) -> Dat
     return links.where(F.col(node) != F.col("hub"))
 
 
-def _refine(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Mask two segments of ``rest``, for every choice of the two, and hash the others into ``signature``.
+def _maskings(edits: int, leeway: int) -> list[tuple[int, int, int, int]]:
+    """All choices of ``edits`` segments, and of changes to their lengths that add up to at most ``leeway``.
 
-    The masked segments become the new ``rest``. A growth says by how much each is longer here than in the
-    text being looked for, whose length decides where the segments are cut.
+    Each is two segments and their two changes. With one edit, the second is an empty one past the end.
     """
-    cases = ", ".join(f"struct{mask + growth}" for mask in _MASKS for growth in growths)
-    start_i, end_i, start_j, end_j = (f"int(size * ({cut}) DIV {_SEGMENTS})" for cut in ("i", "i + 1", "j", "j + 1"))
+    return [
+        (*(*segments, _SEGMENTS)[:2], *(*growths, 0)[:2])
+        for segments in combinations(range(_SEGMENTS), edits)
+        for growths in product(range(-leeway, leeway + 1), repeat=edits)
+        if sum(map(abs, growths)) <= leeway
+    ]
+
+
+def _refine(rows: DataFrame, maskings: list[tuple[int, int, int, int]]) -> DataFrame:
+    """For every masking of ``rest``, hash the unmasked segments into ``signature`` and keep the masked ones.
+
+    Segments are cut by the length of the text being looked for, which is this one's less the growths.
+    """
+    start_i, end_i, start_j, end_j = (
+        f"int(size * least({cut}, {_SEGMENTS}) DIV {_SEGMENTS})" for cut in ("i", "i + 1", "j", "j + 1")
+    )
     head = f"left(rest, {start_i})"
     first_masked = f"substr(rest, {start_i} + 1, {end_i} - {start_i} + grow_i)"
     middle = f"substr(rest, {end_i} + grow_i + 1, {start_j} - {end_i})"
     second_masked = f"substr(rest, {start_j} + grow_i + 1, {end_j} - {start_j} + grow_j)"
     tail = f"right(rest, size - {end_j})"
+    cases = ", ".join(f"struct{masking}" for masking in maskings)
     return (
-        rows.selectExpr("*", f"inline(array({cases})) AS (i, j, grow_i, grow_j)")
+        # A fixed number of tasks, since adaptive execution would size them by the rows before the fan-out.
+        rows.repartition(shuffle_tasks(rows), *rows.columns)
+        .distinct()
+        .selectExpr("*", f"inline(array({cases})) AS (i, j, grow_i, grow_j)")
         .withColumn("size", F.expr("length(rest) - grow_i - grow_j"))
         .withColumns(
             {
@@ -64,37 +80,56 @@ def _refine(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
     )
 
 
-def two_edit_matches(
-    probes: DataFrame, known: DataFrame, *, block: Sequence[str], probe_text: str, known_text: str, crowd: int = 500
-) -> DataFrame:
-    """The distinct pairs of texts, within a block, that are at most two edits apart, with ``distance``.
+@dataclass(frozen=True)
+class EditJoin:
+    """Finds, for the texts of one table, the similar texts of another within the same block.
 
-    Two edits spoil at most two of a text's five segments, so a match agrees on the other three exactly.
-    This extends the partition filter of Li et al., "Pass-Join" (2011). The number of signatures does not
-    depend on a text's length. ``probes`` gets more of them and should be the smaller side.
+    Two edits spoil at most two of a text's five segments, so a match agrees on the others exactly. This
+    extends the partition filter of Li et al., "Pass-Join" (2011). The number of signatures does not depend
+    on a text's length. The probes get more of them and should be the smaller side.
 
-    Args:
-        crowd: Where more known texts than this agree on three segments, as numbered names do, the other two
+    Attributes:
+        crowd: Where more known texts than this share a signature, as numbered names do, their masked parts
             are split in the same way before any pair is formed. It never affects the result.
     """
 
-    def unsplit(rows: DataFrame, text: str) -> DataFrame:
-        texts = rows.select(*block, text).dropna()
-        return texts.withColumns({"signature": F.xxhash64(*block), "rest": F.col(text)})
-
-    wanted, offered, pairs = unsplit(probes, probe_text), unsplit(known, known_text), []
-    while True:
-        wanted, offered = _refine(wanted.distinct(), _GROWTHS), _refine(offered.distinct(), [(0, 0)])
-        sizes = offered.where("length(rest) > 2").groupBy("signature").count()
-        crowded, found = stage_and_measure(sizes.where(F.col("count") > crowd).drop("count"), any=F.count("*"))
-        by_signature = Lookup(offered, ["signature"])
-        sparse = by_signature.join(offered, crowded, "left_anti") if found["any"] else offered
+    block: Sequence[str]
+    probe_text: str
+    known_text: str
+    crowd: int = 500
+
+    def within(self, probes: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+        """The distinct pairs of texts that are at most one or two ``edits`` apart, with their ``distance``."""
+        wanted, offered, pairs = self._unsplit(probes, self.probe_text), self._unsplit(known, self.known_text), []
+        while True:
+            wanted, offered = _refine(wanted, _maskings(edits, edits)), _refine(offered, _maskings(edits, 0))
+            sizes = offered.where(F.length("rest") > edits).groupBy("signature").count()
+            crowded, found = stage_and_measure(sizes.where(F.col("count") > self.crowd), any=F.count("*"))
+            if not found["any"]:
+                break
+            by_signature = Lookup(offered, ["signature"])
+            pairs.append(self._pair(wanted, by_signature.join(offered, crowded, "left_anti")))
+            wanted, offered = (stage(by_signature.join(side, crowded, "left_semi")) for side in (wanted, offered))
+
+        texts = (self.probe_text, self.known_text)
+        candidates = reduce(DataFrame.unionByName, pairs, self._pair(wanted, offered))
+        measured = candidates.select(*self.block, *texts, computed_once(distance=F.levenshtein(*texts, edits)))
+        return measured.where("distance >= 0").distinct()
+
+    def closest(self, probes: DataFrame, known: DataFrame) -> DataFrame:
+        """For each probe, the known texts at its least distance, if that is at most two."""
+        probe = [*self.block, self.probe_text]
+        near = stage(self.within(probes, known, 1))
+        unmatched = probes.select(*probe).distinct().join(near.select(*probe).distinct(), probe, "left_anti")
+        # A text has only so many neighbours one edit away, which bounds this window.
+        place = F.rank().over(Window.partitionBy(*probe).orderBy("distance"))
+        nearest = near.withColumn("place", place).where("place = 1").drop("place")
+        return nearest.unionByName(self.within(unmatched, known, 2))
+
+    def _unsplit(self, rows: DataFrame, text: str) -> DataFrame:
+        texts = rows.select(*self.block, text).dropna()
+        return texts.withColumns({"signature": F.xxhash64(*self.block), "rest": F.col(text)})
+
+    def _pair(self, wanted: DataFrame, offered: DataFrame) -> DataFrame:
         # Size estimates overlook the fan-out into signatures, so neither side may be broadcast on them.
-        pairs.append(wanted.drop("rest").join(sparse.drop("rest").hint("merge"), ["signature", *block]))
-        if not found["any"]:
-            break
-        wanted, offered = (stage(by_signature.join(side, crowded, "left_semi")) for side in (wanted, offered))
-
-    distance = computed_once(distance=F.levenshtein(probe_text, known_text, 2))
-    measured = reduce(DataFrame.unionByName, pairs).select(*block, probe_text, known_text, distance)
-    return measured.where("distance >= 0").distinct()
+        return wanted.drop("rest").join(offered.drop("rest").hint("merge"), ["signature", *self.block])

@@ -53,6 +53,7 @@ def _contenders(links: DataFrame, crowd: int) -> DataFrame:
         .groupBy("payment_phone", "rostered")
         .agg(F.sort_array(F.collect_list("phone_key")).alias("phones"))
     )
+    # Pairs with an ordinary phone in common are all scored in full.
     ordinary = stage(_overlaps(links.join(F.broadcast(crowded), "phone_key", "left_anti")))
     with_sets = lookup(
         lookup(ordinary, sets.select("payment_phone", "phones"), ["payment_phone"]),
@@ -65,6 +66,7 @@ def _contenders(links: DataFrame, crowd: int) -> DataFrame:
         "shared + coalesce(array_size(array_intersect(phones, worker_phones)), 0) AS shared",
     )
 
+    # One person stands in for all who have the same set. Among workers the least one would win any tie.
     delegates = sets.groupBy("phones", "rostered").agg(F.min("payment_phone").alias("payment_phone"))
     best_of_set = _best(_overlaps(stage(delegates.selectExpr("* EXCEPT (phones)", "explode(phones) AS phone_key"))))
     by_set = delegates.join(best_of_set, "payment_phone").select("phones", "worker", "shared")
@@ -73,6 +75,7 @@ def _contenders(links: DataFrame, crowd: int) -> DataFrame:
 
 
 def _best(overlaps: DataFrame) -> DataFrame:
+    """Each stranger's worker with the most phones in common, the least one on a tie."""
     best = overlaps.groupBy("payment_phone").agg(F.expr("min(struct(-shared AS fewer, worker, shared)) AS best"))
     return best.select("payment_phone", "best.worker", "best.shared")
 

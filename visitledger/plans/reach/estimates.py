@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches, so that no shuffle grows with the patients.
+"""Distinct counts and quantiles from mergeable sketches of bounded size.
 
 Distinct counts use theta sketches. They are exact up to their size and, unlike HyperLogLog's streaming
 estimator, do not depend on the order or repetition of the values.

@@ -24,28 +24,32 @@ _SHARDS = 16
 def _resample_means(histogram: DataFrame, seed: int, resamples: int) -> DataFrame:
     """One row per arm and resample, with its ``mean``."""
 
+    # Nested, so that it is sent to the executors whole and they need not have this package.
     def resample_shard(key: tuple, kinds: pd.DataFrame, shards: pd.DataFrame) -> pd.DataFrame:
-        arm_seed, own = [seed % 2**64, int(key[0]) % 2**32], int(key[1])
+        arm, shard = map(int, key)
+        arm_seed = [seed % 2**64, arm % 2**32]
         sizes = np.zeros(_SHARDS, dtype=np.int64)
-        sizes[shards["other"]] = shards["teams"]
-        left = np.random.default_rng(arm_seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, own]
-        within, teams_left = np.random.default_rng([*arm_seed, own + 1]), sizes[own]
+        sizes[shards["shard"]] = shards["teams"]
+        split = np.random.default_rng(arm_seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+
+        random = np.random.default_rng([*arm_seed, shard + 1])
+        draws_left, teams_left = split[:, shard], sizes[shard]
         periods, counted = np.zeros((2, resamples), dtype=np.int64)
         for kind in kinds.sort_values(["periods", "counted"]).itertuples():
-            drawn = within.binomial(left, kind.teams / teams_left)
-            left, teams_left = left - drawn, teams_left - kind.teams
+            drawn = random.binomial(draws_left, kind.teams / teams_left)
+            draws_left, teams_left = draws_left - drawn, teams_left - kind.teams
             periods += drawn * kind.periods
             counted += drawn * kind.counted
-        return pd.DataFrame({"treat": key[0], "resample": range(resamples), "periods": periods, "counted": counted})
+        return pd.DataFrame({"treat": arm, "resample": range(resamples), "periods": periods, "counted": counted})
 
     shard_sizes = (
-        histogram.groupBy("treat", F.col("shard").alias("other"))
+        histogram.groupBy("treat", "shard")
         .agg(F.sum("teams").alias("teams"))
-        .selectExpr("treat AS arm", f"explode(sequence(0, {_SHARDS - 1})) AS told", "other", "teams")
+        .selectExpr("treat AS arm", f"explode(sequence(0, {_SHARDS - 1})) AS recipient", "shard", "teams")
     )
     return (
         histogram.groupBy("treat", "shard")
-        .cogroup(shard_sizes.groupBy("arm", "told"))
+        .cogroup(shard_sizes.groupBy("arm", "recipient"))
         .applyInPandas(resample_shard, "treat int, resample int, periods bigint, counted bigint")
         .groupBy("treat", "resample")
         .agg(F.expr("sum(counted) / sum(periods) AS mean"))

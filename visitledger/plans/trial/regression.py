@@ -57,32 +57,45 @@ def _tied_to_control(gram: np.ndarray) -> set[int]:
     return tied
 
 
-def arm_effects(panel: DataFrame) -> DataFrame:
-    """One row per arm other than the control. Effects are null if districts and arms cannot be told apart."""
-    cells = _centred_cells(panel)
+def _moments(cells: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By arm: the products of the indicators, their products with the outcome, and the numbers of rows."""
     # Against a centred column, a raw indicator gives the same sum as a centred one, but exactly zero
     # where two arms never meet. The test for linear dependence thus needs no tolerance.
     columns = [*(f"x{arm}" for arm in ARMS), "y", "1"]
-    moments = _sums(cells, [f"if(treat = {arm}, n * {column}, 0)" for arm, column in product(ARMS, columns)])
-    gram, (response, sizes) = np.split(moments.reshape(len(ARMS), -1).T, [len(ARMS)])
-    arms = [arm for arm in ARMS if arm != CONTROL_ARM and sizes[arm] > 0]
-    identified = set(arms) <= _tied_to_control(gram)
+    sums = _sums(cells, [f"if(treat = {arm}, n * {column}, 0)" for column, arm in product(columns, ARMS)])
+    *gram, response, sizes = sums.reshape(len(columns), len(ARMS))
+    return np.array(gram), response, sizes
 
-    bread = np.linalg.pinv(gram[np.ix_(arms, arms)])
-    effects = bread @ response[arms]
 
-    def combination(weights: np.ndarray) -> str:
+def _clustered_errors(cells: DataFrame, arms: list[int], bread: np.ndarray, effects: np.ndarray) -> tuple[int, list]:
+    """The number of teams and the sandwich errors: the root of the teams' squared influences on an effect."""
+
+    def weighted_indicators(weights: np.ndarray) -> str:
         return " + ".join(f"{weight:.17e}D * x{arm}" for arm, weight in zip(arms, weights))
 
+    residual = f"n * (y - ({weighted_indicators(effects)}))"
     influences = [
-        F.expr(f"sum(n * (y - ({combination(effects)})) * ({combination(weights)})) AS influence{arm}")
+        F.expr(f"sum({residual} * ({weighted_indicators(weights)})) AS influence{arm}")
         for arm, weights in zip(arms, bread)
     ]
     teams = cells.groupBy("phone_ps").agg(F.lit(1).alias("team"), *influences)
     clusters, *variances = _sums(teams, ["team", *(f"pow(influence{arm}, 2)" for arm in arms)])
+    return int(clusters), np.sqrt(variances).tolist()
+
 
-    estimates = zip(effects.tolist(), np.sqrt(variances).tolist()) if identified else [(None, None)] * len(arms)
-    rows = [(arm, *estimate, int(sizes.sum()), int(clusters)) for arm, estimate in zip(arms, estimates)]
+def arm_effects(panel: DataFrame) -> DataFrame:
+    """One row per arm other than the control. Effects are null if districts and arms cannot be told apart."""
+    cells = _centred_cells(panel)
+    gram, response, sizes = _moments(cells)
+    arms = [arm for arm in ARMS if arm != CONTROL_ARM and sizes[arm] > 0]
+
+    bread = np.linalg.pinv(gram[np.ix_(arms, arms)])
+    effects = bread @ response[arms]
+    clusters, errors = _clustered_errors(cells, arms, bread, effects)
+
+    identified = set(arms) <= _tied_to_control(gram)
+    estimates = zip(effects.tolist(), errors) if identified else [(None, None)] * len(arms)
+    rows = [(arm, *estimate, int(sizes.sum()), clusters) for arm, estimate in zip(arms, estimates)]
     return panel.sparkSession.createDataFrame(rows, _RESULT)
 
 

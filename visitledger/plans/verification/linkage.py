@@ -5,14 +5,14 @@ Unless they say otherwise, these functions read the reports more than once, so c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.columns import computed_once, quoted, sortable_row
 from visitledger.functions.identity import phone_key
 from visitledger.operators.joins import Lookup, lookup
 from visitledger.operators.nearest import nearest_by_day
-from visitledger.operators.similar_text import two_edit_matches
+from visitledger.operators.similar_text import EditJoin
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import FORM_KEY, clean_survey
@@ -119,13 +119,7 @@ def closest_reports(reports: DataFrame, answers: DataFrame) -> DataFrame:
     keyed = reports.select("*", computed_once(phone_key=phone_key(F.col("patient_phone"))))
     nearby = lookup(keyed.dropna(subset="patient_name"), forms.select(*block).distinct(), block, "left_semi")
     candidates = stage(nearby.select(*block, "patient_name", "service_date", "message_id"))
-    # A name has only so many neighbours within two edits, which bounds this window.
-    by_distance = Window.partitionBy(*block, "patient").orderBy("distance")
-    closest_names = stage(
-        two_edit_matches(forms, candidates, block=block, probe_text="patient", known_text="patient_name")
-        .withColumn("place", F.rank().over(by_distance))
-        .where("place = 1")
-    )
+    closest_names = stage(EditJoin(block, "patient", "patient_name").closest(forms, candidates))
     options = nearest_by_day(
         lookup(forms, closest_names, [*block, "patient"]),
         candidates,
