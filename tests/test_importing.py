@@ -127,3 +127,9 @@ def test_queries_and_streams_run_by_name(spark, command_line, data_dir, tmp_path
 
     command_line(["list"])
     assert "payroll " in capsys.readouterr().out
+
+
+def test_a_wrong_setting_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--data", "in", "--output", "out", "--target-rate", "7"])
+    assert "target_rate must lie between 0 and 1" in capsys.readouterr().err

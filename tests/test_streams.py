@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +69,19 @@ def test_the_inbox_gets_every_submission_once(spark, awkward_dir):
     assert_same_rows(find_queries()[name](spark, awkward_dir), expected_by_sql(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["sender_sessions", "silent_workers", "report_to_call"])
+def test_feeds_in_time_order_give_the_same_although_old_rows_are_then_skipped(spark, awkward_dir, tmp_path, name):
+    stream = STREAMS[name](spark, str(tmp_path), str(tmp_path / "store"), awkward_dir)
+    cuts = ["-infinity", "2018-09-02 00:15", "2018-11-04 00:05", "infinity"]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        for feed, time in [("raw_messages", "report_date"), ("call_events", "event_time")]:
+            (tmp_path / f"{feed}.parquet").mkdir(exist_ok=True)
+            rows = duck(awkward_dir).sql(f"FROM {feed} WHERE {time} >= '{start}' AND {time} < '{end}'")
+            rows.to_parquet(str(tmp_path / f"{feed}.parquet" / f"{number}.parquet"))
+        stream.catch_up()
+    assert_same_rows(stream.read(), expected_by_sql(f"stream_{name}", awkward_dir))
+
+
 def test_the_split_into_batches_does_not_matter(spark, awkward_dir):
     result = replay(STREAMS["sender_sessions"], spark, awkward_dir, deliveries=5)
     assert_same_rows(result, expected_by_sql("stream_sender_sessions", awkward_dir))

@@ -33,18 +33,18 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _job(args: argparse.Namespace) -> None:
     """Run one scheduled job."""
     spark = build_session()
-    run_job(Programme(spark, args.data), Exports(spark, args.output), _settings(args), args.name)
+    run_job(Programme(spark, args.data), Exports(spark, args.output), args.settings, args.name)
 
 
 def _night(args: argparse.Namespace) -> None:
     """Run all scheduled jobs of one day from one shared enrichment."""
     spark = build_session()
-    run_night(Programme(spark, args.data), Exports(spark, args.output), _settings(args)).show()
+    run_night(Programme(spark, args.data), Exports(spark, args.output), args.settings).show()
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run any query, backfill or model, and store its result as a Parquet table."""
-    query, settings = find_queries()[args.name], _settings(args)
+    query, settings = find_queries()[args.name], args.settings
     offered = {"settings": settings, "output_dir": args.output}
     options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(build_session(), args.data, **options)
@@ -54,7 +54,7 @@ def _query(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a stream over the files that land in a feed folder."""
     spark = build_session(options=STREAM_OPTIONS)
-    stream = STREAMS[args.name](spark, args.feeds, args.output, args.data, _settings(args), args.batch_bytes)
+    stream = STREAMS[args.name](spark, args.feeds, args.output, args.data, args.settings, args.batch_bytes)
     stream.start(args.interval).awaitTermination()
 
 
@@ -109,7 +109,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if "run_time" in args:
+        try:
+            args.settings = _settings(args)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("visitledger").setLevel(logging.INFO)
     args.action(args)

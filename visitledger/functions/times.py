@@ -34,7 +34,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    return seconds_between(start, end).cast("double") / 3600
+    return (seconds_between(start, end) * 1_000_000).cast("double") / 3_600_000_000
 
 
 def epoch_millis(time: Column) -> Column:

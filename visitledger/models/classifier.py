@@ -30,6 +30,6 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) ->
         F.expr(f"double({label}) AS label"), array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
     )
     model = LogisticRegression(regParam=_PRIOR_EXAMPLES / total).fit(vectors)
-    terms = [f"{weight:.17e}D * {value}" for weight, value in zip(model.coefficients.toArray(), values)]
-    # Rounded, so that the order in which partitions were summed does not show in the result.
-    return F.expr(f"round(1 / (1 + exp(-({model.intercept:.17e}D + {' + '.join(terms)}))), 6)")
+    # The weights are rounded, so that the order in which partitions were summed does not show in the result.
+    terms = [f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients.toArray(), values)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -20,6 +20,9 @@ class KeyedTable:
     Changes carry rising version numbers chosen by the writer, such as a stream's batch ids. A version is
     applied once however often it is offered. Readers take each key's newest row, and every
     ``snapshot_every`` versions the merged table is written out so that they never merge more than that.
+
+    Args:
+        time: A column by which reads can be limited to recent rows. No update may move it backwards.
     """
 
     def __init__(
@@ -28,12 +31,14 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
+        time: str | None = None,
         snapshot_every: int = 16,
     ):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType([*declared, StructField(DELETED, BooleanType())])
         self.key = list(key)
         self.columns = declared.names
+        self._time = time
         self._snapshot_every = snapshot_every
         self._changes = Commits(spark, f"{path}/changes", stored)
         self._snapshots = Commits(spark, f"{path}/snapshots", stored)
@@ -42,17 +47,25 @@ class KeyedTable:
         return self._changes.numbers()
 
     def read(
-        self, *, before: int | None = None, matching: DataFrame | None = None, with_version: bool = False
+        self,
+        *,
+        before: int | None = None,
+        since: Column | None = None,
+        matching: DataFrame | None = None,
+        with_version: bool = False,
     ) -> DataFrame:
         """The current rows.
 
         Args:
             before: Read the table as it stood before this version, as a repeated batch has to.
+            since: Keep only rows whose time is at least this. The scan skips the older ones.
             matching: Keep only rows that agree with this table on its columns, which must be key columns.
             with_version: Add the column ``commit``, the version that last wrote each row.
         """
         parts = self._parts(before)
         rows = self._snapshots.read(parts[0]).unionByName(self._changes.read(parts[1]))
+        if since is not None:
+            rows = rows.where(F.col(self._time) >= since)
         if matching is not None:
             # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
             traffic = matching if set(matching.columns) == set(self.key) else rows
@@ -80,7 +93,8 @@ class KeyedTable:
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         self._changes.write(marked, version)
         if len(self._parts(None)[1]) >= self._snapshot_every:
-            self._snapshots.write(self.read().withColumn(DELETED, F.lit(False)), version)
+            merged = self.read().withColumn(DELETED, F.lit(False))
+            self._snapshots.write(merged.sortWithinPartitions(self._time) if self._time else merged, version)
         return True
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> bool:

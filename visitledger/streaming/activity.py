@@ -1,7 +1,7 @@
 """Streams about the rhythm of sending: sittings, bursts and silences.
 
-Both keep spans of activity per phone. A batch merges its rows into the stored spans of the phones that it
-touches, so a late row extends a span or unites two. Spark's session windows would need a watermark.
+Both keep spans of activity per phone. A batch merges its rows into the stored spans that it can
+touch, so a late row extends a span or unites two. Spark's session windows would need a watermark.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from visitledger.functions.times import duration
 from visitledger.operators.joins import lookup
 from visitledger.operators.spans import merge_spans, slot_spans
+from visitledger.operators.staging import stage
 from visitledger.sinks.keyed_table import KeyedTable
-from visitledger.streaming.base import Stream
+from visitledger.streaming.base import Stream, earliest
 from visitledger.streaming.replay import replay
 
 SITTING_GAP = timedelta(minutes=10)
@@ -29,8 +30,8 @@ _SPANS = "phone string, first timestamp_ntz, last timestamp_ntz, rows bigint"
 
 def _extend_spans(table: KeyedTable, sent: DataFrame, max_gap: timedelta, batch_id: int) -> None:
     """Merge a batch of ``phone`` and ``report_date`` into the stored spans."""
-    stored = table.read(before=batch_id, matching=sent.select("phone"))
-    arrived = slot_spans(sent, key=["phone"], time="report_date", width=max_gap)
+    arrived = stage(slot_spans(sent, key=["phone"], time="report_date", width=max_gap))
+    stored = table.read(before=batch_id, since=earliest(arrived, "first") - max_gap, matching=arrived.select("phone"))
     table.replace(stored, merge_spans(stored.unionByName(arrived), key=["phone"], max_gap=max_gap), batch_id)
 
 
@@ -39,7 +40,7 @@ class SenderSessions(Stream):
 
     @cached_property
     def sittings(self) -> KeyedTable:
-        return self.table("sittings", _SPANS, "phone", "first")
+        return self.table("sittings", _SPANS, "phone", "first", time="last")
 
     def writer(self) -> DataStreamWriter:
         sent = self.feed().selectExpr("sender_phone_number AS phone", "report_date").dropna()
@@ -67,7 +68,7 @@ class SilentWorkers(Stream):
 
     @cached_property
     def spans(self) -> KeyedTable:
-        return self.table("spans", _SPANS, "phone", "first")
+        return self.table("spans", _SPANS, "phone", "first", time="last")
 
     @cached_property
     def alerts(self) -> KeyedTable:

@@ -10,7 +10,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitledger.folders import short_lived_scratch
@@ -80,8 +81,8 @@ class Stream(ABC):
 
         return changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
 
-    def table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.store_dir}/{name}", schema, key)
+    def table(self, name: str, schema: str, *key: str, time: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.store_dir}/{name}", schema, key, time)
 
     @cached_property
     def senders(self) -> DataFrame:
@@ -95,6 +96,12 @@ class Stream(ABC):
         return self.writer().option("checkpointLocation", f"{self.store_dir}/checkpoint")
 
 
+def earliest(batch: DataFrame, time: str) -> Column:
+    """The batch's earliest time as a literal, which a scan can use. It is null for an empty batch."""
+    (first,) = batch.agg(F.min(time).cast("string")).first()
+    return F.lit(first).cast("timestamp_ntz")
+
+
 def store_updates(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a streaming aggregation has changed, with the batch id as the version."""
     if not table.upsert(updates, batch_id):

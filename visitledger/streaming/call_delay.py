@@ -7,7 +7,7 @@ it. Instead both feeds are kept as one timeline, and a batch redoes an as-of joi
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from visitledger.operators.staging import stage
 from visitledger.plans.calls.events import is_call
 from visitledger.plans.intake.messages import normalize
 from visitledger.sinks.keyed_table import KeyedTable
-from visitledger.streaming.base import Stream
+from visitledger.streaming.base import Stream, earliest
 from visitledger.streaming.replay import replay
 
 LONGEST_WAIT = timedelta(days=28)
@@ -55,7 +55,7 @@ class ReportToCall(Stream):
 
     @cached_property
     def timeline(self) -> KeyedTable:
-        return self.table("timeline", _ENTRY, *_ENTRY_KEY)
+        return self.table("timeline", _ENTRY, *_ENTRY_KEY, time="event_time")
 
     @cached_property
     def pairs(self) -> KeyedTable:
@@ -68,11 +68,14 @@ class ReportToCall(Stream):
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         self.timeline.upsert(entries.distinct(), batch_id)
-        called = self.timeline.read(before=batch_id + 1).where(F.col("event") != _SUBMITTED)
-        touched = self.timeline.changes(batch_id).select("message_id").distinct()
-        affected = touched.join(called.select("message_id").distinct(), "message_id", "left_semi")
-        timeline = stage(self.timeline.read(before=batch_id + 1, matching=affected))
-        self.pairs.upsert(pair_calls(timeline), batch_id)
+        arrived = self.timeline.changes(batch_id)
+        # No call before the batch's earliest entry can change, and the others look back only so far.
+        start = earliest(arrived, "event_time")
+        recent = partial(self.timeline.read, before=batch_id + 1, since=start - LONGEST_WAIT)
+        called = recent().where(F.col("event") != _SUBMITTED).select("message_id")
+        affected = arrived.select("message_id").distinct().join(called.distinct(), "message_id", "left_semi")
+        pairs = pair_calls(stage(recent(matching=affected)))
+        self.pairs.upsert(pairs.where(F.col("event_time") >= start), batch_id)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
