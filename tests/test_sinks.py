@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from visitledger.folders import short_lived_scratch
+from visitledger.functions.times import moment
 from visitledger.operators.staging import stage
 from visitledger.sinks.event_log import EventLog
 from visitledger.sinks.exports import Exports
@@ -25,8 +26,8 @@ def test_any_text_survives_an_export(spark, tmp_path):
     # Made up to break CSV writers.
     texts = ["", " a ", 'say "no", twice', "a\nb", "a\r\nb", "\r", "\\", '\\"', '"', '""', "#", "null", "é👶", "\t"]
     texts += ["\x00", "a\x00", "\ufeffa", "\u2028", "\x85", "x" * 100_000]
-    moment = datetime(2018, 11, 4, 0, 30, 0, 1)
-    rows = frame(spark, [(text, moment) for text in texts] + [(None, None)], "text string, time timestamp_ntz")
+    time = datetime(2018, 11, 4, 0, 30, 0, 1)
+    rows = frame(spark, [(text, time) for text in texts] + [(None, None)], "text string, time timestamp_ntz")
     exports = Exports(spark, str(tmp_path))
     exports.publish(rows.coalesce(1), "odd", RUN)
 
@@ -67,6 +68,18 @@ def test_keyed_table_applies_each_version_once_across_snapshots(spark, tmp_path)
         table.upsert(frame(spark, [], schema), 2)
 
 
+def test_a_read_of_recent_rows_does_not_scan_the_old_ones(spark, tmp_path):
+    schema = "id int, seen timestamp_ntz"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], time="seen")
+    old, recent = [(number, datetime(2018, 1, 1)) for number in range(100)], [(100, RUN)]
+    table.upsert(frame(spark, old, schema).union(frame(spark, recent, schema)), 0)
+
+    rows = table.read(since=moment(RUN))
+    assert list(map(tuple, rows.collect())) == recent
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 def test_event_log_never_changes_or_repeats_an_event(spark, tmp_path):
     def events(code: str, *times: datetime | None):
         return frame(spark, [(None, time, {"message_id": "m"}, (code,)) for time in times], CALL_EVENT)

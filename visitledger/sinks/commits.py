@@ -4,26 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from visitledger.folders import Folder
 from visitledger.functions.columns import quoted
 from visitledger.sources.tables import no_rows
 
+DAY = "_day"
+
 
 class Commits:
     """Folders ``commit=<number>`` under one path, for one writer at a time and any number of readers.
 
     A commit appears by a single rename. A writer that repeats a number after a failure finds it either
     whole or absent, which is what makes the stores built on this safe to restart.
+
+    Args:
+        day: A date to store with each row as ``_day``, and to sort each file by. A filter on it skips whole
+            row groups, which Spark does not do for a timestamp without a zone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        day: Column | None = None,
+    ):
         self.folder = Folder(spark, path)
-        self._schema = schema
+        self._schema = schema if day is None else StructType([*schema, StructField(DAY, DateType())])
         self._partition_by = list(partition_by)
+        self._day = day
 
     @staticmethod
     def entry(number: int) -> str:
@@ -44,6 +58,8 @@ class Commits:
 
     def write(self, rows: DataFrame, number: int) -> int:
         """Publish the rows as a new commit and return how many they were."""
+        if self._day is not None:
+            rows = rows.withColumn(DAY, self._day).sortWithinPartitions(DAY)
         written = Observation()
         declared = rows.select(*map(quoted, self._schema.names)).observe(written, F.count("*").alias("rows"))
         with self.folder.publishing(self.entry(number)) as draft:
@@ -57,3 +73,6 @@ class Commits:
             return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.child, entries)).select(*map(quoted, schema.names))
+
+    def read_all(self) -> DataFrame:
+        return self.read([self.entry(number) for number in self.numbers()])

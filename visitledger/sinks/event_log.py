@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitledger.functions.columns import fields_of, sortable_row
-from visitledger.functions.times import EPOCH, midnight, moment
+from visitledger.functions.times import EPOCH
 from visitledger.operators.joins import join_matching_nulls
-from visitledger.sinks.commits import Commits
+from visitledger.sinks.commits import DAY, Commits
 from visitledger.sources.schemas import CALL_EVENT
 
 _IDENTITY = ["event", "event_time", "message_id"]
@@ -29,7 +29,7 @@ class EventLog:
     """Call events that never change once stored. An event is known by its name, time and report."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._commits = Commits(spark, path, StructType.fromDDL(CALL_EVENT))
+        self._commits = Commits(spark, path, StructType.fromDDL(CALL_EVENT), day=_event_day())
 
     def start_from(self, events: DataFrame) -> None:
         """Take over an existing log as it is, as commit 0, unless this log has begun already."""
@@ -41,15 +41,15 @@ class EventLog:
 
     def read(self) -> DataFrame:
         """All events, each with the ``commit`` that brought it."""
-        return self._commits.read([Commits.entry(number) for number in self._commits.numbers()])
+        return self._commits.read_all().drop(DAY)
 
     def insert_absent(self, events: DataFrame, prefer: str | None = None) -> Insertion:
         """Insert one event for each identity that the log lacks.
 
         Among events with one identity, the least by the column ``prefer`` is taken.
         """
-        submitted, in_range = _count_and_time_range(events)
-        stored = self.read().where(in_range).select("event", "event_time", "record.message_id").distinct()
+        submitted, covered = _count_and_days(events)
+        stored = self._commits.read_all().where(covered).select("event", "event_time", "record.message_id").distinct()
         distinct = (
             events.groupBy("event", "event_time", "record.message_id")
             .agg(F.min(sortable_row([prefer] if prefer else [], _CONTENT)).alias("chosen"))
@@ -59,14 +59,15 @@ class EventLog:
         return Insertion(submitted, self._commits.write(absent, self.next_commit()))
 
 
-def _count_and_time_range(events: DataFrame) -> tuple[int, Column]:
-    """The number of events, and a filter that covers their times and lets a scan skip the rest of the log.
+def _event_day() -> Column:
+    """Events without a time share the day of the migrated ones, which are timed 1970."""
+    return F.greatest(F.to_date("event_time"), F.lit(EPOCH.date()))
 
-    Migrated events, timed 1970, and those without a time are covered apart, so as not to stretch the range.
-    """
-    time = F.col("event_time")
-    untimed = time.isNull() | (time <= moment(EPOCH))
-    day = F.when(~untimed, F.unix_date(F.to_date(time)))
-    count, first, after, any_untimed = events.agg(F.count("*"), F.min(day), F.max(day) + 1, F.bool_or(untimed)).first()
-    in_range = time.between(*(midnight(F.date_from_unix_date(F.lit(bound))) for bound in (first, after)))
-    return count, (in_range | untimed) if any_untimed else in_range
+
+def _count_and_days(events: DataFrame) -> tuple[int, Column]:
+    """The number of events, and a filter that covers their days and lets a scan skip the rest of the log."""
+    # The migrated events' day is covered apart, so as not to stretch the range over all history.
+    day = F.nullif(_event_day(), F.lit(EPOCH.date()))
+    count, timed, first, last = events.agg(F.count("*"), F.count(day), F.min(day), F.max(day)).first()
+    covered = F.col(DAY).between(first, last)
+    return count, covered if timed == count else covered | (F.col(DAY) == EPOCH.date())

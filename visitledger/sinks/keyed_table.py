@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from visitledger.operators.joins import Lookup
-from visitledger.sinks.commits import Commits
+from visitledger.sinks.commits import DAY, Commits
 
 DELETED = "_deleted"
 
@@ -40,8 +40,9 @@ class KeyedTable:
         self.columns = declared.names
         self._time = time
         self._snapshot_every = snapshot_every
-        self._changes = Commits(spark, f"{path}/changes", stored)
-        self._snapshots = Commits(spark, f"{path}/snapshots", stored)
+        day = None if time is None else F.to_date(time)
+        self._changes = Commits(spark, f"{path}/changes", stored, day=day)
+        self._snapshots = Commits(spark, f"{path}/snapshots", stored, day=day)
 
     def versions(self) -> list[int]:
         return self._changes.numbers()
@@ -65,7 +66,7 @@ class KeyedTable:
         parts = self._parts(before)
         rows = self._snapshots.read(parts[0]).unionByName(self._changes.read(parts[1]))
         if since is not None:
-            rows = rows.where(F.col(self._time) >= since)
+            rows = rows.where((F.col(DAY) >= F.to_date(since)) & (F.col(self._time) >= since))
         if matching is not None:
             # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
             traffic = matching if set(matching.columns) == set(self.key) else rows
@@ -73,12 +74,12 @@ class KeyedTable:
         if sum(map(len, parts)) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        current = rows.where(~F.col(DELETED)).drop(DELETED, "_age")
+        current = rows.where(~F.col(DELETED)).drop(DELETED, DAY, "_age")
         return current if with_version else current.drop("commit")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or updated."""
-        return self._changes.read([Commits.entry(version)]).where(~F.col(DELETED)).drop(DELETED, "commit")
+        return self._changes.read([Commits.entry(version)]).where(~F.col(DELETED)).drop(DELETED, DAY, "commit")
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Apply rows with distinct keys, and say whether the version was new.
@@ -93,8 +94,7 @@ class KeyedTable:
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         self._changes.write(marked, version)
         if len(self._parts(None)[1]) >= self._snapshot_every:
-            merged = self.read().withColumn(DELETED, F.lit(False))
-            self._snapshots.write(merged.sortWithinPartitions(self._time) if self._time else merged, version)
+            self._snapshots.write(self.read().withColumn(DELETED, F.lit(False)), version)
         return True
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> bool:
