@@ -41,5 +41,5 @@ def computed_once(**values: Column) -> Column:
 
 
 def labels_where(**conditions: Column) -> Column:
-    """An array of the names of the conditions that hold, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """An array with the name of each condition that holds, and a null for each other, in the order given."""
+    return F.array(*(F.when(holds, name) for name, holds in conditions.items()))

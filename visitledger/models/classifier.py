@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The weight, in examples, of the belief that no feature matters. It steadies fits on little data.
 _PRIOR_EXAMPLES = 5.0
 
+# Later passes only shift weight between nearly collinear features, which leaves the estimates as they are.
+_MOST_PASSES = 25
+
 
 def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
     """Learn the probability of a boolean label, and return the expression that estimates it.
@@ -29,7 +32,7 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) ->
     vectors = labelled.select(
         F.expr(f"double({label}) AS label"), array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
     )
-    model = LogisticRegression(regParam=_PRIOR_EXAMPLES / total).fit(vectors)
+    model = LogisticRegression(maxIter=_MOST_PASSES, regParam=_PRIOR_EXAMPLES / total).fit(vectors)
     # The weights are rounded, so that the order in which partitions were summed does not show in the result.
     terms = [f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients.toArray(), values)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")

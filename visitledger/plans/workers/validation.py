@@ -21,9 +21,8 @@ def _problems(sheet: str, rows: DataFrame, winners: DataFrame, **conditions: str
     """One row per condition that holds. Conditions can ask whether a row ``won`` its number."""
     marked = rows.join(winners.select("row_id", F.lit(True).alias("won")), "row_id", "left")
     labels = labels_where(**{problem: F.expr(holds) for problem, holds in conditions.items()})
-    return marked.fillna({"won": False}).select(
-        F.lit(sheet).alias("sheet"), "row_id", F.explode(labels).alias("problem")
-    )
+    problems = marked.fillna({"won": False}).select("row_id", F.explode(labels).alias("problem"))
+    return problems.dropna().select(F.lit(sheet).alias("sheet"), "*")
 
 
 def roster_problems(roster: DataFrame, crosswalk: DataFrame) -> DataFrame:
