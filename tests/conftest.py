@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import configured, write_tables
-from visitledger.session import build_session
+from tests.support import write_tables
+from visitledger.session import build_session, configured
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -81,19 +79,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         raise AssertionError(
             f"{len(got)} rows instead of {len(wanted)}; surplus {list(surplus)[:3]}; missing {list(missing)[:3]}"
         )
-
-
-@contextmanager
-def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Change session options for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 from visitledger.operators.graphs import connected_components, follow_chains
 from visitledger.operators.joins import fits_broadcast, join_matching_nulls, lookup
 from visitledger.operators.nearest import nearest_by_day
@@ -19,6 +19,7 @@ from visitledger.operators.ordered import exact_median, number_rows, running_min
 from visitledger.operators.similar_text import EditJoin, one_edit_links
 from visitledger.operators.spans import merge_spans, slot_spans
 from visitledger.operators.staging import stage
+from visitledger.session import configured
 
 GROUPS = ["hot"] * 6 + ["a", "b", None]
 

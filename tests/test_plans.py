@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from tests.support import configured
 from visitledger.catalog import find_queries
+from visitledger.session import configured
 
 
 @pytest.fixture

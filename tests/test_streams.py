@@ -7,9 +7,9 @@ from itertools import count, pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, configured, duck, expected_by_sql, tuples
+from tests.support import assert_same_rows, duck, expected_by_sql, tuples
 from visitledger.catalog import STREAMS, find_queries
-from visitledger.session import STREAM_OPTIONS
+from visitledger.session import STREAM_OPTIONS, configured
 from visitledger.sinks.commits import Commits
 from visitledger.streaming.base import Stream
 from visitledger.streaming.replay import replay

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Callable
 
-from visitledger.folders import scratch_path
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from visitledger.folders import scratch_path, short_lived_scratch
+from visitledger.session import configured
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back.
+# Once a table is written, the shuffles that led to it only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back, from scratch space unless a new path is given.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table lets each
     reader prune columns, and its true size is known when the next join is planned.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "stage")
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -23,3 +31,10 @@ def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return stage(rows.observe(observation, *named)), observation.get
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation returns, and remove all that it staged on the way."""
+    path = scratch_path(spark, "stage")
+    with short_lived_scratch(spark):
+        return stage(compute(), path)
