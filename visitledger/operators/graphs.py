@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.operators.joins import lookup
-from visitledger.operators.staging import stage, stage_and_measure
+from visitledger.operators.staging import stage, stage_and_measure, stage_compactly
 
 
 def _least_parents(links: DataFrame, key: str) -> DataFrame:
@@ -32,18 +32,23 @@ def _only_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, expected_edges: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with the least node they can reach.
 
     Returns ``node`` and ``component`` for every node that is not itself the least of its component. The
     method is the alternation of large and small stars of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), under which the number of links never grows.
+
+    Args:
+        expected_edges: A rough number of edges, if it is known, by which to size the files of the first pass.
     """
     one, other = edges.columns
     oriented = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    links = stage(oriented.where("node <> parent").distinct())
+    distinct = oriented.where("node <> parent").distinct()
+    links = stage(distinct) if expected_edges is None else stage_compactly(distinct, expected_edges)
     while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        expected_edges = expected_edges or links.count()
+        links = stage_compactly(_small_star(_large_star(links)), expected_edges)
     return links.withColumnRenamed("parent", "component")
 
 

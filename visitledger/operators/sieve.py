@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.functions.columns import quoted
-from visitledger.operators.staging import stage
 
 # The filter has at most this many rows of two longs, however many keys there are. It stays sharp up to
 # about ten million keys, and lets ever more strangers through beyond that.
@@ -19,7 +18,7 @@ class Sieve:
     """A blocked Bloom filter of a table's keys, held as a table of bounded size.
 
     It never stops a row whose key is in the table, and takes null for a value. The key columns must have
-    the same types on both sides.
+    the same types on both sides. The keys are read by every query that sifts, so they should be staged.
     """
 
     def __init__(self, keys: DataFrame, on: Sequence[str]):
@@ -27,7 +26,7 @@ class Sieve:
         bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
         self._word = F.expr(f"{digest} & {_WORDS - 1}")
         self._mask = F.expr(" | ".join(bits))
-        self._words = stage(keys.groupBy(self._word.alias("_sieve_word")).agg(F.bit_or(self._mask).alias("_sieve_bits")))
+        self._words = keys.groupBy(self._word.alias("_sieve_word")).agg(F.bit_or(self._mask).alias("_sieve_bits"))
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows that may have a partner."""

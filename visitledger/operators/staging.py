@@ -12,6 +12,8 @@ from visitledger.session import configured
 # Once a table is written, the shuffles that led to it only take up the executors' disks.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_ROWS_PER_FILE = 2_000_000
+
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once and read them back, from scratch space unless a new path is given.
@@ -26,6 +28,11 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_compactly(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Stage the small result of a wide shuffle in files of a useful size, rather than in a tiny file per task."""
+    return stage(rows.repartition(expected_rows // _ROWS_PER_FILE + 1))
+
+
 def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Stage the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()
