@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visitledger.llm.text import bare_words, text_or_empty
 from visitledger.operators.joins import lookup
 from visitledger.operators.sieve import Sieve
-from visitledger.operators.staging import stage
+from visitledger.operators.staging import stage, stage_compactly
 
 # Postings are joined within blocks of 2 ** _BLOCK_BITS positions. That bounds the rows of a join key,
 # however frequent the word and however long the document.
@@ -84,7 +84,7 @@ class PhraseIndex:
         ranked = lookup(terms, frequencies, ["term"], "inner").withColumns(
             {"rank": F.row_number().over(phrase.orderBy("frequency", "offset")), "known": F.count("*").over(phrase)}
         )
-        return stage(ranked.where("known = length").select("phrase_id", "length", "term", "offset", "rank"))
+        return stage_compactly(ranked.where("known = length").drop("known", "frequency"), terms.count())
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the phrases, given as a unique ``phrase_id`` and an array of bare ``words``.
