@@ -23,7 +23,7 @@ from visitledger.llm.shingles import Bands, shingle_sets
 from visitledger.operators.graphs import connected_components
 from visitledger.operators.joins import Lookup, lookup
 from visitledger.operators.sieve import Sieve
-from visitledger.operators.staging import stage, stage_outcome
+from visitledger.operators.staging import stage, stage_and_measure, stage_compactly, stage_outcome
 from visitledger.sources.tables import no_rows
 
 
@@ -62,13 +62,14 @@ def _contested(profiles: DataFrame) -> DataFrame:
         .groupBy(owner, "fingerprint", "band", "distance")
         .agg(F.min("row_key").alias("row_key"))
     )
-    return stage(
+    contested = (
         visits.join(private, "owner", "left")
         .fillna(0, ["private"])
         .where("private <= distance")
         .groupBy("fingerprint", "row_key")
         .agg(F.collect_list("band").alias("open_bands"), F.max("private").alias("private"))
     )
+    return stage_compactly(contested, profiles.count())
 
 
 def _load_sets(docs: DataFrame, contested: DataFrame, shingle_words: int, bands: Bands) -> DataFrame:
@@ -85,15 +86,13 @@ def _load_sets(docs: DataFrame, contested: DataFrame, shingle_words: int, bands:
     fields = "shingles array<bigint>, visits array<struct<away: int, band: int, spare: int, parity: array<bigint>>>"
     wanted = Sieve(contested, ["row_key"]).passed(docs.select(row_key().alias("row_key"), "text"))
     texts = wanted.dropDuplicates(["row_key"]).join(contested, "row_key")
-    return stage(
-        with_fields(texts, describe_text(fields, lambda: describe)).selectExpr(
-            "monotonically_increasing_id() AS node",
-            "fingerprint",
-            "bigint(size(shingles)) AS size",
-            "shiftleft(private, 32) + hash(fingerprint) AS oddity",
-            "shingles",
-            "filter(visits, visit -> array_contains(open_bands, visit.band)) AS visits",
-        )
+    return with_fields(texts, describe_text(fields, lambda: describe)).selectExpr(
+        "monotonically_increasing_id() AS node",
+        "fingerprint",
+        "bigint(size(shingles)) AS size",
+        "shiftleft(private, 32) + hash(fingerprint) AS oddity",
+        "shingles",
+        "filter(visits, visit -> array_contains(open_bands, visit.band)) AS visits",
     )
 
 
@@ -114,8 +113,10 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         bands = Bands(self._threshold)
         self._profiles = _profile(docs, shingle_words, bands)
-        self._sets = _load_sets(docs, _contested(self._profiles), shingle_words, bands)
-        self._index = SegmentIndex(self._sets, self._threshold)
+        sets = _load_sets(docs, _contested(self._profiles), shingle_words, bands)
+        self._sets, measured = stage_and_measure(sets, elements=F.sum("size"))
+        self._elements = measured.get("elements") or 0
+        self._index = SegmentIndex(self._sets, self._elements, self._threshold)
 
     def members(self) -> DataFrame:
         """``doc_id``, ``row_key``, ``n_shingles`` and the ``fingerprint`` of the set, null if empty, of each row."""
@@ -131,7 +132,7 @@ class JaccardJoin:
         return verified.selectExpr("fingerprint", "other_fingerprint", "shared / together AS similarity")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        pairs = stage(candidates)
+        pairs = stage_compactly(candidates, self._elements)
         needed = Sieve(pairs.selectExpr("explode(array(node, other)) AS node"), ["node"])
         sets = needed.passed(self._sets.select("node", "fingerprint", "shingles"))
         others = sets.toDF("other", "other_fingerprint", "other_shingles")
@@ -148,9 +149,10 @@ class JaccardJoin:
         Links to pivots gather each crowd of near copies in linear work. Only pairs across the classes found
         in that way remain to be tried, since no other link could change a component.
         """
-        near_pivots = connected_components(self._verify(self._index.pivot_candidates()).select("node", "other"))
-        across = self._verify(self._index.remaining_candidates(near_pivots)).select("node", "other")
-        classes = connected_components(near_pivots.union(across))
+        to_pivots = self._verify(self._index.pivot_candidates()).select("node", "other")
+        crowds = connected_components(to_pivots, self._elements)
+        across = self._verify(self._index.remaining_candidates(crowds)).select("node", "other")
+        classes = connected_components(crowds.union(across), self._elements)
         labelled = self._sets.join(classes, "node", "left")
         return labelled.select("fingerprint", F.coalesce("component", "node").alias("component"))
 
@@ -165,7 +167,8 @@ class JaccardJoin:
         members = self.members()
         worded = members.where("n_shingles > 0")
         copies = worded.groupBy("fingerprint").agg(first, F.count("*").alias("rows"))
-        sets = stage(copies.join(self._classes(), "fingerprint", "left").where("rows > 1 OR component IS NOT NULL"))
+        classed = copies.join(self._classes(), "fingerprint", "left")
+        sets = stage_compactly(classed.where("rows > 1 OR component IS NOT NULL"), members.count())
         linked = sets.where("component IS NOT NULL")
         groups = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
         grouped = lookup(linked.select("fingerprint", "component"), groups, ["component"], "inner").unionByName(

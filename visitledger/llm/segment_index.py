@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from visitledger.llm.batches import spans
 from visitledger.llm.shingles import Bands
 from visitledger.operators.sieve import Sieve
-from visitledger.operators.staging import stage
+from visitledger.operators.staging import stage, stage_compactly
 
 _LIST = ["signature", "whole"]
 
@@ -53,7 +53,7 @@ def _postings(visits: DataFrame, bands: Bands, whole: bool) -> DataFrame:
     return made.withColumn("whole", F.lit(whole))
 
 
-def _lookups(postings: DataFrame) -> DataFrame:
+def _lookups(postings: DataFrame, elements: int) -> DataFrame:
     """The inverted lists that each segment could search, with the number of other sets in them as ``cost``.
 
     The first ``step`` of a segment finds the sets that equal it there. The second finds those that have one
@@ -68,7 +68,7 @@ def _lookups(postings: DataFrame) -> DataFrame:
         ]
 
     summaries = postings.groupBy("signature").agg(*summary("whole", "whole"), *summary("NOT whole", "cut"), F.count("*").alias("n"))
-    lists = stage(summaries.where("n > 1").drop("n"))
+    lists = stage_compactly(summaries.where("n > 1").drop("n"), elements)
     steps = """stack(2,
         if(whole, 1, 2), true, whole_sets - int(whole AND visit % 2 = 0), whole_pivot,
         2, false, if(whole, cut_sets, 0L), cut_pivot) AS (step, whole, cost, pivot)"""
@@ -111,16 +111,19 @@ class SegmentIndex:
     Args:
         sets: ``node``, ``size``, ``shingles``, ``oddity`` and ``visits``, each with ``away``, ``band``,
             ``spare`` and ``parity``.
+        elements: The sum of the sets' sizes, by which the files of the index are sized.
     """
 
-    def __init__(self, sets: DataFrame, threshold: Fraction):
+    def __init__(self, sets: DataFrame, elements: int, threshold: Fraction):
+        self._elements = elements
         self._threshold = threshold
         self._visits = sets.select("*", F.inline("visits")).withColumn("visit", F.expr("2 * node + away"))
         wholes, cuts = (_postings(self._visits, Bands(threshold), whole) for whole in (True, False))
         wholes = stage(wholes)
         # A segment less one element is only ever compared with whole segments.
-        self._postings = wholes.unionByName(stage(cuts.join(wholes.select("signature"), "signature", "left_semi")))
-        self._searches = stage(_allocate(_lookups(self._postings), self._visits))
+        matched = cuts.join(wholes.select("signature"), "signature", "left_semi")
+        self._postings = wholes.unionByName(stage_compactly(matched, elements))
+        self._searches = stage_compactly(_allocate(_lookups(self._postings, elements), self._visits), elements)
 
     def pivot_candidates(self) -> DataFrame:
         """Pairs of ``node`` and ``other``: each set with the pivot of each list that it searches."""
@@ -130,13 +133,14 @@ class SegmentIndex:
         """The sets that search or fill a list where several classes meet, with the list's commonest class."""
         searching = self._searches.select("visit", *_LIST, F.lit(True).alias("searches"))
         indexed = Sieve(self._searches, _LIST).passed(self._postings.where("visit % 2 = 0"))
-        parties = stage(
+        parties = stage_compactly(
             searching.unionByName(indexed.select("visit", *_LIST, F.lit(False).alias("searches")))
             .withColumn("node", F.expr("visit DIV 2"))
             .join(classes, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
+            .withColumn("component", F.coalesce("component", "node")),
+            self._elements,
         )
-        mixed = stage(
+        mixed = stage_compactly(
             parties.groupBy(*_LIST, "component")
             .agg(F.count("*").alias("sets"), F.count_if("searches").alias("searching"))
             .groupBy(*_LIST)
@@ -146,9 +150,10 @@ class SegmentIndex:
                 F.expr("count(*) > 1 AND sum(searching) > 0 AS mixed"),
             )
             .where("mixed AND blocks > 0")
-            .drop("mixed")
+            .drop("mixed"),
+            self._elements,
         )
-        return stage(parties.join(mixed, _LIST))
+        return stage_compactly(parties.join(mixed, _LIST), self._elements)
 
     def remaining_candidates(self, classes: DataFrame) -> DataFrame:
         """All pairs of ``node`` and ``other`` that may be similar and are not yet in one class.
