@@ -20,11 +20,11 @@ def shingles(text: str | None, length: int) -> frozenset:
     return frozenset(tuple(words[start : start + length]) for start in starts)
 
 
-def families(random: Random, vocabulary: int) -> list[str]:
+def families(random: Random, length: int, vocabulary: int) -> list[str]:
     """Texts of many lengths, each edited on and on, so that many pairs lie just about the threshold."""
     texts = []
     for size in [1, 2, 4, 5, 8, 9, 10, 13, 18, 19, 27, 30, 42, 60, 95, 150, 400]:
-        family = [prose(random, size, vocabulary)]
+        family = [prose(random, size * length, vocabulary)]
         for _ in range(24):
             words = list(random.choice(family))
             for _ in range(random.randint(1, 1 + size // 25)):
@@ -38,7 +38,7 @@ def families(random: Random, vocabulary: int) -> list[str]:
 @pytest.mark.parametrize(("length", "threshold", "vocabulary"), [(1, "0.9", 900), (5, "0.8", 5000), (2, "0.5", 6)])
 def test_links_and_components_are_those_of_all_pairs(spark, length, threshold, vocabulary):
     random = Random(length)
-    texts = ODD_TEXTS * 2 + families(random, vocabulary)
+    texts = ODD_TEXTS * 2 + families(random, length, vocabulary)
     random.shuffle(texts)
     sets, least = [shingles(text, length) for text in texts], Fraction(threshold)
     links, component = {}, list(range(len(texts)))
