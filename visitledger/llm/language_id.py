@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.llm.batches import describe_text, valid_text
@@ -17,7 +17,11 @@ from visitledger.llm.documents import with_fields
 
 UNDETERMINED = "und"
 
-_EXCERPT_CHARACTERS = 64
+# A sample is made of equal shares of at most this many excerpts, so that no single passage weighs much.
+_EXCERPTS = 500
+_EXCERPT_CHARACTERS = 512
+_LEAST_SHARE_BYTES = 32
+
 _FIELDS = "lang_pred string, score double, phrase_length double"
 
 # Parsing needs little memory, and the more texts advance together the faster it is.
@@ -47,24 +51,27 @@ def learn_languages(labelled: DataFrame, sample_bytes: int = 32_000, max_languag
     drawn = F.substring("text", (F.pmod(F.xxhash64("text"), spare + 1) + 1).cast("int"), _EXCERPT_CHARACTERS)
     from_first_letter = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{_EXCERPT_CHARACTERS - 1}}}", 0)
     excerpt = F.when(drawn.rlike(r"\p{L}"), drawn).otherwise(from_first_letter)
-    wanted = -(-sample_bytes // _EXCERPT_CHARACTERS)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
+    # Each excerpt falls into a slot by its hash and competes only there, so no task holds a whole language.
     rows = (
         labelled.select("lang", valid_text())
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", excerpt.alias("excerpt"))
-        .distinct()
-        .select("lang", turn.alias("turn"), "excerpt")
-        .where(F.col("turn") <= wanted)
-        .take(max_languages * wanted + 1)
+        .select("lang", F.xxhash64("text").alias("draw"), excerpt.alias("excerpt"))
+        .groupBy("lang", F.pmod("draw", F.lit(_EXCERPTS)))
+        .agg(F.min(F.struct("draw", "excerpt"))["excerpt"])
+        .orderBy("lang")
+        .take(max_languages * _EXCERPTS + 1)
     )
     excerpts = defaultdict(list)
     for language, _, text in sorted(rows):
         excerpts[language].append(text)
     if len(excerpts) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
-    samples = letters_only(pa.array([" ".join(texts) for texts in excerpts.values()], pa.string()))
-    return {language: sample[:sample_bytes] for language, sample in zip(excerpts, samples)}
+
+    def sample(texts: list[str]) -> bytes:
+        share = max(sample_bytes // len(texts), _LEAST_SHARE_BYTES)
+        return b" ".join(text[:share] for text in letters_only(pa.array(texts)))[:sample_bytes]
+
+    return {language: sample(texts) for language, texts in excerpts.items()}
 
 
 def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
