@@ -22,13 +22,15 @@ def test_every_source_follows_its_schedule_whatever_the_layout(spark):
     schedules = frame(spark, list(knots.items()), SCHEDULES)
     stream = records(training_order(plan_curriculum(docs, schedules, volume=1.2, max_epochs=2)))
     with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert stream == records(training_order(plan_curriculum(docs.repartition(5), schedules, volume=1.2, max_epochs=2)))
+        replanned = plan_curriculum(docs.repartition(5), schedules, volume=1.2, max_epochs=2)
+        assert stream == records(training_order(replanned))
 
     positions = [use["position"] for use in stream]
     assert positions == sorted(positions) and 0 <= positions[0] and positions[-1] <= 1
     sizes, targets = ({use["source"]: use[name] for use in stream} for name in ("source_size", "target"))
     rest = 1.2 * sum(sizes.values()) - 2 * sizes["scarce"]
-    assert targets == pytest.approx({"scarce": 2 * sizes["scarce"], "fading": rest / 4, "rising": rest / 2, None: rest / 4})
+    reshared = {"fading": rest / 4, "rising": rest / 2, None: rest / 4}
+    assert targets == pytest.approx(reshared | {"scarce": 2 * sizes["scarce"]})
 
     moments = np.linspace(0, 1, 100_001)
     for source, weights in knots.items():

@@ -35,7 +35,8 @@ def test_exact_and_near_matches_in_a_reopened_index(spark, tmp_path):
     PhraseIndex.build(texts_frame(spark, list(map(" ".join, docs))), str(tmp_path / "index"))
     index = PhraseIndex(spark.read.parquet(str(tmp_path / "index")))
     matches = index.search(frame(spark, list(enumerate(phrases)), "phrase_id bigint, words array<string>"), slop)
-    assert tuples(matches.join(index.documents(), "document").select("phrase_id", "doc_id", "start", "shift")) == expected
+    named = matches.join(index.documents(), "document")
+    assert tuples(named.select("phrase_id", "doc_id", "start", "shift")) == expected
 
 
 def test_rows_are_judged_apart_whatever_their_ids(spark):

@@ -19,7 +19,12 @@ CASES = [
     ("CC BY-NC 4.0", ["cc-by", "cc-by-nc"], "cc-by-nc", "limited-use"),
     ("GNU Lesser General Public License", ["gpl", "lgpl"], "lgpl", "weak-copyleft"),
     ("é /* SPDX-License-Identifier: CC-BY-NC-4.0 OR MIT */", ["cc-by", "cc-by-nc", "mit"], "mit", "permissive"),
-    ("SPDX-License-Identifier: ISC\n<!-- spdx-license-identifier: GPL-2.0+ -->", ["gpl", "isc"], "gpl-2.0+", "copyleft"),
+    (
+        "SPDX-License-Identifier: ISC\n<!-- spdx-license-identifier: GPL-2.0+ -->",
+        ["gpl", "isc"],
+        "gpl-2.0+",
+        "copyleft",
+    ),
     ("SPDX-License-Identifier: (MIT OR", ["malformed-tag"], "malformed-tag", "unknown"),
     ("word " * 300_000 + "Apache License", ["apache"], "apache", "permissive"),
 ]

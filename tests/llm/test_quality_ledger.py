@@ -39,7 +39,8 @@ def test_each_rule_catches_its_case_and_policies_need_only_the_stored_ledger(spa
 @pytest.mark.parametrize("version", POLICIES)
 def test_ablations_equal_applying_the_changed_policy(spark, version):
     random = Random(version)
-    rows = [(rule_mask(random.sample(list(RULES)[:-1], random.randint(0, 3))), random.randrange(99)) for _ in range(200)]
+    failures = [random.sample(list(RULES)[:-1], random.randint(0, 3)) for _ in range(200)]
+    rows = [(rule_mask(rules), random.randrange(99)) for rules in failures]
     ablations = records(ablate(frame(spark, rows, "failure_bits bigint, n_words bigint"), version))
     policy = rule_mask(POLICIES[version])
     assert sorted(row["rule"] for row in ablations) == sorted(RULES)

@@ -25,13 +25,15 @@ UNDEFINED = ["document_likelihoods", "pseudonymized_documents", "document_token_
 def odd_dir(tmp_path_factory) -> str:
     """Made-up texts from so few words that phrases, lines and windows repeat by chance."""
     random = Random(1)
-    pieces = ["a", "b", "A", "cc by", "CC-BY", "all rights\nreserved.", "General_Public License", "occ by", "<é>", "\n"]
+    pieces = ["a", "b", "A", "cc by", "CC-BY", "all rights\nreserved.", "General_Public License", "occ by"]
+    pieces += ["<é>", "\n"]
     texts = [*ODD_TEXTS, *(" ".join(random.choices(pieces, k=random.randint(1, 60))) for _ in range(40))]
     texts += [" ".join(prose(random, random.randint(1, 90), vocabulary=2)) for _ in range(40)]
     sources = [None, "", "big", "big", "big", "Z", "é"]
     items = [None, "", "X", "two words", "la " * 12, "a b cc", "nowhere", *texts[-3:], texts[-1], texts[20]]
     urls = [None, "", "example.net/en/", "://", "http://net", "HTTP://A.Example.NET/en/x?y#z", "x://example.net/EN/"]
-    urls += ["http://internet/", "a://example.com:80/de/", "b://c.org/fr/?u=d://net/", "c://É.org?/fr/", "d://org/fr/\n"]
+    urls += ["http://internet/", "a://example.com:80/de/", "b://c.org/fr/?u=d://net/", "c://É.org?/fr/"]
+    urls += ["d://org/fr/\n"]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(3 - place, text, "en", random.choice(sources), 0) for place, text in enumerate(texts)],

@@ -38,11 +38,21 @@ def test_counts_are_those_of_a_unigram_tokenizer_with_the_same_vocabulary(spark)
     assert tuples(counted.select("doc_id", "n_tokens")) == list(enumerate(expected))
 
 
+def test_lines_are_counted_as_by_sentencepiece_in_its_unigram_mode():
+    """SentencePiece adds up in single precision, which is exact only for short texts and moderate scores."""
+    model = default_tokenizer().read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000))
+    # A field appended to the file overrides its model type.
+    counter, tokenizer = UnigramCounter(model), SentencePieceProcessor(model_proto=model + b"\x12\x02\x18\x01")
+    texts = by_sql("SELECT text FROM documents", sample_dir("sf0.001"))["text"].to_pylist()
+    lines = [line for text in texts for line in text.split("\n") if len(line) < 1000]
+    assert list(map(counter.count, lines)) == list(map(len, tokenizer.encode(lines)))
+
+
 @pytest.mark.parametrize("inner_letters", ["ab.", "ab.▁"])
 @pytest.mark.parametrize("seed", range(5))
 def test_ties_and_unknown_characters_go_as_in_sentencepiece(seed, inner_letters):
     random = Random(seed)
-    possible = [first + "".join(rest) for n in range(4) for first in "ab.▁" for rest in product(inner_letters, repeat=n)]
+    possible = ["".join(letters) for n in range(4) for letters in product("ab.▁", *[inner_letters] * n)]
     # With scores equal to lengths nearly all segmentations tie.
     scores = {piece: -len(piece) - random.choice([0, 0, 0, 1]) for piece in possible if random.random() < 0.6}
     counter, tokenizer = UnigramCounter(model_file(scores)), SentencePieceProcessor(model_proto=model_file(scores))

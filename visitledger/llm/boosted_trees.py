@@ -53,7 +53,8 @@ def _histograms(cells: DataFrame, features: Sequence[str], model: BoostedTrees,
         "CAST(_rows * _chance * (1 - _chance) AS decimal(28, 9)) AS curvature",
         f"array({', '.join(features)}) AS features",
     )
-    by_value = scored.select("*", F.posexplode("features").alias("feature", "value")).groupBy("node", "feature", "value")
+    spread = scored.select("*", F.posexplode("features").alias("feature", "value"))
+    by_value = spread.groupBy("node", "feature", "value")
     return sorted(by_value.agg(F.sum("slope").cast("double"), F.sum("curvature").cast("double")).collect())
 
 
@@ -91,7 +92,9 @@ def _grow_tree(cells: DataFrame, features: Sequence[str], model: BoostedTrees, b
     return _as_sql(splits, leaves) if splits else None
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()) -> BoostedTrees:
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], label: str, boosting: Boosting = Boosting()
+) -> BoostedTrees:
     """Fit on all examples by Newton steps on the logistic loss.
 
     The features must be whole numbers without nulls and with few values each, since a histogram of them is

@@ -32,7 +32,8 @@ windows AS (
     FROM items WHERE len(words) > 0
 ),
 runs AS (
-    SELECT doc_id, unnest(range(len(words))) AS start, unnest([words[i + 1 : i + n] FOR i IN range(len(words))]) AS run, n
+    SELECT doc_id, unnest(range(len(words))) AS start,
+           unnest([words[i + 1 : i + n] FOR i IN range(len(words))]) AS run, n
     FROM texts, (SELECT DISTINCT len(wanted) AS n FROM windows)
 ),
 hits AS (
@@ -80,7 +81,9 @@ FROM texts LEFT JOIN covered USING (doc_id)
 """
 
 MIX_TARGETS_SQL = f"""
-WITH sized AS (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_SPACED_WORD})) AS size FROM documents),
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_SPACED_WORD})) AS size FROM documents
+),
 sources AS (
     SELECT source, sum(size)::BIGINT AS source_size,
            [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
@@ -89,7 +92,8 @@ sources AS (
 levels AS (
     SELECT (1.5 * sum(source_size) OVER () - 2 * coalesce(sum(source_size) OVER fuller, 0))
            / (sum(weight) OVER () - coalesce(sum(weight) OVER fuller, 0)) AS level
-    FROM sources WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM sources
+    WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source

@@ -57,8 +57,9 @@ def _contested(profiles: DataFrame) -> DataFrame:
         .groupBy("owner")
         .agg(F.count("*").alias("private"))
     )
+    per_band = F.inline(F.arrays_zip("bands", "distances")).alias("band", "distance")
     visits = (
-        profiles.select("fingerprint", "row_key", F.inline(F.arrays_zip("bands", "distances")).alias("band", "distance"))
+        profiles.select("fingerprint", "row_key", per_band)
         .groupBy(owner, "fingerprint", "band", "distance")
         .agg(F.min("row_key").alias("row_key"))
     )

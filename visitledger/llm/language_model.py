@@ -64,7 +64,8 @@ def _count_words(docs: DataFrame, architecture: Architecture) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _texts(batches):
             words, hashes, endings = _read_words(texts, architecture)
-            yield pa.record_batch({"word": hashes, "ending": endings, "n": np.bincount(words.places, None, len(hashes))})
+            occurrences = np.bincount(words.places, minlength=len(hashes))
+            yield pa.record_batch({"word": hashes, "ending": endings, "n": occurrences})
 
     counted = docs.select(valid_text()).mapInArrow(count, "word bigint, ending int, n bigint")
     return stage(counted.where("n > 0").groupBy("word", "ending").agg(F.sum("n").alias("n")))

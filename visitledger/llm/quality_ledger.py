@@ -6,6 +6,7 @@ Policies and ablations then work on the bits alone, so trying another policy nev
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,8 @@ def _covered_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def union_length(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(_WINDOW_WORDS)))
 
     placed = F.transform(windows, lambda digest, start: F.struct(digest.alias("digest"), start.alias("start")))
     return let(let(F.sort_array(placed), repeated_starts), union_length)
@@ -83,10 +84,11 @@ def _repeat_words(words: Column) -> Column:
     """Windows are compared by a 64-bit hash. Most texts repeat none, which is seen without a sort."""
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
     digests = F.transform(first_words, lambda _, start: F.xxhash64(F.slice(words, start + 1, _WINDOW_WORDS)))
-    return let(
-        digests,
-        lambda windows: F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered_words(windows)).otherwise(0),
-    )
+
+    def covered(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered_words(windows)).otherwise(0)
+
+    return let(digests, covered)
 
 
 def _measurements(text: Column, words: Column, lines: Column) -> Column:
@@ -133,7 +135,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     text = text_or_empty()
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    measurements = let(spaced_words(text), lambda words: let(worded_lines, lambda lines: _measurements(text, words, lines)))
+    measurements = let(spaced_words(text), lambda words: let(worded_lines, partial(_measurements, text, words)))
     bits = " | ".join(f"if({failure}, {1 << bit}L, 0L)" for bit, failure in enumerate(RULES.values()))
     measured = with_fields(docs.select("doc_id", "text"), measurements).drop("text")
     return stage(measured.withColumn("failure_bits", F.expr(bits)), path)

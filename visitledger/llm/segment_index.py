@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitledger.llm.batches import spans
@@ -60,14 +60,15 @@ def _lookups(postings: DataFrame, elements: int) -> DataFrame:
     element more or fewer. Each list's ``pivot`` is its most typical set.
     """
 
-    def summary(kind: str, name: str) -> list:
+    def summary(kind: str, name: str) -> list[Column]:
         indexed = f"visit % 2 = 0 AND {kind}"
         return [
             F.expr(f"count_if({indexed}) AS {name}_sets"),
             F.expr(f"min_by(visit DIV 2, if({indexed}, oddity, NULL)) AS {name}_pivot"),
         ]
 
-    summaries = postings.groupBy("signature").agg(*summary("whole", "whole"), *summary("NOT whole", "cut"), F.count("*").alias("n"))
+    kinds = [*summary("whole", "whole"), *summary("NOT whole", "cut")]
+    summaries = postings.groupBy("signature").agg(*kinds, F.count("*").alias("n"))
     lists = stage_compactly(summaries.where("n > 1").drop("n"), elements)
     steps = """stack(2,
         if(whole, 1, 2), true, whole_sets - int(whole AND visit % 2 = 0), whole_pivot,
@@ -175,7 +176,7 @@ class SegmentIndex:
         indexed = (
             parties.where("NOT searches")
             .join(sketches, "visit")
-            .withColumn("outsiders_only", F.expr("explode(if(component = commonest, array(false), array(false, true)))"))
+            .withColumn("outsiders_only", F.expr("explode(array_distinct(array(false, component <> commonest)))"))
             .withColumn("block", F.expr("pmod(hash(node), blocks)"))
         )
         on, carried = [*_LIST, "outsiders_only", "block"], F.struct("node", "component", "size", "parity")

@@ -87,7 +87,9 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
 def train_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows of ``url`` and ``blocked``. Rows without a label are ignored, and repeats all count."""
     parts = labelled.where("blocked IS NOT NULL").select(*_url_parts(), "blocked")
-    counts = parts.groupBy("suffix").agg(F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked"))
+    counts = parts.groupBy("suffix").agg(
+        F.count("*").alias("suffix_urls"), F.count_if("blocked").alias("suffix_blocked")
+    )
     suffixes, totals = stage_and_measure(counts, share=F.expr("sum(suffix_blocked) / sum(suffix_urls)"))
     share = totals["share"] or 0.0
     return UrlModel(fit_trees(_add_features(parts, suffixes, share), _FEATURES, "blocked", boosting), suffixes, share)
