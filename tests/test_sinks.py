@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
-from visitledger.folders import short_lived_scratch
+from visitledger.folders import COMPLETE, Folder, short_lived_scratch
 from visitledger.functions.times import moment
 from visitledger.operators.staging import stage
 from visitledger.sinks.event_log import EventLog
@@ -49,23 +49,50 @@ def test_a_failed_export_leaves_nothing_and_a_complete_one_is_kept(spark, tmp_pa
     assert [exports.read("x", run, "id bigint").count() for run in (RUN, RUN.replace(day=2))] == [2, 1]
 
 
-def test_keyed_table_applies_each_version_once_across_snapshots(spark, tmp_path):
+def test_keyed_table_applies_each_version_once_across_merges(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2)
     assert tuples(table.read()) == []
 
     assert table.upsert(frame(spark, [("a", 1), ("b", 1), (None, 1)], schema), 0)
     assert table.upsert(frame(spark, [("a", 2, False), ("b", 2, True)], f"{schema}, _deleted boolean"), 3)
     assert not table.upsert(frame(spark, [("a", 99)], schema), 3)
+    assert tuples(table.read(before=3, matching=frame(spark, [(None,)], "key string"))) == [(None, 1)]
+    with pytest.raises(ValueError, match="older"):
+        table.upsert(frame(spark, [], schema), 2)
     table.replace(table.read(), frame(spark, [("b", 3), (None, 1)], schema), 4)
 
     assert tuples(table.read()) == [("b", 3), (None, 1)]
     assert tuples(table.changes(4)) == [("b", 3)]
     assert tuples(table.read(before=4)) == [("a", 2), (None, 1)]
-    assert tuples(table.read(before=3, matching=frame(spark, [(None,)], "key string"))) == [(None, 1)]
-    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["commit=3"]
-    with pytest.raises(ValueError, match="older"):
-        table.upsert(frame(spark, [], schema), 2)
+    assert tuples(table.read(with_version=True)) == [("b", 3, 4), (None, 1, 0)]
+    assert (tmp_path / "commit-0-3-1").exists() and not table.upsert(frame(spark, [("a", 99)], schema), 0)
+    with pytest.raises(ValueError, match="merged"):
+        table.read(before=3)
+
+
+def test_the_folders_of_a_table_stay_few_and_removals_outlast_partial_merges(spark, tmp_path):
+    schema = "key int, value int"
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2), {}
+    for version in range(15):
+        changes = [(version, version, False), *([(version - 8, None, True)] if version % 3 == 0 else [])]
+        table.upsert(frame(spark, changes, f"{schema}, _deleted boolean"), version)
+        expected |= {key: value for key, value, _ in changes}
+        assert len(list(tmp_path.iterdir())) <= 8
+    assert tuples(table.read()) == [row for row in expected.items() if row[1] is not None]
+    opened = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert opened == {"commit-0-7-3", "commit-8-11-2", "commit-12-13-1", "commit-14-14-0"}
+
+
+def test_folders_of_other_runs_are_never_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / COMPLETE).touch()
+    folder = Folder(spark, str(tmp_path))
+    with folder.publishing("ours") as path:
+        Path(path).mkdir()
+    for entry in folder.published("*"):
+        folder.remove_own(entry)
+    assert folder.glob("*") == ["theirs"]
 
 
 def test_a_read_of_recent_rows_does_not_scan_the_old_ones(spark, tmp_path):
@@ -85,11 +112,12 @@ def test_event_log_never_changes_or_repeats_an_event(spark, tmp_path):
         return frame(spark, [(None, time, {"message_id": "m"}, (code,)) for time in times], CALL_EVENT)
 
     times = [datetime(1970, 1, 1), datetime(2018, 6, 1), datetime(2018, 6, 2, 23, 59), None]
-    log = EventLog(spark, str(tmp_path))
+    log = EventLog(spark, str(tmp_path), merge_every=2)
     assert log.insert_absent(events("first", *times, *times)) == (8, 4)
     assert log.insert_absent(events("second", *times, datetime(2018, 5, 1))) == (5, 1)
     assert log.insert_absent(events("third", None)) == (1, 0)
-    assert tuples(log.read().groupBy("updates.code").count()) == [("first", 4), ("second", 1)]
+    assert tuples(log.read().groupBy("updates.code", "commit").count()) == [("first", 0, 4), ("second", 1, 1)]
+    assert (tmp_path / "commit-0-1-1").exists()
 
 
 def test_queue_store_replaces_only_the_loaded_districts(spark, tmp_path):

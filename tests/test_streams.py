@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.small_programme import programme, visit
 from tests.support import assert_same_rows, duck, expected_by_sql, tuples
 from visitledger.catalog import STREAMS, find_queries
-from visitledger.session import STREAM_OPTIONS, configured
+from visitledger.session import configured
 from visitledger.sinks.commits import Commits
 from visitledger.streaming.base import Stream
 from visitledger.streaming.replay import replay
 
+HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
+
 # For each stream, the write after which to fail: the first one of its second batch.
 FAILING_WRITE = {
     "message_store": 2,
@@ -23,7 +32,7 @@ FAILING_WRITE = {
     "pay_accrual": 3,
     "call_quotas": 3,
     "report_to_call": 3,
-    "silent_workers": 3,
+    "silent_workers": 4,
 }
 
 
@@ -50,6 +59,7 @@ def run_with_failure(spark, data_dir: str, name: str, failing_write: int, monkey
     return result
 
 
+@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", FAILING_WRITE)
 def test_a_repeated_batch_neither_loses_nor_doubles_rows(spark, awkward_dir, monkeypatch, name):
     result = run_with_failure(spark, awkward_dir, name, FAILING_WRITE[name], monkeypatch)
@@ -64,6 +74,7 @@ def test_the_event_log_holds_one_real_row_per_identity(spark, awkward_dir, monke
     assert len(stored) == len({row[:3] for row in stored}) == len({row[:3] for row in events})
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_the_inbox_gets_every_submission_once(spark, awkward_dir):
     name = "stream_enriched_messages"
     assert_same_rows(find_queries()[name](spark, awkward_dir), expected_by_sql(name, awkward_dir))
@@ -83,11 +94,20 @@ def test_feeds_in_time_order_give_the_same_although_old_rows_are_then_skipped(sp
 
 
 def test_the_split_into_batches_does_not_matter(spark, awkward_dir):
-    result = replay(STREAMS["sender_sessions"], spark, awkward_dir, deliveries=5)
+    result = replay(STREAMS["sender_sessions"], spark, awkward_dir, deliveries=10, max_batch_bytes=1)
     assert_same_rows(result, expected_by_sql("stream_sender_sessions", awkward_dir))
 
 
-def test_state_can_be_kept_on_disk(spark, awkward_dir):
-    with configured(spark, STREAM_OPTIONS):
-        result = replay(STREAMS["message_store"], spark, awkward_dir, deliveries=2)
-    assert_same_rows(result, expected_by_sql("stream_message_store", awkward_dir))
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(("options", "on_disk"), [({}, True), (HEAP_STATE, False)])
+def test_state_is_on_disk_unless_chosen_and_only_a_hot_sender_is_spread(spark, tmp_path, capsys, options, on_disk):
+    sent = [visit(f"P{number}", "2018-11-05", sender="10") for number in range(50)]
+    data_dir = programme(tmp_path / "data", raw_messages=sent)
+    (tmp_path / "raw_messages.parquet").mkdir()
+    shutil.copy(f"{data_dir}/raw_messages.parquet", tmp_path / "raw_messages.parquet")
+    with configured(spark, options):
+        query = STREAMS["daily_volume"](spark, str(tmp_path), str(tmp_path / "store"), data_dir).start()
+    query.awaitTermination()
+    assert ("rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics) == on_disk
+    query.explain()
+    assert re.search(r"explode\(sequence\(0, .*xxhash64\(sender_phone.* (7 else 0|8 else 1)", capsys.readouterr().out)

@@ -12,7 +12,7 @@ from visitledger.catalog import STREAMS, find_queries
 from visitledger.jobs.importing import import_deliveries
 from visitledger.jobs.nightly import JOBS, run_job, run_night
 from visitledger.plans.reports.enrichment import Programme
-from visitledger.session import STREAM_OPTIONS, build_session
+from visitledger.session import build_session
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.exports import Exports
 from visitledger.sinks.tables import publish_table
@@ -33,13 +33,13 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _job(args: argparse.Namespace) -> None:
     """Run one scheduled job."""
     spark = build_session()
-    run_job(Programme(spark, args.data), Exports(spark, args.output), args.settings, args.name)
+    run_job(Programme(spark, args.data, args.output), Exports(spark, args.output), args.settings, args.name)
 
 
 def _night(args: argparse.Namespace) -> None:
     """Run all scheduled jobs of one day from one shared enrichment."""
     spark = build_session()
-    run_night(Programme(spark, args.data), Exports(spark, args.output), args.settings).show()
+    run_night(Programme(spark, args.data, args.output), Exports(spark, args.output), args.settings).show()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -53,8 +53,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a stream over the files that land in a feed folder."""
-    spark = build_session(options=STREAM_OPTIONS)
-    stream = STREAMS[args.name](spark, args.feeds, args.output, args.data, args.settings, args.batch_bytes)
+    stream = STREAMS[args.name](build_session(), args.feeds, args.output, args.data, args.settings, args.batch_bytes)
     stream.start(args.interval).awaitTermination()
 
 

@@ -8,9 +8,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import chain, count
 
 from pyspark.sql import SparkSession
 
+# The empty file that is put into a folder last, and without which the folder does not count.
+COMPLETE = "_COMPLETE"
+
+# The folders that this process has published. They are the only published ones that it may remove.
+_published_here: set[str] = set()
+
 
 class Folder:
     """A path on a Hadoop file system."""
@@ -62,10 +69,45 @@ class Folder:
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
-        """A draft to write to, which takes the given name once the block has succeeded."""
-        with self.draft() as path:
+        """A new path to write to, which is marked complete once the block has succeeded.
+
+        Nothing depends on a rename, so this is safe on object stores. If a run that was lost has left an
+        unfinished folder of the name, that is passed over for ``<name>~2``, and so on.
+        """
+        if self.find(name):
+            raise FileExistsError(self.child(name))
+        entries = chain([name], (f"{name}~{attempt}" for attempt in count(2)))
+        path = self.child(next(entry for entry in entries if not self.has(entry)))
+        try:
             yield path
-            self.adopt(path, name)
+        except Exception:
+            self._files.delete(self._new_path(path), True)
+            raise
+        self._files.create(self._new_path(f"{path}/{COMPLETE}"), False).close()
+        _published_here.add(path)
+
+    def published(self, pattern: str) -> dict[str, str]:
+        """The complete folders that match a pattern, by the name under which each was published."""
+        entries = (marker.split("/")[0] for marker in self.glob(f"{pattern}/{COMPLETE}"))
+        return {re.sub(r"~\d+$", "", entry): entry for entry in entries}
+
+    def find(self, name: str) -> str | None:
+        """The path of the complete folder of a name, if there is one."""
+        entry = name
+        for attempt in count(2):
+            if self.has(f"{entry}/{COMPLETE}"):
+                return self.child(entry)
+            if not self.has(entry):
+                return None
+            entry = f"{name}~{attempt}"
+
+    def remove_own(self, entry: str) -> None:
+        """Remove a published folder, or a part of one, if this process wrote it. Any other stays."""
+        if self.child(entry.split("/")[0]) in _published_here:
+            # The marker goes first, so that a removal that stops halfway leaves nothing that looks complete.
+            self._files.delete(self._new_path(self.child(f"{entry}/{COMPLETE}")), False)
+            self._files.delete(self._new_path(self.child(entry)), True)
+            _published_here.discard(self.child(entry))
 
     def temporary_child(self, label: str) -> str:
         """A new folder in this one that is removed when the application ends."""

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.folders import output_path
+from visitledger.functions.columns import labels_where
+from visitledger.plans.calls.events import CALL_FLAGS, fold_events
 from visitledger.plans.legacy.documents import convert_well_formed_dates, events_of_documents, recompute_dates
-from visitledger.sinks.event_log import EventLog, Insertion
+from visitledger.plans.reports.enrichment import Programme
+from visitledger.sinks.event_log import EventLog, Insertion, maintained_log
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.tables import Tables
 
@@ -25,14 +28,14 @@ def open_document_store(documents: DataFrame, path: str) -> KeyedTable:
 
 def backfill_events(documents: DataFrame, event_log: EventLog) -> Insertion:
     """Add the documents' call results to the log, as far as it lacks them."""
-    insertion = event_log.insert_absent(events_of_documents(documents), prefer="legacy_id")
+    insertion = event_log.insert_absent(events_of_documents(documents), prefer=["legacy_id"])
     log.info("Submitted %d legacy events, of which %d were new to the log", *insertion)
     return insertion
 
 
 def _update(store: KeyedTable, documents: DataFrame, marker: str) -> DataFrame:
     """Write changed documents and return the whole store, with ``marker`` set on those."""
-    version = store.versions()[-1] + 1
+    version = store.latest_version() + 1
     store.upsert(documents, version)
     return store.read(with_version=True).withColumn(marker, F.col("commit") == version).drop("commit")
 
@@ -57,7 +60,7 @@ def _document_store(spark: SparkSession, data_dir: str, output_dir: str | None)
 def event_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the call results on legacy documents into a stored copy of the event log, and return it."""
     tables = Tables(spark, data_dir)
-    event_log = EventLog(spark, f"{output_path(spark, output_dir)}/call_events")
+    event_log = maintained_log(spark, output_path(spark, output_dir))
     event_log.start_from(tables.read("call_events"))
     first_new_commit = event_log.next_commit()
     backfill_events(tables.read("legacy_messages"), event_log)
@@ -72,6 +75,21 @@ def event_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def legacy_cutover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Migrate the legacy call results, and flag the reports as the jobs with that output folder now will.
+
+    ``gained`` names the flags that a report owes to the maintained log.
+    """
+    output = output_path(spark, output_dir)
+    event_backfill(spark, data_dir, output)
+    programme = Programme(spark, data_dir, output)
+    given = fold_events(programme.tables.read("call_events")).select("message_id", F.struct(*CALL_FLAGS).alias("given"))
+    gained = labels_where(**{flag: F.expr(f"{flag} AND given.{flag} IS NOT TRUE") for flag in CALL_FLAGS})
+    reports = programme.reports(calls=True, endlines=True).join(given, "message_id", "left")
+    described = ["message_id", "payment_phone", "chw_district", "service_date", "training", "invalid", *CALL_FLAGS]
+    return reports.select(*described, F.array_join(gained, ",").alias("gained"))
+
+
 def date_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the visit date of every legacy document from its original text."""
     documents = backfill_dates(_document_store(spark, data_dir, output_dir))

@@ -40,10 +40,12 @@ def import_deliveries(spark: SparkSession, landing_dir: str, data_dir: str) -> N
     """Write every input table into a new data folder. A restart keeps the tables that are complete."""
     target, delivered = Folder(spark, data_dir), delivered_tables(spark, landing_dir)
     for name, schema in TABLES.items():
-        if target.has(f"{name}.parquet"):
+        if target.find(f"{name}.parquet"):
             log.info("Keeping %s, which is already complete", name)
             continue
+        if target.has(f"{name}.parquet"):
+            raise FileExistsError(f"{target.child(name)}.parquet is not a complete import; use a new folder")
         if name not in delivered:
             log.warning("Nothing was delivered for %s, which will be empty", name)
-        with target.publishing(f"{name}.parquet") as draft:
-            delivered.get(name, no_rows(spark, schema)).write.parquet(draft)
+        with target.publishing(f"{name}.parquet") as path:
+            delivered.get(name, no_rows(spark, schema)).write.parquet(path)

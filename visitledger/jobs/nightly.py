@@ -8,17 +8,19 @@ from collections.abc import Callable
 from datetime import datetime, time
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.folders import output_path
+from visitledger.folders import output_path, short_lived_scratch
 from visitledger.functions.times import moment
-from visitledger.jobs.callcenter import queue_store, refresh_queues
+from visitledger.jobs.callcenter import refresh_queues
 from visitledger.jobs.payments import PAYMENT_EXPORTS, export_payments
 from visitledger.jobs.reports import REPORT_EXPORT, export_report
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.exports import Exports
+from visitledger.sinks.queues import queue_store
 
 log = logging.getLogger(__name__)
 
@@ -58,13 +60,18 @@ def run_job(
     name: str = "payments",
     restarts: int = 1,
 ) -> DataFrame:
-    """Run one job and return what it published. After a failure it restarts under the same run time."""
+    """Run one job and return what it published. After a failure it restarts under the same run time.
+
+    An invalid plan, such as one over a missing table, would only fail again and is raised at once.
+    """
     job = JOBS[name]
     for _ in range(restarts):
         try:
             return job.run(programme, exports, settings)
-        except Exception as failure:
-            log.warning("Restarting job %s of %s after: %s", name, settings.run_time, failure)
+        except AnalysisException:
+            raise
+        except Exception:
+            log.warning("Restarting job %s of %s", name, settings.run_time, exc_info=True)
     return job.run(programme, exports, settings)
 
 
@@ -74,7 +81,8 @@ def run_night(programme: Programme, exports: Exports, settings: Settings = DEFAU
     accounts = []
     for name, job in JOBS.items():
         run_time = datetime.combine(settings.run_day, job.starts)
-        published = run_job(programme, exports, dataclasses.replace(settings, run_time=run_time), name)
+        with short_lived_scratch(programme.spark):
+            published = run_job(programme, exports, dataclasses.replace(settings, run_time=run_time), name)
         total = "coalesce(sum(payment), 0)" if name == "payments" else "bigint(NULL)"
         accounts += [
             published.where(own_rows).select(
@@ -89,26 +97,9 @@ def run_night(programme: Programme, exports: Exports, settings: Settings = DEFAU
     return reduce(DataFrame.unionByName, accounts)
 
 
-class PlannedStop(RuntimeError):
-    """The failure that a restart drill causes on purpose."""
-
-
 def nightly_run(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    output_dir: str | None = None,
-    stop_after: str | None = "workers",
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Run one night as a restart drill, and account for what was published.
-
-    The night is stopped right after the export ``stop_after`` has appeared, by default at the most
-    delicate point, between the two payment lists. With None it runs undisturbed.
-    """
-
-    def stop(export: str) -> None:
-        if export == stop_after:
-            raise PlannedStop(f"planned stop after the export '{export}'")
-
-    exports = Exports(spark, output_path(spark, output_dir), on_publish=stop)
-    return run_night(Programme(spark, data_dir), exports, settings)
+    """Run one night's jobs, and account for what was published."""
+    exports = Exports(spark, output_path(spark, output_dir))
+    return run_night(Programme(spark, data_dir, output_dir), exports, settings)

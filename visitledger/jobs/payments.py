@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
@@ -17,6 +18,7 @@ from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.exports import Exports
 from visitledger.sinks.keyed_table import DELETED, KeyedTable
 from visitledger.sinks.tables import publish_table
+from visitledger.sources.tables import no_rows
 
 # The export that holds each role's payments, and their common layout.
 PAYMENT_EXPORTS = {"workers": "worker", "supers": "supervisor"}
@@ -41,6 +43,31 @@ def export_payments(programme: Programme, exports: Exports, settings: Settings)
     return reduce(DataFrame.unionByName, lists).select(*PAYMENT_COLUMNS)
 
 
+def catch_up_payments(data_dir: str, exports: Exports, settings: Settings, run_times: Iterable[datetime]) -> None:
+    """Publish, in order, the payrolls of those runs that are not complete, each from the reports known by then."""
+    for run_time in sorted(run_times):
+        if not all(exports.has(name, run_time) for name in PAYMENT_EXPORTS):
+            known = Programme(exports.folder.spark, data_dir, until=run_time)
+            export_payments(known, exports, dataclasses.replace(settings, run_time=run_time))
+
+
+def offered_payments(exports: Exports) -> DataFrame:
+    """The rows and the total of every complete payment list as read back, and whether it is of the latest run."""
+    offered = [(name, run_time) for name in PAYMENT_EXPORTS for run_time in exports.run_times(name)]
+    accounts = (
+        exports.read(name, run_time, EXPORT_SCHEMA).select(
+            F.lit(name),
+            moment(run_time),
+            F.count("*"),
+            F.expr("coalesce(sum(payment), 0)"),
+            F.lit(all(other <= run_time for _, other in offered)),
+        )
+        for name, run_time in offered
+    )
+    schema = "export_name string, run_time timestamp_ntz, row_count bigint, total_payment bigint, latest boolean"
+    return reduce(DataFrame.union, accounts, no_rows(exports.folder.spark, schema))
+
+
 class Ledger:
     """The payments of the latest run, each with the amount that it replaced."""
 
@@ -53,11 +80,13 @@ class Ledger:
         self._table = KeyedTable(spark, path, self._SCHEMA, PAYMENT_KEY)
 
     def is_new(self) -> bool:
-        return not self._table.versions()
+        return self._table.latest_version() is None
 
     def merge(self, paid: DataFrame, settings: Settings) -> bool:
         """Insert, update and withdraw payments to match a run. A run already merged is left as it is."""
         run = settings.run_number
+        if self._table.has(run):
+            return False
         stored = self._table.read(before=run).selectExpr(*PAYMENT_KEY, "payment AS replaced", "reports AS had")
         changes = (
             paid.join(stored, list(PAYMENT_KEY), "full")
@@ -68,7 +97,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """Every payment, with what the latest run did to it."""
-        touched = f"changed_in = {max(self._table.versions(), default=0)}"
+        touched = f"changed_in = {self._table.latest_version() or 0}"
         return self._table.read().selectExpr(
             *PAYMENT_KEY,
             "payment",

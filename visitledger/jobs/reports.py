@@ -9,7 +9,7 @@ from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import clean_answers
 from visitledger.plans.verification.linkage import line_up, within_look_back
-from visitledger.plans.verification.responses import log_unreadable_pages
+from visitledger.plans.verification.responses import read_responses
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.exports import Exports
 
@@ -18,10 +18,9 @@ REPORT_EXPORT = "report"
 
 def export_report(programme: Programme, exports: Exports, settings: Settings) -> DataFrame:
     """Publish every report beside the answers about it, and return the export as read back."""
-    survey_pages = programme.tables.read("survey_pages")
-    log_unreadable_pages(survey_pages)
-    answers = stage(clean_answers(survey_pages, settings.care_question))
-    report = line_up(within_look_back(programme.enriched(), settings), answers, programme.submissions)
+    answers = stage(clean_answers(read_responses(programme.tables.read("survey_pages"), settings.care_question)))
+    programme.share()
+    report = line_up(within_look_back(programme.enriched(), settings), answers)
     exports.publish(report, REPORT_EXPORT, settings.run_time)
     return exports.read(REPORT_EXPORT, settings.run_time, report.schema)
 
@@ -31,4 +30,4 @@ def verification_report(
 ) -> DataFrame:
     """Export the reports lined up with patients' answers, matched first with the date and then without."""
     exports = Exports(spark, output_path(spark, output_dir))
-    return export_report(Programme(spark, data_dir), exports, settings)
+    return export_report(Programme(spark, data_dir, output_dir), exports, settings)

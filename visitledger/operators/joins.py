@@ -16,9 +16,6 @@ from visitledger.operators.staging import stage
 # execution splits the partitions that milder keys inflate.
 _LEAST_HOT_SHARE = 0.001
 
-# A stream's keys cannot be counted beforehand, so each of them is spread over this many tasks.
-_STREAM_SALTS = 8
-
 _HASHABLE = (StringType, NumericType, DateType, TimestampNTZType)
 
 
@@ -56,7 +53,7 @@ class Lookup:
     A dimension that passes ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled: rows with a
     hot key are salted over all tasks, and only the dimension's rows for those keys are copied. The hot keys
     are found once, when first needed, in one scan of ``traffic``. That can be any table whose keys are
-    distributed like the facts'; it affects the balance but never the result.
+    distributed like the facts', such as the files behind a stream; it affects the balance but never the result.
 
     Args:
         nulls_match: Whether a null key equals a null key.
@@ -106,8 +103,6 @@ class Lookup:
     @cached_property
     def _salts(self) -> Column:
         """The number of tasks that a row's key is spread over."""
-        if self._traffic.isStreaming:
-            return F.lit(_STREAM_SALTS)
         tasks = shuffle_tasks(self._traffic)
         key = f"xxhash64({', '.join(self._on)})"
         hot_share = max(0.5 / tasks, _LEAST_HOT_SHARE)

@@ -11,33 +11,41 @@ from pyspark.sql import functions as F
 
 from visitledger.operators.joins import lookup
 from visitledger.operators.staging import stage
-from visitledger.plans.calls.queues import PRACTICE_DISTRICT
+from visitledger.plans.calls.queues import PRACTICE_DISTRICT, kept_entries
 from visitledger.plans.calls.quotas import is_auditable
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.settings import DEFAULTS, Settings
+from visitledger.sinks.queues import queue_store
 
 
-def stale_entries(queue_entries: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def stale_entries(queues: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries not worth dialling, each with the weightiest ``reason``.
 
     Practice calls may be old or already made, but not even they may go to a patient who refused.
     """
-    entries = stage(queue_entries.selectExpr("entry_id", "chw_district", "json_tuple(payload, '_id') AS message_id"))
+    placed = ["chw_district", "queue_position", "entry_id"]
+    entries = stage(queues.selectExpr(*placed, "json_tuple(payload, '_id') AS message_id"))
     states = reports.select("message_id", "called", "no_consent", is_auditable(settings).alias("auditable"))
     queued = ["message_id", "chw_district"]
-    firsts = entries.groupBy(*queued).agg(F.min("entry_id").alias("first_entry")).join(states, "message_id")
+    firsts = entries.groupBy(*queued).agg(F.min("queue_position").alias("first_entry")).join(states, "message_id")
     reason = f"""CASE WHEN message_id IS NULL THEN 'unreadable'
                       WHEN first_entry IS NULL THEN 'unknown_report'
                       WHEN no_consent THEN 'refused'
-                      WHEN entry_id > first_entry THEN 'repeated'
+                      WHEN queue_position > first_entry THEN 'repeated'
                       WHEN chw_district = '{PRACTICE_DISTRICT}' THEN NULL
                       WHEN called THEN 'already_called'
                       WHEN auditable IS NOT TRUE THEN 'not_auditable' END AS reason"""
     checked = lookup(entries, firsts, queued)
-    return checked.selectExpr("entry_id", "chw_district", "message_id", reason).where("reason IS NOT NULL")
+    return checked.selectExpr(*placed, "message_id", reason).where("reason IS NOT NULL")
 
 
-def stale_queue_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The queued calls that would waste a dial or ring a patient who has refused."""
-    programme = Programme(spark, data_dir)
-    return stale_entries(programme.tables.read("queue_entries"), programme.reports(calls=True), settings)
+def stale_queue_entries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The queued calls that would waste a dial or ring a patient who has refused.
+
+    They are the live queues of the output folder, or the entries of the earlier system until it has any.
+    """
+    programme, store = Programme(spark, data_dir, output_dir), queue_store(spark, output_dir)
+    queues = kept_entries(programme.tables.read("queue_entries")) if store.is_new() else store.read()
+    return stale_entries(queues, programme.reports(calls=True), settings)

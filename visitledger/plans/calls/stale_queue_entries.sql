@@ -1,8 +1,9 @@
 WITH entries AS (
-    SELECT entry_id, chw_district, json_extract_string(if(json_valid(payload), payload, NULL), '$._id') AS message_id
+    SELECT entry_id, chw_district, json_extract_string(if(json_valid(payload), payload, NULL), '$._id') AS message_id,
+           row_number() OVER (PARTITION BY chw_district ORDER BY entry_id) AS queue_position
     FROM queue_entries
 )
-SELECT entry_id, e.chw_district, message_id,
+SELECT e.chw_district, queue_position, entry_id, message_id,
        CASE WHEN message_id IS NULL THEN 'unreadable'
             WHEN called IS NULL THEN 'unknown_report'
             WHEN no_consent THEN 'refused'

@@ -16,6 +16,7 @@ MESSAGE_FIELDS = ("report_time", "sender_phone", "og_service_date", "patient_nam
 
 # The leading ones, which are all that pay and quotas depend on.
 HEADER_FIELDS = MESSAGE_FIELDS[:3]
+PATIENT_FIELDS = MESSAGE_FIELDS[3:]
 
 
 def message_columns(prefix: str = "") -> list[Column]:
@@ -41,6 +42,11 @@ def normalize(raw_messages: DataFrame) -> DataFrame:
     return raw_messages.select(message_columns())
 
 
+def blanked(submissions: DataFrame, fields: Sequence[str], where: Column) -> DataFrame:
+    """Null in place of fields that nobody will read, so that they do not weigh on the shuffle by id."""
+    return submissions.withColumns({name: F.when(where, None).otherwise(F.col(name)) for name in fields})
+
+
 def keep_earliest(submissions: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """The earliest copy of each message, with the number of its ``copies``. Also works on a stream.
 

@@ -6,6 +6,7 @@ sending number, so that attribution is a single join however many sheets contrib
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from visitledger.functions.identity import name_key, phone_key
 from visitledger.operators.joins import Lookup, lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.calls.events import CALL_FLAGS, attach_call_flags, fold_events
-from visitledger.plans.intake.messages import HEADER_FIELDS, MESSAGE_FIELDS, keep_earliest, normalize
+from visitledger.plans.intake.messages import HEADER_FIELDS, MESSAGE_FIELDS, PATIENT_FIELDS, keep_earliest, normalize
 from visitledger.plans.workers.sheets import WORKER_FIELDS, Sheets
+from visitledger.sinks.event_log import maintained_log
 from visitledger.sources.tables import Tables
 
 ENRICHED_COLUMNS = (
@@ -82,6 +84,14 @@ def attribute(messages: DataFrame, senders: DataFrame, by_sender: Lookup | None
     return flag_training(resolve_dates(with_strangers))
 
 
+def enrich(messages: DataFrame, sheets: Sheets, by_sender: Lookup | None = None) -> DataFrame:
+    """Turn messages with their call flags into enriched reports, followed by any further columns of the roster."""
+    senders = by_sending_number(sheets.full_directory, sheets.crosswalk)
+    reports = flag_after_endline(attribute(messages, senders, by_sender))
+    further = [name for name in reports.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
+    return reports.select(*ENRICHED_COLUMNS, *map(quoted, further))
+
+
 def with_patient_keys(reports: DataFrame) -> DataFrame:
     """Add ``phone_key`` and ``name_key``, which together stand for a patient."""
     phone, name = F.col("patient_phone"), F.col("patient_name")
@@ -89,11 +99,17 @@ def with_patient_keys(reports: DataFrame) -> DataFrame:
 
 
 class Programme:
-    """The tables of one data folder, and the stages that queries build from them."""
+    """The tables of one data folder, and the stages that queries build from them.
+
+    Args:
+        store_dir: An output folder. If the backfill or the event stream keeps a log there, its events count too.
+        until: Leave out the submissions and the input table's call events from this time on.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None, until: datetime | None = None):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, until)
+        self._store_dir = store_dir
         self._shared: DataFrame | None = None
 
     @cached_property
@@ -105,6 +121,14 @@ class Programme:
         """Every copy of every message."""
         return normalize(self.tables.read("raw_messages"))
 
+    @cached_property
+    def call_events(self) -> DataFrame:
+        """The events of the input table and of the maintained log. One that both hold appears twice."""
+        given = self.tables.read("call_events")
+        if self._store_dir is None:
+            return given
+        return given.unionByName(maintained_log(self.spark, self._store_dir).read().drop("commit"))
+
     def reports(
         self, *, patients: bool = False, calls: bool = False, endlines: bool = False, sheets: Sheets | None = None
     ) -> DataFrame:
@@ -120,7 +144,7 @@ class Programme:
         messages = keep_earliest(self.submissions, MESSAGE_FIELDS if patients else HEADER_FIELDS).drop("copies")
         if calls:
             # Joined before attribution, while the messages are still partitioned by id.
-            messages = attach_call_flags(messages, fold_events(self.tables.read("call_events")))
+            messages = attach_call_flags(messages, fold_events(self.call_events))
         senders = by_sending_number(sheets.directory if endlines else sheets.workers, sheets.crosswalk)
         reports = attribute(messages, senders, self._by_sender)
         return flag_after_endline(reports) if endlines else reports
@@ -131,19 +155,31 @@ class Programme:
 
     def pay_reports(self) -> DataFrame:
         """The reports with all that pay depends on."""
-        return self.reports(endlines=True) if self._shared is None else self._shared
+        return self.reports(endlines=True) if self._shared is None else self._shared.select(*ENRICHED_COLUMNS)
+
+    def enriched(self, submissions: DataFrame | None = None) -> DataFrame:
+        """The reports with every field and flag, followed by any further columns of the roster.
 
-    def enriched(self) -> DataFrame:
-        """The reports with every field and flag, followed by any further columns of the roster."""
+        Args:
+            submissions: A form of the submissions that is cheaper to shuffle, and as good for the caller.
+        """
         if self._shared is not None:
             return self._shared
-        reports = self.reports(patients=True, calls=True, endlines=True)
-        further = [name for name in reports.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
-        return reports.select(*ENRICHED_COLUMNS, *map(quoted, further))
+        given = self.submissions if submissions is None else submissions
+        messages = attach_call_flags(keep_earliest(given).drop("copies"), fold_events(self.call_events))
+        return enrich(messages, self.sheets, self._by_sender)
 
     def share(self) -> None:
         """Compute the enriched reports once, for all the jobs that are then given this object."""
-        self._shared = stage(self.enriched())
+        if self._shared is None:
+            self._shared = stage(self.enriched())
+
+    def with_patients(self, few_reports: DataFrame) -> DataFrame:
+        """Fill in the patient fields of some staged reports. Only the copies of those reports are shuffled."""
+        source = self.submissions if self._shared is None else self._shared
+        copies = lookup(source, few_reports.select("message_id"), ["message_id"], "left_semi")
+        patients = keep_earliest(copies).select("message_id", *PATIENT_FIELDS)
+        return few_reports.drop(*PATIENT_FIELDS).join(patients, "message_id").select(*map(quoted, few_reports.columns))
 
     @cached_property
     def _by_sender(self) -> Lookup:

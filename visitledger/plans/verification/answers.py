@@ -72,10 +72,10 @@ def as_answers(summaries: DataFrame) -> DataFrame:
     )
 
 
-def clean_answers(survey_pages: DataFrame, care_question: str) -> DataFrame:
-    return as_answers(merge_summaries(as_summaries(flatten_responses(survey_pages, care_question))))
+def clean_answers(responses: DataFrame) -> DataFrame:
+    return as_answers(merge_summaries(as_summaries(responses)))
 
 
 def clean_survey(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One answer per visit, normalized for matching."""
-    return clean_answers(Tables(spark, data_dir).read("survey_pages"), settings.care_question)
+    return clean_answers(flatten_responses(Tables(spark, data_dir).read("survey_pages"), settings.care_question))

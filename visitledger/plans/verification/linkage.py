@@ -5,13 +5,17 @@ Unless they say otherwise, these functions read the reports more than once, so c
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.columns import computed_once, quoted, sortable_row
 from visitledger.functions.identity import phone_key
-from visitledger.operators.joins import Lookup, lookup
+from visitledger.functions.times import midnight, moment
+from visitledger.operators.joins import fits_broadcast, join_matching_nulls, lookup
 from visitledger.operators.nearest import nearest_by_day
+from visitledger.operators.sieve import Sieve
 from visitledger.operators.similar_text import EditJoin
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
@@ -37,34 +41,40 @@ def in_report_terms(answers: DataFrame) -> DataFrame:
 
 
 def within_look_back(reports: DataFrame, settings: Settings) -> DataFrame:
-    return reports.where(f"service_date >= DATE '{settings.weeks_back(settings.report_weeks)}'")
+    """The reports whose visit day began at or after the start of the look-back."""
+    start = settings.run_time - timedelta(weeks=settings.report_weeks)
+    return reports.where(midnight(F.col("service_date")) >= moment(start))
+
 
+def _split_by_encounter(reports: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports that a claim may be about, and the rest. Neither side is shuffled."""
+    if fits_broadcast(claims):
+        named = F.broadcast(claims.select(*ENCOUNTER))
+        return tuple(join_matching_nulls(reports, named, ENCOUNTER, how) for how in ("left_semi", "left_anti"))
+    sieve = Sieve(claims, ENCOUNTER)
+    return sieve.passed(reports), sieve.stopped(reports)
 
-def line_up(reports: DataFrame, answers: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+
+def line_up(reports: DataFrame, answers: DataFrame) -> DataFrame:
     """Every report beside the answers about it, without ids. ``match_pass`` says how they matched.
 
     An answer that agrees with no report on the date is set beside every report that agrees on the rest.
     Such a report also keeps its own row, as 'exact' or 'none'.
 
-    The reports are read once. A single join sets aside the many that nobody was asked about, and only the
-    rest go through the two passes.
-
-    Args:
-        traffic: A cheaper table than the reports in which to look for dominant encounters.
+    The many reports that nobody was asked about are set aside first, and only the rest go through the passes.
     """
     claims = in_report_terms(answers).selectExpr(
         *VISIT, "service_date AS visit_date", "provided_care", "true AS called_survey"
     )
-    by_encounter = Lookup(reports if traffic is None else traffic, ENCOUNTER, nulls_match=True)
     anonymous = reports.drop("message_id")
-    marked = stage(by_encounter.join(anonymous, claims.selectExpr(*ENCOUNTER, "true AS _asked").distinct()))
-    asked = marked.where("_asked")
+    asked, unasked = _split_by_encounter(anonymous, claims)
+    asked = stage(asked)
 
     first_pass = lookup(asked, claims, VISIT, nulls_match=True, measure=False)
     misdated = lookup(claims, asked.select(*VISIT).distinct(), VISIT, "left_anti", nulls_match=True)
-    second_pass = by_encounter.join(asked, misdated.drop("service_date"), "inner")
+    second_pass = lookup(asked, misdated.drop("service_date"), ENCOUNTER, "inner", nulls_match=True)
     return (
-        first_pass.unionByName(marked.where("_asked IS NULL"), allowMissingColumns=True)
+        first_pass.unionByName(unasked, allowMissingColumns=True)
         .withColumn("match_pass", F.expr("if(called_survey, 'exact', 'none')"))
         .unionByName(second_pass.withColumn("match_pass", F.lit("relaxed")))
         .select(*map(quoted, anonymous.columns), "visit_date", "provided_care", "called_survey", "match_pass")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 import math
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.dates import utc_time
 from visitledger.functions.times import duration, moment, seconds_between
+from visitledger.operators.staging import stage
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sources.tables import Tables
 
@@ -31,6 +33,8 @@ RESPONSE_SCHEMA = (
     "answers array<struct<field: struct<id: string>, boolean: boolean, number: double, text: string>>"
 )
 
+_IDS_PER_WARNING = 1000
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -45,15 +49,6 @@ def parse_pages(survey_pages: DataFrame) -> DataFrame:
     )
 
 
-def log_unreadable_pages(survey_pages: DataFrame) -> int:
-    """Warn about the pages that are skipped, so that they can be fetched again, and count them."""
-    unreadable = parse_pages(survey_pages).selectExpr("if(items IS NULL, page_id, NULL) AS page_id")
-    pages, first, last = unreadable.selectExpr("count(page_id)", "min(page_id)", "max(page_id)").first()
-    if pages:
-        log.warning("Skipping %d unreadable survey pages, with ids from %d to %d", pages, first, last)
-    return pages
-
-
 def _parse_items(survey_pages: DataFrame) -> DataFrame:
     """One row per item, with its ``place`` from 0, and one row with a null place for a page without any."""
     # The outer explode and the inline keep Spark from repeating the parsing inside pushed-down filters.
@@ -65,10 +60,9 @@ def _parse_items(survey_pages: DataFrame) -> DataFrame:
     return items.select("*", F.inline(F.array(F.from_json("item", RESPONSE_SCHEMA))))
 
 
-def unpack_forms(survey_pages: DataFrame) -> DataFrame:
-    """One row per response with all its ``answers``. Forms not opened from a report have no hidden part."""
-    forms = _parse_items(survey_pages).where("hidden IS NOT NULL")
-    return forms.select(
+def _as_forms(items: DataFrame, *carried: str) -> DataFrame:
+    return items.select(
+        *carried,
         "page_id",
         (F.col("place") + 1).alias("item_no"),
         "response_id",
@@ -78,21 +72,39 @@ def unpack_forms(survey_pages: DataFrame) -> DataFrame:
     )
 
 
+def unpack_forms(survey_pages: DataFrame) -> DataFrame:
+    """One row per response with all its ``answers``. Forms not opened from a report have no hidden part."""
+    return _as_forms(_parse_items(survey_pages).where("hidden IS NOT NULL"))
+
+
 def first_answer(answers: Column, question: str) -> Column:
     """The first answer to a question, or null if the form has none."""
     return F.get(F.filter(answers, lambda answer: answer["field"]["id"] == question), 0)
 
 
-def flatten_responses(survey_pages: DataFrame, care_question: str) -> DataFrame:
-    """One flat row per response, with the answer on whether care was given."""
+def _flatten(forms: DataFrame, care_question: str) -> DataFrame:
     return (
-        unpack_forms(survey_pages)
-        .withColumn("provided_care", first_answer(F.col("answers"), care_question)["boolean"])
+        forms.withColumn("provided_care", first_answer(F.col("answers"), care_question)["boolean"])
         .withColumn("called", F.isnotnull("provided_care"))
         .drop("answers")
     )
 
 
+def flatten_responses(survey_pages: DataFrame, care_question: str) -> DataFrame:
+    """One flat row per response, with the answer on whether care was given."""
+    return _flatten(unpack_forms(survey_pages), care_question)
+
+
+def read_responses(survey_pages: DataFrame, care_question: str) -> DataFrame:
+    """The flat responses, staged. The same parse finds the unreadable pages, which are logged for refetching."""
+    items = _parse_items(survey_pages).where("hidden IS NOT NULL OR unreadable")
+    parsed = stage(_flatten(_as_forms(items, "unreadable"), care_question))
+    skipped = (str(page_id) for (page_id,) in parsed.where("unreadable").select("page_id").toLocalIterator())
+    while ids := list(islice(skipped, _IDS_PER_WARNING)):
+        log.warning("Skipping %d unreadable survey pages: %s", len(ids), ", ".join(ids))
+    return parsed.where("NOT unreadable").drop("unreadable")
+
+
 def check_weeks(survey_pages: DataFrame, until: datetime, length: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Pages and responses for each fetch window that starts before ``until``, empty windows included."""
 
@@ -157,9 +169,7 @@ def summarize_questions(forms: DataFrame) -> DataFrame:
 
 def scan_survey_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per fetched response. Unreadable pages are logged and skipped."""
-    survey_pages = Tables(spark, data_dir).read("survey_pages")
-    log_unreadable_pages(survey_pages)
-    return flatten_responses(survey_pages, settings.care_question)
+    return read_responses(Tables(spark, data_dir).read("survey_pages"), settings.care_question)
 
 
 def weekly_survey_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

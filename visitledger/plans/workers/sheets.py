@@ -6,6 +6,7 @@ they left the programme, and the crosswalk the successors of retired phone numbe
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from visitledger.functions.columns import column, fields_of, quoted
 from visitledger.functions.dates import iso_time, short_year_date
 from visitledger.functions.identity import whole_number_text
+from visitledger.functions.times import moment
 from visitledger.operators.joins import lookup
+from visitledger.sources.schemas import DOCUMENT_FIELDS
 from visitledger.sources.tables import Tables
 
 # The folders to which each kind of sheet is uploaded.
@@ -24,14 +27,15 @@ CROSSWALK = "number_changes/"
 
 WORKER_FIELDS = ("worker_name", "training_date", "phone_ps", "treat", "chw_district", "chw_area")
 
-# Columns that the plans add next to the roster's. A further roster column of such a name gets a prefix.
+# Further roster columns reach only the enriched reports and the exports made of them. These are the other
+# columns and JSON keys there. A further column of such a name, or with a leading underscore, gets a prefix.
 _TAKEN_NAMES = frozenset(
     """reporting_number worker_name payment_phone old_number new_payment_number rostered endline
     message_id report_time sender_phone og_service_date patient_name patient_phone code
     typed_date outcome service_date training invalid called attempted no_consent
     visit_date provided_care called_app called_survey match_pass
     needed pick_no queue_position""".split()
-)
+) | {key.lower() for key in DOCUMENT_FIELDS.values()}
 
 
 def sheet_versions(sheet_files: DataFrame) -> DataFrame:
@@ -50,6 +54,15 @@ def sheet_versions(sheet_files: DataFrame) -> DataFrame:
     )
 
 
+def _free_name(name: str, roster_rows: DataFrame) -> str:
+    if name.lower() not in _TAKEN_NAMES and not name.startswith("_"):
+        return name
+    headings = {heading.lower() for heading in roster_rows.columns}
+    while name.lower() in headings:
+        name = f"roster_{name}"
+    return name
+
+
 def parse_roster(roster_rows: DataFrame) -> DataFrame:
     """Typed training dates and canonical supervisor numbers. Columns unknown to us pass through."""
     known = {
@@ -60,11 +73,7 @@ def parse_roster(roster_rows: DataFrame) -> DataFrame:
         "contact_number": F.col("contact_number"),
         "phone_ps": whole_number_text(F.col("phone_ps")).alias("phone_ps"),
     }
-    others = [
-        column(name).alias(f"roster_{name}") if name.lower() in _TAKEN_NAMES else quoted(name)
-        for name in roster_rows.columns
-        if name not in known
-    ]
+    others = [column(name).alias(_free_name(name, roster_rows)) for name in roster_rows.columns if name not in known]
     return roster_rows.select(*known.values(), *others)
 
 
@@ -123,12 +132,18 @@ class Sheets:
     Args:
         age: 0 for the latest uploads, 1 for those before. A sheet with fewer uploads gives its oldest.
         crosswalk: Number changes to apply in place of the uploaded ones.
+        uploaded_before: Ignore the uploads from this time on.
     """
 
-    def __init__(self, tables: Tables, age: int = 0, crosswalk: DataFrame | None = None):
+    def __init__(
+        self, tables: Tables, age: int = 0, crosswalk: DataFrame | None = None, uploaded_before: datetime | None = None
+    ):
         self.tables = tables
         self._given_crosswalk = crosswalk
-        chosen = sheet_versions(tables.read("sheet_files")).where(f"age = least({age}, versions - 1)")
+        uploads = tables.read("sheet_files")
+        if uploaded_before is not None:
+            uploads = uploads.where(F.col("last_modified") < moment(uploaded_before))
+        chosen = sheet_versions(uploads).where(f"age = least({age}, versions - 1)")
         # At most one id per prefix. As literals they reach the scans, which then skip the other versions.
         self._file_ids = dict(chosen.select("prefix", "file_id").collect())
 
@@ -138,6 +153,11 @@ class Sheets:
 
     @cached_property
     def roster(self) -> DataFrame:
+        return parse_roster(self.version_rows(ROSTER, self.tables.read("roster_rows")))
+
+    @cached_property
+    def full_roster(self) -> DataFrame:
+        """The roster with any further columns that the uploads have."""
         return parse_roster(self.version_rows(ROSTER, self.tables.read_with_extras("roster_rows")))
 
     @cached_property
@@ -158,6 +178,10 @@ class Sheets:
     def directory(self) -> DataFrame:
         return add_endlines(self.workers, self.endline, self.crosswalk)
 
+    @cached_property
+    def full_directory(self) -> DataFrame:
+        return add_endlines(rostered_workers(self.full_roster, self.crosswalk), self.endline, self.crosswalk)
+
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current upload of the roster, the endline and the crosswalk."""
@@ -167,7 +191,7 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the latest roster, typed."""
-    return Sheets(Tables(spark, data_dir)).roster
+    return Sheets(Tables(spark, data_dir)).full_roster
 
 
 def load_endline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,21 @@ from visitledger.sources.tables import no_rows
 DAY = "_day"
 
 
+class Segment(NamedTuple):
+    """The folder that holds the commits from ``first`` to ``last``, which have been merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+    entry: str
+
+
 class Commits:
-    """Folders ``commit=<number>`` under one path, for one writer at a time and any number of readers.
+    """Numbered commits under one path, for one writer at a time and any number of readers.
 
-    A commit appears by a single rename. A writer that repeats a number after a failure finds it either
-    whole or absent, which is what makes the stores built on this safe to restart.
+    A commit counts once its folder is marked complete. A writer that repeats a number after a failure finds it
+    either whole or absent, which is what makes the stores built on this safe to restart. Every row carries the
+    number of its ``commit``, also after commits have been merged.
 
     Args:
         day: A date to store with each row as ``_day``, and to sort each file by. A filter on it skips whole
@@ -35,44 +46,71 @@ class Commits:
         day: Column | None = None,
     ):
         self.folder = Folder(spark, path)
-        self._schema = schema if day is None else StructType([*schema, StructField(DAY, DateType())])
+        dated = [] if day is None else [StructField(DAY, DateType())]
+        self._schema = StructType([*schema, *dated, StructField("commit", LongType())])
         self._partition_by = list(partition_by)
         self._day = day
 
-    @staticmethod
-    def entry(number: int) -> str:
-        return f"commit={number}"
-
-    @staticmethod
-    def number_of(entry: str) -> int:
-        return int(entry.split("/")[0].removeprefix("commit="))
+    def _listing(self) -> tuple[list[Segment], list[Segment]]:
+        """The current segments from the oldest on, and those that a merged one has replaced."""
+        published = self.folder.published("commit-*")
+        found = [Segment(*map(int, name.split("-")[1:]), entry) for name, entry in published.items()]
+        current, replaced = [], []
+        for segment in sorted(found, key=lambda segment: (segment.first, -segment.last)):
+            (replaced if current and segment.last <= current[-1].last else current).append(segment)
+        return current, replaced
 
-    def numbers(self) -> list[int]:
-        return sorted(map(self.number_of, self.folder.glob("commit=*")))
+    def segments(self) -> list[Segment]:
+        return self._listing()[0]
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
-    def has(self, number: int) -> bool:
-        return self.folder.has(self.entry(number))
+        return max((segment.last for segment in self.segments()), default=-1) + 1
 
     def write(self, rows: DataFrame, number: int) -> int:
         """Publish the rows as a new commit and return how many they were."""
-        if self._day is not None:
-            rows = rows.withColumn(DAY, self._day).sortWithinPartitions(DAY)
         written = Observation()
-        declared = rows.select(*map(quoted, self._schema.names)).observe(written, F.count("*").alias("rows"))
-        with self.folder.publishing(self.entry(number)) as draft:
-            declared.write.partitionBy(*self._partition_by).parquet(draft)
+        numbered = rows.withColumn("commit", F.lit(number).cast("bigint"))
+        self._publish(self._as_stored(numbered).observe(written, F.count("*").alias("rows")), number, number, 0)
         return written.get["rows"]
 
+    def compact(self, fan_in: int, merge: Callable[[DataFrame, bool], DataFrame] | None = None) -> None:
+        """Merge the newest ``fan_in`` segments into one for as long as they are of one level.
+
+        So a row is rewritten, and a reader opens folders, a number of times that grows with the logarithm of
+        the commits. Replaced folders go at the next call, which leaves their readers one commit's time.
+
+        Args:
+            merge: Given the rows, and whether they reach back to the first commit, returns those to keep.
+        """
+        current, replaced = self._listing()
+        for segment in replaced:
+            self.folder.remove_own(segment.entry)
+        while len(current) >= fan_in and current[-fan_in].level == current[-1].level:
+            rows = self.read([segment.entry for segment in current[-fan_in:]])
+            kept = rows if merge is None else merge(rows, len(current) == fan_in)
+            self._publish(self._as_stored(kept), current[-fan_in].first, current[-1].last, current[-1].level + 1)
+            current = self.segments()
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader uses any more."""
+        return [self.folder.child(segment.entry) for segment in self._listing()[1]]
+
     def read(self, entries: Sequence[str]) -> DataFrame:
-        """The rows of some commits, or of partitions within them, with the ``commit`` of each."""
-        schema = StructType([*self._schema, StructField("commit", LongType())])
+        """The rows of some segments, or of partitions within them, without the partition columns."""
+        schema = StructType([field for field in self._schema if field.name not in self._partition_by])
         if not entries:
             return no_rows(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.folder.child, entries)).select(*map(quoted, schema.names))
+        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(self.folder.child, entries))
 
     def read_all(self) -> DataFrame:
-        return self.read([self.entry(number) for number in self.numbers()])
+        return self.read([segment.entry for segment in self.segments()])
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self._day is not None:
+            rows = rows.withColumn(DAY, self._day).sortWithinPartitions(DAY)
+        return rows.select(*map(quoted, self._schema.names))
+
+    def _publish(self, rows: DataFrame, first: int, last: int, level: int) -> None:
+        with self.folder.publishing(f"commit-{first}-{last}-{level}") as path:
+            rows.write.partitionBy(*self._partition_by).parquet(path)

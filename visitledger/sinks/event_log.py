@@ -1,7 +1,8 @@
-"""The call centre's insert-only log."""
+"""Insert-only logs of the call centre's events."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,7 @@ from visitledger.operators.joins import join_matching_nulls
 from visitledger.sinks.commits import DAY, Commits
 from visitledger.sources.schemas import CALL_EVENT
 
-_IDENTITY = ["event", "event_time", "message_id"]
-_CONTENT = ["record", "updates"]
+EVENT_KEY = ("event", "event_time", "record.message_id")
 
 
 class Insertion(NamedTuple):
@@ -26,14 +26,23 @@ class Insertion(NamedTuple):
 
 
 class EventLog:
-    """Call events that never change once stored. An event is known by its name, time and report."""
+    """Call events that never change once stored.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._commits = Commits(spark, path, StructType.fromDDL(CALL_EVENT), day=_event_day())
+    Args:
+        key: The fields by which an event is known, as dotted paths. Null equals null.
+        merge_every: How many commits of like age are merged into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = EVENT_KEY, merge_every: int = 8):
+        self._schema = StructType.fromDDL(CALL_EVENT)
+        self._commits = Commits(spark, path, self._schema, day=_event_day())
+        self._key = {f"_key{place}": F.col(field) for place, field in enumerate(key)}
+        self._known_by_time = "event_time" in key
+        self._merge_every = merge_every
 
     def start_from(self, events: DataFrame) -> None:
         """Take over an existing log as it is, as commit 0, unless this log has begun already."""
-        if not self._commits.numbers():
+        if self.next_commit() == 0:
             self._commits.write(events, 0)
 
     def next_commit(self) -> int:
@@ -43,22 +52,31 @@ class EventLog:
         """All events, each with the ``commit`` that brought it."""
         return self._commits.read_all().drop(DAY)
 
-    def insert_absent(self, events: DataFrame, prefer: str | None = None) -> Insertion:
-        """Insert one event for each identity that the log lacks.
+    def insert_absent(self, events: DataFrame, prefer: Sequence[str] = ()) -> Insertion:
+        """Insert one event for each key that the log lacks.
 
-        Among events with one identity, the least by the column ``prefer`` is taken.
+        Among events with one key, the least by the fields ``prefer`` is taken, with nulls last.
         """
+        self._commits.compact(self._merge_every)
         submitted, covered = _count_and_days(events)
-        stored = self._commits.read_all().where(covered).select("event", "event_time", "record.message_id").distinct()
+        stored = self._commits.read_all().where(covered if self._known_by_time else F.lit(True))
+        order = {f"_order{place}": F.col(field) for place, field in enumerate(prefer)}
         distinct = (
-            events.groupBy("event", "event_time", "record.message_id")
-            .agg(F.min(sortable_row([prefer] if prefer else [], _CONTENT)).alias("chosen"))
-            .select(*_IDENTITY, *fields_of("chosen", _CONTENT))
+            events.withColumns(self._key | order)
+            .groupBy(*self._key)
+            .agg(F.min(sortable_row(list(order), self._schema.names)).alias("chosen"))
+            .select(*self._key, *fields_of("chosen", self._schema.names))
         )
-        absent = join_matching_nulls(distinct, stored, _IDENTITY, "left_anti")
+        known = stored.withColumns(self._key).select(*self._key).distinct()
+        absent = join_matching_nulls(distinct, known, list(self._key), "left_anti")
         return Insertion(submitted, self._commits.write(absent, self.next_commit()))
 
 
+def maintained_log(spark: SparkSession, store_dir: str) -> EventLog:
+    """The log that the backfill and the event stream keep in an output folder, and that the jobs read there."""
+    return EventLog(spark, f"{store_dir}/call_events")
+
+
 def _event_day() -> Column:
     """Events without a time share the day of the migrated ones, which are timed 1970."""
     return F.greatest(F.to_date("event_time"), F.lit(EPOCH.date()))

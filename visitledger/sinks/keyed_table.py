@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from visitledger.operators.joins import Lookup
+from visitledger.operators.joins import Lookup, fits_broadcast
+from visitledger.operators.sieve import Sieve
 from visitledger.sinks.commits import DAY, Commits
 
 DELETED = "_deleted"
@@ -18,11 +19,12 @@ class KeyedTable:
     """A table with one row per key, in which a change writes only the rows that it touches.
 
     Changes carry rising version numbers chosen by the writer, such as a stream's batch ids. A version is
-    applied once however often it is offered. Readers take each key's newest row, and every
-    ``snapshot_every`` versions the merged table is written out so that they never merge more than that.
+    applied once however often it is offered. Readers take each key's newest row. Whenever ``merge_every``
+    changes of like age have piled up they are merged into one, so old rows are rarely rewritten.
 
     Args:
-        time: A column by which reads can be limited to recent rows. No update may move it backwards.
+        time: A column by which reads can be limited to recent rows. A read is right for the keys
+            whose updates have not moved it from within the limit to before it.
     """
 
     def __init__(
@@ -32,20 +34,24 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         time: str | None = None,
-        snapshot_every: int = 16,
+        merge_every: int = 8,
     ):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType([*declared, StructField(DELETED, BooleanType())])
         self.key = list(key)
         self.columns = declared.names
         self._time = time
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
         day = None if time is None else F.to_date(time)
-        self._changes = Commits(spark, f"{path}/changes", stored, day=day)
-        self._snapshots = Commits(spark, f"{path}/snapshots", stored, day=day)
+        self._commits = Commits(spark, path, stored, day=day)
 
-    def versions(self) -> list[int]:
-        return self._changes.numbers()
+    def latest_version(self) -> int | None:
+        segments = self._commits.segments()
+        return segments[-1].last if segments else None
+
+    def has(self, version: int) -> bool:
+        """Whether a version has been applied. All those within the range of merged changes count as applied."""
+        return any(segment.first <= version <= segment.last for segment in self._commits.segments())
 
     def read(
         self,
@@ -58,43 +64,43 @@ class KeyedTable:
         """The current rows.
 
         Args:
-            before: Read the table as it stood before this version, as a repeated batch has to.
+            before: Read the table as it stood before this version, as a repeated batch has to. That is
+                always possible for the latest version, and for others until they are merged.
             since: Keep only rows whose time is at least this. The scan skips the older ones.
             matching: Keep only rows that agree with this table on its columns, which must be key columns.
             with_version: Add the column ``commit``, the version that last wrote each row.
         """
-        parts = self._parts(before)
-        rows = self._snapshots.read(parts[0]).unionByName(self._changes.read(parts[1]))
+        parts = [segment for segment in self._commits.segments() if before is None or segment.first < before]
+        if before is not None and parts and parts[-1].last >= before:
+            raise ValueError(f"version {before} has been merged with earlier ones")
+        rows = self._commits.read([segment.entry for segment in parts])
         if since is not None:
             rows = rows.where((F.col(DAY) >= F.to_date(since)) & (F.col(self._time) >= since))
         if matching is not None:
-            # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
-            traffic = matching if set(matching.columns) == set(self.key) else rows
-            rows = Lookup(traffic, matching.columns, nulls_match=True).join(rows, matching.distinct(), "left_semi")
-        if sum(map(len, parts)) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        current = rows.where(~F.col(DELETED)).drop(DELETED, DAY, "_age")
+            rows = self._matching(rows, matching)
+        if len(parts) > 1:
+            rows = self._newest(rows)
+        current = rows.where(~F.col(DELETED)).drop(DELETED, DAY)
         return current if with_version else current.drop("commit")
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one version inserted or updated."""
-        return self._changes.read([Commits.entry(version)]).where(~F.col(DELETED)).drop(DELETED, DAY, "commit")
+        """The rows that a version inserted or updated, as far as merging has left them."""
+        holding = [segment.entry for segment in self._commits.segments() if segment.first <= version <= segment.last]
+        written = self._commits.read(holding).where(F.col("commit") == version)
+        return written.where(~F.col(DELETED)).drop(DELETED, DAY, "commit")
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Apply rows with distinct keys, and say whether the version was new.
 
         A row whose optional ``_deleted`` column is true removes its key.
         """
-        versions = self.versions()
-        if version in versions:
-            return False
-        if versions and version < versions[-1]:
-            raise ValueError(f"version {version} is older than the table's version {versions[-1]}")
-        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        self._changes.write(marked, version)
-        if len(self._parts(None)[1]) >= self._snapshot_every:
-            self._snapshots.write(self.read().withColumn(DELETED, F.lit(False)), version)
+        latest = self.latest_version()
+        if latest is not None and version <= latest:
+            if self.has(version):
+                return False
+            raise ValueError(f"version {version} is older than the table's version {latest}")
+        self._commits.compact(self._merge_every, self._merge)
+        self._commits.write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), version)
         return True
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> bool:
@@ -111,9 +117,19 @@ class KeyedTable:
         )
         return self.upsert(differing.select("_row.*", DELETED), version)
 
-    def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes since."""
-        limit = float("inf") if before is None else before
-        snapshot = [number for number in self._snapshots.numbers() if number < limit][-1:]
-        changes = [number for number in self.versions() if max(snapshot, default=-1) < number < limit]
-        return list(map(Commits.entry, snapshot)), list(map(Commits.entry, changes))
+    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Where the keys are too many to broadcast, a sieve keeps most other rows out of the shuffle."""
+        if not fits_broadcast(keys):
+            rows = Sieve(keys, keys.columns).passed(rows)
+        # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
+        traffic = keys if set(keys.columns) == set(self.key) else rows
+        return Lookup(traffic, keys.columns, nulls_match=True).join(rows, keys.distinct(), "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _merge(self, rows: DataFrame, from_the_start: bool) -> DataFrame:
+        """A removal must be remembered for as long as an older change may still hold the key."""
+        newest = self._newest(rows)
+        return newest.where(~F.col(DELETED)) if from_the_start else newest

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitledger.functions.times import moment
 from visitledger.sources.schemas import TABLES
 
+_TIME_COLUMNS = {"raw_messages": "report_date", "call_events": "event_time"}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -23,16 +27,25 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads tables by their declared schemas, so that no job depends on inference."""
+    """Reads tables by their declared schemas, so that no job depends on inference.
+
+    Attributes:
+        until: Hides the submissions and call events from this time on, in order to repeat a past run.
+    """
 
     spark: SparkSession
     folder: str
+    until: datetime | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if self.until is None or name not in _TIME_COLUMNS:
+            return rows
+        time = F.col(_TIME_COLUMNS[name])
+        return rows.where(time.isNull() | (time < moment(self.until)))
 
     def read_with_extras(self, name: str) -> DataFrame:
         """The declared columns, followed by any others that the table's files hold."""
@@ -54,6 +67,10 @@ class Tables:
             raise SchemaMismatch(f"{name}: {'; '.join(wrong)}")
         return rows
 
+    def read_landed(self, name: str) -> DataFrame:
+        """All that has landed in a feed so far."""
+        return self.spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(self.path(name))
+
     def read_stream(self, name: str, max_bytes: int | None = None) -> DataFrame:
         """The table as a feed: a folder in which, or below which, new files keep landing."""
         reader = self.spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitledger.functions.times import duration
-from visitledger.operators.joins import lookup
 from visitledger.operators.spans import merge_spans, slot_spans
 from visitledger.operators.staging import stage
 from visitledger.sinks.keyed_table import KeyedTable
@@ -28,11 +27,12 @@ SILENCE = timedelta(days=14)
 _SPANS = "phone string, first timestamp_ntz, last timestamp_ntz, rows bigint"
 
 
-def _extend_spans(table: KeyedTable, sent: DataFrame, max_gap: timedelta, batch_id: int) -> None:
-    """Merge a batch of ``phone`` and ``report_date`` into the stored spans."""
+def _extend_spans(table: KeyedTable, sent: DataFrame, max_gap: timedelta, batch_id: int) -> DataFrame:
+    """Merge a batch of ``phone`` and ``report_date`` into the stored spans, and return the batch's own."""
     arrived = stage(slot_spans(sent, key=["phone"], time="report_date", width=max_gap))
     stored = table.read(before=batch_id, since=earliest(arrived, "first") - max_gap, matching=arrived.select("phone"))
     table.replace(stored, merge_spans(stored.unionByName(arrived), key=["phone"], max_gap=max_gap), batch_id)
+    return arrived
 
 
 class SenderSessions(Stream):
@@ -75,17 +75,27 @@ class SilentWorkers(Stream):
         schema = "payment_phone string, silent_from timestamp_ntz, resumed_at timestamp_ntz, phone_ps string"
         return self.table("alerts", schema, "payment_phone", "silent_from")
 
+    @cached_property
+    def clock(self) -> KeyedTable:
+        return self.table("clock", "id int, now timestamp_ntz", "id")
+
     def writer(self) -> DataStreamWriter:
         sent = self.feed().selectExpr("sender_phone_number AS sender_phone", "report_date")
         rostered = self.senders.where("rostered").selectExpr("sender_phone", "payment_phone AS phone")
-        attributed = lookup(sent.dropna(subset="report_date"), rostered, ["sender_phone"])
+        attributed = self.by_sender().join(sent.dropna(subset="report_date"), rostered)
         return self.for_each_batch(attributed, self._apply)
 
     def _apply(self, sent: DataFrame, batch_id: int) -> None:
-        _extend_spans(self.spans, sent, SILENCE - timedelta(microseconds=1), batch_id)
-        # The clock can silence a worker whom the batch does not mention, so all spans are looked at.
-        spans = self.spans.read(before=batch_id + 1)
-        clock = spans.select(F.max("last")).scalar()
+        arrived = _extend_spans(self.spans, sent, SILENCE - timedelta(microseconds=1), batch_id)
+        previous = earliest(self.clock.read(before=batch_id), "now")
+        advanced = arrived.select(F.lit(0).alias("id"), F.greatest(F.max("last"), previous).alias("now"))
+        self.clock.upsert(advanced, batch_id)
+        clock = earliest(self.clock.changes(batch_id), "now")
+        # Besides the batch's own workers, only those can change whose silence the clock has just made too long.
+        recent = self.spans.read(before=batch_id + 1, since=previous - duration(SILENCE))
+        overdue = recent.where(F.col("last") + duration(SILENCE) <= clock)
+        affected = stage(arrived.select("phone").union(overdue.select("phone")).distinct())
+        spans = self.spans.read(before=batch_id + 1, matching=affected)
         resumed_at = F.lead("first").over(Window.partitionBy("phone").orderBy("first"))
         silences = (
             spans.select(
@@ -96,7 +106,8 @@ class SilentWorkers(Stream):
             .where(F.isnotnull("resumed_at") | (F.col("silent_from") + duration(SILENCE) <= clock))
             .join(self.senders.select("payment_phone", "phone_ps").distinct(), "payment_phone")
         )
-        self.alerts.replace(self.alerts.read(before=batch_id), silences, batch_id)
+        stored = self.alerts.read(before=batch_id, matching=affected.toDF("payment_phone"))
+        self.alerts.replace(stored, silences, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

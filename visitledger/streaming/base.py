@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitledger.folders import short_lived_scratch
+from visitledger.operators.joins import Lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import by_sending_number
 from visitledger.plans.workers.sheets import Sheets
+from visitledger.session import STREAM_OPTIONS, configured
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.tables import Tables
@@ -61,9 +63,15 @@ class Stream(ABC):
         """The stored result as it stands."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, or without one work off the backlog and stop."""
+        """Run a batch every ``interval``, or without one work off the backlog and stop.
+
+        State is kept in RocksDB unless the session names another store.
+        """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return self._writer.trigger(**trigger).start()
+        writer = self.writer().option("checkpointLocation", f"{self.store_dir}/checkpoint").trigger(**trigger)
+        unchosen = {key: value for key, value in STREAM_OPTIONS.items() if self.spark.conf.get(key, None) is None}
+        with configured(self.spark, unchosen):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run."""
@@ -91,9 +99,10 @@ class Stream(ABC):
         workers = sheets.directory if self.uses_endline else sheets.workers
         return stage(by_sending_number(workers, sheets.crosswalk))
 
-    @cached_property
-    def _writer(self) -> DataStreamWriter:
-        return self.writer().option("checkpointLocation", f"{self.store_dir}/checkpoint")
+    def by_sender(self) -> Lookup:
+        """The join to ``senders``. Phones that dominate what has landed by now are spread over all tasks."""
+        landed = Tables(self.spark, self._feed_dir).read_landed("raw_messages")
+        return Lookup(landed.selectExpr("sender_phone_number AS sender_phone"), ["sender_phone"])
 
 
 def earliest(batch: DataFrame, time: str) -> Column:
@@ -102,6 +111,11 @@ def earliest(batch: DataFrame, time: str) -> Column:
     return F.lit(first).cast("timestamp_ntz")
 
 
+def or_end_of_time(time: Column) -> Column:
+    """A time by which to limit reads of a store. Rows without one are then never skipped."""
+    return F.coalesce(time.cast("timestamp_ntz"), F.expr("TIMESTAMP_NTZ '9999-12-31'"))
+
+
 def store_updates(table: KeyedTable, updates: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a streaming aggregation has changed, with the batch id as the version."""
     if not table.upsert(updates, batch_id):

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from visitledger.functions.dates import form_date
 from visitledger.functions.identity import folder_label
-from visitledger.operators.joins import lookup
-from visitledger.operators.staging import stage
 from visitledger.plans.intake.messages import keep_earliest, normalize
 from visitledger.plans.reports.enrichment import attribute, flag_after_endline
 from visitledger.plans.verification.answers import VISIT_AS_TYPED, as_answers, as_summaries, merge_summaries
-from visitledger.plans.verification.responses import flatten_responses, log_unreadable_pages
+from visitledger.plans.verification.responses import read_responses
 from visitledger.settings import DEFAULTS, Settings
-from visitledger.sinks.event_log import EventLog
+from visitledger.sinks.event_log import EventLog, maintained_log
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.schemas import MESSAGE
-from visitledger.streaming.base import Stream, store_updates
+from visitledger.streaming.base import Stream, earliest, or_end_of_time, store_updates
 from visitledger.streaming.replay import replay
 
 
@@ -50,7 +49,7 @@ class DistrictInbox(Stream):
     )
 
     def writer(self) -> DataStreamWriter:
-        flagged = flag_after_endline(attribute(normalize(self.feed()), self.senders))
+        flagged = flag_after_endline(attribute(normalize(self.feed()), self.senders, self.by_sender()))
         district = folder_label(F.col("chw_district")).alias("district")
         rows = flagged.select(*StructType.fromDDL(self._COLUMNS).names, district)
         return rows.writeStream.format("parquet").partitionBy("district").option("path", f"{self.store_dir}/inbox")
@@ -70,9 +69,10 @@ class DailyVolume(Stream):
 
     def writer(self) -> DataStreamWriter:
         sent = self.feed().dropna(subset=["report_date", "service_code"])
-        districts = self.senders.selectExpr("sender_phone AS sender_phone_number", "chw_district")
+        districts = self.senders.select("sender_phone", "chw_district")
         counts = (
-            lookup(sent, districts, ["sender_phone_number"])
+            self.by_sender()
+            .join(sent.withColumnRenamed("sender_phone_number", "sender_phone"), districts)
             .groupBy(F.to_date("report_date").alias("report_day"), "chw_district")
             .agg(F.count("*").alias("messages"), F.max("report_date").alias("last_report"))
         )
@@ -89,7 +89,7 @@ class EventIngest(Stream):
 
     @cached_property
     def log(self) -> EventLog:
-        return EventLog(self.spark, f"{self.store_dir}/call_events")
+        return maintained_log(self.spark, self.store_dir)
 
     def writer(self) -> DataStreamWriter:
         return self.for_each_batch(self.feed("call_events"), self._insert)
@@ -113,18 +113,21 @@ class SurveyAnswers(Stream):
         schema = (
             "patientphone string, patient string, code string, visitdate string, submitted_at timestamp_ntz, "
             "response_id string, page_id bigint, item_no int, workerphone string, messageid string, "
-            "any_yes boolean, any_no boolean, responses bigint"
+            "any_yes boolean, any_no boolean, responses bigint, visit_time timestamp_ntz"
         )
-        return self.table("summaries", schema, *VISIT_AS_TYPED)
+        return self.table("summaries", schema, *VISIT_AS_TYPED, time="visit_time")
 
     def writer(self) -> DataStreamWriter:
         return self.for_each_batch(self.feed("survey_pages"), self._merge)
 
     def _merge(self, pages: DataFrame, batch_id: int) -> None:
-        log_unreadable_pages(pages)
-        arrived = stage(as_summaries(flatten_responses(pages, self.settings.care_question)))
-        stored = self.summaries.read(before=batch_id, matching=arrived.select(*VISIT_AS_TYPED))
-        self.summaries.upsert(merge_summaries(stored.unionByName(arrived)), batch_id)
+        visit_time = or_end_of_time(form_date(F.col("visitdate")))
+        arrived = as_summaries(read_responses(pages, self.settings.care_question)).withColumn("visit_time", visit_time)
+        stored = self.summaries.read(
+            before=batch_id, since=earliest(arrived, "visit_time"), matching=arrived.select(*VISIT_AS_TYPED)
+        )
+        merged = merge_summaries(stored.unionByName(arrived))
+        self.summaries.upsert(merged.withColumn("visit_time", visit_time), batch_id)
 
     def read(self) -> DataFrame:
         return as_answers(self.summaries.read())

@@ -10,14 +10,24 @@ from visitledger.settings import DEFAULTS, Settings
 from visitledger.sources.tables import Tables
 from visitledger.streaming.base import Stream
 
+_BATCH_BYTES_PER_TASK = 64 << 20
+
 
 def replay(
-    job: type[Stream], spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, deliveries: int = 3
+    job: type[Stream],
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    deliveries: int = 3,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Deliver whole tables to a stream in several parts, and return its store at the end.
 
     The stream stops after each delivery and resumes from its checkpoint for the next. Rows are dealt out in
     turn, so each delivery is full of rows that are late with respect to the ones before.
+
+    Args:
+        max_batch_bytes: The most input of one batch. By default that follows the number of shuffle tasks.
     """
     work_dir = scratch_path(spark, "replay")
     history, feeds = Tables(spark, data_dir), Tables(spark, f"{work_dir}/feeds")
@@ -27,7 +37,8 @@ def replay(
         dealt.write.partitionBy("delivery").parquet(folder.path)
         Folder(spark, feeds.path(name)).create()
 
-    stream = job(spark, feeds.folder, f"{work_dir}/store", data_dir, settings)
+    batch_bytes = max_batch_bytes or _BATCH_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stream = job(spark, feeds.folder, f"{work_dir}/store", data_dir, settings, batch_bytes)
     for delivery in range(deliveries):
         for name, folder in waiting.items():
             if folder.has(f"delivery={delivery}"):

@@ -22,7 +22,7 @@ from visitledger.plans.pay.schemes import worker_payment
 from visitledger.plans.reports.enrichment import attribute, flag_after_endline
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.keyed_table import DELETED, KeyedTable
-from visitledger.streaming.base import Stream, store_updates
+from visitledger.streaming.base import Stream, earliest, or_end_of_time, store_updates
 from visitledger.streaming.replay import replay
 
 
@@ -37,8 +37,8 @@ class Tally(Stream):
     def changed_contributions(self) -> DataFrame:
         """A stream of updated reports.
 
-        It has ``message_id``, the key, the measures, which are all 0 for a report that does not count, and
-        ``revised``, which is false if the report has been mentioned only once so far.
+        It has ``message_id``, ``report_time``, the key, the measures, which are all 0 for a report that does
+        not count, and ``revised``, which is false if the report has been mentioned only once so far.
         """
 
     @abstractmethod
@@ -47,7 +47,8 @@ class Tally(Stream):
 
     @cached_property
     def contributions(self) -> KeyedTable:
-        return self.table("contributions", f"message_id string, revised boolean, {self._columns}", "message_id")
+        schema = f"message_id string, report_time timestamp_ntz, revised boolean, {self._columns}"
+        return self.table("contributions", schema, "message_id", time="report_time")
 
     @cached_property
     def totals(self) -> KeyedTable:
@@ -63,9 +64,14 @@ class Tally(Stream):
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         counts = F.col(self.measures[0]) != 0
-        store_updates(self.contributions, changed.where(counts | F.col("revised")), batch_id)
+        timed = changed.withColumn("report_time", or_end_of_time(F.col("report_time")))
+        store_updates(self.contributions, timed.where(counts | F.col("revised")), batch_id)
         given = self.contributions.changes(batch_id)
-        withdrawn = self.contributions.read(before=batch_id, matching=given.where("revised").select("message_id"))
+        # A report's time is that of its earliest copy, so its stored contribution is no older than its new one.
+        revised = given.where("revised")
+        withdrawn = self.contributions.read(
+            before=batch_id, since=earliest(revised, "report_time"), matching=revised.select("message_id")
+        )
         negated = withdrawn.withColumns({name: -F.col(name) for name in self.measures})
         differences = stage(self._sum(given.unionByName(negated).where(counts)))
         stored = self.totals.read(before=batch_id, matching=differences.select(*self.key))
@@ -86,9 +92,13 @@ class PayAccrual(Tally):
 
     def changed_contributions(self) -> DataFrame:
         messages = keep_earliest(normalize(self.feed()), HEADER_FIELDS)
-        reports = flag_after_endline(attribute(messages, self.senders))
+        reports = flag_after_endline(attribute(messages, self.senders, self.by_sender()))
         return assign_pay_status(reports, self.settings).selectExpr(
-            "message_id", "copies > 1 AS revised", *self.key, "bigint(payment_due IS NOT NULL) AS reports"
+            "message_id",
+            "report_time",
+            "copies > 1 AS revised",
+            *self.key,
+            "bigint(payment_due IS NOT NULL) AS reports",
         )
 
     def derive(self, totals: DataFrame) -> DataFrame:
@@ -127,8 +137,9 @@ class CallQuotas(Tally):
             .select("message_id", "revised", "called", "no_consent", *fields_of("kept", HEADER_FIELDS))
         )
         counts = is_auditable(self.settings).eqNullSafe(True)
-        return attribute(states, self.senders).select(
+        return attribute(states, self.senders, self.by_sender()).select(
             "message_id",
+            "report_time",
             "revised",
             "payment_phone",
             counts.cast("bigint").alias("reports"),
