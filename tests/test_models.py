@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,12 @@ def reports(spark, data_dir) -> DataFrame:
     return stage(Programme(spark, data_dir).reports(patients=True))
 
 
+@pytest.fixture(autouse=True)
+def every_fit_converges(caplog):
+    yield
+    assert not [record for record in caplog.get_records("call") if "not converged" in record.getMessage()]
+
+
 def table(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -61,6 +67,40 @@ def test_without_both_labels_the_estimate_is_one_constant(spark, labels):
     assert 0 < estimate < 1
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    examples = spark.range(99).selectExpr("id", "id % 7 < id / 20 AS label")
+    fit_probability(examples, "label", ["id", "id % 7"], most_passes=2)
+    assert "has not converged" in caplog.text
+    caplog.clear()
+
+
+def test_old_history_reaches_the_forecast_and_the_dropout_model(spark):
+    schema = "payment_phone string, chw_district string, report_time timestamp_ntz"
+    recent = [("1", "New", datetime(2018, 11, day)) for day in range(1, 17)]
+    old = [("2", "Old", datetime(2018, 4, 1) + timedelta(days=day)) for day in range(30)] * 50
+    forecast = forecast_volume(frame(spark, recent + old, schema), date(2018, 11, 17), 1)
+    assert 0 < forecast.where("chw_district = 'Old'").first().forecast
+    short, long = (dropout_risk(frame(spark, rows, schema), date(2018, 11, 17)) for rows in (recent, recent + old))
+    assert short.first().risk != long.first().risk
+
+
+def test_a_form_with_a_changed_sender_and_a_misspelled_name_is_linked(spark, data_dir, reports):
+    # The later forms are corrupted for the test.
+    later = "submitted_at >= TIMESTAMP_NTZ '2018-10-01'"
+    new_number = F.expr("if(report_time >= '2018-09-01', '7' || sender_phone, payment_phone)")
+    renumbered = reports.withColumn("payment_phone", new_number)
+    recent_ids = [row[0] for row in tuples(reports.where("report_time >= '2018-10-01'").select("message_id"))]
+    corrupted = clean_survey(spark, data_dir).withColumns(
+        {
+            "workerphone": F.expr(f"if({later}, '7' || workerphone, workerphone)"),
+            "patient": F.expr(f"if({later}, overlay(patient PLACING 'Q' FROM 2), patient)"),
+        }
+    )
+    forms = table(link_forms(renumbered, corrupted, datetime(2018, 10, 1)))
+    forms = forms[forms.held_out & forms.true_id.isin(recent_ids)]
+    assert len(forms) >= 200 and (forms.linked_id == forms.true_id).mean() >= 0.85
+
+
 def test_false_report_risk(spark, data_dir, reports):
     scored = table(false_report_risk(spark, data_dir))
     assert_columns_match(scored, defined("denials_to_predict", data_dir), ["message_id"])

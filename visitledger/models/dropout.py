@@ -14,20 +14,19 @@ from visitledger.plans.reports.enrichment import Programme
 
 SPAN_DAYS = 28
 
-# The model learns by asking the same question this many days before the cut, where the answer was
-# already known by the cut.
-_REHEARSALS = (28, 42, 56, 70, 84, 98, 112)
-
 _FEATURES = ("ln(recent_messages)", "ln(recent_days)", "ln(1 + previous_days)", "quiet_days")
 
 
-def _situations(reports: DataFrame, cut: date) -> DataFrame:
-    """Each active worker's situation at the cut, where ``rewind`` is 0, and at every rehearsal."""
+def _situations(reports: DataFrame, cut: date, step: int) -> DataFrame:
+    """Each active worker's situation at the cut, where ``rewind`` is 0, and at every step back through history."""
+    # A day bears only on the situations from one span before it to three spans after it.
+    first, last = f"floor((before_cut - {3 * SPAN_DAYS}) / {step})", f"ceil((before_cut + {SPAN_DAYS}) / {step})"
     recent = f"ago BETWEEN 1 AND {SPAN_DAYS}"
     return (
         reports.groupBy("payment_phone", F.datediff(F.lit(cut), F.to_date("report_time")).alias("before_cut"))
         .agg(F.count("*").alias("messages"))
-        .selectExpr("*", f"explode(array{(0, *_REHEARSALS)}) AS rewind")
+        .selectExpr("*", f"explode(sequence({first} * {step}, {last} * {step}, {step})) AS rewind")
+        .where("rewind >= 0")
         .withColumn("ago", F.expr("before_cut - rewind"))
         .groupBy("payment_phone", "rewind")
         .agg(
@@ -41,9 +40,10 @@ def _situations(reports: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def dropout_risk(reports: DataFrame, cut: date) -> DataFrame:
-    situations = stage(_situations(reports, cut))
-    risk = fit_probability(situations.where("rewind > 0"), "dropped", _FEATURES)
+def dropout_risk(reports: DataFrame, cut: date, rehearse_every: int = 14) -> DataFrame:
+    """Learn by asking the same question every so many days of all history, where the answer was known by the cut."""
+    situations = stage(_situations(reports, cut, rehearse_every))
+    risk = fit_probability(situations.where(f"rewind >= {SPAN_DAYS}"), "dropped", _FEATURES)
     return situations.where("rewind = 0").select("payment_phone", "recent_messages", "dropped", risk.alias("risk"))
 
 

@@ -1,7 +1,8 @@
 """Forecasts each district's daily reports.
 
 A district alone is too noisy to show a weekly rhythm or a trend, so both are taken from the whole
-programme. Each district contributes its own level: a weighted mean that favours recent days.
+programme. Each district contributes its own level: a weighted mean that favours recent days. All of the
+history counts, with weights that fade.
 """
 
 from __future__ import annotations
@@ -16,27 +17,32 @@ from visitledger.models.habits import timed_field_reports
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 
-_HISTORY_WEEKS = 10
+# How fast the past fades from the levels and the trend, and from the weekly rhythm, which changes more slowly.
 _HALF_LIFE_DAYS = 14
+_RHYTHM_HALF_LIFE_DAYS = 56
 
 # The steepest weekly change, as a logarithm, that is carried forward.
 _STEEPEST_TREND = 0.1
 
 
-def _programme_shape(daily: DataFrame, days: np.ndarray) -> np.ndarray:
+def _weighted_medians(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    order = rows.argsort(axis=0, kind="stable")
+    middles = (2 * weights[order].cumsum(axis=0) >= weights.sum()).argmax(axis=0)
+    return np.take_along_axis(rows, order, axis=0)[middles, np.arange(rows.shape[1])]
+
+
+def _programme_shape(totals: dict[int, int], days: np.ndarray) -> np.ndarray:
     """The relative volume on the given days, counted from the cut. Medians discount outages and backlogs."""
-    totals = np.zeros(7 * _HISTORY_WEEKS)
-    history = daily.where(F.col("day").between(-len(totals), -1))
-    for day, reports in history.groupBy("day").sum("reports").collect():
-        totals[day] = reports
-    weeks = totals.reshape(_HISTORY_WEEKS, 7)
-    (busy,) = np.nonzero(weeks.sum(axis=1))
+    busy = np.array(sorted({day // 7 for day in totals}))
     if len(busy) < 2:
         return np.ones(len(days))
-    sizes = weeks[busy].sum(axis=1)
-    rhythm = np.median((weeks[busy] + 1) / (sizes[:, None] + 7), axis=0)
-    trend = np.clip(np.polyfit(busy, np.log(sizes), 1)[0], -_STEEPEST_TREND, _STEEPEST_TREND)
-    return rhythm[days % 7] * np.exp(trend * days / 7)
+    weeks = np.array([[totals.get(7 * week + weekday, 0) for weekday in range(7)] for week in busy])
+    sizes, ages = weeks.sum(axis=1), 7 * (busy[-1] - busy)
+    rhythm = _weighted_medians((weeks + 1) / (sizes[:, None] + 7), 2.0 ** (-ages / _RHYTHM_HALF_LIFE_DAYS))
+    (spread, covariance), _ = np.cov(busy, np.log(sizes), aweights=2.0 ** (-ages / _HALF_LIFE_DAYS), ddof=0)
+    trend = np.clip(covariance / max(spread, 1e-9), -_STEEPEST_TREND, _STEEPEST_TREND)
+    # The bound only keeps days that were mistyped by centuries from overflowing.
+    return rhythm[days % 7] * np.exp(np.minimum(trend * days / 7, 100))
 
 
 def forecast_volume(reports: DataFrame, cut: date, horizon: int) -> DataFrame:
@@ -46,10 +52,11 @@ def forecast_volume(reports: DataFrame, cut: date, horizon: int) -> DataFrame:
         .groupBy("chw_district", F.datediff(F.to_date("report_time"), F.lit(cut)).alias("day"))
         .agg(F.count("*").alias("reports"))
     )
-    days = np.arange(-7 * _HISTORY_WEEKS, horizon)
-    shape = _programme_shape(daily, days)
+    totals = dict(daily.where("day < 0").groupBy("day").sum("reports").collect())
+    days = np.arange(min(totals, default=-1), horizon)
+    shape = _programme_shape(totals, days)
     exposure = np.sum(shape * 2.0 ** (days / _HALF_LIFE_DAYS), where=days < 0)
-    weighted = f"if(day >= {days[0]}, reports * pow(2, day / {_HALF_LIFE_DAYS}), 0)"
+    weighted = f"reports * pow(2, day / {_HALF_LIFE_DAYS})"
     predictions = (
         daily.where("day < 0")
         .groupBy("chw_district")

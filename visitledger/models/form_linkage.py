@@ -1,7 +1,8 @@
 """Learns from the forms that quote a report's id how to link the forms that do not.
 
-A form's candidates are the reports nearest in date that agree with it on sender, patient phone, name and
-code, or on any three of those. A classifier then weighs the ways in which each candidate agrees.
+A form's candidates are the reports next to it in date, on either side, among those that agree with it in one
+of several ways. The ways range from all fields down to two, and forgive a worker's other number, another
+spelling of the phone and a typo in the name. A classifier then weighs how each candidate agrees.
 """
 
 from __future__ import annotations
@@ -12,18 +13,27 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.functions.identity import phone_key
+from visitledger.functions.identity import name_key, phone_key
 from visitledger.functions.times import moment
 from visitledger.models.classifier import fit_probability
 from visitledger.operators.joins import lookup
-from visitledger.operators.nearest import nearest_by_day
+from visitledger.operators.nearest import neighbours_by_day
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import FORM_KEY, clean_survey
 from visitledger.plans.verification.linkage import ENCOUNTER, VISIT, in_report_terms, with_quoted_ids
 from visitledger.settings import DEFAULTS, Settings
 
-_AGREEMENTS = (ENCOUNTER, *combinations(ENCOUNTER, len(ENCOUNTER) - 1))
+# One typo leaves either the start or the end of a name as it was.
+_AGREEMENTS = (
+    ENCOUNTER,
+    *combinations(ENCOUNTER, len(ENCOUNTER) - 1),
+    ("phone_key", "code"),
+    ("phone_key", "name_start"),
+    ("phone_key", "name_end"),
+    ("sender_phone", "code", "name_start"),
+    ("sender_phone", "code", "name_end"),
+)
 
 _FEATURES = (
     *(f"{field} <=> report.{field}" for field in VISIT),
@@ -39,17 +49,25 @@ _FEATURES = (
 _LEAST_CONFIDENCE = 0.1
 
 
-def _blocked(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows once per way of agreeing, with a hash of those fields as ``block``."""
+def _blocked(rows: DataFrame, numbers: str, day: str, *columns: str) -> DataFrame:
+    """The rows once per number of their worker and way of agreeing, with a hash of those fields as ``block``."""
+    name = name_key(F.col("patient_name"))
+    keyed = rows.withColumns(
+        {
+            "phone_key": F.coalesce(phone_key(F.col("patient_phone")), "patient_phone"),
+            "name_start": F.left(name, F.lit(4)),
+            "name_end": F.right(name, F.lit(4)),
+        }
+    ).withColumn("sender_phone", F.expr(f"explode(array_distinct(array({numbers})))"))
     blocks = ", ".join(f"xxhash64({way}, {', '.join(fields)})" for way, fields in enumerate(_AGREEMENTS))
-    return rows.selectExpr(*columns, "service_date", f"explode(array({blocks})) AS block")
+    return keyed.selectExpr(*columns, f"{day} AS service_date", f"explode(array({blocks})) AS block")
 
 
-def _candidates(reports: DataFrame, forms: DataFrame) -> DataFrame:
+def candidate_reports(reports: DataFrame, forms: DataFrame) -> DataFrame:
     """The forms once per candidate, whose fields are in ``report``."""
-    nearest = nearest_by_day(
-        stage(_blocked(forms, *FORM_KEY)),
-        _blocked(reports, "message_id"),
+    nearest = neighbours_by_day(
+        stage(_blocked(forms, "sender_phone", "coalesce(service_date, date(submitted_at))", *FORM_KEY)),
+        _blocked(reports, "sender_phone, payment_phone", "service_date", "message_id"),
         on=["block"],
         day="service_date",
         pick="message_id",
@@ -69,7 +87,7 @@ def link_forms(reports: DataFrame, answers: DataFrame, hold_out_from: datetime)
     forms = stage(in_report_terms(with_quoted_ids(reports, answers)).withColumn("held_out", held_out))
     features = {f"feature{number}": feature for number, feature in enumerate(_FEATURES)}
     pairs = stage(
-        _candidates(reports, forms).selectExpr(
+        candidate_reports(reports, forms).selectExpr(
             *FORM_KEY,
             "message_id",
             "if(held_out, NULL, message_id = quoted_id) AS is_match",

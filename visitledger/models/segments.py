@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -13,16 +14,19 @@ from pyspark.sql import functions as F
 from visitledger.functions.statistics import share
 from visitledger.functions.times import at_night
 from visitledger.models.habits import timed_field_reports
+from visitledger.operators.joins import shuffle_tasks
 from visitledger.operators.staging import stage_and_measure
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
 _COORDINATES = ("ln(messages)", "ln(active_days)", "night_share", "mean_lag_days")
 
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 _STARTS = 8
 
-_WORKERS_PER_TASK = 200_000
+_MOST_PASSES = 500
 
 
 def reporting_habits(reports: DataFrame) -> DataFrame:
@@ -50,11 +54,14 @@ def _standardized(habits: DataFrame) -> DataFrame:
 
 def _best_model(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
     # The starts are sampled by position, so the seed fixes them only if the layout is fixed too.
-    spark, tasks = vectors.sparkSession, vectors.count() // _WORKERS_PER_TASK + 1
+    spark, tasks = vectors.sparkSession, shuffle_tasks(vectors)
     laid_out = vectors.repartition(tasks, "payment_phone").sortWithinPartitions("payment_phone").persist()
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, initSteps=segments - 1, tol=0.02).fit(laid_out)
+        model = KMeans(k=segments, seed=seed + start, initSteps=segments - 1, maxIter=_MOST_PASSES).fit(laid_out)
+        if model.summary.numIter >= _MOST_PASSES:
+            log.warning("Start %d of the segmentation has not converged after %d passes", start, _MOST_PASSES)
+        return model
 
     try:
         with ThreadPoolExecutor(_STARTS) as pool:

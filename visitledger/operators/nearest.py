@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from visitledger.operators.joins import lookup
 
 
-def nearest_by_day(
-    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
-) -> DataFrame:
-    """Give each probe the ``pick`` of the nearest candidate with the same keys, and ``days_apart``.
-
-    Null keys match each other. Unknown distances come last, and ties go to the least ``pick``. Probes
-    without a candidate get nulls.
+def _neighbours(probes: DataFrame, candidates: DataFrame, on: Sequence[str], day: str, pick: str) -> DataFrame:
+    """For each key and day of the probes, the nearest candidates ``_before`` and ``_after``, and the least of ``_any``.
 
     Both sides are first reduced to one shared row per key and day. A key's timeline is thus bounded by the
-    calendar however many rows it had, and no probe is ever paired with more than its two neighbours.
+    calendar however many rows it had, and no probe is ever paired with more than its neighbours.
     """
     asked = probes.selectExpr(*on, day, "true AS _asked")
     offered = candidates.select(*on, day, pick)
@@ -38,12 +33,35 @@ def nearest_by_day(
             "_any": F.min(pick).over(same_key),
         }
     )
+    return neighbours.where("_asked")
+
+
+def neighbours_by_day(
+    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
+) -> DataFrame:
+    """Each probe once with the ``pick`` of the nearest candidate up to its day, and once with that from it on.
+
+    Where neither is known, the least ``pick`` of the key serves. Probes without a candidate are left out.
+    """
+    both = "array_distinct(array_compact(array(_before.pick, coalesce(_after.pick, _before.pick, _any))))"
+    picks = _neighbours(probes, candidates, on, day, pick).selectExpr(*on, day, f"{both} AS _picks")
+    return lookup(probes, picks, [*on, day], nulls_match=True).withColumn(pick, F.explode("_picks")).drop("_picks")
+
+
+def nearest_by_day(
+    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
+) -> DataFrame:
+    """Give each probe the ``pick`` of the nearest candidate with the same keys, and ``days_apart``.
+
+    Null keys match each other. Unknown distances come last, and ties go to the least ``pick``. Probes
+    without a candidate get nulls.
+    """
     scored = [
         f"if({day} IS NULL OR {side} IS NULL, NULL, struct(abs(datediff({side}.day, {day})) AS gap, {side}.pick))"
         for side in ("_before", "_after")
     ]
     nearest = (
-        neighbours.where("_asked")
+        _neighbours(probes, candidates, on, day, pick)
         .withColumn("_best", F.least(*map(F.expr, scored)))
         .selectExpr(*on, day, f"coalesce(_best.pick, _any) AS {pick}", "_best.gap AS days_apart")
     )

@@ -1,14 +1,15 @@
 """Senders outside the roster, and the worker whose patients each of them seems to have taken over.
 
 A stranger and a worker are compared only through the patient phones they have in common. A phone that many
-of both have given is called crowded, and is not expanded into pairs. People with the same set of crowded
-phones are alike as far as those go, so only the distinct sets are compared. The best worker is then either
-one who also shares an ordinary phone, or the least one with the best set, which keeps the result exact.
+of both have given is called crowded, and is not expanded into pairs. Each person's crowded phones are
+instead put in order from the rarest to the commonest. Two people share nothing before the rarest one that they
+do share, so at each phone only the distinct tails from there on are compared: one pair at the commonest phone,
+four at most at the next. A tail too short to equal a stranger's best is skipped. The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitledger.functions.identity import phone_key
@@ -16,18 +17,13 @@ from visitledger.operators.joins import lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
 
-# Bounds a person's set of crowded phones. Any further ones, all less crowded, are paired like the rest.
-_MAX_CROWDED_PHONES = 10_000
-
 
 def _crowded_phones(links: DataFrame, crowd: int) -> DataFrame:
     return (
         links.groupBy("phone_key")
         .agg(F.count_if("rostered").alias("workers"), F.expr("count_if(NOT rostered) AS strangers"))
         .where(f"least(workers, strangers) >= {crowd}")
-        .orderBy(F.expr("double(workers) * strangers").desc(), "phone_key")
-        .limit(_MAX_CROWDED_PHONES)
-        .select("phone_key")
+        .select("phone_key", "workers")
     )
 
 
@@ -42,42 +38,57 @@ def _overlaps(links: DataFrame) -> DataFrame:
     )
 
 
+def _held_by_worker(phones: DataFrame, tails: DataFrame) -> DataFrame:
+    """Of rows with a ``worker`` and a crowded ``phone_key``, those where the worker has given the phone."""
+    held = tails.where("rostered").selectExpr("payment_phone AS worker", "phone_key")
+    return lookup(phones, held, ["worker", "phone_key"], "left_semi")
+
+
+def _best_with_ordinary_phone(ordinary_links: DataFrame, tails: DataFrame) -> DataFrame:
+    """Each stranger's best worker among those who share an ordinary phone, with crowded phones counted too."""
+    pairs = stage(_overlaps(ordinary_links))
+    phones = lookup(pairs, tails.select("payment_phone", "phone_key"), ["payment_phone"], "inner")
+    crowded = _held_by_worker(phones, tails).selectExpr("payment_phone", "worker", "1L AS shared")
+    return _best(pairs.unionByName(crowded).groupBy("payment_phone", "worker").agg(F.sum("shared").alias("shared")))
+
+
+def _best_by_tail(hopeful: DataFrame, tails: DataFrame) -> DataFrame:
+    """For each of some strangers' tails, the best of the workers who have its first phone."""
+
+    def delegates(people: DataFrame) -> DataFrame:
+        """One person stands in for all with the same tail. Among workers the least one would win any tie."""
+        return people.groupBy("phone_key", "tail", "length").agg(F.min("payment_phone").alias("payment_phone"))
+
+    workers = delegates(tails.where("rostered")).selectExpr("phone_key", "payment_phone AS worker")
+    pairs = stage(lookup(stage(delegates(hopeful)), workers, ["phone_key"], "inner").drop("phone_key"))
+    own = tails.selectExpr("payment_phone", "phone_key", "length AS place")
+    phones = lookup(pairs, own, ["payment_phone"], "inner").where("place <= length")
+    scores = _held_by_worker(phones, tails).groupBy("tail", "worker").agg(F.count("*").alias("shared"))
+    return lookup(hopeful.select("payment_phone", "tail"), _best(scores, "tail"), ["tail"], "inner").drop("tail")
+
+
 def _contenders(links: DataFrame, crowd: int) -> DataFrame:
     """Pairs of stranger and worker, which include each stranger's best pair with its full ``shared``."""
     crowded = stage(_crowded_phones(links, crowd))
     if crowded.isEmpty():
         return _overlaps(links)
 
-    sets = stage(
-        links.join(F.broadcast(crowded), "phone_key")
-        .groupBy("payment_phone", "rostered")
-        .agg(F.sort_array(F.collect_list("phone_key")).alias("phones"))
-    )
-    # Pairs with an ordinary phone in common are all scored in full.
-    ordinary = stage(_overlaps(links.join(F.broadcast(crowded), "phone_key", "left_anti")))
-    with_sets = lookup(
-        lookup(ordinary, sets.select("payment_phone", "phones"), ["payment_phone"]),
-        sets.selectExpr("payment_phone AS worker", "phones AS worker_phones"),
-        ["worker"],
-    )
-    topped_up = with_sets.selectExpr(
-        "payment_phone",
-        "worker",
-        "shared + coalesce(array_size(array_intersect(phones, worker_phones)), 0) AS shared",
-    )
-
-    # One person stands in for all who have the same set. Among workers the least one would win any tie.
-    delegates = sets.groupBy("phones", "rostered").agg(F.min("payment_phone").alias("payment_phone"))
-    best_of_set = _best(_overlaps(stage(delegates.selectExpr("* EXCEPT (phones)", "explode(phones) AS phone_key"))))
-    by_set = delegates.join(best_of_set, "payment_phone").select("phones", "worker", "shared")
-    crowded_only = lookup(sets.where("NOT rostered"), by_set, ["phones"], "inner")
-    return topped_up.unionByName(crowded_only.select(topped_up.columns))
-
-
-def _best(overlaps: DataFrame) -> DataFrame:
-    """Each stranger's worker with the most phones in common, the least one on a tie."""
-    best = overlaps.groupBy("payment_phone").agg(F.expr("min(struct(-shared AS fewer, worker, shared)) AS best"))
-    return best.select("payment_phone", "best.worker", "best.shared")
+    marked = stage(lookup(links, crowded, ["phone_key"]))
+    from_commonest = Window.partitionBy("payment_phone").orderBy(F.desc("workers"), "phone_key")
+    tail = {
+        "tail": F.bit_xor(F.xxhash64("phone_key")).over(from_commonest),
+        "length": F.row_number().over(from_commonest),
+    }
+    tails = stage(marked.where("workers IS NOT NULL").withColumns(tail))
+    so_far = stage(_best_with_ordinary_phone(marked.where("workers IS NULL"), tails))
+    hopeful = lookup(tails.where("NOT rostered"), so_far.drop("worker"), ["payment_phone"])
+    return so_far.unionByName(_best_by_tail(hopeful.where("length >= coalesce(shared, 0)"), tails))
+
+
+def _best(overlaps: DataFrame, key: str = "payment_phone") -> DataFrame:
+    """Each key's worker with the most phones in common, the least one on a tie."""
+    best = overlaps.groupBy(key).agg(F.expr("min(struct(-shared AS fewer, worker, shared)) AS best"))
+    return best.select(key, "best.worker", "best.shared")
 
 
 def likely_workers(reports: DataFrame, crowd: int = 32) -> DataFrame:
