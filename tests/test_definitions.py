@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, expected_by_sql, sample_dir
 from visitledger.catalog import find_queries
+from visitledger.session import configured
 from visitledger.sql_definitions import definition_names
 
 QUERIES = find_queries()
@@ -16,16 +17,20 @@ QUERIES = find_queries()
 DEFINED = sorted(name for name in QUERIES.keys() & definition_names() if not name.startswith("stream_"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["10m", "-1"], ids=["broadcast", "shuffled"])
 def awkward_results(spark, awkward_dir, request) -> dict[str, Future]:
-    """The selected queries' results. On so few rows each mostly waits, so they are run side by side."""
-    selected = [item for item in request.session.items if item.originalname == "test_on_awkward_rows"]
+    """The selected queries' results, with the joins on their paths for small tables and for large ones.
+
+    On so few rows each query mostly waits, so they are run side by side.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_on_awkward_rows"]
+    selected = [case["name"] for case in cases if case["awkward_results"] == request.param]
 
     def run(name: str):
         return QUERIES[name](spark, awkward_dir).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -39,11 +44,3 @@ def test_on_awkward_rows(awkward_results, awkward_dir, name):
 def test_on_the_sample(spark, name):
     data_dir = sample_dir("sf0.01")
     assert_same_rows(QUERIES[name](spark, data_dir), expected_by_sql(name, data_dir))
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize(
-    "name", ["verification_report", "message_verdicts", "worker_phone_rings", "stream_daily_volume"]
-)
-def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected_by_sql(name, awkward_dir))

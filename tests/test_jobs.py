@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import logging
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +13,15 @@ import pytest
 
 from tests.support import arrow_rows, assert_same_rows, expected_by_sql, records
 from visitledger.jobs.backfills import backfill_dates, convert_dates, event_backfill, open_document_store
-from visitledger.jobs.nightly import PlannedStop, run_job
+from visitledger.jobs.drills import PlannedStop, nightly_restart_drill
+from visitledger.jobs.nightly import nightly_run, run_job
+from visitledger.jobs.report_store import ReportStore, incremental_enrichment
 from visitledger.plans.calls.events import validate_call_events
 from visitledger.plans.reports.enrichment import Programme
+from visitledger.settings import DEFAULTS
 from visitledger.sinks.exports import Exports
+from visitledger.sinks.keyed_table import KeyedTable
+from visitledger.sinks.queues import queue_store
 from visitledger.sources.schemas import SUBMISSION
 from visitledger.sources.tables import Tables
 
@@ -49,6 +55,47 @@ def test_a_payroll_stopped_between_its_exports_completes_from_the_same_figures(s
         assert f"Wrote {len(due_dates)} rows to {output}/{name}-{STAMP}" in caplog.text
 
 
+def test_a_half_written_export_is_neither_offered_nor_kept(spark, awkward_dir, tmp_path):
+    # Made up to look like what a lost machine leaves on an object store.
+    (tmp_path / f"workers-{STAMP}").mkdir()
+    (tmp_path / f"workers-{STAMP}" / "part-0.csv").write_text("number,payment,reports,payment_due\n1,2,3,2018-01-01\n")
+    exports = Exports(spark, str(tmp_path))
+    assert exports.run_times("workers") == []
+    with pytest.raises(FileNotFoundError):
+        exports.read("workers", DEFAULTS.run_time, "number string")
+
+    assert_same_rows(run_job(Programme(spark, awkward_dir), exports), expected_by_sql("payroll", awkward_dir))
+    assert exports.run_times("workers") == [DEFAULTS.run_time] and len(list(tmp_path.glob("workers-*/_COMPLETE"))) == 1
+
+
+def test_a_stopped_night_publishes_the_same_as_an_undisturbed_one(spark, awkward_dir, tmp_path, caplog):
+    stopped, calm = tmp_path / "stopped", tmp_path / "calm"
+    account = nightly_run(spark, awkward_dir, output_dir=str(calm))
+    assert "Restarting" not in caplog.text
+    assert_same_rows(nightly_restart_drill(spark, awkward_dir, output_dir=str(stopped)), account)
+    assert "PlannedStop" in caplog.text
+    assert_same_rows(*(queue_store(spark, str(folder)).read() for folder in (stopped, calm)))
+    for name in ("workers", "supers", "report"):
+        one, other = (sorted(map(str, exported(*folder.glob(f"{name}-*")))) for folder in (stopped, calm))
+        assert one == other != []
+
+
+def test_an_updated_store_equals_a_fresh_enrichment_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path):
+    first, second = (incremental_enrichment(spark, awkward_dir, str(tmp_path), datetime(2018, 10, 1)) for _ in range(2))
+    expected = expected_by_sql("enriched_messages", awkward_dir)
+    stored = ReportStore(spark, str(tmp_path / "report_store")).reports.read()
+    assert_same_rows(stored.select(expected.schema.names), expected)
+    assert_same_rows(first, second)
+
+
+@pytest.mark.parametrize(("migrate", "marker"), [(backfill_dates, "changed"), (convert_dates, "converted")])
+def test_a_rerun_of_a_date_migration_marks_nothing_across_merges(spark, awkward_dir, tmp_path, migrate, marker):
+    documents = Tables(spark, awkward_dir).read("legacy_messages")
+    store = KeyedTable(spark, str(tmp_path), documents.schema, ["legacy_id"], merge_every=2)
+    store.upsert(documents, 0)
+    assert [migrate(store).where(marker).isEmpty() for _ in range(4)] == [False, True, True, True]
+
+
 def test_a_second_event_backfill_inserts_nothing(spark, awkward_dir, tmp_path, caplog):
     first, second = (event_backfill(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.drop("inserted"), first.drop("inserted"))
