@@ -68,7 +68,7 @@ def _contested(profiles: DataFrame) -> DataFrame:
         .fillna(0, ["private"])
         .where("private <= distance")
         .groupBy("fingerprint", "row_key")
-        .agg(F.collect_list("band").alias("open_bands"), F.max("private").alias("private"))
+        .agg(F.sort_array(F.collect_list("band")).alias("open_bands"), F.max("private").alias("private"))
     )
     return stage_compactly(contested, profiles.count())
 

@@ -146,7 +146,7 @@ class SegmentIndex:
             .agg(F.count("*").alias("sets"), F.count_if("searches").alias("searching"))
             .groupBy(*_LIST)
             .agg(
-                F.max_by("component", "sets").alias("commonest"),
+                F.max_by("component", F.struct("sets", "component")).alias("commonest"),
                 F.expr(f"int(ceil(sum(sets - searching) / {_BLOCK_SETS})) AS blocks"),
                 F.expr("count(*) > 1 AND sum(searching) > 0 AS mixed"),
             )
