@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from visitledger.folders import scratch_path, short_lived_scratch
-from visitledger.session import configured
+from visitledger.session import defaulting
 
 # Once a table is written, the shuffles that led to it only take up the executors' disks.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -23,13 +23,16 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "stage")
-    with configured(spark, _RELEASE_SHUFFLES):
+    with defaulting(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_compactly(rows: DataFrame, expected_rows: int) -> DataFrame:
-    """Stage the small result of a wide shuffle in files of a useful size, rather than in a tiny file per task."""
+    """Stage the small result of a wide shuffle in files of a useful size, rather than in a tiny file per task.
+
+    The rows are dealt out in sorted order, so a task that is run again must compute the very same values.
+    """
     return stage(rows.repartition(expected_rows // _ROWS_PER_FILE + 1))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,8 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def defaulting(spark: SparkSession, options: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``configured``, but only for the options that nobody has set."""
+    return configured(spark, {key: value for key, value in options.items() if spark.conf.get(key, None) is None})

@@ -19,7 +19,7 @@ from visitledger.operators.joins import Lookup
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import by_sending_number
 from visitledger.plans.workers.sheets import Sheets
-from visitledger.session import STREAM_OPTIONS, configured
+from visitledger.session import STREAM_OPTIONS, defaulting
 from visitledger.settings import DEFAULTS, Settings
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.tables import Tables
@@ -69,8 +69,7 @@ class Stream(ABC):
         """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.writer().option("checkpointLocation", f"{self.store_dir}/checkpoint").trigger(**trigger)
-        unchosen = {key: value for key, value in STREAM_OPTIONS.items() if self.spark.conf.get(key, None) is None}
-        with configured(self.spark, unchosen):
+        with defaulting(self.spark, STREAM_OPTIONS):
             return writer.start()
 
     def catch_up(self) -> None:
