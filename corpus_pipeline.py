@@ -61,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Spark reads files back in no particular order, so the stream is put in order of position once more.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage_outcome(spark, partial(apply_stage, spark, docs, sf_dir))
-    return docs
+    return docs.orderBy("position", "doc_id", "source")
