@@ -214,3 +214,60 @@ def test_missed_payrolls_are_offered_only_once_complete(spark, tmp_path):
         ("final", last, 2, 22_000, True),
         ("stopped", first, 1, 11_000, True),
     ]
+
+
+def test_audit_coverage_of_one_week(spark, tmp_path):
+    quick, slow, refusing, unreached, untried = (visit(name, "2018-11-07") for name in "ABCDE")
+    events = [event("called", quick, datetime(2018, 11, 7, hour)) for hour in (11, 14, 20)]
+    events += [event("called", slow, datetime(2018, 11, 8, 12)), event("attempted", slow)]
+    events += [event("attempted", unreached), event("called", refusing), event("noConsent", refusing)]
+    data_dir = programme(tmp_path, raw_messages=[quick, slow, refusing, unreached, untried], call_events=events)
+    assert tuples(QUERIES["audit_coverage"](spark, data_dir)) == [("East", date(2018, 11, 5), 5, 1, 2, 1, 0.5, 13.0)]
+
+
+def test_suspicion_passes_over_a_shared_phone(spark, tmp_path):
+    denied = visit("ADA", "2018-11-05")
+    sent = [denied, visit("BEN", "2018-11-05", sender="20"), visit("CY", "2018-11-05", "30", phone="0700000009")]
+    data_dir = programme(
+        tmp_path,
+        raw_messages=sent,
+        roster_rows=[worker(1, "10"), worker(2, "20"), worker(3, "30")],
+        survey_pages=[page(1, (denied, "2018-11-05", False))],
+    )
+    assert tuples(QUERIES["suspicion_spread"](spark, data_dir)) == [("10", 1, 0.75), ("20", 0, 0.25), ("30", 0, 0)]
+
+
+def test_each_fault_of_a_sheet_is_named(spark, tmp_path):
+    data_dir = programme(
+        tmp_path,
+        roster_rows=[worker(1, "10"), worker(2, "11"), worker(3, "20", 4, "nobody"), {"row_id": 4, "file_id": 1}],
+        endline_rows=[(1, 2, "10", "2018-02-30"), (2, 2, "10", "2018-03-01")],
+        crosswalk_rows=[(1, 3, 10, 11), (2, 3, 30, 31), (3, 3, 31, 32), (4, 3, 40, None)],
+    )
+    blank_row = ["bad_arm", "bad_date", "no_district", "no_number", "no_supervisor"]
+    assert tuples(QUERIES["sheet_validation"](spark, data_dir)) == [
+        ("crosswalk", 2, "chained"),
+        ("crosswalk", 4, "no_number"),
+        ("endline", 1, "bad_date"),
+        ("roster", 1, "superseded"),
+        ("roster", 3, "bad_arm"),
+        ("roster", 3, "no_supervisor"),
+        *(("roster", 4, problem) for problem in blank_row),
+    ]
+
+
+def test_only_dominant_phones_are_heavy(spark, tmp_path):
+    sent = [visit("A", "2018-11-05", "relay" if n < 300 else f"s{n}", "0" if n < 5 else f"p{n}") for n in range(1000)]
+    heavy = QUERIES["approx_heavy_phones"](spark, programme(tmp_path, raw_messages=sent))
+    assert tuples(heavy) == [("patient", "0", 5, 1000), ("sender", "relay", 300, 1000)]
+
+
+def test_a_respelled_resend_is_an_overpayment_and_lengthens_the_period(spark, tmp_path):
+    sent = [visit("ADA", "2018-10-05"), visit("A.DA", "2018-10-05"), visit("BEN", "2018-10-06", sender="20")]
+    data_dir, due = programme(tmp_path, raw_messages=sent), date(2018, 11, 1)
+    overpaid = QUERIES["duplicate_visit_overpayments"](spark, data_dir)
+    assert tuples(overpaid.select("role", "number", "payment_due", "payment", "corrected_payment")) == [
+        ("supervisor", "5", due, 13_000, 12_000),
+        ("worker", "10", due, 12_000, 11_000),
+    ]
+    assert tuples(QUERIES["cap_stopping_rates"](spark, data_dir)) == [(3, 1, 1, 2, 0.5, False), (3, 2, 1, 1, 1, False)]

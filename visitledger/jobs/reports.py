@@ -19,8 +19,8 @@ REPORT_EXPORT = "report"
 def export_report(programme: Programme, exports: Exports, settings: Settings) -> DataFrame:
     """Publish every report beside the answers about it, and return the export as read back."""
     answers = stage(clean_answers(read_responses(programme.tables.read("survey_pages"), settings.care_question)))
-    programme.share()
-    report = line_up(within_look_back(programme.enriched(), settings), answers)
+    reports = within_look_back(programme.enriched(), settings).drop("message_id")
+    report = line_up(reports if programme.is_shared else stage(reports), answers)
     exports.publish(report, REPORT_EXPORT, settings.run_time)
     return exports.read(REPORT_EXPORT, settings.run_time, report.schema)
 

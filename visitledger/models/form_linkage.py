@@ -1,8 +1,8 @@
 """Learns from the forms that quote a report's id how to link the forms that do not.
 
-A form's candidates are the reports next to it in date, on either side, among those that agree with it in one
-of several ways. The ways range from all fields down to two, and forgive a worker's other number, another
-spelling of the phone and a typo in the name. A classifier then weighs how each candidate agrees.
+A form's candidates are the reports of its day and of the nearest day on either side, among those that agree
+with it in one of several ways. The ways range from all fields down to two, and forgive a worker's other number,
+another spelling of the phone and a typo in the name. A classifier then weighs how each candidate agrees.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ _FEATURES = (
     "ln(1 + abs(datediff(submitted_at, report.report_time)))",
 )
 
+# A way of agreeing that fits more reports of one day than this, as a placeholder phone does, tells nothing.
+# The stricter ways decide there.
+_TELLING_REPORTS = 32
+
 _LEAST_CONFIDENCE = 0.1
 
 
@@ -71,6 +75,7 @@ def candidate_reports(reports: DataFrame, forms: DataFrame) -> DataFrame:
         on=["block"],
         day="service_date",
         pick="message_id",
+        per_day=_TELLING_REPORTS,
     )
     pairs = stage(nearest.select(*FORM_KEY, "message_id").dropna().distinct())
     details = reports.select("message_id", F.struct(*VISIT, "payment_phone", "report_time").alias("report"))

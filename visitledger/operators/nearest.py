@@ -1,4 +1,4 @@
-"""An as-of join in both directions: the candidate nearest in days."""
+"""As-of joins in both directions: the candidates nearest in days."""
 
 from __future__ import annotations
 
@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from visitledger.operators.joins import lookup
 
 
-def _neighbours(probes: DataFrame, candidates: DataFrame, on: Sequence[str], day: str, pick: str) -> DataFrame:
-    """For each key and day of the probes, the nearest candidates ``_before`` and ``_after``, and the least of ``_any``.
+def nearest_by_day(
+    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
+) -> DataFrame:
+    """Give each probe the ``pick`` of the nearest candidate with the same keys, and ``days_apart``.
+
+    Null keys match each other. Unknown distances come last, and ties go to the least ``pick``. Probes
+    without a candidate get nulls.
 
     Both sides are first reduced to one shared row per key and day. A key's timeline is thus bounded by the
-    calendar however many rows it had, and no probe is ever paired with more than its neighbours.
+    calendar however many rows it had, and no probe is ever paired with more than its two neighbours.
     """
     asked = probes.selectExpr(*on, day, "true AS _asked")
     offered = candidates.select(*on, day, pick)
@@ -33,36 +38,37 @@ def _neighbours(probes: DataFrame, candidates: DataFrame, on: Sequence[str], day
             "_any": F.min(pick).over(same_key),
         }
     )
-    return neighbours.where("_asked")
-
-
-def neighbours_by_day(
-    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
-) -> DataFrame:
-    """Each probe once with the ``pick`` of the nearest candidate up to its day, and once with that from it on.
-
-    Where neither is known, the least ``pick`` of the key serves. Probes without a candidate are left out.
-    """
-    both = "array_distinct(array_compact(array(_before.pick, coalesce(_after.pick, _before.pick, _any))))"
-    picks = _neighbours(probes, candidates, on, day, pick).selectExpr(*on, day, f"{both} AS _picks")
-    return lookup(probes, picks, [*on, day], nulls_match=True).withColumn(pick, F.explode("_picks")).drop("_picks")
-
-
-def nearest_by_day(
-    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str
-) -> DataFrame:
-    """Give each probe the ``pick`` of the nearest candidate with the same keys, and ``days_apart``.
-
-    Null keys match each other. Unknown distances come last, and ties go to the least ``pick``. Probes
-    without a candidate get nulls.
-    """
     scored = [
         f"if({day} IS NULL OR {side} IS NULL, NULL, struct(abs(datediff({side}.day, {day})) AS gap, {side}.pick))"
         for side in ("_before", "_after")
     ]
     nearest = (
-        _neighbours(probes, candidates, on, day, pick)
+        neighbours.where("_asked")
         .withColumn("_best", F.least(*map(F.expr, scored)))
         .selectExpr(*on, day, f"coalesce(_best.pick, _any) AS {pick}", "_best.gap AS days_apart")
     )
     return lookup(probes, nearest, [*on, day], nulls_match=True)
+
+
+def neighbours_by_day(
+    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str, per_day: int
+) -> DataFrame:
+    """Each probe once per ``pick`` of its keys on its own day and on the nearest such day before and after it.
+
+    A key that has more than ``per_day`` candidates on one day offers only the least so many, so that a hot key
+    is never expanded into all pairs. Probes without a candidate are left out.
+    """
+    turn = F.row_number().over(Window.partitionBy(*on, day).orderBy(pick))
+    offered = lookup(candidates.select(*on, day, pick), probes.select(*on).distinct(), on, "left_semi")
+    timeline = (
+        offered.withColumn("_turn", turn)
+        .where(F.col("_turn") <= per_day)
+        .unionByName(probes.selectExpr(*on, day, "true AS _asked"), allowMissingColumns=True)
+        .groupBy(*on, day)
+        .agg(F.when(F.count(pick) > 0, F.collect_set(pick)).alias("_own"), F.bool_or("_asked").alias("_asked"))
+    )
+    passed = Window.partitionBy(*on).rowsBetween(Window.unboundedPreceding, -1)
+    sides = [F.last("_own", ignorenulls=True).over(passed.orderBy(order)) for order in (F.asc(day), F.desc(day))]
+    nearby = timeline.withColumn("_picks", F.flatten(F.array_compact(F.array("_own", *sides)))).where("_asked")
+    found = lookup(probes, nearby.select(*on, day, "_picks"), [*on, day], nulls_match=True)
+    return found.withColumn(pick, F.explode("_picks")).drop("_picks")

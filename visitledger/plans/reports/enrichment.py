@@ -75,6 +75,7 @@ def attribute(messages: DataFrame, senders: DataFrame, by_sender: Lookup | None
     Args:
         senders: The result of ``by_sending_number``.
         by_sender: The join to use, if dominant senders are cheaper to find elsewhere than in the messages.
+            A stream needs one.
     """
     dated = messages.withColumn("typed_date", typed_date(F.col("og_service_date")))
     joined = (by_sender or Lookup(messages, ["sender_phone"])).join(dated, senders)
@@ -84,14 +85,6 @@ def attribute(messages: DataFrame, senders: DataFrame, by_sender: Lookup | None
     return flag_training(resolve_dates(with_strangers))
 
 
-def enrich(messages: DataFrame, sheets: Sheets, by_sender: Lookup | None = None) -> DataFrame:
-    """Turn messages with their call flags into enriched reports, followed by any further columns of the roster."""
-    senders = by_sending_number(sheets.full_directory, sheets.crosswalk)
-    reports = flag_after_endline(attribute(messages, senders, by_sender))
-    further = [name for name in reports.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
-    return reports.select(*ENRICHED_COLUMNS, *map(quoted, further))
-
-
 def with_patient_keys(reports: DataFrame) -> DataFrame:
     """Add ``phone_key`` and ``name_key``, which together stand for a patient."""
     phone, name = F.col("patient_phone"), F.col("patient_name")
@@ -167,12 +160,18 @@ class Programme:
             return self._shared
         given = self.submissions if submissions is None else submissions
         messages = attach_call_flags(keep_earliest(given).drop("copies"), fold_events(self.call_events))
-        return enrich(messages, self.sheets, self._by_sender)
+        senders = by_sending_number(self.sheets.full_directory, self.sheets.crosswalk)
+        reports = flag_after_endline(attribute(messages, senders, self._by_sender))
+        further = [name for name in reports.columns if name not in ENRICHED_COLUMNS + _WORKING_COLUMNS]
+        return reports.select(*ENRICHED_COLUMNS, *map(quoted, further))
 
     def share(self) -> None:
         """Compute the enriched reports once, for all the jobs that are then given this object."""
-        if self._shared is None:
-            self._shared = stage(self.enriched())
+        self._shared = stage(self.enriched())
+
+    @property
+    def is_shared(self) -> bool:
+        return self._shared is not None
 
     def with_patients(self, few_reports: DataFrame) -> DataFrame:
         """Fill in the patient fields of some staged reports. Only the copies of those reports are shuffled."""

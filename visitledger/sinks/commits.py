@@ -91,10 +91,6 @@ class Commits:
             self._publish(self._as_stored(kept), current[-fan_in].first, current[-1].last, current[-1].level + 1)
             current = self.segments()
 
-    def superseded(self) -> list[str]:
-        """The folders that no reader uses any more."""
-        return [self.folder.child(segment.entry) for segment in self._listing()[1]]
-
     def read(self, entries: Sequence[str]) -> DataFrame:
         """The rows of some segments, or of partitions within them, without the partition columns."""
         schema = StructType([field for field in self._schema if field.name not in self._partition_by])
