@@ -1,7 +1,10 @@
 """From raw documents to an ordered training stream.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of the documents.
+return the columns of the documents, further ones included, and an empty table stays empty.
+
+Texts without a letter, null ones too, go in the first stage, and of repeated rows one is left after the second.
+A null id, language or source is no reason to drop a document. No text is ever cut, however long.
 """
 
 from __future__ import annotations
