@@ -71,3 +71,4 @@ def test_odd_texts_and_ties(spark):
 
     kept = keep_known_languages(docs.union(docs), samples)
     assert kept.columns == docs.columns and tuples(kept.select("doc_id")) == [(0,), (0,), (1,), (1,)]
+    assert tuples(keep_known_languages(docs, {}).select("doc_id")) == [(0,), (1,), (2,)]

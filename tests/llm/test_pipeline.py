@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import write_corpus
-from tests.support import records
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, with_clutter, write_corpus
+from tests.support import frame, records
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
@@ -39,3 +41,22 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
 
 def test_an_empty_corpus_gives_an_empty_stream(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, apply_stage):
+    rows = [(doc_id, text, "xx", None, None) for doc_id, text in enumerate(ODD_TEXTS)] * 2 + [(None,) * 5]
+    clutter = ("document", "row_key", "findings", "score", "fingerprint", "term", "draw")
+    docs = with_clutter(frame(spark, rows, SCHEMAS["documents"]), *clutter)
+    result = apply_stage(spark, docs, write_corpus(tmp_path, benchmark=[(1, "two words"), (None, None)]))
+    assert result.columns[: len(docs.columns)] == docs.columns
+    kept = records(result)
+    assert all(row[column] == "clutter" for row in kept for column in clutter)
+    gone = {
+        "language_id": {None, 0, 1, 2, 3, 4},
+        "near_duplicates": {6},
+        "decontamination": {5, 6},
+        "pseudonyms": set(),
+        "source_mixing": {None, 0, 1, 2},
+    }
+    assert {row[0] for row in rows} - {row["doc_id"] for row in kept} == gone[name]

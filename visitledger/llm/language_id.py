@@ -111,7 +111,12 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFra
 def keep_known_languages(
     docs: DataFrame, samples: Mapping[str, bytes], min_score: float = 0.5, min_phrase_length: float = 2.0
 ) -> DataFrame:
-    """The documents, unchanged, that are recognizably in one of the sampled languages."""
+    """The documents, unchanged, that are recognizably in one of the sampled languages.
+
+    Without any sample there is nothing to judge by, and all documents with a letter stay.
+    """
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("document"), "text"), samples)
     recognized = (F.col("score") >= min_score) & (F.col("phrase_length") >= min_phrase_length)
     return judged.where(recognized & (F.col("lang_pred") != UNDETERMINED)).select("document.*")
