@@ -123,7 +123,7 @@ def test_queries_and_streams_run_by_name(spark, command_line, data_dir, tmp_path
     assert tuples(quotas) == [("999200", "East", 1, 0, 1)]
 
     command_line(["stream", "daily_volume", *common, "--feeds", data_dir])
-    assert (tmp_path / "counts" / "changes" / "commit=0").is_dir()
+    assert (tmp_path / "counts" / "commit-0-0-0" / "_COMPLETE").is_file()
 
     command_line(["list"])
     assert "payroll " in capsys.readouterr().out

@@ -195,14 +195,16 @@ def test_a_day_of_refreshes_leaves_no_replaced_entry_in_storage(spark, tmp_path)
         queue_entries=[(1, "East", "a"), (2, "East", "b"), (3, "East", "c"), (4, "West", "d")],
     )
     early, late = datetime(2018, 11, 30, 9), datetime(2018, 11, 30, 15)
-    day = QUERIES["call_center_day"](spark, data_dir, output_dir=str(tmp_path / "out"), run_times=[early, late])
+    # The day is stopped after its first refresh, and then run again in full.
+    for run_times in ([early], [early, late]):
+        day = QUERIES["call_center_day"](spark, data_dir, output_dir=str(tmp_path / "out"), run_times=run_times)
     assert tuples(day) == [
         (early, "East", 1, 3, 1),
         (early, "West", 0, 0, 1),
         (late, "East", 2, 1, 2),
         (late, "West", 0, 0, 1),
     ]
-    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out").rglob("*.parquet")) == 3
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out" / "queues").rglob("*.parquet")) == 3
 
 
 def test_missed_payrolls_are_offered_only_once_complete(spark, tmp_path):
