@@ -58,7 +58,6 @@ def learn_languages(labelled: DataFrame, sample_bytes: int = 32_000, max_languag
         .select("lang", F.xxhash64("text").alias("draw"), excerpt.alias("excerpt"))
         .groupBy("lang", F.pmod("draw", F.lit(_EXCERPTS)))
         .agg(F.min(F.struct("draw", "excerpt"))["excerpt"])
-        .orderBy("lang")
         .take(max_languages * _EXCERPTS + 1)
     )
     excerpts = defaultdict(list)
