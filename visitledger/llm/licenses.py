@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from visitledger.llm.batches import describe_text
 from visitledger.llm.documents import with_fields
 from visitledger.llm.license_expressions import RESTRICTION, MalformedExpression, Terms, evaluate, family_of
-from visitledger.llm.text import BARE_WORD
 
 # Phrases of licence notices, and the family of licences that each points to.
 BASE_NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -40,7 +39,7 @@ NOTICES = BASE_NOTICES | {
 
 _TAG = "spdx license identifier"
 _EXPRESSION = re.compile(rb"[ \t]*:?([A-Za-z0-9.+() \t-]*)")
-_WORD = re.compile(BARE_WORD.encode())
+_WORD = re.compile(rb"[a-z0-9\x80-\xFF]+")
 
 # Lower-cases A to Z and blanks all that separates words, leaving every byte in its place.
 _BLANKING = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in bytes(range(256)).lower())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitledger.llm.text import bare_words, text_or_empty
+from visitledger.llm.text import ascii_lower, cased_bare_words, text_or_empty
 from visitledger.operators.joins import lookup
 from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage, stage_compactly
@@ -56,13 +56,14 @@ class PhraseIndex:
         Each task sorts and writes the postings of its own documents. So nothing is shuffled, and the list of
         a frequent word is spread over all files.
         """
-        words = F.concat(bare_words(text_or_empty()), F.array(F.lit(None)))
+        words = F.concat(cased_bare_words(text_or_empty()), F.array(F.lit(None)))
         numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("document"))
-        entries = numbered.select("doc_id", "document", F.posexplode(words).alias("position", "word")).selectExpr(
-            "if(word IS NULL, NULL, xxhash64(word)) AS term",
+        # Words are lower-cased one by one because most of them, unlike most texts, are plain ASCII.
+        entries = numbered.select("doc_id", "document", F.posexplode(words).alias("position", "word")).select(
+            F.when(F.isnotnull("word"), F.xxhash64(ascii_lower(F.col("word")))).alias("term"),
             "document",
             "position",
-            "if(word IS NULL, doc_id, NULL) AS doc_id",
+            F.when(F.isnull("word"), F.col("doc_id")).alias("doc_id"),
         )
         return cls(stage(entries.sortWithinPartitions("term"), path))
 

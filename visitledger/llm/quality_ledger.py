@@ -108,7 +108,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
             "n_symbols": characters("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_letters": word_chars - characters(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+            "n_letters": word_chars - characters(r"[^a-z\s\p{L}\p{M}]"),
             "n_capitals": characters(r"\p{Lu}"),
             "n_lines": F.size(lines),
             "n_bullet_lines": lines_like(r"^\s*+[-*•]\s"),

@@ -8,11 +8,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns for Spark. Java tests the parts of a class one after another, so the commonest come first.
+
 # A run of anything but ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"\S+"
 
-# A run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII letters, ASCII digits and characters beyond ASCII.
+_BARE_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -21,16 +23,22 @@ def text_or_empty(name: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z alone, which gives the same result in every locale and Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    all_ascii = F.length(text) == F.octet_length(text)
+    return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def spaced_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
 
 
+def cased_bare_words(text: Column) -> Column:
+    """The words without ASCII punctuation."""
+    return F.regexp_extract_all(text, F.lit(_BARE_WORD), 0)
+
+
 def bare_words(text: Column) -> Column:
-    """The words without ASCII case and punctuation."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(BARE_WORD), 0)
+    """The words without ASCII punctuation and case."""
+    return cased_bare_words(ascii_lower(text))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
