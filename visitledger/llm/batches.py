@@ -28,9 +28,15 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
+def releasing(batches: Iterable) -> Iterator:
+    """A task's batches. At their end Arrow's free memory is given up, which an idle worker would otherwise keep."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in runs of about ``limit`` bytes. No text is cut, and null becomes the empty text."""
-    for texts in batches:
+    for texts in releasing(batches):
         for span in spans(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
             yield texts[span].fill_null("")
 

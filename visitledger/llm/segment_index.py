@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitledger.llm.batches import spans
+from visitledger.llm.batches import releasing, spans
 from visitledger.llm.shingles import Bands
 from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage, stage_compactly
@@ -38,7 +38,7 @@ def _postings(visits: DataFrame, bands: Bands, whole: bool) -> DataFrame:
         return (segments, signatures) if whole else (segments.repeat(sizes), signatures.repeat(sizes) - shingles)
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for span in spans(batch["shingles"].value_lengths().to_numpy(), _SLICE_ELEMENTS):
                 part = batch[span]
                 sets = (shingles.values.to_numpy().view(np.uint64) for shingles in part["shingles"])
