@@ -66,6 +66,8 @@ def test_a_half_written_export_is_neither_offered_nor_kept(spark, awkward_dir, t
 
     assert_same_rows(run_job(Programme(spark, awkward_dir), exports), expected_by_sql("payroll", awkward_dir))
     assert exports.run_times("workers") == [DEFAULTS.run_time] and len(list(tmp_path.glob("workers-*/_COMPLETE"))) == 1
+    shutil.rmtree(tmp_path / f"workers-{STAMP}")
+    assert exports.has("workers", DEFAULTS.run_time)
 
 
 def test_a_stopped_night_publishes_the_same_as_an_undisturbed_one(spark, awkward_dir, tmp_path, caplog):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, tuples
 from visitledger.operators.graphs import connected_components, follow_chains
 from visitledger.operators.joins import fits_broadcast, join_matching_nulls, lookup
-from visitledger.operators.nearest import nearest_by_day
+from visitledger.operators.nearest import nearest_by_day, neighbours_by_day
 from visitledger.operators.ordered import exact_median, number_rows, running_min
+from visitledger.operators.sieve import Sieve
 from visitledger.operators.similar_text import EditJoin, one_edit_links
 from visitledger.operators.spans import merge_spans, slot_spans
 from visitledger.operators.staging import stage
@@ -204,3 +205,22 @@ def test_spans_join_at_exactly_the_gap_and_a_late_row_unites_two(spark):
     assert tuples(merged) == [(1, start, start + gap, 3), (1, start + beyond, start + beyond, 1)]
     united = merge_spans(merged.unionByName(spans(1.5 * gap)), key=["key"], max_gap=gap)
     assert tuples(united) == [(1, start, start + beyond, 5)]
+
+
+def test_a_sieve_passes_every_partner_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id", "if(id % 7 = 0, NULL, string(id % 3)) AS `a.b`")
+    sieve = Sieve(rows.where("id % 10 = 0"), rows.columns)
+    partners, passed = sieve.passed(rows).selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+    assert partners == 10_000 and passed < 10_100 and sieve.stopped(rows).count() == 100_000 - passed
+
+
+def test_neighbours_are_those_of_the_same_and_the_adjoining_days(spark):
+    def dated(rows: list[tuple], name: str):
+        listed = frame(spark, rows, f"key int, day int, {name} string")
+        return listed.withColumn("day", F.date_from_unix_date("day"))
+
+    offered = [(1, day, pick) for day, picks in {1: "a", 3: "bc", 5: "d", 9: "efg", 12: "h"}.items() for pick in picks]
+    probes = dated([(1, 5, "on a day"), (1, 2, "between"), (2, 5, "alone")], "probe")
+    found = neighbours_by_day(probes, dated(offered, "pick"), on=["key"], day="day", pick="pick", per_day=2)
+    picks = found.groupBy("probe").agg(F.array_join(F.sort_array(F.collect_list("pick")), ""))
+    assert tuples(picks) == [("between", "abc"), ("on a day", "bcdef")]

@@ -93,13 +93,8 @@ class Folder:
 
     def find(self, name: str) -> str | None:
         """The path of the complete folder of a name, if there is one."""
-        entry = name
-        for attempt in count(2):
-            if self.has(f"{entry}/{COMPLETE}"):
-                return self.child(entry)
-            if not self.has(entry):
-                return None
-            entry = f"{name}~{attempt}"
+        entry = self.published(f"{name}*").get(name)
+        return None if entry is None else self.child(entry)
 
     def remove_own(self, entry: str) -> None:
         """Remove a published folder, or a part of one, if this process wrote it. Any other stays."""
