@@ -160,15 +160,29 @@ _CANDIDATE = re.compile(rf"(?<![^\W_])(?:{_ANY_KIND})(?:(?![^\W_])|(?=T[0-9][0-9
 _TELLTALE = "[0-9@]|AKIA"
 
 
+def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its image, from left to right.
+
+    A candidate may fail only because it took in a number beside the value, such as a year before a card or an
+    amount after an account. So it is tried again without its last groups, and then from its later ones.
+    """
+    place = 0
+    while match := _CANDIDATE.search(text, place):
+        start = match.start()
+        while match and (image := _KINDS[match.lastgroup][1](match[0], cipher)) is None:
+            match = _CANDIDATE.match(text, start, start + max(match[0].rfind(" "), 0))
+        if match:
+            yield match, image
+        place = match.end() if match else start + 1
+
+
 def _rewrite(text: str, cipher: Feistel) -> tuple[str | None, list[tuple[str, int, int]]]:
     parts, findings, copied_to, growth = [], [], 0, 0
-    for match in _CANDIDATE.finditer(text):
-        image = _KINDS[match.lastgroup][1](match[0], cipher)
-        if image is not None:
-            findings.append((match.lastgroup, match.start() + growth, len(image)))
-            parts += [text[copied_to : match.start()], image]
-            copied_to = match.end()
-            growth += len(image) - len(match[0])
+    for match, image in _valid_values(text, cipher):
+        findings.append((match.lastgroup, match.start() + growth, len(image)))
+        parts += [text[copied_to : match.start()], image]
+        copied_to = match.end()
+        growth += len(image) - len(match[0])
     return "".join([*parts, text[copied_to:]]) if findings else None, findings
 
 
@@ -185,7 +199,8 @@ def pseudonymize(docs: DataFrame, key: bytes, *, reverse: bool = False) -> DataF
 
     Args:
         key: The secret. Whoever has it can restore the values.
-        reverse: Restore the values in texts that were pseudonymized with this key.
+        reverse: Restore the values in texts that were pseudonymized with this key. Where a pseudonym and a
+            number right beside it happen to validate as one value, only its span in ``findings`` restores it.
     """
     cipher = Feistel(key, inverse=reverse)
 
