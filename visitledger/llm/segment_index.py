@@ -106,6 +106,27 @@ def _allocate(lookups: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def deal_into_blocks(searching: DataFrame, indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``outsiders_only`` and ``block`` to both sides of the lists, so that a pair meets in exactly one block.
+
+    Two sets of a list's ``commonest`` class meet in none. Each such set goes to a single block, and only the
+    outsiders are copied to all, so the rows grow in proportion to a crowd and no block holds much of it.
+    """
+
+    def block(alone: str) -> Column:
+        blocks = "if(outsiders_only, search_blocks, index_blocks)"
+        return F.expr(f"explode(if({alone}, array(pmod(hash(node), {blocks})), sequence(0, {blocks} - 1)))")
+
+    searching = searching.withColumn("outsiders_only", F.expr("component = commonest"))
+    indexed = indexed.withColumn(
+        "outsiders_only", F.expr("explode(array_distinct(array(false, component <> commonest)))")
+    )
+    return (
+        searching.withColumn("block", block("outsiders_only")),
+        indexed.withColumn("block", block("NOT outsiders_only")),
+    )
+
+
 class SegmentIndex:
     """The inverted lists of some sets, and the cheapest of them that each set must search.
 
@@ -147,10 +168,11 @@ class SegmentIndex:
             .groupBy(*_LIST)
             .agg(
                 F.max_by("component", F.struct("sets", "component")).alias("commonest"),
-                F.expr(f"int(ceil(sum(sets - searching) / {_BLOCK_SETS})) AS blocks"),
+                F.expr(f"int(ceil(sum(sets - searching) / {_BLOCK_SETS})) AS index_blocks"),
+                F.expr(f"int(ceil(sum(searching) / {_BLOCK_SETS})) AS search_blocks"),
                 F.expr("count(*) > 1 AND sum(searching) > 0 AS mixed"),
             )
-            .where("mixed AND blocks > 0")
+            .where("mixed AND index_blocks > 0")
             .drop("mixed"),
             self._elements,
         )
@@ -167,17 +189,8 @@ class SegmentIndex:
         """
         parties = self._in_mixed_lists(classes)
         sketches = self._visits.select("visit", "size", "parity")
-        searching = (
-            parties.where("searches")
-            .join(sketches, "visit")
-            .withColumn("outsiders_only", F.expr("component = commonest"))
-            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        )
-        indexed = (
-            parties.where("NOT searches")
-            .join(sketches, "visit")
-            .withColumn("outsiders_only", F.expr("explode(array_distinct(array(false, component <> commonest)))"))
-            .withColumn("block", F.expr("pmod(hash(node), blocks)"))
+        searching, indexed = deal_into_blocks(
+            parties.where("searches").join(sketches, "visit"), parties.where("NOT searches").join(sketches, "visit")
         )
         on, carried = [*_LIST, "outsiders_only", "block"], F.struct("node", "component", "size", "parity")
         shared, whole = self._threshold.numerator, self._threshold.denominator
