@@ -27,6 +27,10 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 
+# The lengths of card numbers by first digit: airlines, the large networks, then fuel cards and national networks.
+# They leave out Unix times and ISBNs, of which one in ten has a fitting check digit.
+_CARD_LENGTHS = {"1": range(15, 16)} | dict.fromkeys("23456", range(13, 20)) | dict.fromkeys("789", range(16, 20))
+
 # The values of an octet of an IP address, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -49,7 +53,7 @@ def _luhn_digit(payload: str) -> str:
 def _card(value: str, cipher: Feistel) -> str | None:
     """Keeps the first digit, which names the network, and has a valid check digit."""
     number = _digits(value)
-    if number[0] not in "23456" or _luhn_digit(number[:-1]) != number[-1]:
+    if len(number) not in _CARD_LENGTHS.get(number[0], ()) or _luhn_digit(number[:-1]) != number[-1]:
         return None
     payload = number[0] + cipher.characters(number[1:-1], [DIGITS], "card" + number[0])
     return _laid_out_like(value, payload + _luhn_digit(payload))
