@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.llm.batches import use_small_batches
 from visitledger.llm.curriculum import training_order
 from visitledger.llm.decontamination import decontaminate
 from visitledger.llm.jaccard_join import drop_near_duplicates
@@ -26,11 +27,13 @@ from visitledger.operators.staging import stage_outcome
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages with which the corpus is labelled."""
+    use_small_batches(spark)
     return keep_known_languages(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by four fifths of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -41,6 +44,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and keep ``n_chars`` in step where a text's length changes."""
+    use_small_batches(spark)
     rewritten = pseudonymize(docs.select(F.struct("*").alias("document"), "text"), pseudonym_key(spark))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -9,6 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, with_clutter, write_corpus
 from tests.support import frame, records
+from visitledger.llm.batches import BATCH_BYTES_OPTION, use_small_batches
+from visitledger.session import configured
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
@@ -43,6 +45,15 @@ def test_an_empty_corpus_gives_an_empty_stream(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_batches_are_small_unless_the_session_has_chosen_a_size(spark):
+    with configured(spark, {BATCH_BYTES_OPTION: "32m"}):
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_BYTES_OPTION) == "32m"
+        spark.conf.unset(BATCH_BYTES_OPTION)
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_BYTES_OPTION) == "6m"
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, apply_stage):
     rows = [(doc_id, text, "xx", None, None) for doc_id, text in enumerate(ODD_TEXTS)] * 2 + [(None,) * 5]

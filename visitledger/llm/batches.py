@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,9 +18,21 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times the size of the text, so this bounds a Python worker's memory.
 SLICE_BYTES = 4 << 20
 
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Describer = Callable[[pa.Array], Iterable[tuple]]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 6 MB at a time from now on, unless the session has chosen a size.
+
+    A task holds its batch three times over outside the heap, in buffers that grow by doubling. The option is
+    left set because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, "6m")
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items, each of which exceeds the limit by at most its last item."""
     starts = np.cumsum(sizes, dtype=np.int64) - sizes

@@ -26,6 +26,9 @@ from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage, stage_and_measure, stage_compactly, stage_outcome
 from visitledger.sources.tables import no_rows
 
+# Shingling keeps about ten arrays with an entry for each word, and gains no speed from longer slices.
+_SLICE_BYTES = 1 << 20
+
 
 def _profile(docs: DataFrame, shingle_words: int, bands: Bands) -> DataFrame:
     """Each row's set in brief: its size, its fingerprint and the signatures of its non-empty segments."""
@@ -41,7 +44,7 @@ def _profile(docs: DataFrame, shingle_words: int, bands: Bands) -> DataFrame:
     fields = """n_shingles bigint, fingerprint binary,
         bands array<int>, distances array<int>, signatures array<array<bigint>>"""
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
-    return stage(with_fields(keyed, describe_text(fields, lambda: describe)).drop("text"))
+    return stage(with_fields(keyed, describe_text(fields, lambda: describe, _SLICE_BYTES)).drop("text"))
 
 
 def _contested(profiles: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _load_sets(docs: DataFrame, contested: DataFrame, shingle_words: int, bands:
     fields = "shingles array<bigint>, visits array<struct<away: int, band: int, spare: int, parity: array<bigint>>>"
     wanted = Sieve(contested, ["row_key"]).passed(docs.select(row_key().alias("row_key"), "text"))
     texts = wanted.dropDuplicates(["row_key"]).join(contested, "row_key")
-    return with_fields(texts, describe_text(fields, lambda: describe)).selectExpr(
+    return with_fields(texts, describe_text(fields, lambda: describe, _SLICE_BYTES)).selectExpr(
         "monotonically_increasing_id() AS node",
         "fingerprint",
         "bigint(size(shingles)) AS size",
