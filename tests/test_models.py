@@ -17,7 +17,7 @@ from visitledger.models.classifier import fit_probability
 from visitledger.models.dropout import dropout_risk, worker_dropout_risk
 from visitledger.models.false_reports import false_report_risk, score_reports
 from visitledger.models.forecast import district_volume_forecast, forecast_volume
-from visitledger.models.form_linkage import learned_survey_linkage, link_forms
+from visitledger.models.form_linkage import candidate_reports, learned_survey_linkage, link_forms
 from visitledger.models.segments import segment_workers, worker_segments
 from visitledger.models.targeted_calls import risk_weighted_call_queue
 from visitledger.operators.staging import stage
@@ -101,6 +101,57 @@ def test_a_form_with_a_changed_sender_and_a_misspelled_name_is_linked(spark, dat
     assert len(forms) >= 200 and (forms.linked_id == forms.true_id).mean() >= 0.85
 
 
+def crowded_day(spark, phone: str, size: int = 100) -> DataFrame:
+    # Made up for the test: reports of one day that share the sender, phone, code and both ends of the name.
+    return spark.range(size, numPartitions=2).selectExpr(
+        "format_string('%032d', id) AS message_id",
+        "'999000000001' AS sender_phone",
+        "'999000000002' AS payment_phone",
+        f"'{phone}' AS patient_phone",
+        "'MARIA ' || upper(left(md5(string(id)), 12)) || ' KAMARA' AS patient_name",
+        "'A' AS code",
+        "DATE '2018-09-20' AS service_date",
+        "TIMESTAMP_NTZ '2018-09-20 12:00:00' AS report_time",
+    )
+
+
+def test_misspelled_forms_find_their_reports_on_a_crowded_day(spark):
+    crowd = crowded_day(spark, "0000000000")
+    # The typos and the unrecorded worker number are made up for the test.
+    answers = crowd.withColumn("page_id", F.col("message_id").cast("bigint")).selectExpr(
+        "page_id",
+        "0 AS item_no",
+        "message_id AS messageid",
+        "if(page_id % 3 = 0, '999000000003', sender_phone) AS workerphone",
+        "patient_phone AS patientphone",
+        "overlay(patient_name PLACING 'Q' FROM 2) AS patient",
+        "code",
+        "service_date AS visit_date",
+        "if(page_id < 50, TIMESTAMP_NTZ '2018-09-30', TIMESTAMP_NTZ '2018-10-01') AS submitted_at",
+    )
+    forms = table(link_forms(crowd, answers, datetime(2018, 10, 1)))
+    assert forms.held_out.sum() == 50 and (forms.linked_id == forms.true_id).sum() == 100
+
+    among_more = table(link_forms(crowded_day(spark, "0000000000", 500), answers, datetime(2018, 10, 1)))
+    assert_columns_match(among_more, forms, ["page_id", "item_no"])
+
+
+def test_a_crowded_day_offers_all_its_reports_whatever_the_name(spark, no_broadcast):
+    # The forms are made up for the test.
+    forms = spark.range(2).selectExpr(
+        "id AS page_id",
+        "0 AS item_no",
+        "'999000000003' AS sender_phone",
+        "'none' AS patient_phone",
+        "if(id = 0, NULL, 'UNKNOWN') AS patient_name",
+        "'A' AS code",
+        "DATE '2018-09-21' AS service_date",
+        "TIMESTAMP_NTZ '2018-09-30' AS submitted_at",
+    )
+    candidates = candidate_reports(crowded_day(spark, "none"), forms)
+    assert tuples(candidates.groupBy("page_id").count()) == [(0, 100), (1, 100)]
+
+
 def test_false_report_risk(spark, data_dir, reports):
     scored = table(false_report_risk(spark, data_dir))
     assert_columns_match(scored, defined("denials_to_predict", data_dir), ["message_id"])

@@ -221,6 +221,6 @@ def test_neighbours_are_those_of_the_same_and_the_adjoining_days(spark):
 
     offered = [(1, day, pick) for day, picks in {1: "a", 3: "bc", 5: "d", 9: "efg", 12: "h"}.items() for pick in picks]
     probes = dated([(1, 5, "on a day"), (1, 2, "between"), (2, 5, "alone")], "probe")
-    found = neighbours_by_day(probes, dated(offered, "pick"), on=["key"], day="day", pick="pick", per_day=2)
+    found = neighbours_by_day(probes, dated(offered, "pick"), on=["key"], day="day", pick="pick")
     picks = found.groupBy("probe").agg(F.array_join(F.sort_array(F.collect_list("pick")), ""))
-    assert tuples(picks) == [("between", "abc"), ("on a day", "bcdef")]
+    assert tuples(picks) == [("between", "abc"), ("on a day", "bcdefg")]

@@ -46,10 +46,6 @@ _FEATURES = (
     "ln(1 + abs(datediff(submitted_at, report.report_time)))",
 )
 
-# A way of agreeing that fits more reports of one day than this, as a placeholder phone does, tells nothing.
-# The stricter ways decide there.
-_TELLING_REPORTS = 32
-
 _LEAST_CONFIDENCE = 0.1
 
 
@@ -75,7 +71,6 @@ def candidate_reports(reports: DataFrame, forms: DataFrame) -> DataFrame:
         on=["block"],
         day="service_date",
         pick="message_id",
-        per_day=_TELLING_REPORTS,
     )
     pairs = stage(nearest.select(*FORM_KEY, "message_id").dropna().distinct())
     details = reports.select("message_id", F.struct(*VISIT, "payment_phone", "report_time").alias("report"))
@@ -100,8 +95,10 @@ def link_forms(reports: DataFrame, answers: DataFrame, hold_out_from: datetime)
             *(f"{feature} AS {name}" for name, feature in features.items()),
         )
     )
+    # Candidates that agree with a form in just the same way are one example, or a crowded day would rule the fit.
+    examples = stage(pairs.dropna(subset="is_match").select(*FORM_KEY, "is_match", *features).distinct())
     best = (
-        pairs.withColumn("confidence", fit_probability(pairs, "is_match", list(features)))
+        pairs.withColumn("confidence", fit_probability(examples, "is_match", list(features)))
         .where(F.col("confidence") >= _LEAST_CONFIDENCE)
         .groupBy(*FORM_KEY)
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitledger.operators.joins import lookup
+from visitledger.operators.staging import stage
 
 
 def nearest_by_day(
@@ -50,25 +51,28 @@ def nearest_by_day(
     return lookup(probes, nearest, [*on, day], nulls_match=True)
 
 
-def neighbours_by_day(
-    probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str, per_day: int
-) -> DataFrame:
+def neighbours_by_day(probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str) -> DataFrame:
     """Each probe once per ``pick`` of its keys on its own day and on the nearest such day before and after it.
 
-    A key that has more than ``per_day`` candidates on one day offers only the least so many, so that a hot key
-    is never expanded into all pairs. Probes without a candidate are left out.
+    Probes without a candidate are left out.
+
+    The days are chosen on a timeline of one row per key and day, and their candidates are joined afterwards.
+    A crowded day is thus spread over the tasks and never gathered in one row.
     """
-    turn = F.row_number().over(Window.partitionBy(*on, day).orderBy(pick))
-    offered = lookup(candidates.select(*on, day, pick), probes.select(*on).distinct(), on, "left_semi")
+    known = candidates.select(*on, day, pick).dropna(subset=pick)
+    offered = stage(lookup(known, probes.select(*on).distinct(), on, "left_semi").distinct())
     timeline = (
-        offered.withColumn("_turn", turn)
-        .where(F.col("_turn") <= per_day)
+        offered.selectExpr(*on, day, "true AS _offered")
         .unionByName(probes.selectExpr(*on, day, "true AS _asked"), allowMissingColumns=True)
         .groupBy(*on, day)
-        .agg(F.when(F.count(pick) > 0, F.collect_set(pick)).alias("_own"), F.bool_or("_asked").alias("_asked"))
+        .agg(F.bool_or("_offered").alias("_offered"), F.bool_or("_asked").alias("_asked"))
     )
+    # The struct tells a day that is unknown from one that offers nothing.
+    own = F.expr(f"if(_offered, struct({day} AS _day), NULL)")
     passed = Window.partitionBy(*on).rowsBetween(Window.unboundedPreceding, -1)
-    sides = [F.last("_own", ignorenulls=True).over(passed.orderBy(order)) for order in (F.asc(day), F.desc(day))]
-    nearby = timeline.withColumn("_picks", F.flatten(F.array_compact(F.array("_own", *sides)))).where("_asked")
-    found = lookup(probes, nearby.select(*on, day, "_picks"), [*on, day], nulls_match=True)
-    return found.withColumn(pick, F.explode("_picks")).drop("_picks")
+    sides = [F.last(own, ignorenulls=True).over(passed.orderBy(order)) for order in (F.asc(day), F.desc(day))]
+    nearby = timeline.withColumn("_days", F.array_compact(F.array(own, *sides))).where("_asked")
+    found = lookup(probes, nearby.select(*on, day, "_days"), [*on, day], nulls_match=True)
+    wanted = stage(found.select("*", F.inline("_days")).drop("_days"))
+    paired = lookup(offered.withColumnRenamed(day, "_day"), wanted, [*on, "_day"], "inner", nulls_match=True)
+    return paired.select(*probes.columns, pick)
