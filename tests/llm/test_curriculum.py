@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from random import Random
 
 import numpy as np
@@ -48,3 +49,12 @@ def test_odd_rows_and_schedules(spark):
     taken = [(1, 6), (1, 6), (2, 0), (3, 0), (4, 0), (5, 0), (None, 270_000)]
     assert tuples(plan.select("doc_id", "taken", "draw", "cell")) == [(*row, "clutter", "clutter") for row in taken]
     assert [use["epoch"] for use in records(training_order(plan))] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_planning_shuffles_the_texts_once(spark, capsys):
+    docs = frame(spark, [(1, "a b", ""), (2, "c", None)], DOCS)
+    plan = plan_curriculum(docs, frame(spark, [("", [1]), (None, [1])], SCHEDULES))
+    plan.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*column_1#", capsys.readouterr().out)) == 1
+    assert tuples(plan.select("doc_id", "source_size")) == [(1, 2), (2, 1)]

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from tests.support import tuples
-from visitledger.llm.segment_index import deal_into_blocks
+from visitledger.llm.segment_index import deal_into_blocks, pool_lists
 
 
 def test_a_crowd_meets_each_outsider_once_without_being_copied(spark):
@@ -19,3 +19,20 @@ def test_a_crowd_meets_each_outsider_once_without_being_copied(spark):
     expected = [(outsider, other) for outsider in outsiders for other in (*outsiders, *crowd)]
     expected += [(member, outsider) for member in crowd for outsider in outsiders]
     assert sorted(tuples(met)) == sorted(expected)
+
+
+def pooled(spark, membership: str):
+    """Of 40 lists, those that ``membership`` gives to each of 40 outsiders and of a class of 400 sets."""
+    sets = spark.range(440).selectExpr("2 * id AS visit", "id AS node", "least(id, 40) AS component")
+    lists = spark.range(40).selectExpr("id AS signature", "true AS whole", "explode(array(true, false)) AS searches")
+    return pool_lists(sets.crossJoin(lists).where(membership), sets.selectExpr("visit", "7 AS band"), 0)
+
+
+def test_a_crowd_meets_its_outsiders_in_one_list_however_many_they_share(spark):
+    parties = pooled(spark, "node % 40 <> signature")
+    assert [size for *_, size in tuples(parties.groupBy("signature", "searches").count())] == [440, 440]
+
+
+def test_lists_stay_apart_where_merging_would_add_pairs(spark):
+    parties = pooled(spark, "node % 40 = signature")
+    assert tuples(parties.groupBy("signature").count()) == [(signature, 22) for signature in range(40)]

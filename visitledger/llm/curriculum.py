@@ -109,8 +109,8 @@ def plan_curriculum(
     sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     sources = _set_targets(join_matching_nulls(sizes, _integrate(schedules), ["source"], "left"), volume, max_epochs)
 
-    # As one struct the key may hold a null source, and the join and the window share a single shuffle.
-    cell = F.struct("source", "slice")
+    # As one text the key is never null and has one type on both sides, so the join and the window share a shuffle.
+    cell = F.concat_ws("/", "slice", "source")
     offsets = slices.withColumn("slice_start", _sum_before("slice_size", within="source", order="slice"))
     cells = join_matching_nulls(offsets, sources, ["source"], "inner").withColumn("cell", cell).drop("source", "slice")
     placed = drawn.withColumn("cell", cell).withColumn("start", _sum_before("size", within="cell", order="draw"))

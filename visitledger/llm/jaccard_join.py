@@ -147,14 +147,28 @@ class JaccardJoin:
             .where(f"{self._threshold.denominator} * shared >= {self._threshold.numerator} * together")
         )
 
+    def _pivot_links(self) -> DataFrame:
+        """Links that connect each set with all of its pivots that are similar to it.
+
+        A set has ever more pivots as its crowd grows. It is first compared with the one that leads most of its
+        lists, and then only with those that have not joined the same leader.
+        """
+        candidates = stage_compactly(self._index.pivot_candidates(), self._elements)
+        likeliest = candidates.groupBy("node").agg(F.expr("max_by(other, struct(lists, other)) AS other"))
+        led = stage_compactly(self._verify(likeliest).select("node", "other"), self._elements)
+        untried = candidates.join(led.toDF("node", "leader"), "node", "left").where("NOT leader <=> other")
+        apart = lookup(untried, led.toDF("other", "other_leader"), ["other"], measure=False).where(
+            "coalesce(leader, node) <> coalesce(other_leader, other)"
+        )
+        return led.union(self._verify(apart.select("node", "other")).select("node", "other"))
+
     def _classes(self) -> DataFrame:
         """The ``component`` of each contested ``fingerprint``.
 
         Links to pivots gather each crowd of near copies in linear work. Only pairs across the classes found
         in that way remain to be tried, since no other link could change a component.
         """
-        to_pivots = self._verify(self._index.pivot_candidates()).select("node", "other")
-        crowds = connected_components(to_pivots, self._elements)
+        crowds = connected_components(self._pivot_links(), self._elements)
         across = self._verify(self._index.remaining_candidates(crowds)).select("node", "other")
         classes = connected_components(crowds.union(across), self._elements)
         labelled = self._sets.join(classes, "node", "left")
@@ -201,13 +215,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """The documents, unchanged, with one row left of each component: that with the least ``doc_id``.
 
     Of rows equal in id and text, any one stays. Rows without words are linked to nothing, and all stay. Only
-    documents that may be in a group are shuffled.
+    documents that may be in a group, and may yet stay, are shuffled.
     """
     key = spare_name(docs, "row_key")
     grouped = near_duplicate_components(docs, shingle_words, threshold).where("component_size > 1")
     in_groups = stage(grouped.groupBy(F.col("row_key").alias(key)).agg(F.expr("bool_or(row_key = first_row) AS stays")))
     sieve, keyed = Sieve(in_groups, [key]), docs.withColumn(key, row_key())
     doubtful = stage(sieve.passed(keyed))
-    single = doubtful.join(in_groups.select(key), key, "left_anti")
-    firsts = doubtful.dropDuplicates([key]).join(in_groups.where("stays").select(key), key, "left_semi")
+    staying = stage(doubtful.select(key).distinct().join(in_groups.where("NOT stays"), key, "left_anti"))
+    likely = Sieve(staying, [key]).passed(doubtful)
+    single = likely.join(in_groups.select(key), key, "left_anti")
+    firsts = likely.dropDuplicates([key]).join(in_groups.where("stays").select(key), key, "left_semi")
     return sieve.stopped(keyed).unionByName(single).unionByName(firsts).drop(key)

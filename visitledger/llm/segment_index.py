@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from visitledger.llm.batches import releasing, spans
 from visitledger.llm.shingles import Bands
+from visitledger.operators.joins import shuffle_tasks
 from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage, stage_compactly
 
 _LIST = ["signature", "whole"]
+_PARTY = ["visit", "node", "component", "searches"]
 
 # Python makes the postings of about this many elements at a time.
 _SLICE_ELEMENTS = 250_000
 
-# A longer inverted list is searched in blocks of about this many sets, by several tasks.
+# A longer inverted list is searched in blocks of about this many sets, but in no more blocks than there are tasks.
 _BLOCK_SETS = 256
 
 
@@ -106,6 +108,53 @@ def _allocate(lookups: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def _mixed_lists(parties: DataFrame, key: list[str]) -> DataFrame:
+    """The lists where several classes meet, each with its ``commonest`` class and the ``pairs`` to try in it."""
+    return (
+        parties.groupBy(*key, "component")
+        .agg(F.count("*").alias("sets"), F.count_if("searches").alias("searchers"))
+        .groupBy(*key)
+        .agg(
+            F.expr("max(struct(sets, component, searchers)) AS crowd"),
+            F.expr("sum(searchers) AS searching"),
+            F.expr("sum(sets - searchers) AS indexed"),
+        )
+        .withColumns(
+            {
+                "commonest": F.col("crowd.component"),
+                "outsiders": F.expr("searching + indexed - crowd.sets"),
+                "pairs": F.expr("searching * indexed - crowd.searchers * (crowd.sets - crowd.searchers)"),
+            }
+        )
+        .where("pairs > 0")
+        .drop("crowd")
+    )
+
+
+def pool_lists(parties: DataFrame, bands: DataFrame, elements: int) -> DataFrame:
+    """The parties of the mixed lists, with the ``commonest`` class and the ``searching`` and ``indexed`` sets of each.
+
+    A crowd of near copies meets the same outsiders in dozens of lists. So the lists with one commonest class and
+    a like number of outsiders are merged into one per band, wherever that leaves fewer pairs to try. Two sets that
+    shared a list still do.
+
+    Args:
+        parties: A staged row for each set that ``searches`` or fills a list.
+        bands: The ``band`` of each ``visit``.
+    """
+    pool = F.expr("xxhash64(commonest, int(log(16, outsiders)))")
+    lists = stage_compactly(_mixed_lists(parties, _LIST).withColumn("pool", pool), elements)
+    in_pools = parties.join(lists, _LIST).select("pool", *_PARTY).distinct().join(bands, "visit")
+    pooled = stage_compactly(
+        in_pools.selectExpr("pool", *_PARTY, "xxhash64(pool, band) AS signature", "true AS whole"), elements
+    )
+    merged = _mixed_lists(pooled, ["pool", *_LIST]).withColumn("merged", F.lit(True))
+    saved = F.sum(F.expr("if(merged, -pairs, pairs)")).over(Window.partitionBy("pool"))
+    either = lists.withColumn("merged", F.lit(False)).unionByName(merged).withColumn("saved", saved)
+    chosen = either.where("merged = (saved > 0)").select(*_LIST, "commonest", "searching", "indexed")
+    return stage_compactly(parties.unionByName(pooled.drop("pool")).join(chosen, _LIST), elements)
+
+
 def deal_into_blocks(searching: DataFrame, indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add ``outsiders_only`` and ``block`` to both sides of the lists, so that a pair meets in exactly one block.
 
@@ -148,8 +197,12 @@ class SegmentIndex:
         self._searches = stage_compactly(_allocate(_lookups(self._postings, elements), self._visits), elements)
 
     def pivot_candidates(self) -> DataFrame:
-        """Pairs of ``node`` and ``other``: each set with the pivot of each list that it searches."""
-        return self._searches.selectExpr("visit DIV 2 AS node", "pivot AS other").where("node <> other").distinct()
+        """Pairs of ``node`` and ``other``: each set with the pivot of each list that it searches.
+
+        ``lists`` counts those of the set's lists that have this pivot.
+        """
+        pairs = self._searches.selectExpr("visit DIV 2 AS node", "pivot AS other").where("node <> other")
+        return pairs.groupBy("node", "other").agg(F.count("*").alias("lists"))
 
     def _in_mixed_lists(self, classes: DataFrame) -> DataFrame:
         """The sets that search or fill a list where several classes meet, with the list's commonest class."""
@@ -162,21 +215,11 @@ class SegmentIndex:
             .withColumn("component", F.coalesce("component", "node")),
             self._elements,
         )
-        mixed = stage_compactly(
-            parties.groupBy(*_LIST, "component")
-            .agg(F.count("*").alias("sets"), F.count_if("searches").alias("searching"))
-            .groupBy(*_LIST)
-            .agg(
-                F.max_by("component", F.struct("sets", "component")).alias("commonest"),
-                F.expr(f"int(ceil(sum(sets - searching) / {_BLOCK_SETS})) AS index_blocks"),
-                F.expr(f"int(ceil(sum(searching) / {_BLOCK_SETS})) AS search_blocks"),
-                F.expr("count(*) > 1 AND sum(searching) > 0 AS mixed"),
-            )
-            .where("mixed AND index_blocks > 0")
-            .drop("mixed"),
-            self._elements,
-        )
-        return stage_compactly(parties.join(mixed, _LIST), self._elements)
+        blocks = {
+            name: F.expr(f"int(least(ceil({sets} / {_BLOCK_SETS}), {shuffle_tasks(parties)}))")
+            for name, sets in (("index_blocks", "indexed"), ("search_blocks", "searching"))
+        }
+        return pool_lists(parties, self._visits.select("visit", "band"), self._elements).withColumns(blocks)
 
     def remaining_candidates(self, classes: DataFrame) -> DataFrame:
         """All pairs of ``node`` and ``other`` that may be similar and are not yet in one class.
