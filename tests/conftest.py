@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -35,3 +39,17 @@ def no_broadcast(spark):
     """Makes every join take the path that it takes on large tables."""
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[SimpleNamespace]:
+    """The ``rows``, ``columns`` and input files (``sources``) of every table that Spark writes during the test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        rows = ds.dataset(path).count_rows()
+        tables.append(SimpleNamespace(rows=rows, columns=writer._df.columns, sources=writer._df.inputFiles()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables

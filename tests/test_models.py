@@ -152,6 +152,24 @@ def test_a_crowded_day_offers_all_its_reports_whatever_the_name(spark, no_broadc
     assert tuples(candidates.groupBy("page_id").count()) == [(0, 100), (1, 100)]
 
 
+def test_the_pairs_of_a_crowded_day_are_scored_without_being_stored(spark, no_broadcast, written):
+    crowd = crowded_day(spark, "none", 200)
+    # The forms are made up for the test, one for each report.
+    answers = crowd.selectExpr(
+        "bigint(message_id) AS page_id",
+        "0 AS item_no",
+        "message_id AS messageid",
+        "sender_phone AS workerphone",
+        "patient_phone AS patientphone",
+        "patient_name AS patient",
+        "code",
+        "service_date AS visit_date",
+        "TIMESTAMP_NTZ '2018-09-30' AS submitted_at",
+    )
+    assert link_forms(crowd, answers, datetime(2018, 10, 1)).where("linked_id = true_id").count() == 200
+    assert sum(stored.rows for stored in written) < 200 * 200 / 2
+
+
 def test_false_report_risk(spark, data_dir, reports):
     scored = table(false_report_risk(spark, data_dir))
     assert_columns_match(scored, defined("denials_to_predict", data_dir), ["message_id"])

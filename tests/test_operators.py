@@ -214,6 +214,13 @@ def test_a_sieve_passes_every_partner_and_few_others(spark):
     assert partners == 10_000 and passed < 10_100 and sieve.stopped(rows).count() == 100_000 - passed
 
 
+def test_a_widened_sieve_passes_every_partner_and_few_others(spark):
+    rows = spark.range(100_000)
+    sieve = Sieve(rows.where("id % 10 = 0"), ["id"], expected_keys=20_000_000)
+    partners, passed = sieve.passed(rows).selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+    assert partners == 10_000 and passed < 10_100
+
+
 def test_neighbours_are_those_of_the_same_and_the_adjoining_days(spark):
     def dated(rows: list[tuple], name: str):
         listed = frame(spark, rows, f"key int, day int, {name} string")

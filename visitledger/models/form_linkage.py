@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from visitledger.functions.identity import name_key, phone_key
 from visitledger.functions.times import moment
 from visitledger.models.classifier import fit_probability
-from visitledger.operators.joins import lookup
 from visitledger.operators.nearest import neighbours_by_day
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme
@@ -63,40 +62,49 @@ def _blocked(rows: DataFrame, numbers: str, day: str, *columns: str) -> DataFram
     return keyed.selectExpr(*columns, f"{day} AS service_date", f"explode(array({blocks})) AS block")
 
 
+def _numbered(reports: DataFrame) -> DataFrame:
+    """The reports, staged with a ``report_no`` that is far lighter to shuffle than their id."""
+    if "report_no" in reports.columns:
+        return reports
+    linkable = reports.select("message_id", *VISIT, "payment_phone", "report_time")
+    return stage(linkable.withColumn("report_no", F.monotonically_increasing_id()))
+
+
 def candidate_reports(reports: DataFrame, forms: DataFrame) -> DataFrame:
-    """The forms once per candidate, whose fields are in ``report``."""
+    """The forms beside each candidate, whose fields are in ``report``. One found in several ways may repeat."""
+    reports = _numbered(reports).dropna(subset="message_id")
+    report = F.struct(*VISIT, "payment_phone", "report_time").alias("report")
     nearest = neighbours_by_day(
         stage(_blocked(forms, "sender_phone", "coalesce(service_date, date(submitted_at))", *FORM_KEY)),
-        _blocked(reports, "sender_phone, payment_phone", "service_date", "message_id"),
+        _blocked(reports, "sender_phone, payment_phone", "service_date", "report_no"),
         on=["block"],
         day="service_date",
-        pick="message_id",
-    )
-    pairs = stage(nearest.select(*FORM_KEY, "message_id").dropna().distinct())
-    details = reports.select("message_id", F.struct(*VISIT, "payment_phone", "report_time").alias("report"))
-    return (
-        lookup(pairs, details, ["message_id"], "inner")
-        .join(forms, list(FORM_KEY))
-        .withColumn("same_phone_key", phone_key(F.col("patient_phone")) == phone_key(F.col("report.patient_phone")))
+        pick="report_no",
+        askers=forms,
+        details=reports.select("report_no", "message_id", report),
     )
+    same_phone_key = phone_key(F.col("patient_phone")) == phone_key(F.col("report.patient_phone"))
+    return nearest.drop("report_no").withColumn("same_phone_key", same_phone_key)
 
 
 def link_forms(reports: DataFrame, answers: DataFrame, hold_out_from: datetime) -> DataFrame:
     """Each answer's most likely report. Forms submitted from ``hold_out_from`` on are kept for testing."""
+    reports = _numbered(reports)
     held_out = F.isnotnull("quoted_id") & (F.col("submitted_at") >= moment(hold_out_from)).eqNullSafe(True)
     forms = stage(in_report_terms(with_quoted_ids(reports, answers)).withColumn("held_out", held_out))
     features = {f"feature{number}": feature for number, feature in enumerate(_FEATURES)}
-    pairs = stage(
-        candidate_reports(reports, forms).selectExpr(
-            *FORM_KEY,
-            "message_id",
-            "if(held_out, NULL, message_id = quoted_id) AS is_match",
-            " + ".join(f"int(NOT {field} <=> report.{field})" for field in VISIT) + " AS differences",
-            *(f"{feature} AS {name}" for name, feature in features.items()),
-        )
+    compared = candidate_reports(reports, forms).selectExpr(
+        *FORM_KEY,
+        "message_id",
+        "if(held_out, NULL, message_id = quoted_id) AS is_match",
+        " + ".join(f"int(NOT {field} <=> report.{field})" for field in VISIT) + " AS differences",
+        *(f"{feature} AS {name}" for name, feature in features.items()),
     )
     # Candidates that agree with a form in just the same way are one example, or a crowded day would rule the fit.
-    examples = stage(pairs.dropna(subset="is_match").select(*FORM_KEY, "is_match", *features).distinct())
+    # They also score alike, so only the one with the least id can win.
+    alike = compared.groupBy(*FORM_KEY, "is_match", "differences", *features)
+    pairs = stage(alike.agg(F.min("message_id").alias("message_id")))
+    examples = pairs.dropna(subset="is_match")
     best = (
         pairs.withColumn("confidence", fit_probability(examples, "is_match", list(features)))
         .where(F.col("confidence") >= _LEAST_CONFIDENCE)
@@ -117,5 +125,4 @@ def learned_survey_linkage(
 ) -> DataFrame:
     """Links every answer to a report without reading its id, beside the true id where the form has one."""
     reports = Programme(spark, data_dir).reports(patients=True)
-    linkable = stage(reports.select("message_id", *VISIT, "payment_phone", "report_time"))
-    return link_forms(linkable, clean_survey(spark, data_dir, settings), hold_out_from)
+    return link_forms(reports, clean_survey(spark, data_dir, settings), hold_out_from)

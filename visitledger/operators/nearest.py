@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitledger.operators.joins import lookup
+from visitledger.operators.joins import Lookup, lookup
+from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage
 
 
@@ -51,28 +52,87 @@ def nearest_by_day(
     return lookup(probes, nearest, [*on, day], nulls_match=True)
 
 
-def neighbours_by_day(probes: DataFrame, candidates: DataFrame, *, on: Sequence[str], day: str, pick: str) -> DataFrame:
-    """Each probe once per ``pick`` of its keys on its own day and on the nearest such day before and after it.
-
-    Probes without a candidate are left out.
+def _timeline(probes: DataFrame, offered: DataFrame, on: Sequence[str], day: str, pick: str) -> DataFrame:
+    """Per key and day, the ``_least`` and ``_greatest`` pick and whether a probe ``_asked``, partitioned by key.
 
-    The days are chosen on a timeline of one row per key and day, and their candidates are joined afterwards.
-    A crowded day is thus spread over the tasks and never gathered in one row.
+    Hot keys are reduced to their days before they meet in one task. All others are shuffled only once.
     """
-    known = candidates.select(*on, day, pick).dropna(subset=pick)
-    offered = stage(lookup(known, probes.select(*on).distinct(), on, "left_semi").distinct())
-    timeline = (
-        offered.selectExpr(*on, day, "true AS _offered")
-        .unionByName(probes.selectExpr(*on, day, "true AS _asked"), allowMissingColumns=True)
-        .groupBy(*on, day)
-        .agg(F.bool_or("_offered").alias("_offered"), F.bool_or("_asked").alias("_asked"))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        merged = ("min(_least) AS _least", "max(_greatest) AS _greatest", "bool_or(_asked) AS _asked")
+        return rows.groupBy(*on, day).agg(*map(F.expr, merged))
+
+    entries = offered.selectExpr(*on, day, f"{pick} AS _least", f"{pick} AS _greatest").unionByName(
+        probes.selectExpr(*on, day, "true AS _asked"), allowMissingColumns=True
     )
+    hot = Lookup(entries, on).is_hot()
+    return by_day(entries.where(~hot).unionByName(by_day(entries.where(hot))).repartition(*on))
+
+
+def _nearby_days(probes: DataFrame, timeline: DataFrame, on: Sequence[str], day: str, pick: str) -> DataFrame:
+    """Each probe once for its own day and for the nearest on either side, as far as these have picks.
+
+    A day is given by its only ``pick``, or else as a ``_crowd``: a struct of the keys and the day.
+    """
+    only, crowded_day = "if(_least = _greatest, _least, NULL)", f"if(_least = _greatest, NULL, {day})"
     # The struct tells a day that is unknown from one that offers nothing.
-    own = F.expr(f"if(_offered, struct({day} AS _day), NULL)")
+    own = F.expr(f"if(_least IS NULL, NULL, struct({only} AS {pick}, {crowded_day} AS _day))")
     passed = Window.partitionBy(*on).rowsBetween(Window.unboundedPreceding, -1)
-    sides = [F.last(own, ignorenulls=True).over(passed.orderBy(order)) for order in (F.asc(day), F.desc(day))]
-    nearby = timeline.withColumn("_days", F.array_compact(F.array(own, *sides))).where("_asked")
-    found = lookup(probes, nearby.select(*on, day, "_days"), [*on, day], nulls_match=True)
-    wanted = stage(found.select("*", F.inline("_days")).drop("_days"))
-    paired = lookup(offered.withColumnRenamed(day, "_day"), wanted, [*on, "_day"], "inner", nulls_match=True)
-    return paired.select(*probes.columns, pick)
+    sides = [F.last("_own", ignorenulls=True).over(passed.orderBy(order)) for order in (F.asc(day), F.desc(day))]
+    nearby = timeline.withColumn("_own", own).withColumn("_days", F.array_compact(F.array("_own", *sides)))
+    asked = nearby.where("_asked AND size(_days) > 0").select(*on, day, "_days")
+    found = lookup(probes, asked, [*on, day], "inner", nulls_match=True, measure=False)
+    crowd = F.when(F.isnull(pick), F.struct(*on, "_day")).alias("_crowd")
+    return found.select("*", F.inline("_days")).select(*probes.columns, pick, crowd)
+
+
+def _members(crowds: DataFrame, offered: DataFrame, on: Sequence[str], day: str, pick: str) -> DataFrame:
+    """Each ``_crowd`` once per ``pick`` in it."""
+    placed = offered.select(F.struct(*on, F.col(day).alias("_day")).alias("_crowd"), pick)
+    named = stage(crowds.select("_crowd").distinct())
+    likely = Sieve(named, ["_crowd"]).passed(placed)
+    return stage(Lookup(placed, ["_crowd"], spread_by=pick).join(likely, named, "left_semi").distinct())
+
+
+def _described(stored: DataFrame, descriptions: DataFrame | None, on: list[str]) -> DataFrame:
+    """Stored rows joined to their descriptions, of which only those that may be needed are shuffled."""
+    if descriptions is None:
+        return stored
+    return stored.join(Sieve(stored, on, stored.count()).passed(descriptions), on)
+
+
+def neighbours_by_day(
+    probes: DataFrame,
+    candidates: DataFrame,
+    *,
+    on: Sequence[str],
+    day: str,
+    pick: str,
+    askers: DataFrame | None = None,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Each probe once per ``pick`` of its keys on its own day and on the nearest such day before and after it.
+
+    Probes without a candidate are left out. They should be staged, with keys of the same types as the candidates'.
+
+    The days are chosen on a timeline of one row per key and day, and their candidates are joined last of all.
+    A crowded day is thus spread over the tasks, and its pairs are neither stored nor shuffled.
+
+    Args:
+        askers: Rows to return in place of the probes, which name them by their further columns. An asker gets
+            a pick that is alone on its day once, and one that is not once per key that leads to it.
+        details: Further columns to return for each ``pick``.
+    """
+    known = candidates.select(*on, day, pick).dropna(subset=[*on, pick])
+    offered = stage(Sieve(probes, on, probes.count()).passed(known))
+    wanted = _nearby_days(probes, _timeline(probes, offered, on, day, pick), on, day, pick)
+    naming = [name for name in probes.columns if name not in (*on, day)]
+    wanted = stage(wanted if askers is None else wanted.select(*naming, pick, "_crowd").distinct())
+
+    singles, crowds = wanted.dropna(subset=pick).drop("_crowd"), wanted.where(F.isnull(pick)).drop(pick)
+    alone = _described(_described(singles, details, [pick]), askers, naming)
+    members = _members(crowds, offered, on, day, pick)
+    in_crowds = Lookup(members, ["_crowd"], spread_by=pick).join(
+        _described(members, details, [pick]), _described(crowds, askers, naming), "inner", measure=False
+    )
+    return alone.unionByName(in_crowds.drop("_crowd"))

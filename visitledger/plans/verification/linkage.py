@@ -92,7 +92,10 @@ def unmatched_answers(reports: DataFrame, answers: DataFrame) -> DataFrame:
 def with_quoted_ids(reports: DataFrame, answers: DataFrame) -> DataFrame:
     """Add ``quoted_id``: the id that a form carries, provided that a report has it."""
     ids = reports.selectExpr("message_id AS messageid", "message_id AS quoted_id")
-    return lookup(stage(answers), ids, ["messageid"], measure=False)
+    forms = stage(answers)
+    if not fits_broadcast(ids):
+        ids = Sieve(forms, ["messageid"]).passed(ids)
+    return lookup(forms, ids, ["messageid"], measure=False)
 
 
 def verdicts(reports: DataFrame, answers: DataFrame) -> DataFrame:
