@@ -6,6 +6,7 @@ import pytest
 
 from tests.small_programme import event, id_of, programme, visit
 from tests.support import tuples
+from visitledger.jobs.report_store import incremental_enrichment
 from visitledger.plans.reports.enrichment import Programme
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -17,3 +18,10 @@ def test_only_an_exactly_quoted_id_flags_a_whole_report(spark, tmp_path):
     data_dir = programme(tmp_path, raw_messages=[ada, ada, ben], call_events=[event("called", ada), *misquoted])
     reports = Programme(spark, data_dir).reports(patients=True, calls=True)
     assert tuples(reports.select("called", "message_id")) == [(False, id_of(ben)), (True, id_of(ada))]
+
+
+def test_reports_that_an_update_leaves_alone_are_written_once(spark, tmp_path, written):
+    old, new = [visit(f"P{number}", "2018-03-05") for number in range(50)], visit("NEW", "2018-11-25")
+    changes = incremental_enrichment(spark, programme(tmp_path, raw_messages=[*old, new]))
+    assert tuples(changes.select("message_id", "action")) == [(id_of(new), "inserted")]
+    assert [table.rows for table in written if table.rows > 10] == [50]

@@ -11,10 +11,11 @@ from visitledger.folders import output_path
 from visitledger.functions.columns import labels_where
 from visitledger.functions.times import moment
 from visitledger.operators.joins import Lookup
+from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage
-from visitledger.plans.calls.events import CALL_FLAGS, attach_call_flags, fold_events
-from visitledger.plans.intake.messages import MESSAGE_FIELDS, keep_earliest, normalize
-from visitledger.plans.reports.enrichment import ENRICHED_COLUMNS, attribute, by_sending_number, flag_after_endline
+from visitledger.plans.calls.events import CALL_FLAGS, fold_events
+from visitledger.plans.intake.messages import MESSAGE_FIELDS, normalize
+from visitledger.plans.reports.enrichment import ENRICHED_COLUMNS, by_sending_number, flag_after_endline, whole_reports
 from visitledger.plans.workers.sheets import Sheets
 from visitledger.sinks.keyed_table import KeyedTable
 from visitledger.sources.schemas import MESSAGE
@@ -49,14 +50,21 @@ class ReportStore:
             flagged = self._update_flags(call_events, version)
             senders = stage(by_sending_number(sheets.directory, sheets.crosswalk).select(self._senders.columns))
             reattributed = self._reattributed(senders, version)
-            ids = stage(arrived.select("message_id").union(flagged).union(reattributed).distinct())
+            old, flags = self._stored(arrived.select("message_id").union(flagged).union(reattributed), version)
 
-            old = stage(self.reports.read(before=version, matching=ids))
-            messages = keep_earliest(old.select("message_id", *MESSAGE_FIELDS).unionByName(arrived))
-            with_flags = stage(attach_call_flags(messages, self._flags.read(matching=ids)))
-            self.reports.upsert(_differing(old, flag_after_endline(attribute(with_flags, senders))), version)
+            submissions = old.select("message_id", *MESSAGE_FIELDS).unionByName(arrived)
+            by_sender = Lookup(submissions, ["sender_phone"], spread_by="message_id")
+            new = flag_after_endline(whole_reports(submissions, flags, senders, by_sender))
+            self.reports.upsert(_differing(old, new), version)
         return self.reports.changes(version)
 
+    def _stored(self, affected: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """The stored reports and the flags that the affected ids need. A first load has no reports to look up."""
+        if self.reports.latest_version() is None:
+            return self.reports.read(), self._flags.read()
+        ids = stage(affected.distinct())
+        return stage(self.reports.read(before=version, matching=ids)), self._flags.read(matching=ids)
+
     def _update_flags(self, call_events: DataFrame, version: int) -> DataFrame:
         """Fold the events into the stored flags, and return the ids that they name."""
         arrived = stage(fold_events(call_events))
@@ -69,9 +77,10 @@ class ReportStore:
         """Store the workers, and return the ids of the reports whose sender's entry has changed."""
         before = self._senders.read(before=version)
         self._senders.replace(before, senders, version)
-        changed = before.exceptAll(senders).union(senders.exceptAll(before)).select("sender_phone").distinct()
+        changed = stage(before.exceptAll(senders).union(senders.exceptAll(before)).select("sender_phone").distinct())
         stored = self.reports.read(before=version).select("message_id", "sender_phone")
-        return Lookup(stored, ["sender_phone"]).join(stored, changed, "left_semi").select("message_id")
+        likely = Sieve(changed, ["sender_phone"]).passed(stored)
+        return Lookup(stored, ["sender_phone"]).join(likely, changed, "left_semi").select("message_id")
 
 
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class KeyedTable:
         rows = self._commits.read([segment.entry for segment in parts])
         if since is not None:
             rows = rows.where((F.col(DAY) >= F.to_date(since)) & (F.col(self._time) >= since))
-        if matching is not None:
+        if matching is not None and parts:
             rows = self._matching(rows, matching)
         if len(parts) > 1:
             rows = self._newest(rows)
