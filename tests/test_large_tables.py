@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tests.small_programme import event, id_of, programme, visit
 from tests.support import tuples
+from visitledger.jobs.callcenter import call_center_day
 from visitledger.jobs.report_store import incremental_enrichment
 from visitledger.plans.reports.enrichment import Programme
 
@@ -25,3 +28,15 @@ def test_reports_that_an_update_leaves_alone_are_written_once(spark, tmp_path, w
     changes = incremental_enrichment(spark, programme(tmp_path, raw_messages=[*old, new]))
     assert tuples(changes.select("message_id", "action")) == [(id_of(new), "inserted")]
     assert [table.rows for table in written if table.rows > 10] == [50]
+
+
+def test_a_day_of_refreshes_attributes_the_history_once_and_knows_a_late_resend(spark, tmp_path, written):
+    recent = [visit(f"P{number}", "2018-11-29") for number in range(5)]
+    # First sent in March with a date in the future, so the visit is old. As a new report it would need a call.
+    resent = (datetime(2018, 11, 30, 10), *visit("OLD", "2018-11-29")[1:])
+    sent = [*recent, (datetime(2018, 3, 5), *resent[1:]), resent, visit("LATE", "2018-11-30")]
+    run_times = [datetime(2018, 11, 30, hour) for hour in (9, 11, 15)]
+    day = call_center_day(spark, programme(tmp_path, raw_messages=sent), run_times=run_times)
+    assert tuples(day.select("run_time", "loaded")) == list(zip(run_times, [1, 1, 2]))
+    from_history = [table for table in written if any("raw_messages" in file for file in table.sources)]
+    assert [table.rows for table in from_history] == [2, 8]
