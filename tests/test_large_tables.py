@@ -10,6 +10,7 @@ from tests.small_programme import event, id_of, programme, visit
 from tests.support import tuples
 from visitledger.jobs.callcenter import call_center_day
 from visitledger.jobs.report_store import incremental_enrichment
+from visitledger.jobs.research import coarsen
 from visitledger.plans.reports.enrichment import Programme
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -40,3 +41,16 @@ def test_a_day_of_refreshes_attributes_the_history_once_and_knows_a_late_resend(
     assert tuples(day.select("run_time", "loaded")) == list(zip(run_times, [1, 1, 2]))
     from_history = [table for table in written if any("raw_messages" in file for file in table.sources)]
     assert [table.rows for table in from_history] == [2, 8]
+
+
+def test_coarsening_stores_only_the_visits_of_small_groups(spark, written):
+    visits = spark.range(1005).selectExpr(
+        "string(id) AS patient",
+        "1 AS treat",
+        "DATE '2018-03-01' AS service_month",
+        "if(id < 5, string(id), 'Hill') AS chw_area",
+        "'East' AS chw_district",
+        "string(NULL) AS code",
+    )
+    assert tuples(coarsen(visits, 5).groupBy("masked", "chw_area").count()) == [(0, "Hill", 1000), (1, None, 5)]
+    assert max(table.rows for table in written) == 5

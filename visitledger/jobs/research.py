@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.folders import output_path, short_lived_scratch
-from visitledger.operators.joins import lookup
+from visitledger.operators.joins import Lookup
+from visitledger.operators.sieve import Sieve
 from visitledger.operators.staging import stage
 from visitledger.plans.reports.enrichment import Programme, with_patient_keys
 from visitledger.plans.verification.answers import clean_survey
@@ -26,15 +27,21 @@ _CLEARED_IN_TURN = ("chw_area", "chw_district", "code")
 
 
 def coarsen(visits: DataFrame, least_patients: int) -> DataFrame:
-    """The visits that can be put into a group of enough distinct ``patient`` values, with the fields ``masked``."""
+    """The visits that can be put into a group of enough distinct ``patient`` values, with the fields ``masked``.
+
+    Only the visits that may be in a small group are joined and stored. The visits should be staged.
+    """
     group = [*_ALWAYS_KEPT, *_CLEARED_IN_TURN]
     released, waiting = [], visits
     for masked in range(len(_CLEARED_IN_TURN) + 1):
         waiting = waiting.withColumns(dict.fromkeys(_CLEARED_IN_TURN[:masked], F.lit(None).cast("string")))
-        sizes = waiting.groupBy(*group).agg((F.count_distinct("patient") >= least_patients).alias("large"))
-        judged = stage(lookup(waiting, sizes, group, nulls_match=True))
-        released.append(judged.where("large").drop("large").withColumn("masked", F.lit(masked)))
-        waiting = judged.where("NOT large").drop("large")
+        sizes = waiting.groupBy(*group).agg((F.count_distinct("patient") < least_patients).alias("small"))
+        small = stage(sizes.where("small"))
+        sieve = Sieve(small, group)
+        judged = stage(Lookup(waiting, group, nulls_match=True).join(sieve.passed(waiting), small))
+        in_large = sieve.stopped(waiting).unionByName(judged.where("small IS NULL").drop("small"))
+        released.append(in_large.withColumn("masked", F.lit(masked)))
+        waiting = judged.where("small").drop("small")
     return reduce(DataFrame.unionByName, released)
 
 
@@ -73,8 +80,9 @@ def research_release(
             }
         )
         needed = ("payment_phone", "patient", "usable", *_ALWAYS_KEPT, *_CLEARED_IN_TURN)
-        visits = stage(reports_with_verdicts(reports, clean_survey(spark, data_dir, settings), *needed).where("usable"))
-        rows = coarsen(visits.drop("message_id"), least_patients).select(
+        judged = reports_with_verdicts(reports, clean_survey(spark, data_dir, settings), *needed)
+        visits = stage(judged.where("usable").drop("message_id", "usable"))
+        rows = coarsen(visits, least_patients).select(
             _token(secret, "worker", "payment_phone"),
             _token(secret, "patient", "patient"),
             *_ALWAYS_KEPT,
