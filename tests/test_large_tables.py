@@ -6,12 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.small_programme import event, id_of, programme, visit
+from tests.small_programme import event, id_of, page, programme, visit
 from tests.support import tuples
 from visitledger.jobs.callcenter import call_center_day
 from visitledger.jobs.report_store import incremental_enrichment
 from visitledger.jobs.research import coarsen
 from visitledger.plans.reports.enrichment import Programme
+from visitledger.plans.verification.answers import clean_survey
+from visitledger.plans.verification.linkage import reports_with_verdicts
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -54,3 +56,14 @@ def test_coarsening_stores_only_the_visits_of_small_groups(spark, written):
     )
     assert tuples(coarsen(visits, 5).groupBy("masked", "chw_area").count()) == [(0, "Hill", 1000), (1, None, 5)]
     assert max(table.rows for table in written) == 5
+
+
+def test_only_the_reports_on_a_form_are_joined_to_the_verdicts(spark, tmp_path, written, capsys):
+    sent = [visit(f"P{number}", "2018-03-05") for number in range(50)]
+    data_dir = programme(tmp_path, raw_messages=sent, survey_pages=[page(1, (sent[0], "2018-03-05", False))])
+    reports = Programme(spark, data_dir).reports(patients=True)
+    judged = reports_with_verdicts(reports, clean_survey(spark, data_dir), "code")
+    assert tuples(judged) == sorted((id_of(row), "A", False if row == sent[0] else None) for row in sent)
+    assert [table.rows for table in written if "confirmed" in table.columns] == [1]
+    judged.explain()
+    assert "Exchange" not in capsys.readouterr().out
