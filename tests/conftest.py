@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow.dataset as ds
@@ -53,3 +54,25 @@ def written(monkeypatch) -> list[SimpleNamespace]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return tables
+
+
+@pytest.fixture
+def scans(spark, monkeypatch) -> Counter[str]:
+    """How often each file is scanned by the plans that are written, collected or counted during the test."""
+    files, frame_type = Counter(), type(spark.range(0))
+
+    def recording(action):
+        def record(target, *args, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    files.update(leaf.relation().inputFiles())
+            return action(target, *args, **options)
+
+        return record
+
+    for owner, names in [(DataFrameWriter, ["parquet", "csv"]), (frame_type, ["collect", "count"])]:
+        for name in names:
+            monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return files

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import shutil
+from datetime import datetime
 from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.small_programme import programme, visit
-from tests.support import assert_same_rows, duck, expected_by_sql, tuples
+from tests.small_programme import event, id_of, programme, visit
+from tests.support import assert_same_rows, duck, expected_by_sql, tuples, write_tables
 from visitledger.catalog import STREAMS, find_queries
 from visitledger.session import configured
 from visitledger.sinks.commits import Commits
@@ -93,6 +94,31 @@ def test_feeds_in_time_order_give_the_same_although_old_rows_are_then_skipped(sp
     assert_same_rows(stream.read(), expected_by_sql(f"stream_{name}", awkward_dir))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_pairing_calls_scans_earlier_batches_only_twice_and_passes_over_odd_rows(spark, tmp_path, scans):
+    # Made up: a call that comes before its report, one that is repeated, and rows without a time or an id.
+    ada, ben = visit("ADA", "2018-03-05"), visit("BEN", "2018-03-05")
+    rung = datetime(2018, 3, 5, 13)
+    calls = [event("called", ada, rung), event("attempted", ben, rung)]
+    odd_calls = [("called", None, *calls[0][2:]), ("called", rung, None, None)]
+    deliveries = [
+        {"raw_messages": [ada, ada, (None, *ben[1:])], "call_events": [*calls, *odd_calls]},
+        {},
+        {"raw_messages": [ben, (datetime(2018, 3, 5, 11), *ada[1:])], "call_events": [calls[0], calls[0]]},
+    ]
+    stream = STREAMS["report_to_call"](spark, str(tmp_path), str(tmp_path / "store"))
+    for number, tables in enumerate(deliveries):
+        delivered = write_tables(tmp_path / f"delivery-{number}", tables)
+        for feed in stream.feeds:
+            (tmp_path / f"{feed}.parquet").mkdir(exist_ok=True)
+            shutil.copy(f"{delivered}/{feed}.parquet", tmp_path / f"{feed}.parquet" / f"{number}.parquet")
+        scans.clear()
+        stream.catch_up()
+    assert {times for file, times in scans.items() if "timeline/commit-0-" in file} == {2}
+    waits = stream.read().select("event", "message_id", "wait_seconds")
+    assert tuples(waits) == [("attempted", id_of(ben), 3600), ("called", id_of(ada), 7200)]
+
+
 def test_the_split_into_batches_does_not_matter(spark, awkward_dir):
     result = replay(STREAMS["sender_sessions"], spark, awkward_dir, deliveries=10, max_batch_bytes=1)
     assert_same_rows(result, expected_by_sql("stream_sender_sessions", awkward_dir))

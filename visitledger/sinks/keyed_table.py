stream_report_to_call: scan the stored timeline twice a batch, not five times

Symptom: Every batch of stream_report_to_call read the recent timeline five times and worked out the same affected ids three times.
Evidence: The ids were a lazy join that the Bloom filter, the search for hot keys and the final join each ran again. On 1.9 million input rows the stream read 32,693,963 rows and shuffled 644 MB.
Fix: Find the ids in one aggregation and stage them. KeyedTable.read gets the option selective, which also stages the rows that pass the filter, so the search for hot keys and the join no longer go back to the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1434 -> 1114 s, shuffle 6.57 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 5.57 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5277 -> 3725 s, shuffle 39.23 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 66.80 -> 33.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1523 -> 1141 s, shuffle 6.33 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 5.41 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from visitledger.operators.joins import Lookup, fits_broadcast
 from visitledger.operators.sieve import Sieve
+from visitledger.operators.staging import stage
 from visitledger.sinks.commits import DAY, Commits
 
 DELETED = "_deleted"
@@ -59,6 +60,7 @@ class KeyedTable:
         before: int | None = None,
         since: Column | None = None,
         matching: DataFrame | None = None,
+        selective: bool = False,
         with_version: bool = False,
     ) -> DataFrame:
         """The current rows.
@@ -68,6 +70,8 @@ class KeyedTable:
                 always possible for the latest version, and for others until they are merged.
             since: Keep only rows whose time is at least this. The scan skips the older ones.
             matching: Keep only rows that agree with this table on its columns, which must be key columns.
+            selective: Say that few rows match. The keys and the rows that may match are then staged, so that
+                the keys are computed and the table is scanned only once.
             with_version: Add the column ``commit``, the version that last wrote each row.
         """
         parts = [segment for segment in self._commits.segments() if before is None or segment.first < before]
@@ -77,7 +81,7 @@ class KeyedTable:
         if since is not None:
             rows = rows.where((F.col(DAY) >= F.to_date(since)) & (F.col(self._time) >= since))
         if matching is not None and parts:
-            rows = self._matching(rows, matching)
+            rows = self._matching(rows, matching, selective)
         if len(parts) > 1:
             rows = self._newest(rows)
         current = rows.where(~F.col(DELETED)).drop(DELETED, DAY)
@@ -117,13 +121,17 @@ class KeyedTable:
         )
         return self.upsert(differing.select("_row.*", DELETED), version)
 
-    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def _matching(self, rows: DataFrame, keys: DataFrame, selective: bool) -> DataFrame:
         """Where the keys are too many to broadcast, a sieve keeps most other rows out of the shuffle."""
+        distinct_keys = keys.distinct()
+        if selective:
+            keys = distinct_keys = stage(distinct_keys)
         if not fits_broadcast(keys):
-            rows = Sieve(keys, keys.columns).passed(rows)
+            passed = Sieve(keys, keys.columns).passed(rows)
+            rows = stage(passed) if selective else passed
         # Only a part of the key can be hot in the table, so a whole key needs no scan to find out.
         traffic = keys if set(keys.columns) == set(self.key) else rows
-        return Lookup(traffic, keys.columns, nulls_match=True).join(rows, keys.distinct(), "left_semi")
+        return Lookup(traffic, keys.columns, nulls_match=True).join(rows, distinct_keys, "left_semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))

@@ -7,7 +7,7 @@ it. Instead both feeds are kept as one timeline, and a batch redoes an as-of joi
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,14 @@ def pair_calls(timeline: DataFrame) -> DataFrame:
     return paired.where(~submitted & (F.col("report_time") <= time)).withColumn("wait_seconds", wait)
 
 
+def affected_ids(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ids that have an entry among those that arrived, and a call among those or the earlier ones."""
+    called = F.col("event") != _SUBMITTED
+    entries = arrived.withColumn("new", F.lit(True)).unionByName(earlier.where(called).withColumn("new", F.lit(False)))
+    by_id = entries.groupBy("message_id").agg((F.bool_or("new") & F.bool_or(called)).alias("affected"))
+    return by_id.where("affected").select("message_id")
+
+
 class ReportToCall(Stream):
     """One row per call whose submission has arrived, corrected when an earlier copy turns up."""
 
@@ -71,10 +79,9 @@ class ReportToCall(Stream):
         arrived = self.timeline.changes(batch_id)
         # No call before the batch's earliest entry can change, and the others look back only so far.
         start = earliest(arrived, "event_time")
-        recent = partial(self.timeline.read, before=batch_id + 1, since=start - LONGEST_WAIT)
-        called = recent().where(F.col("event") != _SUBMITTED).select("message_id")
-        affected = arrived.select("message_id").distinct().join(called.distinct(), "message_id", "left_semi")
-        pairs = pair_calls(stage(recent(matching=affected)))
+        affected = affected_ids(arrived, self.timeline.read(before=batch_id, since=start))
+        recent = self.timeline.read(before=batch_id + 1, since=start - LONGEST_WAIT, matching=affected, selective=True)
+        pairs = pair_calls(stage(recent))
         self.pairs.upsert(pairs.where(F.col("event_time") >= start), batch_id)
 
     def read(self) -> DataFrame:
