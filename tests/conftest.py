@@ -44,13 +44,13 @@ def no_broadcast(spark):
 
 @pytest.fixture
 def written(monkeypatch) -> list[SimpleNamespace]:
-    """The ``rows``, ``columns`` and input files (``sources``) of every table that Spark writes during the test."""
+    """The ``path``, ``rows``, ``columns`` and input files (``sources``) of each table written during the test."""
     tables, write = [], DataFrameWriter.parquet
 
     def record(writer, path, *args, **options):
         write(writer, path, *args, **options)
-        rows = ds.dataset(path).count_rows()
-        tables.append(SimpleNamespace(rows=rows, columns=writer._df.columns, sources=writer._df.inputFiles()))
+        rows, sources = ds.dataset(path).count_rows(), writer._df.inputFiles()
+        tables.append(SimpleNamespace(path=path, rows=rows, columns=writer._df.columns, sources=sources))
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return tables

@@ -10,7 +10,7 @@ from tests.small_programme import event, id_of, page, programme, visit
 from tests.support import tuples
 from visitledger.jobs.callcenter import call_center_day
 from visitledger.jobs.report_store import incremental_enrichment
-from visitledger.jobs.research import coarsen
+from visitledger.jobs.research import coarsen, research_release
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import clean_survey
 from visitledger.plans.verification.linkage import reports_with_verdicts
@@ -67,3 +67,29 @@ def test_only_the_reports_on_a_form_are_joined_to_the_verdicts(spark, tmp_path,
     assert [table.rows for table in written if "confirmed" in table.columns] == [1]
     judged.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_release_stores_all_reports_once_and_counts_them_without_a_scan(spark, tmp_path, written, scans, caplog):
+    caplog.set_level("INFO", "visitledger")
+    sent = [visit(name * size, "2018-03-05") for name in "ABCDE" for size in range(1, 11)]
+    nameless, undated, lone = visit(None, "2018-03-05"), (None, "10", None, "F", None, None), visit("G", "2018-04-05")
+    data_dir = programme(
+        tmp_path / "data",
+        raw_messages=[*sent, sent[0], nameless, undated, lone],
+        survey_pages=[page(1, (sent[0], "2018-03-05", False))],
+    )
+    release = research_release(spark, data_dir, secret="made up for the test")
+    stored, published = (table for table in written if table.rows > 50)
+    assert {times for file, times in scans.items() if stored.path in file} == {5}
+    assert not any(published.path in file for file in scans)
+    assert tuples(release.groupBy("confirmed").count()) == [(False, 1), (None, 50)]
+    assert "Released 51 visits and withheld 1" in caplog.text
+
+
+@pytest.mark.parametrize("patients", ["", "ABCDE"])
+def test_a_repeated_release_reports_the_same_counts_even_of_nothing(spark, tmp_path, caplog, patients):
+    caplog.set_level("INFO", "visitledger")
+    data_dir = programme(tmp_path / "data", raw_messages=[visit(name, "2018-03-05") for name in patients])
+    for _ in range(2):
+        research_release(spark, data_dir, output_dir=str(tmp_path / "out"), secret="made up for the test")
+    assert caplog.text.count(f"Released {len(patients)} visits and withheld 0") == 2

@@ -6,7 +6,7 @@ import logging
 import secrets
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.folders import output_path, short_lived_scratch
@@ -17,10 +17,12 @@ from visitledger.plans.reports.enrichment import Programme, with_patient_keys
 from visitledger.plans.verification.answers import clean_survey
 from visitledger.plans.verification.linkage import reports_with_verdicts
 from visitledger.settings import DEFAULTS, Settings
-from visitledger.sinks.tables import publish_table
+from visitledger.sinks.tables import publish_table, published_table
 
 log = logging.getLogger(__name__)
 
+_RELEASE = "research_release"
+
 # What could single a patient out. The last three are cleared in this order until a group is large enough.
 _ALWAYS_KEPT = ("treat", "service_month")
 _CLEARED_IN_TURN = ("chw_area", "chw_district", "code")
@@ -80,8 +82,10 @@ def research_release(
             }
         )
         needed = ("payment_phone", "patient", "usable", *_ALWAYS_KEPT, *_CLEARED_IN_TURN)
-        judged = reports_with_verdicts(reports, clean_survey(spark, data_dir, settings), *needed)
-        visits = stage(judged.where("usable").drop("message_id", "usable"))
+        used, written = Observation(), Observation()
+        counted = reports.observe(used, F.count_if("usable").alias("visits"))
+        judged = reports_with_verdicts(counted, clean_survey(spark, data_dir, settings), *needed)
+        visits = judged.where("usable").drop("message_id", "usable")
         rows = coarsen(visits, least_patients).select(
             _token(secret, "worker", "payment_phone"),
             _token(secret, "patient", "patient"),
@@ -92,7 +96,8 @@ def research_release(
             "confirmed",
             "masked",
         )
-        release = publish_table(rows, "research_release", settings.run_time, output)
-        released = release.count()
-        log.info("Released %d visits and withheld %d", released, visits.count() - released)
+        is_new = published_table(spark, _RELEASE, settings.run_time, output) is None
+        release = publish_table(rows.observe(written, F.count("*").alias("rows")), _RELEASE, settings.run_time, output)
+        released = written.get["rows"] if is_new else release.count()
+        log.info("Released %d visits and withheld %d", released, used.get["visits"] - released)
     return release
