@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,11 +10,13 @@ import pytest
 from tests.small_programme import event, id_of, page, programme, visit
 from tests.support import tuples
 from visitledger.jobs.callcenter import call_center_day
+from visitledger.jobs.nightly import nightly_run
 from visitledger.jobs.report_store import incremental_enrichment
 from visitledger.jobs.research import coarsen, research_release
 from visitledger.plans.reports.enrichment import Programme
 from visitledger.plans.verification.answers import clean_survey
 from visitledger.plans.verification.linkage import reports_with_verdicts
+from visitledger.sinks.queues import queue_store
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -93,3 +96,22 @@ def test_a_repeated_release_reports_the_same_counts_even_of_nothing(spark, tmp_p
     for _ in range(2):
         research_release(spark, data_dir, output_dir=str(tmp_path / "out"), secret="made up for the test")
     assert caplog.text.count(f"Released {len(patients)} visits and withheld 0") == 2
+
+
+def test_a_night_builds_the_directory_once_and_does_not_look_up_patients_again(spark, tmp_path, written, scans):
+    real = [visit(f"P{number}", "2018-03-05") for number in range(20)]
+    practice, nameless = visit("ADA", "2018-03-05", sender="99"), visit(None, "2018-03-05", sender=None, phone=None)
+    data_dir = programme(tmp_path / "data", raw_messages=[*real, practice, practice, nameless])
+    nightly_run(spark, data_dir, output_dir=str(tmp_path / "out"))
+    [shared] = (table for table in written if table.rows == 22)
+    # Once for the queues, once for pay, and once each for the reports with and without a form.
+    assert {times for file, times in scans.items() if shared.path in file} == {4}
+    # Once to look for hot numbers, and once for the directory.
+    assert [times for file, times in scans.items() if "roster_rows" in file] == [2]
+    queued = queue_store(spark, str(tmp_path / "out")).read("Test").select("payload")
+    payloads = [json.loads(payload) for (payload,) in tuples(queued)]
+    assert len(payloads) == 2
+    assert {(entry.get("patientName"), entry.get("patientPhone")) for entry in payloads} == {
+        ("ADA", "0700000001"),
+        (None, None),
+    }
